@@ -1,0 +1,64 @@
+"""The four event topics on a Kafka broker. Needs Spark's `spark-sql-kafka` package on the class path."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ringside.event_format import TOPICS
+
+
+def as_wire_records(kafka_rows: DataFrame) -> DataFrame:
+    """Rows of Spark's Kafka source as wire records.
+
+    The broker's timestamp is the arrival time, so a record gets the same verdict whenever it is
+    read. The topics should use `message.timestamp.type=LogAppendTime`.
+    """
+    return kafka_rows.selectExpr(
+        "topic",
+        "CAST(`partition` AS BIGINT) AS partition_id",
+        "`offset` AS kafka_offset",
+        "`timestamp` AS ingested_at",
+        "key AS record_key",
+        "value AS body",
+        "headers",
+    )
+
+
+def as_kafka_rows(wire_records: DataFrame) -> DataFrame:
+    """Wire records as Spark's Kafka sink takes them. The broker assigns partition, offset and time."""
+    return wire_records.selectExpr("topic", "record_key AS key", "body AS value", "headers")
+
+
+@dataclass(frozen=True)
+class Broker:
+    """A Kafka cluster. `options` go to Spark's connector unchanged, for security or rate limits."""
+
+    servers: str
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def source_options(self, parallelism: int) -> dict[str, str]:
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": ",".join(TOPICS),
+            "startingOffsets": "earliest",
+            "includeHeaders": "true",
+            # Lets several tasks share the offsets of one busy partition.
+            "minPartitions": str(parallelism),
+            **self.options,
+        }
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The event topics as a stream of wire records."""
+        options = self.source_options(spark.sparkContext.defaultParallelism)
+        return as_wire_records(spark.readStream.format("kafka").options(**options).load())
+
+    def send(self, messages: DataFrame) -> None:
+        """Publish rows with `topic` and `value`, and optionally `key` and `headers`, at least once."""
+        messages.write.format("kafka").option("kafka.bootstrap.servers", self.servers).options(**self.options).save()
+
+    def deliver(self, wire_records: DataFrame) -> None:
+        """Publish wire records to their own topics."""
+        self.send(as_kafka_rows(wire_records))
