@@ -25,5 +25,9 @@ class ChecksFailed(RingsideError):
     """A data test or an acceptance check did not pass."""
 
 
+class StepRefused(RingsideError):
+    """A maintenance step was asked for before the steps that it depends on were done."""
+
+
 class ConcurrentChange(RingsideError):
     """Another job rewrote the same files of a table first; the change can be tried again."""

@@ -7,7 +7,9 @@ field or event type is declared here and nowhere else.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+
+from pyspark.sql import types as T
 
 NAMESPACE_PATTERN = "[a-zA-Z0-9_-]{1,64}"
 IDENTITY_PATTERN = "[a-zA-Z0-9_.-]{1,128}"
@@ -15,6 +17,7 @@ MAX_BODY_CHARACTERS = 262_144
 MAX_CLOCK_AHEAD_SECONDS = 30
 MAX_LOBBY = 100
 FULL_HEALTH = 100
+MAP_SIZE = 1000
 
 MATCH_TOPIC = "match.v1"
 GAMEPLAY_TOPIC = "gameplay.v1"
@@ -29,66 +32,58 @@ TYPES_OF_TOPIC = {
 }
 TOPICS = list(TYPES_OF_TOPIC)
 TOPIC_OF_TYPE = {event_type: topic for topic, types in TYPES_OF_TOPIC.items() for event_type in types}
+EVENT_TYPES = list(TOPIC_OF_TYPE)
 SESSION_TYPES = TYPES_OF_TOPIC[SESSION_TOPIC]
+COMBAT_TYPES = ["damage_dealt", "player_eliminated"]
 
 
 @dataclass(frozen=True)
 class Field:
     """What a JSON value must look like.
 
-    `sql_type` is the type it is read as. `shape` is a regular expression for what Spark's
-    `schema_of_variant` may say about it, which tells `12` from `12.0` and `"12"`. `bounds` is a
-    SQL condition on the typed value, written `{0}`.
+    `low` and `high` are inclusive bounds on a number, or on the length of a text or an array.
+    `above` is an exclusive bound, and `only` the one value allowed.
     """
 
-    sql_type: str
-    shape: str
-    bounds: str = "{0} IS NOT NULL"
-    required: bool = True
-
-
-def _between(low: float | None, high: float | None) -> str:
-    if low is None:
-        return "{0} IS NOT NULL"
-    return f"{{0}} >= {low}" if high is None else f"{{0}} >= {low} AND {{0}} <= {high}"
+    data_type: T.DataType
+    low: int | None = None
+    high: int | None = None
+    above: int | None = None
+    only: int | bool | None = None
+    optional: bool = False
+    item: Field | None = None
+    members: Mapping[str, Field] | None = None
 
 
 def integer(low: int, high: int | None = None) -> Field:
     """A JSON number without fraction or exponent; without an upper bound it may use 64 bits."""
-    return Field("BIGINT" if high is None else "INT", "BIGINT", _between(low, high))
+    return Field(T.LongType() if high is None else T.IntegerType(), low, high)
 
 
-def number(low: float | None = None, high: float | None = None) -> Field:
+def number(low: int | None = None, high: int | None = None, above: int | None = None) -> Field:
     """Any JSON number within the bounds."""
-    return Field("DOUBLE", r"(?:BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))", _between(low, high))
+    return Field(T.DoubleType(), low, high, above)
 
 
 def array(item: Field, shortest: int, longest: int | None = None) -> Field:
     """A JSON array of `item`."""
-    length = _between(shortest, longest).format("size({0})")
-    bounds = f"{length} AND forall({{0}}, item -> {item.bounds.format('item')})"
-    return Field(f"ARRAY<{item.sql_type}>", f"ARRAY<{item.shape}>", bounds)
+    return Field(T.ArrayType(item.data_type), shortest, longest, item=item)
 
 
-def record(fields: Mapping[str, Field]) -> Field:
-    """A JSON object with exactly these fields."""
-    sql_type = ", ".join(f"{name}: {field.sql_type}" for name, field in fields.items())
-    members = (
-        f"(?:{name}: {field.shape}(?:, )?){'' if field.required else '?'}" for name, field in sorted(fields.items())
-    )
-    bounds = " AND ".join(field.bounds.format(f"{{0}}.{name}") for name, field in fields.items())
-    return Field(f"STRUCT<{sql_type}>", f"OBJECT<{''.join(members)}>", bounds)
+def record(members: Mapping[str, Field]) -> Field:
+    """A JSON object with exactly these members."""
+    struct = T.StructType([T.StructField(name, member.data_type) for name, member in members.items()])
+    return Field(struct, members=members)
 
 
-TEXT = Field("STRING", "STRING")
-NAME = replace(TEXT, bounds="{0} != ''")
-OPTIONAL_TEXT = Field("STRING", "(?:STRING|VOID)", bounds="true", required=False)
-FLAG = Field("BOOLEAN", "BOOLEAN")
-POSITIVE = replace(number(), bounds="{0} > 0")
+TEXT = Field(T.StringType())
+NAME = Field(T.StringType(), low=1)
+OPTIONAL_TEXT = Field(T.StringType(), optional=True)
+FLAG = Field(T.BooleanType())
 
 ENVELOPE_FIELDS = {
     "event_id": NAME,
-    "schema_version": integer(1, 1),
+    "schema_version": Field(T.IntegerType(), only=1),
     "run_id": NAME,
     "producer_id": NAME,
     "event_time": TEXT,
@@ -97,7 +92,7 @@ ENVELOPE_FIELDS = {
     "match_id": NAME,
     "server_id": NAME,
     "player_id": TEXT,
-    "simulated": replace(FLAG, bounds="{0}"),
+    "simulated": Field(T.BooleanType(), only=True),
     "simulation_elapsed_seconds": number(0),
     "event_type": TEXT,
 }
@@ -113,7 +108,7 @@ PAYLOADS = {
         "duration_seconds": integer(10, 600),
     },
     "match_started": {"alive": integer(2, MAX_LOBBY)},
-    "zone_changed": {"phase": integer(1, 10), "radius_m": POSITIVE},
+    "zone_changed": {"phase": integer(1, 10), "radius_m": number(above=0)},
     "match_finished": {
         "outcomes": array(_OUTCOME, 2, MAX_LOBBY),
         "expected_gameplay_count": integer(1),
@@ -127,7 +122,7 @@ PAYLOADS = {
         "health_after": integer(0, FULL_HEALTH - 1),
     },
     "player_eliminated": {"victim_id": TEXT, "placement": integer(2, MAX_LOBBY), "alive": integer(1, MAX_LOBBY - 1)},
-    "player_position_sample": {"x": number(0, 1000), "y": number(0, 1000), "alive": integer(1, MAX_LOBBY)},
+    "player_position_sample": {"x": number(0, MAP_SIZE), "y": number(0, MAP_SIZE), "alive": integer(1, MAX_LOBBY)},
     **{event_type: {"session_id": TEXT, "connected": FLAG} for event_type in SESSION_TYPES},
     "server_sample": {
         "cpu_pct": number(0, 100),
@@ -135,8 +130,8 @@ PAYLOADS = {
         "latency_ms": array(number(), 1, 100),
         "packets_sent": integer(1),
         "packets_lost": integer(0),
-        "tick_ms": POSITIVE,
-        "target_tick_ms": POSITIVE,
+        "tick_ms": number(above=0),
+        "target_tick_ms": number(above=0),
         "online_players": integer(0, 300),
         "incident": FLAG,
     },
@@ -144,7 +139,7 @@ PAYLOADS = {
 
 # A name has the same type in every payload that uses it, so one struct can hold any payload.
 PAYLOAD_FIELDS = {name: field for payload in PAYLOADS.values() for name, field in payload.items()}
-EVENT_STRUCT = record({**ENVELOPE_FIELDS, "payload": record(PAYLOAD_FIELDS)}).sql_type
+EVENT_STRUCT = record({**ENVELOPE_FIELDS, "payload": record(PAYLOAD_FIELDS)}).data_type
 
 
 def event_of_type(event_type: str) -> Field:

@@ -1 +1,11 @@
-"""Scalar building blocks. Most take and return Spark SQL expressions as text, for use in `selectExpr`."""
+"""Column expressions shared by the jobs. Like Spark's own functions, they take columns or column names."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+ColumnOrName = Column | str
+
+
+def struct_of(**fields: ColumnOrName) -> Column:
+    """A struct with these fields, in this order."""
+    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))

@@ -8,6 +8,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringside.functions import ColumnOrName, struct_of
+from ringside.functions.time import UTC_MICROS
+
+
+def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly `columns` so that each is computed once per row.
+
+    Spark copies a plain column's expression into every later filter on it, which repeats the
+    parsing. It does not do that with the output of a generator.
+    """
+    return rows.select("*", F.inline(F.array(struct_of(**columns))))
+
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Add `document`: the column `text` as a variant, or null unless all of it is one JSON value.
@@ -15,40 +27,54 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     Spark's parser stops after the first value and ignores what follows. Parsing the text as the
     first element of an array, followed by its own hash, proves that nothing else followed.
     """
-    seal = f"xxhash64({text})"
-    sealed = rows.selectExpr("*", f"try_parse_json(concat('[', {text}, ',', {seal}, ']')) AS sealed")
-    return sealed.selectExpr(
-        "* EXCEPT (sealed)",
-        f"IF(try_variant_get(sealed, '$[1]', 'BIGINT') = {seal}, variant_get(sealed, '$[0]'), NULL) AS document",
-    )
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    document = F.when(F.try_variant_get("sealed", "$[1]", "bigint") == seal, F.variant_get("sealed", "$[0]", "variant"))
+    return with_parsed(rows, sealed=sealed).select(*rows.columns, document.alias("document"))
+
 
+def member(document: ColumnOrName, path: str) -> Column:
+    """The value at a dotted `path` of a variant; null if it is absent or JSON null."""
+    value = F.try_variant_get(document, f"$.{path}", "variant")
+    return F.when(~F.is_variant_null(value), value)
 
-def string_member(document: str, name: str) -> str:
-    """The top-level member `name` of a variant if it is a JSON string, else null."""
-    member = f"try_variant_get({document}, '$.{name}')"
-    return f"IF(schema_of_variant({member}) = 'STRING', CAST({member} AS STRING), NULL)"
 
+def string_member(document: ColumnOrName, path: str) -> Column:
+    """The value at `path` if it is a JSON string, else null."""
+    value = member(document, path)
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
-def members(text: str) -> str:
-    """The members of a JSON object as a map of variants; null if `text` is no JSON object."""
-    return f"try_variant_get(try_parse_json({text}), '$', 'MAP<STRING, VARIANT>')"
 
+def number_member(document: ColumnOrName, path: str) -> Column:
+    """The value at `path` if it is a JSON number, else null."""
+    value = member(document, path)
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
 
-def merge_objects(base: str, patch: str) -> str:
+
+def json_object(**members: ColumnOrName) -> Column:
+    """The JSON text of an object with these members, less those that are null. Instants are written in UTC."""
+    return F.to_json(struct_of(**members), {**UTC_MICROS, "ignoreNullFields": "true"})
+
+
+def merge_objects(base: ColumnOrName, patch: ColumnOrName) -> Column:
     """The JSON object `base` with the members of `patch` added or replaced. Unreadable text stays as it is."""
-    kept = f"map_filter({members(base)}, (name, value) -> NOT map_contains_key({members(patch)}, name))"
-    return f"coalesce(to_json(map_concat({kept}, {members(patch)})), {base})"
+    old, new = (F.try_variant_get(F.try_parse_json(text), "$", "map<string, variant>") for text in (base, patch))
+    kept = F.map_filter(old, lambda name, _: ~F.array_contains(F.map_keys(new), name))
+    return F.coalesce(F.to_json(F.map_concat(kept, new)), base)
 
 
-def sorted_labels(text: str) -> str:
+def sorted_labels(text: ColumnOrName) -> Column:
     """A JSON object of strings, compact and with sorted keys. Of a repeated key the last value counts."""
-    entries = f"map_entries(from_json({text}, 'MAP<STRING, STRING>'))"
-    last_of_key = "(pair, at) -> array_position(reverse(pairs.key), pair.key) = size(pairs) - at"
-    distinct = f"transform(array({entries}), pairs -> filter(pairs, {last_of_key}))[0]"
-    return f"to_json(map_from_entries(sort_array({distinct})))"
+
+    def put(kept: Column, entry: Column) -> Column:
+        return F.array_append(F.filter(kept, lambda earlier: earlier["key"] != entry["key"]), entry)
+
+    entries = F.map_entries(F.from_json(text, "map<string, string>"))
+    distinct = F.aggregate(entries, F.array().cast("array<struct<key: string, value: string>>"), put)
+    return F.to_json(F.map_from_entries(F.sort_array(distinct)))
 
 
-def canonical_json(column: str) -> Column:
+def canonical_json(text: ColumnOrName) -> Column:
     """JSON text made compact, with keys sorted at every depth and every number spelled as it was.
 
     This is the library's one Python function on executors: Spark's JSON writers respell numbers
@@ -72,13 +98,13 @@ def canonical_json(column: str) -> Column:
                 return "[" + ",".join(map(spell, value)) + "]"
             return json.dumps(value)
 
-        def canonical(text: str) -> bytes:
+        def canonical(original: str) -> bytes:
             try:
                 # Half a surrogate pair has no UTF-8 form and goes back to being an escape.
-                return spell(decode(text)).encode(errors="backslashreplace")
+                return spell(decode(original)).encode(errors="backslashreplace")
             except (ValueError, RecursionError):
-                return text.encode()
+                return original.encode()
 
-        return pa.array([None if text is None else canonical(text) for text in texts.to_pylist()], pa.string())
+        return pa.array([None if one is None else canonical(one) for one in texts.to_pylist()], pa.string())
 
-    return F.arrow_udf(rewrite, "STRING")(column)
+    return F.arrow_udf(rewrite, "string")(text)

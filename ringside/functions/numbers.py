@@ -1,16 +1,20 @@
 """Ratios and checks on measurements."""
 
+from __future__ import annotations
 
-def ratio(numerator: str, denominator: str) -> str:
-    """The quotient as a double, null when the denominator is zero."""
-    return f"try_divide(CAST({numerator} AS DOUBLE), CAST({denominator} AS DOUBLE))"
+import math
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def percent_of_sums(part: str, whole: str) -> str:
+from ringside.functions import ColumnOrName
+
+
+def percent_of_sums(part: str, whole: str) -> Column:
     """An aggregate: 100 times the summed `part` over the summed `whole`, which a mean of percentages is not."""
-    return ratio(f"100 * sum(CAST({part} AS DOUBLE))", f"sum(CAST({whole} AS DOUBLE))")
+    return F.try_divide(100 * F.sum(F.col(part).cast("double")), F.sum(F.col(whole).cast("double")))
 
 
-def is_finite(value: str) -> str:
+def is_finite(value: ColumnOrName) -> Column:
     """Whether `value` is neither infinite nor NaN, which Spark sorts above infinity."""
-    return f"abs({value}) < double('Infinity')"
+    return F.abs(value) < math.inf

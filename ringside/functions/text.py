@@ -1,33 +1,24 @@
-"""Text constants, patterns and hashed keys."""
+"""Patterns and hashed keys."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from ringside.functions import ColumnOrName
 
-def literal(value: str | int) -> str:
-    """`value` as a SQL constant. Quotes, backslashes and the `$` of Spark's variable syntax are escaped."""
-    if isinstance(value, int):
-        return str(value)
-    return "'" + re.sub(r"['\\$]", lambda found: f"\\u{ord(found.group()):04x}", value) + "'"
 
-
-def one_of(expression: str, values: Iterable[str | int]) -> str:
-    """Whether `expression` equals one of `values`; false if there are none."""
-    listed = ", ".join(map(literal, values))
-    return f"{expression} IN ({listed})" if listed else "false"
-
-
-def matches_fully(text: str, pattern: str) -> str:
+def matches_fully(text: ColumnOrName, pattern: str) -> Column:
     """Whether all of `text` matches. Unlike `$`, the anchor used here does not forgive a final newline."""
-    return rf"{text} RLIKE r'\A(?:{pattern})\z'"
+    return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 
 
-def hash_key(*parts: str) -> str:
+def hash_key(first: ColumnOrName, *others: ColumnOrName) -> Column:
     """The surrogate key of the models: hex MD5 of the parts joined by `/`, null if any part is null."""
-    return "md5(concat(" + ", '/', ".join(parts) + "))"
+    separator = F.lit("/")
+    return F.md5(F.concat(first, *(piece for part in others for piece in (separator, part))))
 
 
-# Names a run in file paths without exposing characters of its id.
-RUN_TOKEN = "substring(sha2(concat(namespace, run_id), 256), 1, 16)"
+def run_token() -> Column:
+    """Names a run in file paths without exposing characters of its id."""
+    return F.substring(F.sha2(F.concat("namespace", "run_id"), 256), 1, 16)

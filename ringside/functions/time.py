@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from ringside.functions import ColumnOrName
+from ringside.functions.text import matches_fully
 
 MICROS_PER_SECOND = 1_000_000
 MINUTE = 60
@@ -10,56 +16,54 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
+# Options that make Spark's JSON and CSV writers keep instants whole.
+UTC_MICROS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 # An ISO 8601 date and time with a zone. Spark's own cast also accepts text without one.
-_INSTANT_PATTERN = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:\d\d)\z"
+_INSTANT_PATTERN = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,9})?(?:Z|[+-]\d\d:\d\d)"
 
 
-def instant(text: str) -> str:
+def instant(text: Column) -> Column:
     """The timestamp that `text` spells, or null unless it is a real date and time with a zone."""
-    return f"IF({text} RLIKE r'{_INSTANT_PATTERN}', try_cast({text} AS TIMESTAMP), NULL)"
+    return F.when(matches_fully(text, _INSTANT_PATTERN), text.try_cast("timestamp"))
 
 
-def floor_time(timestamp: str, seconds: int) -> str:
+def floor_time(timestamp: ColumnOrName, seconds: int) -> Column:
     """The start of the UTC-aligned bin of `seconds` that holds `timestamp`."""
-    micros = f"unix_micros({timestamp})"
-    return f"timestamp_micros({micros} - pmod({micros}, {seconds * MICROS_PER_SECOND}))"
+    micros = F.unix_micros(timestamp)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(seconds * MICROS_PER_SECOND)))
 
 
-def ceil_time(timestamp: str, seconds: int) -> str:
+def ceil_time(timestamp: ColumnOrName, seconds: int) -> Column:
     """The first UTC-aligned multiple of `seconds` at or after `timestamp`."""
-    micros = f"unix_micros({timestamp})"
-    return f"timestamp_micros({micros} + pmod(-{micros}, {seconds * MICROS_PER_SECOND}))"
+    micros = F.unix_micros(timestamp)
+    return F.timestamp_micros(micros + F.pmod(-micros, F.lit(seconds * MICROS_PER_SECOND)))
 
 
-def shift(timestamp: str, seconds: float) -> str:
+def shift(timestamp: ColumnOrName, seconds: float) -> Column:
     """`timestamp` moved by a fixed number of seconds."""
-    return f"timestamp_micros(unix_micros({timestamp}) + {round(seconds * MICROS_PER_SECOND)})"
+    return F.timestamp_micros(F.unix_micros(timestamp) + round(seconds * MICROS_PER_SECOND))
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """`end` minus `start`, in seconds with fraction."""
-    return f"((unix_micros({end}) - unix_micros({start})) / {MICROS_PER_SECOND})"
+    return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND
 
 
-def newest_first(timestamp: str) -> str:
+def newest_first(timestamp: ColumnOrName) -> Column:
     """A sort key whose ascending order puts the latest `timestamp` first."""
-    return f"-unix_micros({timestamp})"
+    return -F.unix_micros(timestamp)
 
 
-def utc_date(timestamp: str) -> str:
+def utc_date(timestamp: ColumnOrName) -> Column:
     """The UTC calendar day of `timestamp`."""
-    return f"date_from_unix_date(CAST(floor(unix_seconds({timestamp}) / {DAY}) AS INT))"
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / DAY).cast("int"))
 
 
-def utc_text(timestamp: str) -> str:
+def utc_text(timestamp: ColumnOrName) -> Column:
     """`timestamp` to the second, written like `2026-03-11 19:59:50+00`."""
-    wall_clock = f"timestampadd(SECOND, unix_seconds({timestamp}), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
-    return f"concat(CAST({wall_clock} AS STRING), '+00')"
-
-
-def time_literal(moment: datetime) -> str:
-    """A zone-aware `moment` as a SQL constant."""
-    return f"timestamp_micros({(moment - EPOCH) // timedelta(microseconds=1)})"
+    wall_clock = F.timestamp_add("SECOND", F.unix_seconds(timestamp), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+    return F.concat(wall_clock.cast("string"), F.lit("+00"))
 
 
 def utc_now() -> datetime:

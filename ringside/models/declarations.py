@@ -5,75 +5,88 @@ Either may be sent again with other content; the revision with the greatest sequ
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from ringside.functions import ColumnOrName
 from ringside.functions.text import hash_key
-from ringside.models.events import REVISION_ORDER, of_types, visible, with_fields
-from ringside.operators.grouping import aggregate
+from ringside.models.events import is_type, revision_order, typed_events
 from ringside.operators.joins import attach
 from ringside.schemas import MATCH, PLAYER_MATCH, SERVER
 
+DEFINITION, MANIFEST = "match_created", "match_finished"
+
 _DEFINITION_FIELDS = ["server_id", "region", "map", "players"]
 _MANIFEST_FIELDS = ["expected_gameplay_count", "gameplay_sequence_max", "expected_event_ids", "outcomes"]
-DECLARATION_FIELDS = ["event_type", "match_id", "sequence", "event_time", *_DEFINITION_FIELDS, *_MANIFEST_FIELDS]
+DECLARATION_FIELDS = ["match_id", "sequence", "event_time", *_DEFINITION_FIELDS, *_MANIFEST_FIELDS]
+
+
+def player_match_key() -> Column:
+    return hash_key(*PLAYER_MATCH).alias("player_match_key")
 
-PLAYER_MATCH_KEY = f"{hash_key(*PLAYER_MATCH)} AS player_match_key"
-SERVER_KEY = f"{hash_key(*SERVER)} AS server_key"
 
+def server_key() -> Column:
+    return hash_key(*SERVER).alias("server_key")
 
-def _current(event_type: str, *fields: str) -> str:
-    revision = ", ".join(REVISION_ORDER)
-    return f"min_by(struct({', '.join(fields)}), struct({revision})) FILTER (WHERE event_type = '{event_type}')"
+
+def _current(event_type: str, *fields: ColumnOrName) -> Column:
+    return F.min_by(F.struct(*fields), F.when(is_type(event_type), F.struct(*revision_order())))
 
 
 def current_declarations(events: DataFrame) -> DataFrame:
-    """Per match, the structs `definition` and `manifest`, each null if none has arrived."""
-    return aggregate(
-        of_types(events, ["match_created", "match_finished"]),
-        MATCH,
-        f"{_current('match_created', *_DEFINITION_FIELDS, 'event_time AS started_at')} AS definition",
-        f"{_current('match_finished', 'event_time AS finished_at', *_MANIFEST_FIELDS)} AS manifest",
+    """Per match of parsed events, the structs `definition` and `manifest`, each null if none has arrived."""
+    event_time = F.col("event_time")
+    return (
+        events.where(F.col("event_type").isin(DEFINITION, MANIFEST))
+        .groupBy(*MATCH)
+        .agg(
+            _current(DEFINITION, *_DEFINITION_FIELDS, event_time.alias("started_at")).alias("definition"),
+            _current(MANIFEST, event_time.alias("finished_at"), *_MANIFEST_FIELDS).alias("manifest"),
+        )
     )
 
 
-def _declarations(facts: DataFrame) -> DataFrame:
-    return current_declarations(with_fields(visible(facts), *DECLARATION_FIELDS))
+def _declared(facts: DataFrame, *event_types: str) -> DataFrame:
+    return current_declarations(typed_events(facts, event_types, *DECLARATION_FIELDS))
+
+
+def declarations(facts: DataFrame) -> DataFrame:
+    """`current_declarations` straight from stored facts."""
+    return _declared(facts, DEFINITION, MANIFEST)
 
 
 def match_definitions(facts: DataFrame) -> DataFrame:
     """Each match's server, region, map, roster and start."""
-    return _declarations(facts).where("definition IS NOT NULL").selectExpr(*MATCH, "definition.*")
+    return _declared(facts, DEFINITION).select(*MATCH, "definition.*")
 
 
 def match_manifests(facts: DataFrame) -> DataFrame:
     """What each finished match's producer says it sent. The match needs no definition."""
-    manifests = _declarations(facts).where("manifest IS NOT NULL").selectExpr(*MATCH, "manifest.*")
-    return manifests.selectExpr("* EXCEPT (outcomes)", "array_size(outcomes) AS outcome_count")
+    manifests = _declared(facts, MANIFEST).select(*MATCH, "manifest.*")
+    return manifests.withColumn("outcome_count", F.array_size("outcomes")).drop("outcomes")
 
 
 def manifest_outcomes(facts: DataFrame) -> DataFrame:
     """Each player's declared result, and whether the roster knows that player."""
-    outcomes = _declarations(facts).selectExpr(*MATCH, "definition.players", "inline(manifest.outcomes)")
-    return outcomes.selectExpr(
+    outcomes = declarations(facts).select(*MATCH, "definition.players", F.inline("manifest.outcomes"))
+    return outcomes.select(
         *PLAYER_MATCH,
-        "kills AS expected_kills",
-        "damage AS expected_damage",
-        "placement AS expected_placement",
-        "coalesce(array_contains(players, player_id), false) AS on_roster",
+        *(F.col(name).alias(f"expected_{name}") for name in ("kills", "damage", "placement")),
+        F.array_contains("players", F.col("player_id")).eqNullSafe(True).alias("on_roster"),
     )
 
 
 def dim_players(definitions: DataFrame) -> DataFrame:
     """One row for each player on each roster, however often the roster lists them."""
-    members = definitions.selectExpr(*MATCH, "explode(array_distinct(players)) AS player_id")
-    return members.selectExpr("*", PLAYER_MATCH_KEY)
+    members = definitions.select(*MATCH, F.explode(F.array_distinct("players")).alias("player_id"))
+    return members.select("*", player_match_key())
 
 
 def dim_servers(definitions: DataFrame) -> DataFrame:
     """The servers that definitions name, once per region they are said to be in."""
-    return definitions.selectExpr(*SERVER, "region").distinct().selectExpr("*", SERVER_KEY)
+    return definitions.select(*SERVER, "region").distinct().select("*", server_key())
 
 
 def with_definition(events: DataFrame, facts: DataFrame, column: str) -> DataFrame:
     """Add a column of each event's match definition, leaving out events of undefined matches."""
-    return attach(events, match_definitions(facts).selectExpr(*MATCH, column), MATCH)
+    return attach(events, match_definitions(facts).select(*MATCH, column), MATCH)

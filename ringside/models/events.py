@@ -1,14 +1,15 @@
 """Typed access to the stored facts.
 
 Parsing JSON is the dominant cost of every model, so callers name the event types and fields they
-need: the types become a filter on the `topic` column, and each envelope is parsed once.
+need: the types become filters that run before the parser, and each envelope is parsed once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ringside.event_format import (
     ENVELOPE_FIELDS,
@@ -18,76 +19,108 @@ from ringside.event_format import (
     PAYLOAD_FIELDS,
     TEXT,
     TOPIC_OF_TYPE,
+    TYPES_OF_TOPIC,
     record,
 )
-from ringside.functions.text import hash_key, one_of
-from ringside.functions.time import instant
+from ringside.functions import ColumnOrName
+from ringside.functions.json import with_parsed
+from ringside.functions.logic import any_of
+from ringside.functions.text import hash_key
+from ringside.functions.time import floor_time, instant
 from ringside.operators.skew import spread
-from ringside.schemas import IDENTITY, LIVE, POSITION
+from ringside.schemas import IDENTITY, LIVE, MATCH, POSITION
 
-# A late fact stays out of every model until reconciliation admits it.
-PENDING = "(excessively_late AND corrected_at IS NULL)"
+WINDOW_SECONDS = 10
 
-# Ascending order that puts the current revision first: the greatest sequence, then the least event id.
-REVISION_ORDER = ["-sequence", "event_id"]
 
-# What a topic is keyed and numbered by.
-ENTITY = f"IF({one_of('topic', [MATCH_TOPIC, GAMEPLAY_TOPIC])}, match_id, server_id)"
+def is_pending() -> Column:
+    """Whether a fact came too late and stays out of every model until reconciliation admits it."""
+    return F.expr("excessively_late AND corrected_at IS NULL")
 
-WINDOW_SECONDS = 10
+
+def is_live() -> Column:
+    """Whether a row stems from real play rather than a replay or a trial."""
+    return F.col("namespace") == LIVE
+
+
+def is_type(event_type: str) -> Column:
+    return F.col("event_type") == event_type
+
+
+def revision_order() -> list[ColumnOrName]:
+    """Ascending order that puts the current revision first: the greatest sequence, then the least event id."""
+    return [F.negate("sequence"), "event_id"]
+
+
+def entity_id() -> Column:
+    """What an event's topic is keyed and numbered by: its match or its server."""
+    return F.when(F.col("topic").isin(MATCH_TOPIC, GAMEPLAY_TOPIC), F.col("match_id")).otherwise(F.col("server_id"))
+
+
+def window_start(seconds: int = WINDOW_SECONDS) -> Column:
+    """The start of the window of event time that an event falls into."""
+    return floor_time("event_time", seconds).alias("window_start")
 
 
 def visible(facts: DataFrame) -> DataFrame:
     """The facts that count: all but pending late ones."""
-    return facts.where(f"NOT {PENDING}")
+    return facts.where(~is_pending())
+
 
+def _parse(names: Sequence[str]) -> Column:
+    members = {name: ENVELOPE_FIELDS[name] for name in names if name in ENVELOPE_FIELDS}
+    payload = {name: PAYLOAD_FIELDS[name] for name in names if name in PAYLOAD_FIELDS}
+    if payload or "payload" in names:
+        members["payload"] = record(payload) if payload else TEXT
+    return F.from_json("envelope", record(members).data_type)
 
-def live(rows: DataFrame) -> DataFrame:
-    """The rows of real play, without replays and trials."""
-    return rows.where(f"namespace = '{LIVE}'")
+
+def _field(name: str) -> ColumnOrName:
+    path = f"parsed.payload.{name}" if name in PAYLOAD_FIELDS else f"parsed.{name}"
+    return instant(F.col(path)).alias(name) if name in INSTANT_FIELDS else path
 
 
 def with_fields(facts: DataFrame, *names: str) -> DataFrame:
-    """Add the named envelope and payload fields as typed columns; what is absent or unreadable is null.
-
-    The name `payload` gives the whole payload as JSON text.
-    """
-    outer = {name: ENVELOPE_FIELDS[name] for name in names if name in ENVELOPE_FIELDS}
-    inner = {name: PAYLOAD_FIELDS[name] for name in names if name not in outer and name != "payload"}
-    if inner or "payload" in names:
-        outer["payload"] = record(inner) if inner else TEXT
-
-    def column(name: str) -> str:
-        value = f"parsed.payload.{name}" if name in inner else f"parsed.{name}"
-        return f"{instant(value) if name in INSTANT_FIELDS else value} AS {name}"
-
-    return (
-        spread(facts, "event_id")
-        .selectExpr("*", f"array(from_json(envelope, '{record(outer).sql_type}')) AS parsed")
-        # The generator keeps later filters from being pushed into the parsing, which would repeat it.
-        .selectExpr("* EXCEPT (parsed)", "explode_outer(parsed) AS parsed")
-        .selectExpr("* EXCEPT (parsed)", *map(column, names))
-    )
+    """Add the named envelope and payload fields as typed columns; what is absent or unreadable is null."""
+    return with_parsed(spread(facts, "event_id"), parsed=_parse(names)).select("*", *map(_field, names)).drop("parsed")
+
+
+def pending_per_match(facts: DataFrame) -> DataFrame:
+    """The matches that have pending facts, with their number in `pending_late`."""
+    pending = with_fields(facts.where(is_pending()), "match_id")
+    return pending.groupBy(*MATCH).agg(F.count("*").alias("pending_late"))
+
+
+def as_if_admitted(facts: DataFrame) -> DataFrame:
+    """The facts as reconciliation would leave them, apart from the time at which it did so."""
+    return facts.withColumn("corrected_at", F.coalesce("corrected_at", F.when(is_pending(), F.col("processed_at"))))
 
 
-def of_types(events: DataFrame, event_types: Sequence[str]) -> DataFrame:
-    """Keep parsed events of these types. The condition on their topics reaches the scan."""
+def _may_be_of(event_types: Sequence[str]) -> Column:
+    """Rules out most facts of other types without parsing them. The condition on topics reaches the scan."""
     topics = sorted({TOPIC_OF_TYPE[event_type] for event_type in event_types})
-    return events.where(f"{one_of('topic', topics)} AND {one_of('event_type', event_types)}")
+    in_topics = F.col("topic").isin(topics)
+    if len(event_types) == sum(len(TYPES_OF_TOPIC[topic]) for topic in topics):
+        return in_topics
+    # JSON can spell a letter or an underscore only as itself or by an escape that starts like this.
+    spellings = [*event_types, r"\u00"]
+    return in_topics & any_of(F.contains("envelope", F.lit(spelling)) for spelling in spellings)
 
 
 def typed_events(facts: DataFrame, event_types: Sequence[str], *names: str) -> DataFrame:
     """The visible facts of these types, with `event_type` and the named fields in place of the envelope."""
-    return of_types(with_fields(visible(facts), "event_type", *names), event_types).drop("envelope")
+    events = with_fields(facts.where(~is_pending() & _may_be_of(event_types)), "event_type", *names)
+    return events.where(F.col("event_type").isin(*event_types)).drop("envelope")
 
 
 def curated_events(facts: DataFrame) -> DataFrame:
-    """Every visible fact with its envelope flattened and a surrogate key."""
-    fields = ["event_type", "match_id", "server_id", "player_id", "sequence", "event_time", "emitted_at", "payload"]
-    return with_fields(visible(facts), *fields).selectExpr(
+    """Every visible fact with its envelope flattened and a surrogate key. Only fields that are read get parsed."""
+    names = ["event_type", "match_id", "server_id", "player_id", "sequence", "event_time", "emitted_at", "payload"]
+    parsed = spread(visible(facts), "event_id").withColumn("parsed", _parse(names))
+    return parsed.select(
         *IDENTITY,
-        f"{hash_key(*IDENTITY)} AS event_key",
-        *fields,
+        hash_key(*IDENTITY).alias("event_key"),
+        *map(_field, names),
         *POSITION,
         "ingested_at",
         "processed_at",

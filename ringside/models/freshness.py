@@ -4,42 +4,48 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ringside.functions.time import HOUR, newest_first, seconds_between, shift
-from ringside.models.events import PENDING, with_fields
-from ringside.operators.grouping import aggregate, first_per_key, with_now
+from ringside.models.events import is_pending, with_fields
+from ringside.operators.grouping import clock, first_per_key
 from ringside.schemas import RUN
 
 
 def latest_runs(facts: DataFrame) -> DataFrame:
     """The most recently processed run of each namespace. No envelope is read."""
-    runs = aggregate(facts, RUN, "max(processed_at) AS processed_at")
-    return first_per_key(runs, ["namespace"], [newest_first("processed_at"), "run_id"]).selectExpr(*RUN)
+    runs = facts.groupBy(*RUN).agg(F.max("processed_at").alias("processed_at"))
+    return first_per_key(runs, ["namespace"], [newest_first("processed_at"), "run_id"]).select(*RUN)
 
 
 def run_progress(facts: DataFrame) -> DataFrame:
     """Each run's newest event time and processing time, and its number of pending late facts."""
-    return aggregate(
-        with_fields(facts, "event_time"),
-        RUN,
-        "max(event_time) AS source_last_event_at",
-        "max(processed_at) AS processed_at",
-        f"count_if({PENDING}) AS pending_late",
+    return (
+        with_fields(facts, "event_time")
+        .groupBy(*RUN)
+        .agg(
+            F.max("event_time").alias("source_last_event_at"),
+            F.max("processed_at").alias("processed_at"),
+            F.count_if(is_pending()).alias("pending_late"),
+        )
     )
 
 
-def run_freshness(facts: DataFrame, now: datetime | None = None) -> DataFrame:
-    """`run_progress` with each run's age and whether it is its namespace's latest, the default of dashboards."""
-    runs = run_progress(facts).join(latest_runs(facts).selectExpr("*", "true AS is_latest"), RUN, "left")
-    return with_now(runs, facts, "processed_at", now).selectExpr(
-        "* EXCEPT (is_latest, now)",
-        f"{seconds_between('processed_at', 'now')} AS data_age_seconds",
-        "coalesce(is_latest, false) AS is_latest",
+def run_freshness(facts: DataFrame, now: datetime | None = None, scope: Column | str = "true") -> DataFrame:
+    """`run_progress` with each run's age and whether it is its namespace's latest, the default of dashboards.
+
+    `scope` selects the runs to report on. They are still measured against all runs.
+    """
+    runs = run_progress(facts.where(scope))
+    return runs.join(latest_runs(facts).withColumn("is_latest", F.lit(True)), RUN, "left").select(
+        *runs.columns,
+        seconds_between("processed_at", clock(facts, "processed_at", now)).alias("data_age_seconds"),
+        F.isnotnull("is_latest").alias("is_latest"),
     )
 
 
 def recent_metrics(metrics: DataFrame, now: datetime | None = None, span_seconds: int = HOUR) -> DataFrame:
     """The samples younger than `span_seconds` at `now`, by default the time of the newest sample."""
-    recent = with_now(metrics, metrics, "sampled_at", now).where(f"sampled_at > {shift('now', -span_seconds)}")
-    return recent.withColumnRenamed("now", "mart_updated_at")
+    stamped = metrics.withColumn("mart_updated_at", clock(metrics, "sampled_at", now))
+    return stamped.where(F.col("sampled_at") > shift("mart_updated_at", -span_seconds))

@@ -4,31 +4,42 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from ringside.functions.numbers import ratio
-from ringside.models.matches import COMPLETE, deciding_facts, player_results, settled_matches
-from ringside.models.scoring import STANDING_ORDER, Scoring
-from ringside.operators.grouping import aggregate
+from ringside.functions import ColumnOrName
+from ringside.models.matches import deciding_facts, is_complete, player_results, settled_matches
+from ringside.models.scoring import Scoring
 from ringside.operators.running import with_rank
 from ringside.schemas import MATCH, PLAYER_MATCH
 
-ELIGIBLE_PLACEMENT = "CAST(IF(completed_eligible_matches = 1, placement, NULL) AS DOUBLE)"
+TOTALS = ["kills", "damage", "wins", "score"]
 
 
-def badge(complete: str, corrected: str) -> str:
+def standing_order(score: str = "score") -> list[ColumnOrName]:
+    """Ascending order that puts the best player first and leaves no ties."""
+    return [F.negate(score), F.negate("wins"), F.negate("kills"), "player_id"]
+
+
+def eligible_placement() -> Column:
+    """A leaderboard row's placement if its match is complete, so that averages leave other matches out."""
+    return F.when(is_complete(), F.col("placement").cast("double"))
+
+
+def badge(complete: Column, corrected: Column) -> Column:
     """How far a result can be trusted, as dashboards label it."""
-    return f"CASE WHEN NOT {complete} THEN 'PROVISIONAL' WHEN {corrected} THEN 'CORRECTED' ELSE 'FINAL' END"
+    return F.when(~complete, "PROVISIONAL").when(corrected, "CORRECTED").otherwise("FINAL").alias("badge")
 
 
-def number_in_match(order: Sequence[str]) -> str:
+def number_in_match(order: Sequence[ColumnOrName]) -> Column:
     """Numbers a match's players from 1. A roster has at most 100 of them, so a plain window is safe."""
-    return f"row_number() OVER (PARTITION BY {', '.join(MATCH)} ORDER BY {', '.join(order)})"
+    return F.row_number().over(Window.partitionBy(*MATCH).orderBy(*order))
 
 
 def rank_players(matches: DataFrame, scoring: Scoring) -> DataFrame:
     """Score and rank the players of settled matches. Only a complete match awards a win, but all are ranked."""
-    scored = scoring.with_score(player_results(matches, "status")).selectExpr(
+    complete = is_complete()
+    scored = scoring.with_score(player_results(matches, "status")).select(
         *PLAYER_MATCH,
         "region",
         "map",
@@ -38,28 +49,27 @@ def rank_players(matches: DataFrame, scoring: Scoring) -> DataFrame:
         "placement",
         "processed_at",
         "status",
-        f"IF({COMPLETE}, 1, 0) AS completed_eligible_matches",
-        f"IF({COMPLETE} AND placement = 1, 1, 0) AS wins",
+        complete.cast("int").alias("completed_eligible_matches"),
+        (complete & F.col("placement").eqNullSafe(1)).cast("int").alias("wins"),
         "score",
     )
-    return scored.selectExpr("*", f"{number_in_match(STANDING_ORDER)} AS rank")
+    return scored.withColumn("rank", number_in_match(standing_order()))
 
 
-def match_leaderboard(facts: DataFrame, scoring: Scoring) -> DataFrame:
-    """`rank_players` straight from stored facts."""
-    return rank_players(settled_matches(deciding_facts(facts)), scoring)
+def match_leaderboard(facts: DataFrame, scoring: Scoring, only: DataFrame | None = None) -> DataFrame:
+    """`rank_players` straight from stored facts, for all matches or `only` some."""
+    return rank_players(settled_matches(deciding_facts(facts), only), scoring)
 
 
 def standings(leaderboard: DataFrame, within: Sequence[str]) -> DataFrame:
     """Each player's totals over their leaderboard rows, ranked per `within`; with no columns, in one ranking."""
-    totals = aggregate(
-        leaderboard,
-        [*within, "player_id"],
-        "count(*) AS matches",
-        "sum(completed_eligible_matches) AS eligible_matches",
-        *(f"sum({measure}) AS {measure}" for measure in ("kills", "damage", "wins", "score")),
-        f"{ratio('sum(wins)', 'sum(completed_eligible_matches)')} AS win_rate",
-        f"avg({ELIGIBLE_PLACEMENT}) AS average_placement",
-        badge(f"bool_and({COMPLETE})", "bool_or(status = 'corrected')") + " AS badge",
+    eligible_matches = F.sum("completed_eligible_matches")
+    totals = leaderboard.groupBy(*within, "player_id").agg(
+        F.count("*").alias("matches"),
+        eligible_matches.alias("eligible_matches"),
+        *(F.sum(name).alias(name) for name in TOTALS),
+        F.try_divide(F.sum("wins"), eligible_matches).alias("win_rate"),
+        F.avg(eligible_placement()).alias("average_placement"),
+        badge(F.bool_and(is_complete()), F.bool_or(F.col("status") == "corrected")),
     )
-    return with_rank(totals, within, STANDING_ORDER)
+    return with_rank(totals, within, standing_order())

@@ -8,85 +8,109 @@ into one row; it keeps only rostered players, of whom the event format allows at
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ringside.event_format import FULL_HEALTH, GAMEPLAY_TOPIC, MATCH_TOPIC
-from ringside.functions.numbers import ratio
-from ringside.functions.text import one_of
-from ringside.functions.time import floor_time
-from ringside.models.declarations import DECLARATION_FIELDS, PLAYER_MATCH_KEY, current_declarations
-from ringside.models.events import WINDOW_SECONDS, typed_events, visible, with_fields
-from ringside.operators.grouping import aggregate, union_all
+from ringside.functions import struct_of
+from ringside.models.declarations import DECLARATION_FIELDS, current_declarations, declarations, player_match_key
+from ringside.models.events import WINDOW_SECONDS, is_type, typed_events, visible, window_start, with_fields
+from ringside.operators.grouping import union_all
 from ringside.operators.joins import prune_to_runs
 from ringside.schemas import IDENTITY, MATCH, PLAYER_MATCH
 
 STATUSES = ["running", "provisional", "final", "corrected"]
-COMPLETE = one_of("status", ["final", "corrected"])
 
-# Conditions on `outcome_totals` that the rules of the game guarantee for a finished match.
-ONE_WINNER = "winners = 1"
-TOTALS_ADD_UP = f"(kills = players - 1 AND damage = {FULL_HEALTH} * (players - 1) AND placements = players)"
-
-_RESULT_COLUMNS = [
-    "kills",
-    "damage",
-    "placement",
-    "expected_kills",
-    "expected_damage",
-    "expected_placement",
-    "source_last_event_at",
-    "processed_at",
-]
-
-
-def match_events(facts: DataFrame) -> DataFrame:
-    """The visible facts, reduced to what results and status depend on."""
-    fields = [*DECLARATION_FIELDS, "player_id", "victim_id", "damage", "placement"]
-    return with_fields(visible(facts), *fields).selectExpr(*IDENTITY, "topic", *fields, "processed_at", "corrected_at")
-
-
-def events_of_matches(facts: DataFrame, matches: DataFrame) -> DataFrame:
-    """`match_events` of some matches only. `matches` is read twice and should be cheap to read."""
-    return match_events(prune_to_runs(facts, matches)).join(matches, MATCH, "left_semi")
+_PLAY_FIELDS = ["event_type", "match_id", "sequence", "event_time", "player_id", "victim_id", "damage", "placement"]
+_SETTING = ["server_id", "region", "map", "started_at"]
+
+# The mentions that a fact makes: of itself, of the players involved, or else only of its match.
+_ROLES = f"""CASE
+    WHEN event_type = 'player_eliminated' THEN array('received', 'actor', 'victim')
+    WHEN topic = '{GAMEPLAY_TOPIC}' THEN array('received', 'actor')
+    ELSE array('other') END"""
+
+# What the mentions of a player add up to.
+_PLAYER_RESULT = {
+    "kills": "count_if(role = 'actor' AND event_type = 'player_eliminated')",
+    "damage": "coalesce(sum(damage) FILTER (WHERE role = 'actor'), 0)",
+    "placement": "coalesce(min(placement) FILTER (WHERE role = 'victim'), IF(min(outcome.placement) = 1, 1, NULL))",
+    "expected_kills": "min(outcome.kills)",
+    "expected_damage": "min(outcome.damage)",
+    "expected_placement": "min(outcome.placement)",
+    "source_last_event_at": "max(event_time) FILTER (WHERE role = 'actor')",
+    "processed_at": "max(processed_at) FILTER (WHERE role = 'actor')",
+}
+
+# What the mentions of any subject tell about its match.
+_EVIDENCE = {
+    "rostered": "bool_or(role = 'rostered')",
+    "expected": "bool_or(role = 'expected')",
+    "received": "bool_or(role = 'received')",
+    "sequence": "max(sequence) FILTER (WHERE role = 'received')",
+    "last_processed_at": "max(processed_at)",
+    "corrected": "bool_or(corrected_at IS NOT NULL)",
+}
+
+# What the subjects of a match add up to.
+_MATCH_FIGURES = {
+    "actual_gameplay_count": "count_if(received)",
+    "sequence_max": "max(sequence)",
+    "matched_ids": "count_if(received AND expected)",
+    "matched_players": """count_if(
+        rostered AND kills = expected_kills AND damage = expected_damage AND placement = expected_placement)""",
+    "corrected": "bool_or(corrected)",
+    "processed_at": "max(last_processed_at)",
+}
+
+_STATUS = """CASE
+    WHEN expected_gameplay_count IS NULL THEN 'running'
+    WHEN actual_gameplay_count = expected_gameplay_count AND actual_gameplay_count = matched_ids
+        AND sequence_max = gameplay_sequence_max AND matched_players = roster_size
+        THEN IF(corrected, 'corrected', 'final')
+    ELSE 'provisional' END"""
+
+
+def is_complete() -> Column:
+    """Whether a match's facts equal its manifest, so that its result counts."""
+    return F.col("status").isin("final", "corrected")
 
 
 def deciding_facts(facts: DataFrame) -> DataFrame:
     """The facts that can change a result or a status. The others only move a match's `processed_at`."""
-    return facts.where(f"{one_of('topic', [MATCH_TOPIC, GAMEPLAY_TOPIC])} OR corrected_at IS NOT NULL")
+    return facts.where(F.col("topic").isin(MATCH_TOPIC, GAMEPLAY_TOPIC) | F.isnotnull("corrected_at"))
 
 
-def _declared_mentions(events: DataFrame) -> DataFrame:
-    def mention(role: str, player: str = "NULL", event: str = "NULL", outcome: str = "NULL") -> str:
-        return f"struct('{role}' AS role, {player} AS player_id, {event} AS event_id, {outcome} AS outcome)"
+def _aggregates(formulas: dict[str, str]) -> list[Column]:
+    return [F.expr(f"{formula} AS {name}") for name, formula in formulas.items()]
 
-    def each(items: str, mentioned: str) -> str:
-        return f"coalesce(transform({items}, item -> {mentioned}), array())"
 
-    declared = current_declarations(events).where("definition IS NOT NULL")
-    listed = declared.selectExpr(
-        *MATCH,
-        """struct(
-            definition.server_id, definition.region, definition.map, definition.started_at,
-            size(definition.players) AS roster_size,
-            manifest.finished_at, manifest.expected_gameplay_count, manifest.gameplay_sequence_max) AS header""",
-        f"""concat(
-            array({mention("header")}),
-            {each("definition.players", mention("rostered", player="item"))},
-            {each("manifest.outcomes", mention("outcome", player="item.player_id", outcome="item"))},
-            {each("manifest.expected_event_ids", mention("expected", event="item"))}) AS mentions""",
-    )
-    return listed.selectExpr(*MATCH, "header", "inline_outer(mentions)").selectExpr(
-        "* EXCEPT (header)", "IF(role = 'header', header, NULL) AS header"
+def _declared_mentions(declared: DataFrame) -> DataFrame:
+    blank = dict.fromkeys(["player_id", "event_id", "outcome", "header"], F.lit(None))
+
+    def mention(role: str, **subject: Column) -> Column:
+        return struct_of(role=F.lit(role), **(blank | subject))
+
+    header = F.struct(
+        *(f"definition.{name}" for name in _SETTING),
+        F.size("definition.players").alias("roster_size"),
+        "manifest.finished_at",
+        "manifest.expected_gameplay_count",
+        "manifest.gameplay_sequence_max",
     )
+    lists = [
+        F.array(mention("header", header=header)),
+        F.transform("definition.players", lambda player: mention("rostered", player_id=player)),
+        F.transform("manifest.outcomes", lambda one: mention("outcome", player_id=one["player_id"], outcome=one)),
+        F.transform("manifest.expected_event_ids", lambda event: mention("expected", event_id=event)),
+    ]
+    mentions = F.concat(*(F.coalesce(one, F.array()) for one in lists))
+    return declared.where(F.isnotnull("definition")).select(*MATCH, F.inline(mentions))
 
 
 def _observed_mentions(events: DataFrame) -> DataFrame:
-    roles = f"""CASE
-        WHEN event_type = 'player_eliminated' THEN array('received', 'actor', 'victim')
-        WHEN topic = '{GAMEPLAY_TOPIC}' THEN array('received', 'actor')
-        ELSE array('other') END"""
     measures = ["event_type", "sequence", "damage", "placement", "event_time", "processed_at", "corrected_at"]
-    return events.selectExpr("*", f"explode({roles}) AS role").selectExpr(
+    return events.withColumn("role", F.explode(F.expr(_ROLES))).selectExpr(
         *MATCH,
         "role",
         "CASE role WHEN 'actor' THEN player_id WHEN 'victim' THEN victim_id END AS player_id",
@@ -95,100 +119,67 @@ def _observed_mentions(events: DataFrame) -> DataFrame:
     )
 
 
-def _settle_subjects(events: DataFrame) -> DataFrame:
+def _settle_subjects(declared: DataFrame, events: DataFrame) -> DataFrame:
     """One row per subject, with what was declared about it next to what was observed."""
+    mentions = union_all([_declared_mentions(declared), _observed_mentions(events)])
     # The header travels as part of the key, which leaves only fixed-width measures and so a hash aggregation.
-    return aggregate(
-        union_all([_declared_mentions(events), _observed_mentions(events)]),
-        [*PLAYER_MATCH, "event_id", "header"],
-        "bool_or(role = 'rostered') AS rostered",
-        "bool_or(role = 'expected') AS expected",
-        "bool_or(role = 'received') AS received",
-        "max(sequence) FILTER (WHERE role = 'received') AS sequence",
-        "count(*) FILTER (WHERE role = 'actor' AND event_type = 'player_eliminated') AS kills",
-        "coalesce(sum(damage) FILTER (WHERE role = 'actor'), 0) AS damage",
-        """coalesce(
-            min(placement) FILTER (WHERE role = 'victim'),
-            IF(min(outcome.placement) = 1, 1, NULL)) AS placement""",
-        "min(outcome.kills) AS expected_kills",
-        "min(outcome.damage) AS expected_damage",
-        "min(outcome.placement) AS expected_placement",
-        "max(event_time) FILTER (WHERE role = 'actor') AS source_last_event_at",
-        "max(processed_at) FILTER (WHERE role = 'actor') AS processed_at",
-        "max(processed_at) AS last_processed_at",
-        "bool_or(corrected_at IS NOT NULL) AS corrected",
-    )
+    return mentions.groupBy(*PLAYER_MATCH, "event_id", "header").agg(*_aggregates(_PLAYER_RESULT | _EVIDENCE))
 
 
 def _gather_matches(subjects: DataFrame) -> DataFrame:
-    as_declared = "kills = expected_kills AND damage = expected_damage AND placement = expected_placement"
-    gathered = aggregate(
-        subjects,
-        MATCH,
-        "any_value(header, true) AS header",
-        f"collect_list(struct(player_id, {', '.join(_RESULT_COLUMNS)})) FILTER (WHERE rostered) AS results",
-        "count(*) FILTER (WHERE received) AS actual_gameplay_count",
-        "max(sequence) AS sequence_max",
-        "count(*) FILTER (WHERE received AND expected) AS matched_ids",
-        f"count(*) FILTER (WHERE rostered AND {as_declared}) AS matched_players",
-        "bool_or(corrected) AS corrected",
-        "max(last_processed_at) AS processed_at",
+    gathered = subjects.groupBy(*MATCH).agg(
+        F.any_value("header", True).alias("header"),
+        F.collect_list(F.when(F.col("rostered"), F.struct("player_id", *_PLAYER_RESULT))).alias("results"),
+        *_aggregates(_MATCH_FIGURES),
     )
-    return gathered.where("header IS NOT NULL").selectExpr("* EXCEPT (header)", "header.*")
+    defined = gathered.where(F.isnotnull("header")).select(*MATCH, "header.*", "results", *_MATCH_FIGURES)
+    return defined.withColumn("status", F.expr(_STATUS))
 
 
-def settle_matches(events: DataFrame) -> DataFrame:
-    """One row per defined match of `match_events`: its attributes, completeness, `status` and player `results`."""
-    complete = """
-        actual_gameplay_count = expected_gameplay_count AND actual_gameplay_count = matched_ids
-        AND sequence_max = gameplay_sequence_max AND matched_players = roster_size"""
-    return _gather_matches(_settle_subjects(events)).selectExpr(
-        "*",
-        f"""CASE
-            WHEN expected_gameplay_count IS NULL THEN 'running'
-            WHEN {complete} THEN IF(corrected, 'corrected', 'final')
-            ELSE 'provisional' END AS status""",
-    )
+def _stored_subjects(facts: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    facts = facts if only is None else prune_to_runs(facts, only)
+    sides = [declarations(facts), with_fields(visible(facts), *_PLAY_FIELDS)]
+    return _settle_subjects(*(side if only is None else side.join(only, MATCH, "semi") for side in sides))
+
+
+def settled_matches(facts: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """One row per defined match: its setting, the figures of its completeness, its `status` and player `results`.
+
+    `only` limits the work to the matches it lists. It is read several times and should be cheap to read.
+    """
+    return _gather_matches(_stored_subjects(facts, only))
 
 
-def settled_matches(facts: DataFrame) -> DataFrame:
-    """`settle_matches` straight from stored facts."""
-    return settle_matches(match_events(facts))
+def match_events(facts: DataFrame) -> DataFrame:
+    """The visible facts, parsed and reduced to what `settle_events` needs."""
+    fields = list(dict.fromkeys([*_PLAY_FIELDS, *DECLARATION_FIELDS]))
+    return with_fields(visible(facts), *fields).select(*IDENTITY, "topic", *fields, "processed_at", "corrected_at")
+
+
+def settle_events(events: DataFrame) -> DataFrame:
+    """`settled_matches` from `match_events`, for jobs that keep those in order to parse each fact only once."""
+    return _gather_matches(_settle_subjects(current_declarations(events), events))
 
 
 def player_results(matches: DataFrame, *match_columns: str) -> DataFrame:
     """One row per rostered player of settled matches: observed and declared results, then `match_columns`."""
-    attributes = ["server_id", "region", "map", "started_at"]
-    return matches.selectExpr(*MATCH, *attributes, *match_columns, "inline(results)").selectExpr(
-        *PLAYER_MATCH, PLAYER_MATCH_KEY, *attributes, *_RESULT_COLUMNS, *match_columns
-    )
+    players = matches.select(*MATCH, *_SETTING, *match_columns, F.inline("results"))
+    return players.select(*PLAYER_MATCH, player_match_key(), *_SETTING, *_PLAYER_RESULT, *match_columns)
 
 
 def player_match_facts(facts: DataFrame) -> DataFrame:
     """`player_results` for callers that need no status, which saves shuffling the ids of gameplay events."""
-    subjects = _settle_subjects(match_events(deciding_facts(facts)))
-    return player_results(_gather_matches(subjects.where("event_id IS NULL")))
+    return player_results(_gather_matches(_stored_subjects(deciding_facts(facts)).where(F.isnull("event_id"))))
 
 
 def match_status(matches: DataFrame) -> DataFrame:
     """Each settled match's status with the figures that decided it."""
-    return matches.selectExpr(
-        *MATCH,
-        "expected_gameplay_count",
-        "gameplay_sequence_max",
-        "actual_gameplay_count",
-        "sequence_max",
-        "matched_ids",
-        "matched_players",
-        "corrected",
-        "processed_at",
-        "status",
-    )
+    return matches.select(*MATCH, "expected_gameplay_count", "gameplay_sequence_max", *_MATCH_FIGURES, "status")
 
 
 def match_overview(matches: DataFrame) -> DataFrame:
     """Each settled match's setting, status and the share of its declared gameplay that has arrived."""
-    return matches.selectExpr(
+    return matches.select(
         *MATCH,
         "region",
         "map",
@@ -199,31 +190,45 @@ def match_overview(matches: DataFrame) -> DataFrame:
         "actual_gameplay_count",
         "matched_ids",
         "expected_gameplay_count",
-        f"{ratio('matched_ids', 'expected_gameplay_count')} AS completeness",
+        F.try_divide("matched_ids", "expected_gameplay_count").alias("completeness"),
         "processed_at",
     )
 
 
 def outcome_totals(matches: DataFrame) -> DataFrame:
-    """Each settled match's status with its numbers of players, winners, distinct placements, kills and damage."""
-    return matches.selectExpr(
+    """Each settled match's status and totals, and whether they are what the rules of the game make of a finished one.
+
+    Everyone but the winner is eliminated once, after losing all health, and takes a place of their own.
+    """
+
+    def total(values: str) -> Column:
+        return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
+
+    totals = matches.select(
         *MATCH,
         "status",
-        "CAST(size(results) AS BIGINT) AS players",
-        "CAST(size(filter(results.placement, placement -> placement = 1)) AS BIGINT) AS winners",
-        "CAST(size(array_distinct(array_compact(results.placement))) AS BIGINT) AS placements",
-        "aggregate(results.kills, 0L, (total, one) -> total + one) AS kills",
-        "aggregate(results.damage, 0L, (total, one) -> total + one) AS damage",
+        F.size("results").cast("long").alias("players"),
+        F.size(F.filter("results.placement", lambda placement: placement == 1)).cast("long").alias("winners"),
+        F.size(F.array_distinct(F.array_compact("results.placement"))).cast("long").alias("placements"),
+        total("results.kills").alias("kills"),
+        total("results.damage").alias("damage"),
+    )
+    return totals.selectExpr(
+        "*",
+        "winners = 1 AS one_winner",
+        f"kills = players - 1 AND damage = {FULL_HEALTH} * (players - 1) AND placements = players AS reconciled_totals",
     )
 
 
 def match_timeline(facts: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Players alive and eliminations per match and window. Windows without a fact have no row."""
     types = ["match_started", "player_position_sample", "player_eliminated"]
-    return aggregate(
-        typed_events(facts, types, "match_id", "event_time", "alive"),
-        [*MATCH, f"{floor_time('event_time', window_seconds)} AS window_start"],
-        "min(alive) AS alive_players",
-        "count_if(event_type = 'player_eliminated') AS eliminations",
-        "max(processed_at) AS processed_at",
+    return (
+        typed_events(facts, types, "match_id", "event_time", "alive")
+        .groupBy(*MATCH, window_start(window_seconds))
+        .agg(
+            F.min("alive").alias("alive_players"),
+            F.count_if(is_type("player_eliminated")).alias("eliminations"),
+            F.max("processed_at").alias("processed_at"),
+        )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringside.models import declarations, events, freshness, leaderboard, matches, servers, sessions
 from ringside.models.scoring import Scoring
-from ringside.sources.inputs import read_facts, read_input
+from ringside.sources.inputs import read_facts, read_metrics
 
 
 def curated_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,4 +88,4 @@ def run_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last hour of operating metrics."""
-    return freshness.recent_metrics(read_input(spark, data_dir, "metric_samples"))
+    return freshness.recent_metrics(read_metrics(spark, data_dir))

@@ -4,24 +4,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringside.event_format import MAX_LOBBY
 from ringside.sources.inputs import read_input
-from ringside.sources.warehouse import SCORING_TABLES, Warehouse
+from ringside.sources.warehouse import Warehouse
+
+SCORING_TABLES = ["placement_points", "score_settings"]
 
 DEFAULT_KILL_POINTS = 1
 # Default points for places 1 to 10; later places get none.
-DEFAULT_PLACEMENT_POINTS = (10, 6, 5, 2, 2, 2, 2, 2, 2, 2)
-
-# Ascending order that puts the best player first.
-STANDING_ORDER = ["-score", "-wins", "-kills", "player_id"]
+DEFAULT_PLACEMENT_POINTS = [10, 6, 5, 2, 2, 2, 2, 2, 2, 2]
 
 
-def default_points(placement: str) -> str:
-    """The default points for a placement, 0 if it is null."""
-    return f"coalesce(get(array{DEFAULT_PLACEMENT_POINTS}, CAST({placement} AS INT) - 1), 0)"
+def default_points() -> Column:
+    """The default points for the column `placement`, 0 if it is null."""
+    return F.zeroifnull(F.get(F.lit(DEFAULT_PLACEMENT_POINTS), F.col("placement").cast("int") - 1))
 
 
 @dataclass(frozen=True)
@@ -39,15 +38,14 @@ class Scoring:
     def in_warehouse(cls, warehouse: Warehouse) -> Scoring:
         return cls(*map(warehouse.read, SCORING_TABLES))
 
-    def with_kill_points(self, rows: DataFrame) -> DataFrame:
-        """Add `kill_points`: the configured points per kill, or the default if none are configured."""
-        setting = self.settings.where("singleton").selectExpr(f"coalesce(max(kill_points), {DEFAULT_KILL_POINTS})")
-        return rows.withColumn("kill_points", setting.scalar())
+    def kill_points(self) -> Column:
+        """The configured points per kill, or the default if none are configured."""
+        configured = self.settings.where("singleton").select(F.max("kill_points")).scalar()
+        return F.coalesce(configured, F.lit(DEFAULT_KILL_POINTS))
 
     def with_score(self, results: DataFrame) -> DataFrame:
         """Add `score` to rows with `kills` and `placement`. A placement without an entry earns nothing."""
         # Placements are unique in the table, so this filter bounds the broadcast to one row per possible place.
-        points = F.broadcast(self.placement_points.where(f"placement BETWEEN 1 AND {MAX_LOBBY}"))
-        return self.with_kill_points(results.join(points, "placement", "left")).selectExpr(
-            "* EXCEPT (points, kill_points)", "kills * kill_points + coalesce(points, 0) AS score"
-        )
+        points = F.broadcast(self.placement_points.where(F.col("placement").between(1, MAX_LOBBY)))
+        score = F.col("kills") * self.kill_points() + F.zeroifnull("points")
+        return results.join(points, "placement", "left").withColumn("score", score).drop("points")

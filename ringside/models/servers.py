@@ -2,38 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ringside.event_format import PAYLOADS
 from ringside.functions.numbers import percent_of_sums
 from ringside.functions.text import hash_key
-from ringside.functions.time import floor_time, utc_text
-from ringside.models.declarations import SERVER_KEY
-from ringside.models.events import WINDOW_SECONDS, typed_events
-from ringside.models.sessions import server_occupancy
-from ringside.operators.grouping import aggregate
+from ringside.functions.time import utc_text
+from ringside.models.declarations import server_key
+from ringside.models.events import WINDOW_SECONDS, typed_events, window_start
+from ringside.models.sessions import OCCUPANCY, server_occupancy
 from ringside.operators.joins import attach
 from ringside.operators.quantiles import aggregate_with_quantiles
 from ringside.schemas import IDENTITY, SERVER, WINDOW
 
-PACKET_LOSS = f"{percent_of_sums('packets_lost', 'packets_sent')} AS packet_loss_pct"
-OCCUPANCY = ["current_connections", "current_online_players"]
-
 _MEANS = ["cpu_pct", "memory_pct", "tick_ms", "target_tick_ms"]
 _SUMS = ["packets_lost", "packets_sent"]
 _STATISTICS = ["sample_count", *_MEANS, *_SUMS, "packet_loss_pct", "latency_p95_ms", "incident"]
 
 
+def packet_loss() -> Column:
+    """An aggregate over samples or windows: the share of all their packets that was lost, in percent."""
+    return percent_of_sums("packets_lost", "packets_sent").alias("packet_loss_pct")
+
+
 def server_samples(facts: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """The visible server samples with their measurements and the `window_start` they belong to."""
     fields = ["match_id", "server_id", "event_time", *PAYLOADS["server_sample"]]
-    return typed_events(facts, ["server_sample"], *fields).selectExpr(
-        *IDENTITY,
-        *fields,
-        f"{floor_time('event_time', window_seconds)} AS window_start",
-        "processed_at",
-        "corrected_at",
-    )
+    samples = typed_events(facts, ["server_sample"], *fields)
+    return samples.select(*IDENTITY, *fields, window_start(window_seconds), "processed_at", "corrected_at")
+
+
+def _window_basics() -> list[Column]:
+    """Aggregates that every view of the windows has. A window that `measured` no latency is left out of all."""
+    return [
+        F.count("*").alias("sample_count"),
+        F.bool_or("incident").alias("incident"),
+        F.bool_or(F.array_size("latency_ms") > 0).alias("measured"),
+    ]
 
 
 def server_windows(samples: DataFrame) -> DataFrame:
@@ -44,22 +50,20 @@ def server_windows(samples: DataFrame) -> DataFrame:
     """
     windows = aggregate_with_quantiles(
         samples.drop("event_id", "match_id", "online_players"),
-        WINDOW,
-        "count(*) AS sample_count",
-        *(f"avg({name}) AS {name}" for name in _MEANS),
-        *(f"try_sum({name}) AS {name}" for name in _SUMS),
-        PACKET_LOSS,
-        "bool_or(incident) AS incident",
-        "max(event_time) AS source_last_event_at",
-        "max(processed_at) AS processed_at",
-        "IF(count(corrected_at) > 0, 'corrected', 'provisional') AS status",
-        "bool_or(array_size(latency_ms) > 0) AS measured",
+        WINDOW[::-1],
+        *_window_basics(),
+        *(F.avg(name).alias(name) for name in _MEANS),
+        *(F.try_sum(name).alias(name) for name in _SUMS),
+        packet_loss(),
+        F.max("event_time").alias("source_last_event_at"),
+        F.max("processed_at").alias("processed_at"),
+        F.when(F.count("corrected_at") > 0, "corrected").otherwise("provisional").alias("status"),
         pools={"latency_p95_ms": "latency_ms"},
     )
-    return windows.where("measured").selectExpr(
+    return windows.where("measured").select(
         *WINDOW,
-        f"{hash_key(*SERVER, utc_text('window_start'))} AS window_key",
-        SERVER_KEY,
+        hash_key(*SERVER, utc_text("window_start")).alias("window_key"),
+        server_key(),
         *_STATISTICS,
         "source_last_event_at",
         "processed_at",
@@ -69,21 +73,13 @@ def server_windows(samples: DataFrame) -> DataFrame:
 
 def window_counts(samples: DataFrame) -> DataFrame:
     """The same windows with only `sample_count` and `incident`, for callers that need no percentile."""
-    counted = aggregate(
-        samples,
-        WINDOW,
-        "count(*) AS sample_count",
-        "bool_or(incident) AS incident",
-        "bool_or(array_size(latency_ms) > 0) AS measured",
-    )
-    return counted.where("measured").drop("measured")
+    return samples.groupBy(*WINDOW).agg(*_window_basics()).where("measured").drop("measured")
 
 
 def occupied_servers(servers: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each row of the server dimension with the server's present connections and online players."""
-    return servers.join(server_occupancy(sessions.where("connected")), SERVER, "left").selectExpr(
-        *SERVER, "region", *(f"coalesce({name}, 0) AS {name}" for name in OCCUPANCY)
-    )
+    occupied = servers.join(server_occupancy(sessions.where("connected")), SERVER, "left")
+    return occupied.select(*SERVER, "region", *OCCUPANCY).fillna(0)
 
 
 def server_health(windows: DataFrame, servers: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -91,6 +87,5 @@ def server_health(windows: DataFrame, servers: DataFrame, sessions: DataFrame) -
 
     Occupancy describes the present and repeats on every window, so it must never be summed over them.
     """
-    return attach(windows, occupied_servers(servers, sessions), SERVER).selectExpr(
-        *SERVER, "region", "window_start", *_STATISTICS, "status", *OCCUPANCY
-    )
+    known = attach(windows, occupied_servers(servers, sessions), SERVER)
+    return known.select(*SERVER, "region", "window_start", *_STATISTICS, "status", *OCCUPANCY)

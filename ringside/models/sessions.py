@@ -3,39 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ringside.event_format import SESSION_TYPES
 from ringside.functions.text import hash_key
-from ringside.models.events import REVISION_ORDER, typed_events
-from ringside.operators.grouping import aggregate, first_per_key
+from ringside.models.events import revision_order, typed_events
+from ringside.operators.grouping import first_per_key
 from ringside.schemas import SERVER, SESSION
 
+OCCUPANCY = ["current_connections", "current_online_players"]
+
 
 def session_events(facts: DataFrame) -> DataFrame:
     """The visible connects, disconnects and reconnects."""
     fields = ["sequence", "connected", "event_time"]
     events = typed_events(facts, SESSION_TYPES, "server_id", "player_id", "session_id", *fields)
-    return events.selectExpr(*SESSION, "event_id", "event_type", *fields, "processed_at")
+    return events.select(*SESSION, "event_id", "event_type", *fields, "processed_at")
 
 
 def current_sessions(facts: DataFrame) -> DataFrame:
     """The latest state of every session. On a stream of facts this is a stateful aggregation."""
-    return first_per_key(session_events(facts).drop("event_type"), SESSION, REVISION_ORDER).selectExpr(
+    return first_per_key(session_events(facts).drop("event_type"), SESSION, revision_order()).select(
         *SESSION,
-        f"{hash_key(*SESSION)} AS session_key",
+        hash_key(*SESSION).alias("session_key"),
         "sequence",
         "connected",
-        "event_time AS source_last_event_at",
+        F.col("event_time").alias("source_last_event_at"),
         "processed_at",
     )
 
 
 def server_occupancy(sessions: DataFrame) -> DataFrame:
     """Per server, its current sessions, how many are connected, and how many players those belong to."""
-    return aggregate(
-        sessions,
-        SERVER,
-        "count(*) AS sessions",
-        "count_if(connected) AS current_connections",
-        "count(DISTINCT IF(connected, player_id, NULL)) AS current_online_players",
+    return sessions.groupBy(*SERVER).agg(
+        F.count("*").alias("sessions"),
+        F.count_if("connected").alias("current_connections"),
+        F.count_distinct(F.when(F.col("connected"), F.col("player_id"))).alias("current_online_players"),
     )

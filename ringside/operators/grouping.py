@@ -2,27 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ringside.functions import ColumnOrName
 from ringside.functions.time import EPOCH
+from ringside.schemas import RUN
 
 
-def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
-    """Group by `keys` and compute `measures`, all given as SQL expressions with optional `AS` names."""
-    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """For each key, the row that comes first in ascending `order`."""
-    others = ", ".join(name for name in rows.columns if name not in keys)
+    others = F.struct(*(name for name in rows.columns if name not in keys))
     # Spark sorts by the keys here and compares the leading one fastest; keys end with their most selective part.
-    firsts = aggregate(rows, keys[::-1], f"min_by(struct({others}), struct({', '.join(order)})) AS _first")
-    return firsts.selectExpr(*keys, "_first.*")
+    firsts = rows.groupBy(*reversed(keys)).agg(F.min_by(others, F.struct(*order)).alias("_first"))
+    return firsts.select(*keys, "_first.*")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -30,12 +27,45 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def with_now(rows: DataFrame, clock: DataFrame, column: str, now: datetime | None = None) -> DataFrame:
-    """Add the column `now`: the given time, or else the greatest `column` of `clock`."""
-    return rows.withColumn("now", F.lit(now) if now else clock.selectExpr(f"max({column})").scalar())
+def listed(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
+    """A few constant `values` as rows, to give a report a line for groups that turn out empty."""
+    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(name))
+
+
+def tally(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
+    """Per key of any frame, the total of every other column: a sum of numbers or a count of true flags, 0 if none.
+
+    Figures from tables of different grain meet in one shuffle, without a join that could multiply them.
+    """
+    rows = union_all(frames)
+    figures = (name for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*(F.zeroifnull(F.sum(F.col(name).cast("long"))).alias(name) for name in figures))
 
 
-def latest_time(rows: DataFrame, column: str) -> datetime | None:
+def clock(rows: DataFrame, column: str, now: datetime | None = None) -> Column:
+    """The time against which ages are measured: `now` if given, else the greatest `column` of `rows`."""
+    return F.lit(now) if now else rows.select(F.max(column)).scalar()
+
+
+def latest_time(rows: DataFrame, column: ColumnOrName) -> datetime | None:
     """The greatest value of a timestamp column; None without rows."""
-    micros = rows.selectExpr(f"unix_micros(max({column}))").collect()[0][0]
+    micros = rows.select(F.unix_micros(F.max(column))).first()[0]
     return None if micros is None else EPOCH + timedelta(microseconds=micros)
+
+
+def inventory(relations: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """One row per named relation, with its `row_count` and, if its rows belong to runs, its `run_count`."""
+    spark = next(iter(relations.values())).sparkSession
+    of_runs = [name for name, rows in relations.items() if "run_id" in rows.columns]
+    marked = (
+        rows.select(F.lit(name).alias(label), F.lit(True).alias("held"), *(RUN if name in of_runs else ()))
+        for name, rows in relations.items()
+    )
+    return (
+        union_all([listed(spark, label, relations), *marked])
+        .groupBy(label)
+        .agg(
+            F.count("held").alias("row_count"),
+            F.when(F.col(label).isin(of_runs), F.count_distinct(*RUN)).alias("run_count"),
+        )
+    )

@@ -7,39 +7,52 @@ otherwise shuffles, splitting hot keys adaptively.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ringside.functions.text import one_of
 from ringside.operators.skew import is_small
 from ringside.sources.scratch import stage
 
 MAX_PUSHED_RUNS = 2_000
 
 
+def _few_runs(wanted: DataFrame) -> list[str] | None:
+    runs = wanted.select("run_id").dropna().distinct().take(MAX_PUSHED_RUNS + 1)
+    return None if len(runs) > MAX_PUSHED_RUNS else [run.run_id for run in runs]
+
+
+def in_runs(wanted: DataFrame) -> Column:
+    """Whether `wanted` has a row's `run_id`. Few runs become a list that reaches the scan, and many a join."""
+    runs = _few_runs(wanted)
+    return F.col("run_id").isin(wanted.select("run_id") if runs is None else runs)
+
+
 def prune_to_runs(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Let the scan of `rows` skip row groups without any run of `wanted`, provided those runs are few.
 
     This only saves reading. Rows of other runs may remain, so a join has to follow.
     """
-    if "run_id" not in wanted.columns or is_small(rows):
-        return rows
-    runs = wanted.select("run_id").dropna().distinct().limit(MAX_PUSHED_RUNS + 1).collect()
-    return rows if len(runs) > MAX_PUSHED_RUNS else rows.where(one_of("run_id", (run.run_id for run in runs)))
+    runs = None if "run_id" not in wanted.columns or is_small(rows) else _few_runs(wanted)
+    return rows if runs is None else rows.where(F.col("run_id").isin(runs))
 
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
     """The `rows` whose `keys` occur in `wanted`, which is read twice and should be cheap to read."""
-    wanted = wanted.selectExpr(*keys)
-    return prune_to_runs(rows, wanted).join(wanted, keys, "left_semi")
+    wanted = wanted.select(*keys)
+    return prune_to_runs(rows, wanted).join(wanted, keys, "semi")
 
 
-def absent_from(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """The `rows` whose `keys` do not occur in `stored`.
+def stored_keys(stored: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The `keys` of `stored`, including at least those that `rows` have.
 
-    A large table is first cut down to the keys in question, so that a small batch scans it but
-    never shuffles it.
+    A large table is cut down to the keys in question, so that a small batch scans it but never shuffles it.
     """
-    known = stored.selectExpr(*keys)
-    return rows.join(known if is_small(known) else matching(known, rows, keys), keys, "left_anti")
+    known = stored.select(*keys)
+    return known if is_small(known) else matching(known, rows, keys)
+
+
+def absent_from(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """The `rows` whose `keys` do not occur in `stored`."""
+    return rows.join(stored_keys(stored, rows, keys), keys, "anti")
 
 
 def attach(rows: DataFrame, details: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -4,67 +4,83 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ringside.operators.grouping import aggregate, union_all
+from ringside.operators.grouping import union_all
 from ringside.operators.running import Running, with_running
-from ringside.operators.skew import group_of, split_heavy
+from ringside.operators.skew import by_group_size, group_of
 from ringside.sources.scratch import stage
 
+# A sketch of this accuracy misses the requested rank by at most 0.05% of the values.
+SKETCH_ACCURACY = 2_000
+SKETCHED_PERCENTILES = (50, 95, 99)
+
 
 def aggregate_with_quantiles(
-    rows: DataFrame, keys: Sequence[str], *measures: str, pools: Mapping[str, str], quantile: float = 0.95
+    rows: DataFrame, keys: Sequence[str], *measures: Column, pools: Mapping[str, str], quantile: float = 0.95
 ) -> DataFrame:
-    """Like `aggregate`, with one more column for each entry of `pools`.
+    """Group by `keys` and compute `measures`, plus one column for each entry of `pools`.
 
-    An entry names an array column. Its result pools the arrays of the group, repeats included, and
-    is the sorted value at zero-based position `quantile * (n - 1)`, interpolated linearly; null
-    for an empty pool. Light groups are sorted in memory, and heavy ones are ranked across tasks.
+    An entry names a column of numbers or of arrays of numbers. Its result pools the group's values,
+    repeats included, and is the sorted value at zero-based position `quantile * (n - 1)`,
+    interpolated linearly; null for an empty pool. Light groups are sorted in memory, and heavy
+    ones are ranked across tasks.
     """
-    weight = " + ".join(f"coalesce(array_size({values}), 0)" for values in pools.values())
-    light, heavy = split_heavy(rows, keys, weight)
-    parts = []
-    if light is not None:
-        parts.append(_by_sorting(light, keys, measures, pools, quantile))
-    if heavy is not None:
-        parts.append(_by_ranking(heavy, keys, measures, pools, quantile))
-    return union_all(parts)
+    types = dict(rows.dtypes)
+    arrays = {
+        name: F.col(source) if types[source].startswith("array") else F.when(F.isnotnull(source), F.array(source))
+        for name, source in pools.items()
+    }
+    return by_group_size(
+        rows,
+        keys,
+        light=lambda light: _by_sorting(light, keys, measures, arrays, quantile),
+        heavy=lambda heavy: _by_ranking(heavy, keys, measures, arrays, quantile),
+        weight=sum(F.zeroifnull(F.array_size(values)) for values in arrays.values()),
+    )
 
 
-def _interpolate(below: str, above: str, position: str) -> str:
-    return f"IF({below} = {above}, {below}, {below} + ({above} - {below}) * ({position} - floor({position})))"
+def _interpolate(below: Column, above: Column, position: Column) -> Column:
+    return F.when(below == above, below).otherwise(below + (above - below) * (position - F.floor(position)))
 
 
 def _by_sorting(
-    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], pools: Mapping[str, str], quantile: float
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[Column], pools: Mapping[str, Column], quantile: float
 ) -> DataFrame:
-    def pick(pool: str) -> str:
-        position = f"({quantile}D * (size({pool}) - 1))"
-        below, above = (f"get({pool}, CAST({side}({position}) AS INT))" for side in ("floor", "ceil"))
+    def pick(pool: str) -> Column:
+        position = quantile * (F.size(pool) - 1)
+        below, above = (F.get(pool, side(position).cast("int")) for side in (F.floor, F.ceil))
         return _interpolate(below, above, position)
 
-    sorted_pools = (f"sort_array(flatten(collect_list({values}))) AS {name}" for name, values in pools.items())
-    return aggregate(rows, keys, *measures, *sorted_pools).selectExpr(
-        f"* EXCEPT ({', '.join(pools)})", *(f"{pick(name)} AS {name}" for name in pools)
-    )
+    sorted_pools = (F.sort_array(F.flatten(F.collect_list(values))).alias(name) for name, values in pools.items())
+    return rows.groupBy(*keys).agg(*measures, *sorted_pools).withColumns({name: pick(name) for name in pools})
 
 
 def _by_ranking(
-    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], pools: Mapping[str, str], quantile: float
+    rows: DataFrame, keys: Sequence[str], measures: Sequence[Column], pools: Mapping[str, Column], quantile: float
 ) -> DataFrame:
     """Count each distinct value, accumulate the counts in value order, and keep the two values at the position."""
-    group, pool = f"{group_of(keys)} AS _group", ["_group", "_pool"]
+    pool = ["_group", "_pool"]
     values = union_all(
-        rows.selectExpr(group, f"'{name}' AS _pool", f"explode({column}) AS _value") for name, column in pools.items()
+        rows.select(group_of(keys), F.lit(name).alias("_pool"), F.explode(column).alias("_value"))
+        for name, column in pools.items()
     )
-    counts = stage(aggregate(values, [*pool, "_value"], "count(*) AS _copies"))
-    positions = stage(aggregate(counts, pool, f"{quantile}D * (sum(_copies) - 1) AS _position"))
-    neighbours = (
+    counts = stage(values.groupBy(*pool, "_value").agg(F.count("*").alias("_copies")))
+    positions = stage(counts.groupBy(*pool).agg((quantile * (F.sum("_copies") - 1)).alias("_position")))
+    found = (
         with_running(counts, pool, ["_value"], _reached=Running("sum", "_copies"))
         .join(positions, pool)
         .where("_reached > floor(_position) AND _reached - _copies <= ceil(_position)")
+        .groupBy("_group")
+        .pivot("_pool", list(pools))
+        .agg(_interpolate(F.min("_value"), F.max("_value"), F.max("_position")))
     )
-    found = aggregate(neighbours, pool, f"{_interpolate('min(_value)', 'max(_value)', 'max(_position)')} AS _result")
-    per_group = aggregate(found, ["_group"], *(f"max(IF(_pool = '{name}', _result, NULL)) AS {name}" for name in pools))
-    totals = aggregate(rows, keys, "count(*) AS _rows", *measures).selectExpr("*", group)
-    return totals.join(per_group, "_group", "left").drop("_group", "_rows")
+    totals = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *measures).select("*", group_of(keys))
+    return totals.join(found, "_group", "left").drop("_group", "_rows")
+
+
+def sketched_percentiles(value: str, unit: str) -> list[Column]:
+    """Aggregates `p50_<unit>`, `p95_<unit>` and `p99_<unit>` from one mergeable sketch of bounded size."""
+    sketch = F.percentile_approx(value, [percent / 100 for percent in SKETCHED_PERCENTILES], SKETCH_ACCURACY)
+    return [sketch[index].alias(f"p{percent}_{unit}") for index, percent in enumerate(SKETCHED_PERCENTILES)]

@@ -1,80 +1,113 @@
-"""Running totals and ranks over ordered groups of any size."""
+"""Running totals, ranks and as-of lookups over ordered groups of any size."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ringside.operators.grouping import aggregate, union_all
-from ringside.operators.skew import group_of, split_heavy
+from ringside.functions import ColumnOrName
+from ringside.operators.skew import by_group_size, group_of
 from ringside.sources.scratch import stage
 
-# How the total of earlier slices combines with the total within a slice; either may be null.
-_COMBINE = {"sum": "coalesce({0} + {1}, {0}, {1})", "min": "least({0}, {1})", "max": "greatest({0}, {1})"}
+_AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
 class Running(NamedTuple):
-    """`function` of the SQL expression `value` over a group's rows up to each row; null values are ignored."""
+    """`function` of `value` over the rows up to each row; null values are ignored.
+
+    The running `max` of a struct that starts with the sort key is the latest such struct, which
+    is how callers look up a previous or as-of value.
+    """
 
     function: Literal["sum", "min", "max"]
-    value: str
+    value: ColumnOrName
     include_current: bool = True
 
-    def over(self, keys: Sequence[str], order: Sequence[str]) -> str:
-        last = "CURRENT ROW" if self.include_current else "1 PRECEDING"
-        return (
-            f"{self.function}({self.value}) OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} "
-            f"ROWS BETWEEN UNBOUNDED PRECEDING AND {last})"
-        )
+    def total(self) -> Column:
+        return _AGGREGATES[self.function](self.value)
+
+    def over(self, window: WindowSpec) -> Column:
+        return self.total().over(window.rowsBetween(Window.unboundedPreceding, 0 if self.include_current else -1))
+
+    def combine(self, one: str, other: str) -> Column:
+        """The total of two partial totals, either of which may be null."""
+        if self.function == "sum":
+            return F.coalesce(F.col(one) + F.col(other), one, other)
+        return F.least(one, other) if self.function == "min" else F.greatest(one, other)
 
 
-def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Running) -> DataFrame:
+def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], **totals: Running) -> DataFrame:
     """Add the named running `totals` per group, in ascending `order`, which must leave no ties in a group.
 
     A window function sends a whole group to one task. That is kept for groups that were checked
     to be light; heavy ones are cut into ordered slices that are processed side by side.
     """
-    light, heavy = split_heavy(rows, keys)
-    parts = []
-    if light is not None:
-        parts.append(light.selectExpr("*", *(f"{total.over(keys, order)} AS {name}" for name, total in totals.items())))
-    if heavy is not None:
-        parts.append(_running_in_slices(heavy, keys, order, totals))
-    return union_all(parts)
 
+    def in_one_piece(light: DataFrame) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*order)
+        return light.withColumns({name: total.over(window) for name, total in totals.items()})
 
-def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    return by_group_size(rows, keys, in_one_piece, lambda heavy: _in_slices(heavy, keys, order, totals))
+
+
+def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Add `rank`, which numbers each group's rows from 1 in ascending `order`."""
-    return with_running(rows, keys, order, rank=Running("sum", "1"))
+    return with_running(rows, keys, order, rank=Running("sum", F.lit(1)))
 
 
-def _running_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], totals: Mapping[str, Running]
+def _in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], totals: Mapping[str, Running]
 ) -> DataFrame:
     """Run the totals within each slice, then add what the group's earlier slices carry in."""
     piece = ["_group", "_slice"]
     # Range boundaries are sampled, so the slices are written down before two steps rely on them.
-    sliced = stage(
-        rows.repartitionByRange(*map(F.expr, [*keys, *order])).selectExpr(
-            "*", f"{group_of(keys)} AS _group", "spark_partition_id() AS _slice"
-        )
-    )
-    per_slice = aggregate(sliced, piece, *(f"{t.function}({t.value}) AS {name}" for name, t in totals.items()))
-    carried = per_slice.selectExpr(
+    ranges = rows.repartitionByRange(*keys, *order)
+    sliced = stage(ranges.select("*", group_of(keys), F.spark_partition_id().alias("_slice")))
+
+    per_slice = sliced.groupBy(*piece).agg(*(total.total().alias(name) for name, total in totals.items()))
+    slices_of_group = Window.partitionBy("_group").orderBy("_slice")
+    carried = per_slice.select(
         *piece,
         *(
-            f"{Running(total.function, name, include_current=False).over(['_group'], ['_slice'])} AS _before_{name}"
+            Running(total.function, name, include_current=False).over(slices_of_group).alias(f"_before_{name}")
             for name, total in totals.items()
         ),
     )
-    within = sliced.selectExpr("*", *(f"{t.over(piece, order)} AS _within_{name}" for name, t in totals.items()))
-    return within.join(carried, piece).selectExpr(
+    rows_of_slice = Window.partitionBy(*piece).orderBy(*order)
+    within = sliced.withColumns({f"_within_{name}": total.over(rows_of_slice) for name, total in totals.items()})
+    return within.join(carried, piece).select(
         *rows.columns,
-        *(
-            f"{_COMBINE[total.function].format(f'_before_{name}', f'_within_{name}')} AS {name}"
-            for name, total in totals.items()
-        ),
+        *(total.combine(f"_before_{name}", f"_within_{name}").alias(name) for name, total in totals.items()),
+    )
+
+
+def with_trailing(rows: DataFrame, keys: Sequence[str], position: Column, span: int, **totals: Running) -> DataFrame:
+    """Add the named `totals` over each row's group from `position - span`, excluded, up to its own `position`.
+
+    Positions are whole numbers, unique within a group. They are cut into buckets of one span, so
+    no task sees more than two spans of a group. A row's range is the start of its own bucket plus
+    the end of the previous one: one running total forwards and one backwards. Unlike a sliding
+    frame, that takes linear time however many rows a span holds.
+    """
+    twice = rows.select("*", F.explode(F.lit([True, False])).alias("_own"))
+    # A row's second copy stands in the next bucket, at the position from which it no longer counts.
+    placed = twice.withColumn("_at", F.when(F.col("_own"), position).otherwise(position + span))
+    bucket = Window.partitionBy(*keys, "_bucket")
+    forwards, backwards = bucket.orderBy("_at"), bucket.orderBy(F.desc("_at"), F.desc("_own"))
+    parts = {}
+    for name, total in totals.items():
+        value = F.col(total.value) if isinstance(total.value, str) else total.value
+        parts[f"_start_{name}"] = total._replace(value=F.when(F.col("_own"), value)).over(forwards)
+        parts[f"_end_{name}"] = Running(total.function, F.when(~F.col("_own"), value)).over(backwards)
+    return (
+        placed.withColumn("_bucket", F.col("_at") - F.pmod("_at", F.lit(span)))
+        .withColumns(parts)
+        .where("_own")
+        .select(
+            *rows.columns,
+            *(total.combine(f"_start_{name}", f"_end_{name}").alias(name) for name, total in totals.items()),
+        )
     )

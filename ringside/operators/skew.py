@@ -9,73 +9,69 @@ Two session settings tune them:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ringside.operators.grouping import aggregate
-from ringside.sources.files import Files, path_of
 from ringside.sources.scratch import stage
 
 SMALL_INPUT_SETTING = "spark.ringside.smallInputBytes"
 MAX_GROUP_SETTING = "spark.ringside.maxGroupRows"
-DEFAULT_SMALL_INPUT_BYTES = 16 * 1024 * 1024
+DEFAULT_SMALL_INPUT_BYTES = 32 * 1024 * 1024
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
-_MAX_FILES_MEASURED = 64
 _BYTES_WORTH_A_TASK = 512 * 1024
 
+Step = Callable[[DataFrame], DataFrame]
 
-def _small_size(rows: DataFrame) -> int | None:
-    """Bytes in the files behind `rows` if they are known to be few, else None."""
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
-    paths = [path_of(uri) for uri in rows.inputFiles()]
-    if not 0 < len(paths) <= _MAX_FILES_MEASURED:
-        return None
-    systems = {folder: Files(spark, folder) for folder in {path.rpartition("/")[0] for path in paths}}
-    size = sum(systems[path.rpartition("/")[0]].size(path) for path in paths)
-    return size if size <= limit else None
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all that `rows` are read from. Spark takes a source of unknown size to be huge. No job runs."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).computeStats().sizeInBytes()) for index in range(sources.size()))
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` come from files that one task would read anyway. This runs no Spark job."""
-    return _small_size(rows) is not None
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether `rows` come from less input than one task would read anyway."""
+    return input_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share a small input among idle cores before costly parsing. A large one has enough splits and is left alone."""
-    tasks = min((_small_size(rows) or 0) // _BYTES_WORTH_A_TASK, rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, key) if tasks > 1 else rows
 
+def useful_tasks(rows: DataFrame, share: float = 1) -> int:
+    """How many cores a `share` of `rows` can keep busy with parsing."""
+    worthwhile = int(input_bytes(rows) * share / _BYTES_WORTH_A_TASK)
+    return max(1, min(worthwhile, rows.sparkSession.sparkContext.defaultParallelism))
 
-def group_of(keys: Sequence[str]) -> str:
-    """The keys as one value. Joins on it pair null keys as grouping does, and it exists even without keys."""
-    return f"struct({', '.join(keys) or 'true AS whole'})"
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share a small input among idle cores before costly parsing. A large one has enough splits and is left alone."""
+    tasks = useful_tasks(rows) if not rows.isStreaming and is_small(rows) else 1
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows
 
-class Split(NamedTuple):
-    """Rows of groups that fit one task, and rows of the others; either is None if it is known to be empty."""
 
-    light: DataFrame | None
-    heavy: DataFrame | None
+def group_of(keys: Sequence[str]) -> Column:
+    """The keys as one column `_group`. Joins on it pair null keys as grouping does, and it exists even without keys."""
+    return F.struct(*(keys or [F.lit(True).alias("whole")])).alias("_group")
 
 
-def split_heavy(rows: DataFrame, keys: Sequence[str], weight: str = "1", limit: int | None = None) -> Split:
-    """Separate the groups whose summed `weight` exceeds `limit`, by default the session's.
+def by_group_size(
+    rows: DataFrame, keys: Sequence[str], light: Step, heavy: Step, weight: Column | None = None, limit: int | None = None
+) -> DataFrame:
+    """Apply `heavy` to the groups whose summed `weight` exceeds `limit` and `light` to the others.
 
-    An explicit limit is checked even on small input. Without keys all rows form one heavy group.
+    By default rows weigh 1 and the limit is the session's. An explicit limit is checked even on
+    small input. Without keys all rows form one heavy group.
     """
     if not keys:
-        return Split(None, stage(rows))
+        return heavy(stage(rows))
     if limit is None and is_small(rows):
-        return Split(rows, None)
+        return light(rows)
     limit = limit or int(rows.sparkSession.conf.get(MAX_GROUP_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
     rows = stage(rows)
-    group = f"{group_of(keys)} AS _group"
-    heavy = stage(aggregate(rows, keys, f"sum({weight}) AS _weight").where(f"_weight > {limit}").selectExpr(group))
-    if heavy.isEmpty():
-        return Split(rows, None)
-    grouped = rows.selectExpr("*", group)
-    return Split(*(grouped.join(heavy, "_group", side).drop("_group") for side in ("left_anti", "left_semi")))
+    weights = rows.groupBy(*keys).agg((F.count("*") if weight is None else F.sum(weight)).alias("_weight"))
+    too_heavy = weights.where(F.col("_weight") > limit).select(group_of(keys))
+    if too_heavy.isEmpty():
+        return light(rows)
+    grouped, too_heavy = rows.select("*", group_of(keys)), stage(too_heavy)
+    light_rows, heavy_rows = (grouped.join(too_heavy, "_group", how).drop("_group") for how in ("anti", "semi"))
+    return light(light_rows).unionByName(heavy(heavy_rows))

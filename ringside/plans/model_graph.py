@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable
 from datetime import datetime
-from functools import cached_property, partial
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ringside.models import declarations, events, freshness, leaderboard, matches, servers, sessions
 from ringside.models.scoring import Scoring
 from ringside.plans.parallel import concurrently
 from ringside.schemas import MATCH
 from ringside.sources.scratch import stage
+from ringside.sources.warehouse import Warehouse
+
+Store = Callable[[DataFrame], DataFrame]
+
+
+def _model(define: Callable[[Models], DataFrame]) -> property:
+    return property(lambda models: models._get(define.__name__, define))
 
 
 class Models:
-    """Each attribute is a model's DataFrame. Nothing runs until one is used or materialized.
+    """Each attribute is a model's DataFrame, defined in terms of the others.
 
     `scope` is a condition on `namespace` and `run_id` that limits the models to some runs.
     `scoring` and `metrics` are needed only by the models that read them.
@@ -30,79 +40,93 @@ class Models:
         scope: Column | str = "true",
         now: datetime | None = None,
     ):
-        self._all_facts = facts
+        self.all_facts = facts
         self.facts = facts.where(scope)
         self.scoring = scoring
         self.metrics = metrics
         self.scope = scope
         self.now = now
+        self._stores: dict[str, Store] = {}
+        self._models: dict[str, DataFrame] = {}
+        self._locks: dict[str, Lock] = defaultdict(Lock)
 
-    def materialize(self, *names: str, store: Callable[[str, DataFrame], DataFrame] | None = None) -> Models:
-        """Compute the named models side by side, so that models used afterwards read the results.
+    @classmethod
+    def of(cls, warehouse: Warehouse, scope: Column | str = "true", now: datetime | None = None) -> Models:
+        """The models over a warehouse's tables as they are at this moment."""
+        return cls(warehouse.facts.read(), Scoring.in_warehouse(warehouse), warehouse.read("metric_samples"), scope, now)
+
+    def keep(self, *names: str, store: Store = stage) -> Models:
+        """Have the named models computed when they are first used, so that all their users read the result.
 
         `store` writes a model and returns it as written; by default it goes to scratch space.
         """
+        self._stores.update(dict.fromkeys(names, store))
+        return self
 
-        def compute(name: str) -> None:
-            model = getattr(self, name)
-            setattr(self, name, store(name, model) if store else stage(model))
+    def prepare(self, *names: str) -> list[DataFrame]:
+        """The named models. Whatever has to be computed for them is computed side by side."""
+        return concurrently(self.facts.sparkSession, [partial(getattr, self, name) for name in names])
 
-        concurrently(self.facts.sparkSession, [partial(compute, name) for name in names])
-        return self
+    def _get(self, name: str, define: Callable[[Models], DataFrame]) -> DataFrame:
+        with self._locks[name]:
+            if name not in self._models:
+                rows = define(self)
+                self._models[name] = self._stores[name](rows) if name in self._stores else rows
+        return self._models[name]
 
-    @cached_property
+    @_model
     def curated_events(self) -> DataFrame:
         return events.curated_events(self.facts)
 
-    @cached_property
+    @_model
     def settled_matches(self) -> DataFrame:
         return matches.settled_matches(self.facts)
 
-    @cached_property
+    @_model
     def current_sessions(self) -> DataFrame:
         return sessions.current_sessions(self.facts)
 
-    @cached_property
+    @_model
     def server_windows(self) -> DataFrame:
         return servers.server_windows(servers.server_samples(self.facts))
 
-    @cached_property
+    @_model
     def match_timeline(self) -> DataFrame:
         return matches.match_timeline(self.facts)
 
-    @cached_property
+    @_model
     def run_freshness(self) -> DataFrame:
-        # A run's age and whether it is the latest are relative to all runs, not only those in scope.
-        return freshness.run_freshness(self._all_facts, self.now).where(self.scope)
+        return freshness.run_freshness(self.all_facts, self.now, self.scope)
 
-    @cached_property
+    @_model
     def recent_metrics(self) -> DataFrame:
         return freshness.recent_metrics(self.metrics, self.now)
 
-    @cached_property
+    @_model
     def dim_players(self) -> DataFrame:
-        return declarations.dim_players(self.settled_matches.selectExpr(*MATCH, "results.player_id AS players"))
+        rosters = self.settled_matches.select(*MATCH, F.col("results.player_id").alias("players"))
+        return declarations.dim_players(rosters)
 
-    @cached_property
+    @_model
     def dim_servers(self) -> DataFrame:
         return declarations.dim_servers(self.settled_matches)
 
-    @cached_property
+    @_model
     def player_match_facts(self) -> DataFrame:
         return matches.player_results(self.settled_matches)
 
-    @cached_property
+    @_model
     def match_status(self) -> DataFrame:
         return matches.match_status(self.settled_matches)
 
-    @cached_property
+    @_model
     def match_overview(self) -> DataFrame:
         return matches.match_overview(self.settled_matches)
 
-    @cached_property
+    @_model
     def match_leaderboard(self) -> DataFrame:
         return leaderboard.rank_players(self.settled_matches, self.scoring)
 
-    @cached_property
+    @_model
     def server_health(self) -> DataFrame:
         return servers.server_health(self.server_windows, self.dim_servers, self.current_sessions)

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from ringside.sources.scratch import stage
 
 Result = TypeVar("Result")
 
@@ -20,3 +23,8 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in started]
+
+
+def stage_all(*frames: DataFrame) -> list[DataFrame]:
+    """`stage` several DataFrames side by side."""
+    return concurrently(frames[0].sparkSession, [partial(stage, rows) for rows in frames])

@@ -6,21 +6,21 @@ opinion. A file that builds on others names them in a line `-- uses: first, seco
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 from pathlib import Path
 
 _USES = "-- uses:"
 _LIBRARY = Path(__file__).resolve().parents[1]
 
 
-def sql_files() -> dict[str, Path]:
-    """The library's SQL files by the name of what they compute."""
-    return {file.stem: file for file in sorted(_LIBRARY.glob("*/sql/*.sql"))}
+def sql_files(package: Path = _LIBRARY) -> dict[str, Path]:
+    """The SQL files of a package's subpackages, by the name of what they compute."""
+    return {file.stem: file for file in sorted(package.glob("*/sql/*.sql"))}
 
 
-def statement(name: str, more_files: Iterable[Path] = ()) -> str:
+def statement(name: str, files: Mapping[str, Path] | None = None) -> str:
     """One self-contained statement for `name`, with everything it builds on as common table expressions."""
-    files = {**sql_files(), **{file.stem: file for file in more_files}}
+    files = files or sql_files()
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:

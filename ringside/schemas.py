@@ -1,6 +1,7 @@
 """Schemas of the stored tables and the keys that identify their rows."""
 
 LIVE = "live"
+NO_LABELS = "{}"
 
 RUN = ["namespace", "run_id"]
 IDENTITY = [*RUN, "event_id"]
@@ -37,6 +38,9 @@ TABLE_SCHEMAS = {
         polled_at TIMESTAMP, cluster_name STRING, job_id STRING, job_state STRING,
         completed_count BIGINT, failed_count BIGINT, last_duration_ms BIGINT, last_ack_at TIMESTAMP""",
     "batch_runs": "batch_id STRING, started_at TIMESTAMP, finished_at TIMESTAMP, status STRING, details STRING",
+    "ingest_counters": """
+        query_id STRING, batch_id BIGINT, namespace STRING, topic STRING, records BIGINT, rejected BIGINT,
+        validated BIGINT, duplicates BIGINT, already_stored BIGINT, inserted BIGINT, late BIGINT""",
     "placement_points": "placement BIGINT, points INT",
     "score_settings": "singleton BOOLEAN, kill_points INT",
 }

@@ -7,10 +7,13 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Collection
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ringside.functions.time import utc_now
 
@@ -25,6 +28,22 @@ def unique_name() -> str:
     return f"{utc_now():%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:12]}"
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame that Spark knows to be empty, unlike one from `createDataFrame`."""
+    row = F.lit(None).cast(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    return spark.range(0).select(F.inline(F.array(row))).limit(0)
+
+
+def write_parquet(rows: DataFrame, folder: str) -> None:
+    """Write `rows` to a folder that must not exist yet."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+
+
+def read_parquet(spark: SparkSession, schema: StructType | str, paths: Collection[str]) -> DataFrame:
+    """The rows at `paths`, of which there may be none."""
+    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+
+
 class Files:
     """The file system that holds `location`."""
 
@@ -34,14 +53,11 @@ class Files:
 
     def qualified(self, path: str) -> str:
         """`path` made absolute, with its scheme and without `.` or `..`."""
-        return self.system.makeQualified(self.path(path)).toString()
+        return self.system.makeQualified(self.path(path)).toString().rstrip("/")
 
     def exists(self, path: str) -> bool:
         return self.system.exists(self.path(path))
 
-    def size(self, file: str) -> int:
-        return self.system.getFileStatus(self.path(file)).getLen()
-
     def make_folder(self, folder: str) -> None:
         self.system.mkdirs(self.path(folder))
 

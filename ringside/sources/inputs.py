@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringside.schemas import TABLE_SCHEMAS
+from ringside.schemas import LIVE, TABLE_SCHEMAS
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -20,3 +20,18 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored facts, pending late ones included."""
     return read_input(spark, data_dir, "raw_events")
+
+
+def read_live_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored facts of real play, without replays and trials."""
+    return read_facts(spark, data_dir).where(f"namespace = '{LIVE}'")
+
+
+def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The broker records that wait to be ingested."""
+    return read_input(spark, data_dir, "wire_records")
+
+
+def read_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored operating metrics."""
+    return read_input(spark, data_dir, "metric_samples")

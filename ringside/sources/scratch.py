@@ -14,7 +14,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from ringside.errors import RingsideError
-from ringside.sources.files import Files, unique_name
+from ringside.sources.files import Files, read_parquet, unique_name, write_parquet
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, str] = {}
@@ -65,18 +65,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         files.system.delete(files.path(made), True)
 
 
-def write_parquet(rows: DataFrame, folder: str) -> None:
-    """Write `rows` to a folder that must not exist yet."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once and return them as a written table, read by their own session or by `reader`.
 
-
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and return them as a written table.
-
-    That cuts the lineage, lets each reader prune columns, and gives the optimizer a true size on
-    which to base its choice between a broadcast and a shuffle join.
+    That cuts the lineage, lets each later step prune columns, and gives the optimizer a true size
+    on which to base its choice between a broadcast and a shuffle join.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     folder = staging_path(spark)
     write_parquet(rows, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return read_parquet(spark, rows.schema, [folder])
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of `rows` in the shared folder. Lighter than `stage`, for the narrow rows of an iteration."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    return rows.checkpoint()

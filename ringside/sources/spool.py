@@ -1,25 +1,32 @@
-"""A folder that streams read like a topic: for backfills, replays and installations without a broker."""
+"""Folders that streams read like a topic: for backfills, replays and installations without a broker."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ringside.sources.files import Files, unique_name
-from ringside.sources.scratch import write_parquet
+from ringside.operators.skew import input_bytes, useful_tasks
+from ringside.sources.files import Files, unique_name, write_parquet
+from ringside.sources.scratch import staging_path
+
+# A delivery from a backlog gives each core about one input split to work on.
+_DELIVERY_BYTES_PER_CORE = 128 * 1024 * 1024
 
 
 class Spool:
     """Each delivery is a Parquet folder that is moved into view whole, so a stream never sees part of one."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self._delivered = f"{folder}/delivered"
-        self._files = Files(spark, folder)
-        self._files.make_folder(self._delivered)
+        self.files = Files(spark, folder)
+        self.files.make_folder(self._delivered)
 
     def stream(self) -> DataFrame:
         """All deliveries, past and future, as a stream."""
@@ -31,32 +38,50 @@ class Spool:
 
     def deliver(self, rows: DataFrame) -> None:
         """Add `rows` as one delivery."""
-        draft = self._draft()
+        draft = self.new_draft()
         write_parquet(rows, draft)
-        self._release(draft)
-
-    def deliver_in_order(self, rows: DataFrame, time_column: str, deliveries: int) -> Iterator[int]:
-        """Cut `rows` by time into about equal deliveries, and yield after releasing each, oldest first.
-
-        A file source orders files by nothing but their modification time. Draining the stream
-        between releases is what keeps a backlog in order on any file system.
-        """
-        micros = f"unix_micros({time_column})"
-        shares = ", ".join(str(index / deliveries) for index in range(1, deliveries))
-        cuts = (shares and rows.selectExpr(f"percentile_approx({micros}, array({shares}))").collect()[0][0]) or []
-        delivery = " + ".join(["0", *(f"CAST({micros} > {cut} AS INT)" for cut in cuts)])
-        draft = self._draft()
-        rows.selectExpr("*", f"{delivery} AS delivery").write.partitionBy("delivery").parquet(draft)
-        parts = [part for index in range(deliveries) if self._files.exists(part := f"{draft}/delivery={index}")]
-        if not parts:
-            self.deliver(rows)
-            yield 0
-        for index, part in enumerate(parts):
-            self._release(part)
-            yield index
-
-    def _draft(self) -> str:
+        self.release(draft)
+
+    def new_draft(self) -> str:
+        """An unused path where a delivery can be prepared out of view."""
         return f"{self.folder}/drafts/{unique_name()}"
 
-    def _release(self, draft: str) -> None:
-        self._files.move(draft, f"{self._delivered}/{unique_name()}")
+    def release(self, draft: str) -> None:
+        self.files.move(draft, f"{self._delivered}/{unique_name()}")
+
+
+class Backlog:
+    """Stored rows, fed to a stream in ascending `order` and in deliveries of a size that suits the cluster.
+
+    Stored files are in no order, and a file source orders them by nothing but their modification
+    time. So the rows are cut into ranges, and the stream is drained before the next is released.
+    """
+
+    def __init__(self, rows: DataFrame, order: Sequence[str], min_deliveries: int = 2):
+        spark = rows.sparkSession
+        self._spool = Spool(spark, staging_path(spark), rows.schema)
+        delivery_bytes = _DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        deliveries = max(min_deliveries, math.ceil(input_bytes(rows) / delivery_bytes))
+        self.tasks = useful_tasks(rows, 1 / deliveries)
+
+        draft = self._spool.new_draft()
+        ranges = rows.repartitionByRange(deliveries * self.tasks, *order)
+        ranges.withColumn("delivery", F.floor(F.spark_partition_id() / self.tasks)).write.parquet(
+            draft, partitionBy="delivery"
+        )
+        parts = (f"{draft}/delivery={number}" for number in range(deliveries))
+        self._waiting = [part for part in parts if self._spool.files.exists(part)]
+        if not self._waiting:
+            # A stream that gets no file runs no batch, and its tables would not come to exist.
+            self._spool.deliver(rows)
+
+    @property
+    def waiting(self) -> int:
+        """How many deliveries have not been released yet."""
+        return len(self._waiting)
+
+    def stream(self) -> DataFrame:
+        return self._spool.stream()
+
+    def release_next(self) -> None:
+        self._spool.release(self._waiting.pop(0))

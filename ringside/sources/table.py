@@ -1,15 +1,16 @@
 """A Parquet table whose changes appear at once or not at all.
 
 Plain Parquet cannot be updated safely: overwriting a folder loses rows if the job stops halfway,
-and readers see a mixture. So a change here writes a new folder and then publishes a numbered
-JSON file listing the paths that now make up the table. Only files that hold affected rows are
-rewritten, and no file is ever changed or deleted, so a DataFrame from `read` keeps its state.
+and readers see a mixture. So a change here is an ordinary Spark write to a new folder, followed by
+a numbered JSON file that lists the paths which now make up the table. Only files that hold
+affected rows are rewritten, and no file is ever changed or deleted, so a DataFrame from `read`
+keeps its state. Where Delta Lake or Iceberg is available, this class is the one place to put it.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
@@ -20,8 +21,7 @@ from pyspark.sql.types import StructType
 from ringside.errors import ConcurrentChange, RingsideError
 from ringside.operators.joins import absent_from, matching
 from ringside.operators.skew import is_small
-from ringside.sources.files import Files, path_of, unique_name
-from ringside.sources.scratch import write_parquet
+from ringside.sources.files import Files, path_of, read_parquet, unique_name, write_parquet
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 
@@ -43,12 +43,16 @@ class _Version:
 
 
 class Table:
-    """The table at `location`. Without a `schema` it takes that of the first rows written."""
+    """The table at `location`. Without a `schema` it takes that of the first rows written.
 
-    def __init__(self, spark: SparkSession, location: str, schema: str | None = None):
+    Each file is sorted by `order`, so that filters on those columns can skip most of it.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, schema: str | None = None, order: Sequence[str] = ()):
         self.spark = spark
         self._files = Files(spark, location)
         self.location = self._files.qualified(location)
+        self._order = order
         self._known = _Version(schema=StructType.fromDDL(schema).jsonValue() if schema else None)
 
     @property
@@ -63,6 +67,7 @@ class Table:
 
     def follow(self) -> DataFrame:
         """A stream of every row written to the table. Rows of a rewritten file are delivered again."""
+        self.create()
         adopted = [path for path in self._load(1).paths if not path.startswith(f"{self.location}/")]
         reader = self.spark.readStream.schema(StructType.fromJson(self._latest().schema))
         stream = reader.parquet(f"{self.location}/data/*")
@@ -74,7 +79,7 @@ class Table:
     def create(self, initial_data: str | None = None) -> None:
         """Create the table unless it exists. Parquet data at `initial_data` is adopted in place and never changed."""
         if self.version == 0:
-            self._publish(added=[self._files.qualified(initial_data)] if initial_data else [])
+            self._publish(added=[Files(self.spark, initial_data).qualified(initial_data)] if initial_data else [])
 
     def append(self, rows: DataFrame, batch: BatchKey | None = None) -> DataFrame:
         """Add `rows` and return them as written. A repeated `batch` adds nothing and returns its earlier rows."""
@@ -85,9 +90,9 @@ class Table:
                 return self._read(version, [folder])
         return self._write(rows, batch=batch)
 
-    def insert_new(self, rows: DataFrame, keys: list[str]) -> DataFrame:
-        """Add the `rows` whose `keys` the table lacks, so that stored rows always win. Returns the added rows."""
-        return self.append(absent_from(rows, self.read(), keys) if self.version else rows)
+    def insert_new(self, rows: DataFrame, keys: list[str], batch: BatchKey | None = None) -> DataFrame:
+        """`append` only the `rows` whose `keys` the table lacks, so that stored rows always win."""
+        return self.append(absent_from(rows, self.read(), keys) if self.version else rows, batch)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as written."""
@@ -98,10 +103,10 @@ class Table:
         version = self._latest()
         touched = version.paths
         if touched and not is_small(stored := self._read(version, touched)):
-            touched = self._rows_per_file(matching(self._with_file(stored), keys, keys.columns))
+            touched = _rows_per_file(matching(_with_file(stored), keys, keys.columns))
         if touched:
-            rows = rows.unionByName(self._read(version, touched).join(keys, keys.columns, "left_anti"))
-        self._write(rows.hint("rebalance"), removed=touched)
+            rows = rows.unionByName(self._read(version, touched).join(keys, keys.columns, "anti"))
+        self._write(rows.hint("rebalance") if touched else rows, removed=touched)
 
     def update(self, condition: Column, values: Mapping[str, Column]) -> int:
         """Set `values` where `condition` holds. Returns the number of rows changed."""
@@ -115,33 +120,22 @@ class Table:
     def compact(self) -> None:
         """Merge the small files that streaming leaves behind."""
         if len(self._latest().paths) > 1:
-            self._rewrite(F.col("_metadata.file_size") < SMALL_FILE_BYTES, lambda rows: rows.hint("rebalance"))
+            small = F.col("_metadata.file_size") < SMALL_FILE_BYTES
+            self._rewrite(small, lambda rows: rows.hint("rebalance", *self._order))
 
     def _rewrite(self, condition: Column, change: Callable[[DataFrame], DataFrame]) -> int:
         version = self._latest()
         if not version.paths:
             return 0
-        touched = self._rows_per_file(self._with_file(self._read(version, version.paths).where(condition)))
+        touched = _rows_per_file(_with_file(self._read(version, version.paths).where(condition)))
         if touched:
             self._write(change(self._read(version, touched)), removed=touched)
         return sum(touched.values())
 
-    @staticmethod
-    def _with_file(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", "_metadata.file_path AS _file")
-
-    @staticmethod
-    def _rows_per_file(rows: DataFrame) -> dict[str, int]:
-        # One entry per file: no more than Spark has already listed in order to plan the scan.
-        return {path_of(file): count for file, count in rows.groupBy("_file").count().collect()}
-
     def _read(self, version: _Version, paths: Collection[str]) -> DataFrame:
         if version.schema is None:
             raise RingsideError(f"there is no table at {self.location}")
-        schema = StructType.fromJson(version.schema)
-        if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return read_parquet(self.spark, StructType.fromJson(version.schema), paths)
 
     def _write(
         self, rows: DataFrame, removed: Collection[str] = (), batch: BatchKey | None = None, new_schema: bool = False
@@ -150,7 +144,7 @@ class Table:
         if schema:
             rows = rows.to(StructType.fromJson(schema))
         folder = f"{self.location}/data/{unique_name()}"
-        write_parquet(rows, folder)
+        write_parquet(rows.sortWithinPartitions(*self._order) if self._order else rows, folder)
         version = self._publish([folder], removed, batch, schema or rows.schema.toNullable().jsonValue())
         return self._read(version, [folder])
 
@@ -197,3 +191,12 @@ class Table:
         if number > self._known.number:
             self._known = self._load(number)
         return self._known
+
+
+def _with_file(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_file", F.col("_metadata.file_path"))
+
+
+def _rows_per_file(rows: DataFrame) -> dict[str, int]:
+    # One entry per file: no more than Spark has already listed in order to plan the scan.
+    return {path_of(file): count for file, count in rows.groupBy("_file").count().collect()}

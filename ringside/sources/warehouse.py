@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringside.schemas import TABLE_SCHEMAS
+from ringside.schemas import RUN, TABLE_SCHEMAS
 from ringside.sources.inputs import input_path
 from ringside.sources.scratch import new_folder
 from ringside.sources.table import Table
 
-SCORING_TABLES = ["placement_points", "score_settings"]
+# Nearly every read of the facts is limited to some runs, some topics or both.
+_SORT_ORDERS = {"raw_events": [*RUN, "topic"], "metric_samples": ["sampled_at"]}
 
 
 class Warehouse:
@@ -20,6 +21,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.archive_root = f"{self.root}/archive"
         self.export_root = f"{self.root}/exports"
+        self.topic_root = f"{self.root}/topics"
         self._tables: dict[str, Table] = {}
 
     @classmethod
@@ -39,7 +41,8 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         if name not in self._tables:
-            self._tables[name] = Table(self.spark, f"{self.root}/tables/{name}", TABLE_SCHEMAS.get(name))
+            location = f"{self.root}/tables/{name}"
+            self._tables[name] = Table(self.spark, location, TABLE_SCHEMAS.get(name), _SORT_ORDERS.get(name, ()))
         return self._tables[name]
 
     def read(self, name: str) -> DataFrame:
@@ -48,7 +51,3 @@ class Warehouse:
     def stream_folder(self, name: str) -> str:
         """Where the streaming job `name` keeps its progress and state."""
         return f"{self.root}/streams/{name}"
-
-    def topic_folder(self, name: str) -> str:
-        """Where messages for `name` go when no broker is configured."""
-        return f"{self.root}/topics/{name}"

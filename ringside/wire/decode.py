@@ -2,43 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from ringside.event_format import MAX_CLOCK_AHEAD_SECONDS
-from ringside.functions.json import with_document
+from ringside.event_format import INSTANT_FIELDS, MAX_CLOCK_AHEAD_SECONDS
+from ringside.functions.json import with_document, with_parsed
 from ringside.functions.time import instant, shift
+from ringside.operators.skew import spread
 from ringside.schemas import LIVE, POSITION
 
-LATEST_BELIEVABLE = shift("ingested_at", MAX_CLOCK_AHEAD_SECONDS)
-
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per source position, however often a record was fetched."""
-    return records.dropDuplicates(POSITION[::-1])
+    return spread(records, *POSITION).dropDuplicates(POSITION[::-1])
+
+
+def _as_text(raw: Column, if_null: str) -> Column:
+    """Bytes that are not UTF-8 become U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(raw.cast("string")), F.lit(if_null))
+
+
+def _namespace() -> Column:
+    header = F.try_element_at(F.filter("headers", lambda one: one["key"] == "namespace"), F.lit(-1))
+    return _as_text(header["value"], LIVE).alias("namespace")
+
+
+def _body() -> Column:
+    return _as_text(F.col("body"), "null").alias("body")
 
 
-def as_text(records: DataFrame) -> DataFrame:
-    """Position, `namespace`, `body` and arrival of each record. Bytes that are not UTF-8 become U+FFFD."""
-    header = "try_element_at(filter(headers, header -> header.key = 'namespace'), -1).value"
-    return records.selectExpr(
-        *POSITION,
-        f"coalesce(make_valid_utf8(CAST({header} AS STRING)), '{LIVE}') AS namespace",
-        "coalesce(make_valid_utf8(CAST(body AS STRING)), 'null') AS body",
-        "ingested_at",
-    )
+def with_stated_identity(records: DataFrame) -> DataFrame:
+    """Add the identity that each record states, unchecked. Finding records this way is far cheaper than validating."""
+    stated = with_parsed(records, namespace=_namespace(), stated=F.from_json(_body(), "run_id STRING, event_id STRING"))
+    return stated.select(*records.columns, "namespace", "stated.*")
 
 
-def believable(stated_time: str) -> str:
-    """The stated time, or null if it is so far ahead of the record's arrival that it must not move a watermark."""
-    return f"IF({stated_time} <= {LATEST_BELIEVABLE}, {stated_time}, NULL)"
+def as_documents(records: DataFrame) -> DataFrame:
+    """Position, `namespace`, `body` and arrival of each record, with the parsed `document` and its `stated_time`."""
+    texts = records.select(*POSITION, _namespace(), _body(), "ingested_at")
+    stated_time = instant(F.try_variant_get("document", "$.event_time", "string"))
+    return with_document(texts, "body").withColumn("stated_time", stated_time)
+
+
+def is_believable(time: Column) -> Column:
+    """Whether `time` is close enough to the record's arrival that a working clock could have produced it."""
+    return time <= shift("ingested_at", MAX_CLOCK_AHEAD_SECONDS)
+
+
+def event_time() -> Column:
+    """The stated time, or null if it is so far ahead that it must not move a watermark."""
+    stated = F.col("stated_time")
+    return F.when(is_believable(stated), stated).alias("event_time")
 
 
 def decode(records: DataFrame) -> DataFrame:
     """Every record as text, with the `event_time` of its body if it has a believable one, valid or not."""
-    return (
-        with_document(as_text(records), "body")
-        # The generator keeps later filters from being pushed into the parsing, which would repeat it.
-        .selectExpr("* EXCEPT (document)", "explode(array(try_variant_get(document, '$.event_time', 'STRING'))) AS text")
-        .selectExpr("* EXCEPT (text)", f"{instant('text')} AS stated_time")
-        .selectExpr("* EXCEPT (stated_time)", f"{believable('stated_time')} AS event_time")
-    )
+    return as_documents(records).select(*POSITION, "namespace", "body", "ingested_at", event_time())
+
+
+def describe(records: DataFrame) -> DataFrame:
+    """Records for a person to inspect: key and body as text, with the identity and the two times that they state."""
+    texts = records.select("topic", _namespace(), _as_text(F.col("record_key"), "").alias("record_key"), _body())
+    stated = with_parsed(texts, stated=F.from_json("body", "run_id STRING, event_id STRING, event_time STRING, emitted_at STRING"))
+    times = (instant(F.col(f"stated.{name}")).alias(name) for name in INSTANT_FIELDS)
+    return stated.select("stated.run_id", "stated.event_id", "namespace", "topic", "record_key", *times, "body")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ringside.schemas import POSITION
-from ringside.sources.inputs import read_input
+from ringside.sources.inputs import read_records
 from ringside.wire import lateness
 from ringside.wire.decode import decode, distinct_records
 from ringside.wire.validate import validate
@@ -13,14 +13,14 @@ from ringside.wire.validate import validate
 
 def wire_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct record as text, with its namespace and, if believable, its event time."""
-    return decode(distinct_records(read_input(spark, data_dir, "wire_records")))
+    return decode(distinct_records(read_records(spark, data_dir)))
 
 
 def wire_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct record's position and the first rule it breaks, null if it is a valid event."""
-    return validate(distinct_records(read_input(spark, data_dir, "wire_records"))).selectExpr(*POSITION, "reason")
+    return validate(distinct_records(read_records(spark, data_dir))).select(*POSITION, "reason")
 
 
 def watermark_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall event-time progress every ten seconds, unaffected by idle partitions and clocks that run ahead."""
-    return lateness.watermark_progress(read_input(spark, data_dir, "wire_records"))
+    return lateness.watermark_progress(read_records(spark, data_dir))
