@@ -38,8 +38,9 @@ _COMPARED = ["kills", "damage", "placement", "score", "wins"]
 
 def as_replayed(archived: DataFrame, namespace: str, now: datetime) -> DataFrame:
     """Archived facts as wire records of `namespace` that were emitted and arrive at `now`."""
+    emitted_at = now.isoformat(timespec="microseconds")
     # An archived envelope has sorted keys and no spacing, so it starts with this member.
-    body = F.regexp_replace("envelope", r'\A\{"emitted_at":"[^"]*"', f'{{"emitted_at":"{now.isoformat()}"')
+    body = F.regexp_replace("envelope", r'\A\{"emitted_at":"[^"]*"', f'{{"emitted_at":"{emitted_at}"')
     return with_fields(archived, "match_id", "server_id").select(
         *POSITION,
         F.lit(now).alias("ingested_at"),

@@ -1,7 +1,8 @@
 """Plain SQL statements of what queries return, kept in `sql/` folders beside their code.
 
 They are written for DuckDB, share nothing with the Spark code, and serve the tests as a second
-opinion. A file that builds on others names them in a line `-- uses: first, second`.
+opinion. A file that builds on others names them in a line `-- uses: first, second`. The name
+`first_of_second` stands for `first`, computed over the rows of `second` in place of the stored facts.
 """
 
 from __future__ import annotations
@@ -18,14 +19,19 @@ def sql_files(package: Path = _LIBRARY) -> dict[str, Path]:
     return {file.stem: file for file in sorted(package.glob("*/sql/*.sql"))}
 
 
-def statement(name: str, files: Mapping[str, Path] | None = None) -> str:
+def statement(name: str, files: Mapping[str, Path] | None = None, facts: str | None = None) -> str:
     """One self-contained statement for `name`, with everything it builds on as common table expressions."""
     files = files or sql_files()
-    parts: dict[str, str] = {}
+    parts = {"raw_events": f"FROM {facts}\n"} if facts else {}
 
     def include(part: str) -> None:
         if part in parts:
             return
+        if part not in files:
+            model, other_facts = part.split("_of_")
+            include(other_facts)
+            parts[part] = statement(model, files, other_facts)
+            return
         text = files[part].read_text(encoding="utf-8")
         for line in text.splitlines():
             if line.startswith(_USES):
@@ -34,4 +40,5 @@ def statement(name: str, files: Mapping[str, Path] | None = None) -> str:
         parts[part] = text
 
     include(name)
-    return "WITH " + ",\n".join(f"{part} AS (\n{text})" for part, text in parts.items()) + f"\nSELECT * FROM {name}"
+    tables = ",\n".join(f"{part} AS MATERIALIZED (\n{text})" for part, text in parts.items())
+    return f"WITH {tables}\nSELECT * FROM {name}"

@@ -16,7 +16,7 @@ POSITION = [*PARTITION, "kafka_offset"]
 REJECTION = ["namespace", *POSITION]
 SAMPLE = ["sampled_at", "metric", "labels"]
 
-TABLE_SCHEMAS = {
+INPUT_TABLES = {
     "raw_events": """
         namespace STRING, run_id STRING, event_id STRING, envelope STRING, topic STRING,
         partition_id BIGINT, kafka_offset BIGINT, ingested_at TIMESTAMP, processed_at TIMESTAMP,
@@ -38,9 +38,13 @@ TABLE_SCHEMAS = {
         polled_at TIMESTAMP, cluster_name STRING, job_id STRING, job_state STRING,
         completed_count BIGINT, failed_count BIGINT, last_duration_ms BIGINT, last_ack_at TIMESTAMP""",
     "batch_runs": "batch_id STRING, started_at TIMESTAMP, finished_at TIMESTAMP, status STRING, details STRING",
+    "placement_points": "placement BIGINT, points INT",
+    "score_settings": "singleton BOOLEAN, kill_points INT",
+}
+
+TABLE_SCHEMAS = {
+    **INPUT_TABLES,
     "ingest_counters": """
         query_id STRING, batch_id BIGINT, namespace STRING, topic STRING, records BIGINT, rejected BIGINT,
         validated BIGINT, duplicates BIGINT, already_stored BIGINT, inserted BIGINT, late BIGINT""",
-    "placement_points": "placement BIGINT, points INT",
-    "score_settings": "singleton BOOLEAN, kill_points INT",
 }
