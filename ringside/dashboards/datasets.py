@@ -16,6 +16,7 @@ from ringside.monitoring.series import metric_current
 from ringside.plans.model_graph import Models
 from ringside.plans.parallel import concurrently
 from ringside.schemas import SERVER
+from ringside.sources.warehouse import Warehouse
 
 _DEFINITIONS: dict[str, Callable[[Models], DataFrame]] = {
     "leaderboard": lambda models: models.match_leaderboard.withColumn("average_placement", eligible_placement()),
@@ -41,6 +42,10 @@ class Datasets:
         self._spark = facts.sparkSession
         self._models = Models(facts, scoring, metrics, is_live(), now)
 
+    @classmethod
+    def of(cls, warehouse: Warehouse, now: datetime | None = None) -> Datasets:
+        return cls(warehouse.facts.read(), Scoring.in_warehouse(warehouse), warehouse.read("metric_samples"), now)
+
     def precomputed(self) -> Datasets:
         """Have what several datasets share computed once, on first use."""
         self._models.keep("settled_matches", "server_health")

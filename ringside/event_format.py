@@ -139,7 +139,7 @@ PAYLOADS = {
 
 # A name has the same type in every payload that uses it, so one struct can hold any payload.
 PAYLOAD_FIELDS = {name: field for payload in PAYLOADS.values() for name, field in payload.items()}
-EVENT_STRUCT = record({**ENVELOPE_FIELDS, "payload": record(PAYLOAD_FIELDS)}).data_type
+ANY_EVENT = record({**ENVELOPE_FIELDS, "player_id": OPTIONAL_TEXT, "payload": record(PAYLOAD_FIELDS)})
 
 
 def event_of_type(event_type: str) -> Field:

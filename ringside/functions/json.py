@@ -18,11 +18,12 @@ def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark copies a plain column's expression into every later filter on it, which repeats the
     parsing. It does not do that with the output of a generator.
     """
-    return rows.select("*", F.inline(F.array(struct_of(**columns))))
+    computed = rows.withColumn("_parsed", struct_of(**columns))
+    return computed.selectExpr("* EXCEPT (_parsed)", "inline(array(_parsed))")
 
 
-def with_document(rows: DataFrame, text: str) -> DataFrame:
-    """Add `document`: the column `text` as a variant, or null unless all of it is one JSON value.
+def with_document(rows: DataFrame, text: ColumnOrName) -> DataFrame:
+    """Add `document`: `text` as a variant, or null unless all of it is one JSON value.
 
     Spark's parser stops after the first value and ignores what follows. Parsing the text as the
     first element of an array, followed by its own hash, proves that nothing else followed.
@@ -30,7 +31,7 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     document = F.when(F.try_variant_get("sealed", "$[1]", "bigint") == seal, F.variant_get("sealed", "$[0]", "variant"))
-    return with_parsed(rows, sealed=sealed).select(*rows.columns, document.alias("document"))
+    return with_parsed(rows, sealed=sealed).withColumn("document", document).drop("sealed")
 
 
 def member(document: ColumnOrName, path: str) -> Column:

@@ -14,7 +14,7 @@ from ringside.streaming.ingest import Ingest
 
 def backfill_leaderboard(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Ingest `records`, admit every late fact, and write the table `match_leaderboard`. Returns it as written."""
-    Ingest(warehouse).backfill(records)
+    Ingest(warehouse).backfill(records, min_deliveries=1)
     admit_pending(warehouse.facts, EVERYTHING.condition())
     leaderboard = warehouse.table("match_leaderboard")
     store_leaderboard(leaderboard, warehouse.facts.read(), Scoring.in_warehouse(warehouse))

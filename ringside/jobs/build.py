@@ -43,10 +43,9 @@ def build_models(warehouse: Warehouse, now: datetime | None = None) -> Models:
     return models
 
 
-def check_models(warehouse: Warehouse, models: Models) -> int:
-    """Run the data tests, add their outcome to the table `quality_results`, and return how many failed."""
-    recorded = warehouse.table(RESULTS_TABLE).append(run_suite(models).withColumn("tested_at", F.current_timestamp()))
-    return recorded.where("NOT passed").count()
+def check_models(warehouse: Warehouse, models: Models) -> DataFrame:
+    """Run the data tests, add their outcome to the table `quality_results`, and return it."""
+    return warehouse.table(RESULTS_TABLE).append(run_suite(models).withColumn("tested_at", F.current_timestamp()))
 
 
 def model_tables(warehouse: Warehouse) -> dict[str, DataFrame]:

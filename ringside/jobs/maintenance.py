@@ -156,7 +156,7 @@ class Maintenance:
         version = self.warehouse.facts.version
         if version not in self._built:
             self._built = {version: build_models(self.warehouse)}
-        failed_tests = check_models(self.warehouse, self._built[version])
+        failed_tests = check_models(self.warehouse, self._built[version]).where("NOT passed").count()
         result = struct_of(returncode=F.lit(int(failed_tests > 0)), failed_tests=F.lit(failed_tests))
         return _outcomes(runs, result, F.lit(ChecksFailed.__name__ if failed_tests else None))
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ringside.functions.json import sorted_labels
 from ringside.functions.logic import first_match
 from ringside.functions.numbers import is_finite
-from ringside.functions.time import MICROS_PER_SECOND, MINUTE, seconds_between
+from ringside.functions.time import MICROS_PER_SECOND, MINUTE, seconds_between, utc_now
+from ringside.monitoring.delays import store_gauges
 from ringside.operators.grouping import latest_time, union_all
 from ringside.operators.running import Running, with_trailing
 from ringside.schemas import NO_LABELS, SAMPLE
@@ -98,3 +99,10 @@ def collect(metrics: Table, scrapes: DataFrame, now: datetime | None = None) ->
     now = now or latest_time(scrapes, "scraped_at")
     if now:
         store_samples(metrics, named_samples(scrapes), now)
+
+
+def collect_store_gauges(metrics: Table, facts: DataFrame, rejections: DataFrame, now: datetime | None = None) -> None:
+    """Store one sample of the tables' own gauges, for installations without an exporter to scrape them from."""
+    now = now or utc_now()
+    gauges = store_gauges(facts, rejections, now)
+    store_samples(metrics, gauges.withColumns({"sampled_at": F.lit(now), "labels": F.lit(NO_LABELS)}), now)

@@ -20,6 +20,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Rosters and latency pools are small, so far more than the default 128 fit in memory without a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+    # A micro-batch runs more plans than the default cache holds, so each would be compiled anew every time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -37,11 +37,14 @@ def with_stated_identity(records: DataFrame) -> DataFrame:
     return stated.select(*records.columns, "namespace", "stated.*")
 
 
-def as_documents(records: DataFrame) -> DataFrame:
-    """Position, `namespace`, `body` and arrival of each record, with the parsed `document` and its `stated_time`."""
-    texts = records.select(*POSITION, _namespace(), _body(), "ingested_at")
-    stated_time = instant(F.try_variant_get("document", "$.event_time", "string"))
-    return with_document(texts, "body").withColumn("stated_time", stated_time)
+def as_texts(records: DataFrame) -> DataFrame:
+    """Position, `namespace`, `body` and arrival of each record."""
+    return records.select(*POSITION, _namespace(), _body(), "ingested_at")
+
+
+def time_in_document() -> Column:
+    """The text of the top-level `event_time` in the variant `document`."""
+    return F.try_variant_get("document", "$.event_time", "string")
 
 
 def is_believable(time: Column) -> Column:
@@ -50,14 +53,16 @@ def is_believable(time: Column) -> Column:
 
 
 def event_time() -> Column:
-    """The stated time, or null if it is so far ahead that it must not move a watermark."""
+    """The `stated_time`, or null if it is so far ahead that it must not move a watermark."""
     stated = F.col("stated_time")
     return F.when(is_believable(stated), stated).alias("event_time")
 
 
 def decode(records: DataFrame) -> DataFrame:
     """Every record as text, with the `event_time` of its body if it has a believable one, valid or not."""
-    return as_documents(records).select(*POSITION, "namespace", "body", "ingested_at", event_time())
+    texts = as_texts(records)
+    stated = with_document(texts, "body").withColumn("stated_time", instant(time_in_document()))
+    return stated.select(*texts.columns, event_time())
 
 
 def describe(records: DataFrame) -> DataFrame:
