@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,15 +30,18 @@ def score_incidents(samples: DataFrame, held_out: Column) -> DataFrame:
     Without both kinds of training sample, every probability is the training share of incidents, or
     0.5 if there is no training sample at all.
     """
-    measurements = F.expr(f"array({', '.join(_FEATURES)})").alias("measurements")
-    examples = stage(samples.select("run_id", "event_id", "incident", measurements, held_out.alias("held_out")))
-    examples = examples.withColumns({"features": array_to_vector("measurements"), "label": F.col("incident").cast("double")})
-    training, scored = examples.where("NOT held_out"), examples.where("held_out")
+    features = [F.expr(f"double({formula}) AS feature_{number}") for number, formula in enumerate(_FEATURES)]
+    examples = stage(samples.select(*features, "run_id", "event_id", "incident", held_out.alias("held_out")))
+    names = examples.columns[: len(features)]
+    training = examples.where("NOT held_out").withColumn("label", F.col("incident").cast("double"))
 
     share = training.select(F.avg("label")).first()[0]
     if share is not None and 0 < share < 1:
-        model = LogisticRegression(regParam=_PENALTY, tol=1e-4, probabilityCol="chances").fit(training)
-        scored, probability = model.transform(scored), vector_to_array("chances")[1]
+        vectors = VectorAssembler(inputCols=names, outputCol="features").transform(training)
+        model = LogisticRegression(regParam=_PENALTY, tol=1e-4).fit(vectors)
+        # As a plain expression the model runs in generated code and does not have to be shipped to executors.
+        terms = (F.col(name) * float(weight) for name, weight in zip(names, model.coefficients.toArray(), strict=True))
+        probability = 1 / (1 + F.exp(-sum(terms, model.intercept)))
     else:
         probability = F.lit(0.5 if share is None else share)
-    return scored.select("run_id", "event_id", "incident", probability.alias("probability"))
+    return examples.where("held_out").select("run_id", "event_id", "incident", probability.alias("probability"))

@@ -23,7 +23,7 @@ def _nearest(centres: Centres, features: Sequence[str], scales: Sequence[float])
     return F.expr(f"array_min(array({candidates})).id")
 
 
-def refine_clusters(points: DataFrame, features: Sequence[str], settled_share: float = 0.995) -> DataFrame:
+def refine_clusters(points: DataFrame, features: Sequence[str], settled_share: float = 0.99) -> DataFrame:
     """Improve the column `cluster` by moving each point to the nearest mean, until `settled_share` of them stay.
 
     Distances are taken over the `features` scaled to variance 1; a constant feature plays no part.

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringside.functions import struct_of
 from ringside.operators.grouping import tally
-from ringside.operators.skew import by_group_size
+from ringside.operators.skew import by_group_size, max_group_rows
 from ringside.sources.scratch import checkpoint, stage
 
 MAX_NODES_IN_ONE_ROW = 255
-
-_STEP_FIGURES = {"total": "sum(inflow)", "least_change": "min(inflow - before)", "greatest_change": "max(inflow - before)"}
+STEPS_PER_CHECKPOINT = 6
 
 
 def with_roots(nodes: DataFrame, keys: Sequence[str], in_one_row: int = MAX_NODES_IN_ONE_ROW) -> DataFrame:
@@ -79,35 +78,42 @@ def _roots_by_joining(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """The `score` of each `node` of weighted `edges` (`source`, `target`, `weight`), and its weights in and out.
 
-    Scores sum to 1, and nodes without outgoing edges pass theirs to everyone. Iteration ends once no
-    score moves by more than `tolerance` times the least possible score, which bounds the relative
-    error of every score by about the same.
+    Scores sum to 1, nodes without outgoing edges pass theirs to everyone, and `tolerance` bounds the
+    relative error of every score.
+
+    What everyone gets regardless of edges serves as the unit of the iteration. A step then needs no
+    global sum, so several of them run as one job, which shuffles the edges only once.
     """
     edges = stage(edges)
-    ends = [edges.selectExpr(f"{end} AS node", f"weight AS weight_{way}") for end, way in (("target", "in"), ("source", "out"))]
-    nodes = stage(tally(["node"], *ends))
-    node_count = nodes.count()
-    if node_count == 0:
-        return nodes.withColumn("score", F.lit(0.0))
-    shares = edges.join(nodes.selectExpr("node AS source", "weight_out"), "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share")
+    incoming = edges.selectExpr("target AS node", "weight AS weight_in")
+    outgoing = edges.selectExpr("source AS node", "weight AS weight_out", "true AS edges_out")
+    # A node with very many edges sends its score in several parts, so that no task has to follow them all.
+    parts = F.floor(F.col("edges_out") / max_group_rows(edges.sparkSession)) + 1
+    nodes = stage(tally(["node"], incoming, outgoing).withColumn("parts", parts))
+    shares = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
+        "source",
+        F.pmod(F.xxhash64("target"), "parts").alias("part"),
+        F.col("target").alias("node"),
+        (damping * F.col("weight") / F.col("weight_out")).alias("share"),
     )
-    # A link from each node to itself, without a share, keeps the node in the result and carries its last value.
-    links = stage(shares.unionByName(nodes.selectExpr("node AS source", "node AS target"), allowMissingColumns=True))
-
-    # A score is the node's inflow over its links plus the `base` that everyone gets.
-    inflows, base = nodes.selectExpr("node AS source", "0D AS inflow"), 1 / node_count
-    figures = [F.expr(f"{figure} AS {name}") for name, figure in _STEP_FIGURES.items()]
+    # A link from each node to itself, without a share, carries the node and its last score into the next step.
+    own = nodes.selectExpr("node AS source", "0L AS part", "node", "parts")
+    links = stage(shares.unionByName(own, allowMissingColumns=True))
+
+    next_score = [
+        F.expr("1 + coalesce(sum(share * score), 0) AS score"),
+        F.expr("max(score) FILTER (WHERE share IS NULL) AS before"),
+        F.expr("max(parts) AS parts"),
+    ]
+    scores = nodes.selectExpr("node", "parts", f"{1 / (1 - damping)}D AS score")
     while True:
-        step = Observation()
-        flowed = links.join(inflows, "source").groupBy("target")
-        flowed = flowed.agg(
-            F.expr(f"coalesce(sum(share * (inflow + {base:.17e})), 0) AS inflow"),
-            F.expr("max(inflow) FILTER (WHERE share IS NULL) AS before"),
-        )
-        inflows = checkpoint(flowed.observe(step, *figures).selectExpr("target AS source", "inflow"))
-        measured = step.get
-        base, base_before = (1 - measured["total"]) / node_count, base
-        moved = max(abs(measured[change] + base - base_before) for change in ("least_change", "greatest_change"))
-        if moved <= tolerance * (1 - damping) / node_count:
-            return nodes.join(inflows.select(F.col("source").alias("node"), (F.col("inflow") + base).alias("score")), "node")
+        for _ in range(STEPS_PER_CHECKPOINT):
+            sent = scores.selectExpr("node AS source", "explode(sequence(0L, parts - 1)) AS part", "score")
+            scores = links.join(sent, ["source", "part"]).groupBy("node").agg(*next_score)
+        scores = checkpoint(scores)
+        moved, total, unit = scores.selectExpr("max(abs(score - before))", "sum(score)", "1 - avg(score - before)").first()
+        if moved is None or moved <= tolerance / 2:
+            shares_of_total = scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
+            return nodes.select("node", "weight_in", "weight_out").join(shares_of_total, "node")
+        # Measured in the unit at which the last step would have kept their sum, the scores converge much faster.
+        scores = scores.withColumn("score", F.col("score") / unit)

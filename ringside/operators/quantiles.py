@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringside.operators.grouping import union_all
-from ringside.operators.running import Running, with_running
+from ringside.operators.running import Running, running_in_slices
 from ringside.operators.skew import by_group_size, group_of
 from ringside.sources.scratch import stage
 
@@ -61,23 +61,22 @@ def _by_ranking(
     rows: DataFrame, keys: Sequence[str], measures: Sequence[Column], pools: Mapping[str, Column], quantile: float
 ) -> DataFrame:
     """Count each distinct value, accumulate the counts in value order, and keep the two values at the position."""
-    pool = ["_group", "_pool"]
+    owner, pool = group_of(keys, "_owner"), ["_owner", "_pool"]
     values = union_all(
-        rows.select(group_of(keys), F.lit(name).alias("_pool"), F.explode(column).alias("_value"))
-        for name, column in pools.items()
+        rows.select(owner, F.lit(name).alias("_pool"), F.explode(column).alias("_value")) for name, column in pools.items()
     )
     counts = stage(values.groupBy(*pool, "_value").agg(F.count("*").alias("_copies")))
     positions = stage(counts.groupBy(*pool).agg((quantile * (F.sum("_copies") - 1)).alias("_position")))
     found = (
-        with_running(counts, pool, ["_value"], _reached=Running("sum", "_copies"))
+        running_in_slices(counts, pool, ["_value"], {"_reached": Running("sum", "_copies")})
         .join(positions, pool)
         .where("_reached > floor(_position) AND _reached - _copies <= ceil(_position)")
-        .groupBy("_group")
+        .groupBy("_owner")
         .pivot("_pool", list(pools))
         .agg(_interpolate(F.min("_value"), F.max("_value"), F.max("_position")))
     )
-    totals = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *measures).select("*", group_of(keys))
-    return totals.join(found, "_group", "left").drop("_group", "_rows")
+    totals = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *measures).select("*", owner)
+    return totals.join(found, "_owner", "left").drop("_owner", "_rows")
 
 
 def sketched_percentiles(value: str, unit: str) -> list[Column]:

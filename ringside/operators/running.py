@@ -50,7 +50,7 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrN
         window = Window.partitionBy(*keys).orderBy(*order)
         return light.withColumns({name: total.over(window) for name, total in totals.items()})
 
-    return by_group_size(rows, keys, in_one_piece, lambda heavy: _in_slices(heavy, keys, order, totals))
+    return by_group_size(rows, keys, in_one_piece, lambda heavy: running_in_slices(heavy, keys, order, totals))
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -58,10 +58,10 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
     return with_running(rows, keys, order, rank=Running("sum", F.lit(1)))
 
 
-def _in_slices(
+def running_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], totals: Mapping[str, Running]
 ) -> DataFrame:
-    """Run the totals within each slice, then add what the group's earlier slices carry in."""
+    """`with_running` for groups known to be heavy: totals within each slice, plus what earlier slices carry in."""
     piece = ["_group", "_slice"]
     # Range boundaries are sampled, so the slices are written down before two steps rely on them.
     ranges = rows.repartitionByRange(*keys, *order)

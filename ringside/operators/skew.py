@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringside.sources.scratch import stage
@@ -37,6 +37,11 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT_BYTES)))
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows of one group that one task is trusted with."""
+    return int(spark.conf.get(MAX_GROUP_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
 def useful_tasks(rows: DataFrame, share: float = 1) -> int:
     """How many cores a `share` of `rows` can keep busy with parsing."""
     worthwhile = int(input_bytes(rows) * share / _BYTES_WORTH_A_TASK)
@@ -49,9 +54,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks > 1 else rows
 
 
-def group_of(keys: Sequence[str]) -> Column:
-    """The keys as one column `_group`. Joins on it pair null keys as grouping does, and it exists even without keys."""
-    return F.struct(*(keys or [F.lit(True).alias("whole")])).alias("_group")
+def group_of(keys: Sequence[str], name: str = "_group") -> Column:
+    """The keys as one column. Joins on it pair null keys as grouping does, and it exists even without keys."""
+    return F.struct(*(keys or [F.lit(True).alias("whole")])).alias(name)
 
 
 def by_group_size(
@@ -66,7 +71,7 @@ def by_group_size(
         return heavy(stage(rows))
     if limit is None and is_small(rows):
         return light(rows)
-    limit = limit or int(rows.sparkSession.conf.get(MAX_GROUP_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    limit = limit or max_group_rows(rows.sparkSession)
     rows = stage(rows)
     weights = rows.groupBy(*keys).agg((F.count("*") if weight is None else F.sum(weight)).alias("_weight"))
     too_heavy = weights.where(F.col("_weight") > limit).select(group_of(keys))
