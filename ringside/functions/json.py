@@ -12,7 +12,7 @@ from ringside.functions import ColumnOrName, struct_of
 from ringside.functions.time import UTC_MICROS
 
 
-def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+def with_parsed(rows: DataFrame, **columns: ColumnOrName) -> DataFrame:
     """Add costly `columns` so that each is computed once per row.
 
     Spark copies a plain column's expression into every later filter on it, which repeats the

@@ -137,5 +137,5 @@ def archive_runs(facts: DataFrame, root: str, now: datetime | None = None) -> Ar
         F.lit(FORMAT_VERSION).alias("format_version"), *RUN, "rows", "files", F.lit(now).alias("archived_at"), *_FOLDERS
     )
     tasks = facts.sparkSession.sparkContext.defaultParallelism
-    manifests.repartition(tasks, *_FOLDERS).write.mode("append").options(**UTC_MICROS).partitionBy(*_FOLDERS).json(folder)
+    manifests.repartition(tasks).write.mode("append").options(**UTC_MICROS).partitionBy(*_FOLDERS).json(folder)
     return archives

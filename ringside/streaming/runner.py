@@ -28,6 +28,7 @@ _QUERY_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # No job waits for a watermark to emit rows, so expired state can be cleared with the next data.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
