@@ -41,7 +41,9 @@ def _with_folder_names(rows: DataFrame) -> DataFrame:
 
 
 def _folder() -> Column:
-    return F.expr("left(_metadata.file_path, length(_metadata.file_path) - length(_metadata.file_name) - 1) AS folder")
+    """The folder of the file that a row was read from. Spark reports files as URIs, in which `+` is no space."""
+    uri = "left(_metadata.file_path, length(_metadata.file_path) - length(_metadata.file_name) - 1)"
+    return F.expr(f"url_decode(replace({uri}, '+', '%2B')) AS folder")
 
 
 class Archives:

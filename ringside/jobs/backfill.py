@@ -8,13 +8,14 @@ from ringside.jobs.reconcile import admit_pending
 from ringside.jobs.refresh import store_leaderboard
 from ringside.jobs.scope import EVERYTHING
 from ringside.models.scoring import Scoring
+from ringside.sources.files import unique_name
 from ringside.sources.warehouse import Warehouse
 from ringside.streaming.ingest import Ingest
 
 
 def backfill_leaderboard(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Ingest `records`, admit every late fact, and write the table `match_leaderboard`. Returns it as written."""
-    Ingest(warehouse).backfill(records, min_deliveries=1)
+    Ingest(warehouse, name=f"backfill-{unique_name()}").backfill(records, min_deliveries=1)
     admit_pending(warehouse.facts, EVERYTHING.condition())
     leaderboard = warehouse.table("match_leaderboard")
     store_leaderboard(leaderboard, warehouse.facts.read(), Scoring.in_warehouse(warehouse))

@@ -22,7 +22,7 @@ from ringside.jobs.reconcile import admit_pending
 from ringside.jobs.scope import Scope
 from ringside.models.events import is_live, is_pending
 from ringside.operators.grouping import tally, union_all
-from ringside.operators.joins import in_runs
+from ringside.operators.joins import attach, in_runs
 from ringside.plans.model_graph import Models
 from ringside.schemas import LIVE
 from ringside.sources.files import unique_name
@@ -113,7 +113,8 @@ class Maintenance:
         def recorded(outcomes: DataFrame) -> DataFrame:
             status = F.nvl2("failure_type", F.lit("failed"), F.lit("success" if step == "finish" else "running"))
             patch = json_object(**{step: "result"}, failure_type="failure_type")
-            return stage(batches.join(outcomes.select("run_id", status.alias("status"), patch.alias("patch")), "run_id"))
+            changes = outcomes.select("run_id", status.alias("status"), patch.alias("patch"))
+            return stage(attach(batches, changes, ["run_id"]))
 
         work = {
             "archive": self._archive,

@@ -68,7 +68,7 @@ def round_trip(warehouse: Warehouse, namespace: str, now: datetime | None = None
     facts, name = warehouse.facts.read(), f"replay-{unique_name()}"
     broker = FolderBroker(warehouse.spark, f"{warehouse.stream_folder(name)}/topics")
     replay(archive_runs(facts.where(is_live()), warehouse.archive_root), namespace, facts, broker, now)
-    Ingest(warehouse, broker, name=name).job().sized_for(broker.records()).catch_up()
+    Ingest(warehouse, broker, name=name).job().catch_up()
     admit_pending(warehouse.facts, Scope(namespace).condition())
 
 

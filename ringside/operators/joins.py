@@ -55,10 +55,15 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFram
     return rows.join(stored_keys(stored, rows, keys), keys, "anti")
 
 
-def attach(rows: DataFrame, details: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join computed `details` to many `rows`, of which one key may hold a large share.
+def measured(rows: DataFrame, against: DataFrame | None = None) -> DataFrame:
+    """`rows` as a side for joins: written down, unless they, or the rows they are held `against`, are small.
 
-    Spark splits a hot join key only if both sides come straight from a shuffle, which the result
-    of an aggregation does not. Writing the details down first restores that.
+    Spark then knows their true size. It also splits a hot join key only if both sides come straight
+    from a shuffle, which the result of an aggregation does not until it has been written.
     """
-    return rows.join(details if is_small(rows) else stage(details), keys, how)
+    return rows if is_small(rows if against is None else against) else stage(rows)
+
+
+def attach(rows: DataFrame, details: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join computed `details` to many `rows`, of which one key may hold a large share."""
+    return rows.join(measured(details, against=rows), keys, how)

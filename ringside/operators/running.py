@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -45,12 +46,8 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrN
     A window function sends a whole group to one task. That is kept for groups that were checked
     to be light; heavy ones are cut into ordered slices that are processed side by side.
     """
-
-    def in_one_piece(light: DataFrame) -> DataFrame:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return light.withColumns({name: total.over(window) for name, total in totals.items()})
-
-    return by_group_size(rows, keys, in_one_piece, lambda heavy: running_in_slices(heavy, keys, order, totals))
+    ways = (partial(way, keys=keys, order=order, totals=totals) for way in (_running_in_one_piece, running_in_slices))
+    return by_group_size(rows, keys, *ways)
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
@@ -58,6 +55,13 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
     return with_running(rows, keys, order, rank=Running("sum", F.lit(1)))
 
 
+def _running_in_one_piece(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], totals: Mapping[str, Running]
+) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumns({name: total.over(window) for name, total in totals.items()})
+
+
 def running_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], totals: Mapping[str, Running]
 ) -> DataFrame:
@@ -87,27 +91,26 @@ def running_in_slices(
 def with_trailing(rows: DataFrame, keys: Sequence[str], position: Column, span: int, **totals: Running) -> DataFrame:
     """Add the named `totals` over each row's group from `position - span`, excluded, up to its own `position`.
 
-    Positions are whole numbers, unique within a group. They are cut into buckets of one span, so
-    no task sees more than two spans of a group. A row's range is the start of its own bucket plus
-    the end of the previous one: one running total forwards and one backwards. Unlike a sliding
-    frame, that takes linear time however many rows a span holds.
+    Positions are whole numbers, unique within a group, and are cut into buckets of one span. A row's
+    range is the start of its own bucket plus the end of the previous one: one running total forwards
+    and one backwards. Unlike a sliding frame, that takes linear time however many rows a span holds.
     """
-    twice = rows.select("*", F.explode(F.lit([True, False])).alias("_own"))
-    # A row's second copy stands in the next bucket, at the position from which it no longer counts.
-    placed = twice.withColumn("_at", F.when(F.col("_own"), position).otherwise(position + span))
-    bucket = Window.partitionBy(*keys, "_bucket")
-    forwards, backwards = bucket.orderBy("_at"), bucket.orderBy(F.desc("_at"), F.desc("_own"))
-    parts = {}
+    own, bucket = F.col("_own"), [*keys, "_bucket"]
+    placed = (
+        rows.withColumn("_own", F.explode(F.lit([True, False])))
+        # A row's second copy stands in the next bucket, at the position from which it no longer counts.
+        .withColumn("_at", F.when(own, position).otherwise(position + span))
+        .withColumn("_bucket", F.col("_at") - F.pmod("_at", F.lit(span)))
+    )
+    starts, ends = {}, {}
     for name, total in totals.items():
         value = F.col(total.value) if isinstance(total.value, str) else total.value
-        parts[f"_start_{name}"] = total._replace(value=F.when(F.col("_own"), value)).over(forwards)
-        parts[f"_end_{name}"] = Running(total.function, F.when(~F.col("_own"), value)).over(backwards)
-    return (
-        placed.withColumn("_bucket", F.col("_at") - F.pmod("_at", F.lit(span)))
-        .withColumns(parts)
-        .where("_own")
-        .select(
-            *rows.columns,
-            *(total.combine(f"_start_{name}", f"_end_{name}").alias(name) for name, total in totals.items()),
-        )
-    )
+        starts[f"_start_{name}"] = total._replace(value=F.when(own, value))
+        ends[f"_end_{name}"] = Running(total.function, F.when(~own, value))
+
+    def both_ways(running: Callable[..., DataFrame], part: DataFrame) -> DataFrame:
+        return running(running(part, bucket, ["_at"], starts), bucket, [F.negate("_at"), ~own], ends)
+
+    ways = (partial(both_ways, way) for way in (_running_in_one_piece, running_in_slices))
+    combined = (total.combine(f"_start_{name}", f"_end_{name}").alias(name) for name, total in totals.items())
+    return by_group_size(placed, bucket, *ways).where(own).select(*rows.columns, *combined)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringside.event_format import GAMEPLAY_TOPIC
 from ringside.functions.json import string_member, with_document
-from ringside.functions.logic import first_match
+from ringside.functions.logic import all_of, first_match
 from ringside.models.declarations import match_manifests
 from ringside.models.events import as_if_admitted, is_pending, pending_per_match, visible, with_fields
 from ringside.models.matches import deciding_facts, settled_matches
@@ -28,17 +28,25 @@ def _with_identity(rejections: DataFrame) -> DataFrame:
 
 def rejection_summary(rejections: DataFrame, facts: DataFrame) -> DataFrame:
     """Refused records by place and kind of reason, and how many of their events were `recovered` by a valid delivery."""
-    classed = rejections.withColumn("reason_class", F.substring_index("reason", ":", 1))
-    refused = stage(_with_identity(classed).select(*IDENTITY, "topic", "reason_class", "processed_at"))
+    kind = ["topic", F.substring_index("reason", ":", 1).alias("reason_class")]
+    refused = stage(
+        _with_identity(rejections)
+        .groupBy(*IDENTITY, *kind)
+        .agg(F.count("*").alias("records"), F.min("processed_at").alias("first"), F.max("processed_at").alias("last"))
+    )
+
+    def records_with(*columns: str) -> Column:
+        return F.sum(F.when(all_of(map(F.isnotnull, columns)), F.col("records")).otherwise(0))
+
     return (
         refused.join(stored_keys(facts, refused, IDENTITY).withColumn("stored", F.lit(True)), IDENTITY, "left")
         .groupBy("namespace", "topic", "reason_class")
         .agg(
-            F.count("*").alias("records"),
-            F.expr("count(run_id, event_id) AS identified"),
-            F.count("stored").alias("recovered"),
-            F.min("processed_at").alias("first_at"),
-            F.max("processed_at").alias("last_at"),
+            F.sum("records").alias("records"),
+            records_with("run_id", "event_id").alias("identified"),
+            records_with("stored").alias("recovered"),
+            F.min("first").alias("first_at"),
+            F.max("last").alias("last_at"),
         )
     )
 

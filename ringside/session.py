@@ -20,6 +20,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Rosters and latency pools are small, so far more than the default 128 fit in memory without a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
+    # State may be far larger than the heap, and a checkpoint should hold only what changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A micro-batch runs more plans than the default cache holds, so each would be compiled anew every time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

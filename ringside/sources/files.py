@@ -17,6 +17,12 @@ from pyspark.sql.types import StructType
 
 from ringside.functions.time import utc_now
 
+Schema = StructType | str
+
+
+def as_struct(schema: Schema) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
 
 def path_of(uri: str) -> str:
     """The qualified path for a file URI as Spark reports it in `inputFiles` and `_metadata`."""
@@ -28,9 +34,9 @@ def unique_name() -> str:
     return f"{utc_now():%Y%m%dT%H%M%S%fZ}-{uuid.uuid4().hex[:12]}"
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty DataFrame that Spark knows to be empty, unlike one from `createDataFrame`."""
-    row = F.lit(None).cast(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    row = F.lit(None).cast(as_struct(schema))
     return spark.range(0).select(F.inline(F.array(row))).limit(0)
 
 
@@ -39,7 +45,7 @@ def write_parquet(rows: DataFrame, folder: str) -> None:
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
 
 
-def read_parquet(spark: SparkSession, schema: StructType | str, paths: Collection[str]) -> DataFrame:
+def read_parquet(spark: SparkSession, schema: Schema, paths: Collection[str]) -> DataFrame:
     """The rows at `paths`, of which there may be none."""
     return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 

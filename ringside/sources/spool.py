@@ -7,10 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ringside.operators.skew import input_bytes, useful_tasks
-from ringside.sources.files import Files, unique_name, write_parquet
+from ringside.sources.files import Files, Schema, unique_name, write_parquet
 from ringside.sources.scratch import staging_path
 
 # A delivery from a backlog gives each core about one input split to work on.
@@ -20,7 +19,7 @@ _DELIVERY_BYTES_PER_CORE = 128 * 1024 * 1024
 class Spool:
     """Each delivery is a Parquet folder that is moved into view whole, so a stream never sees part of one."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, folder: str, schema: Schema):
         self.spark = spark
         self.folder = folder
         self.schema = schema
@@ -62,19 +61,19 @@ class Backlog:
         self._spool = Spool(spark, staging_path(spark), rows.schema)
         delivery_bytes = _DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         deliveries = max(min_deliveries, math.ceil(input_bytes(rows) / delivery_bytes))
-        self.tasks = useful_tasks(rows, 1 / deliveries)
-
-        draft = self._spool.new_draft()
-        ranges = rows.repartitionByRange(deliveries * self.tasks, *order)
-        ranges.withColumn("delivery", F.floor(F.spark_partition_id() / self.tasks)).write.parquet(
-            draft, partitionBy="delivery"
-        )
-        parts = (f"{draft}/delivery={number}" for number in range(deliveries))
-        self._waiting = [part for part in parts if self._spool.files.exists(part)]
+        self._waiting = self._cut(rows, order, deliveries) if deliveries > 1 else []
         if not self._waiting:
-            # A stream that gets no file runs no batch, and its tables would not come to exist.
+            # Even no rows are delivered: a stream that gets no file runs no batch and creates no tables.
             self._spool.deliver(rows)
 
+    def _cut(self, rows: DataFrame, order: Sequence[str], deliveries: int) -> list[str]:
+        draft, files_each = self._spool.new_draft(), useful_tasks(rows, share=1 / deliveries)
+        ranges = rows.repartitionByRange(deliveries * files_each, *order)
+        numbered = ranges.withColumn("delivery", F.floor(F.spark_partition_id() / files_each))
+        numbered.write.parquet(draft, partitionBy="delivery")
+        parts = (f"{draft}/delivery={number}" for number in range(deliveries))
+        return [part for part in parts if self._spool.files.exists(part)]
+
     @property
     def waiting(self) -> int:
         """How many deliveries have not been released yet."""

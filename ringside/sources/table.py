@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from ringside.errors import ConcurrentChange, RingsideError
 from ringside.operators.joins import absent_from, matching
 from ringside.operators.skew import is_small
-from ringside.sources.files import Files, path_of, read_parquet, unique_name, write_parquet
+from ringside.sources.files import Files, Schema, as_struct, path_of, read_parquet, unique_name, write_parquet
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 
@@ -48,12 +48,12 @@ class Table:
     Each file is sorted by `order`, so that filters on those columns can skip most of it.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: str | None = None, order: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, location: str, schema: Schema | None = None, order: Sequence[str] = ()):
         self.spark = spark
         self._files = Files(spark, location)
         self.location = self._files.qualified(location)
         self._order = order
-        self._known = _Version(schema=StructType.fromDDL(schema).jsonValue() if schema else None)
+        self._known = _Version(schema=as_struct(schema).jsonValue() if schema else None)
 
     @property
     def version(self) -> int:
@@ -102,11 +102,15 @@ class Table:
         """Remove the stored rows that agree with a row of `keys` in all of its columns, and add `rows`."""
         version = self._latest()
         touched = version.paths
-        if touched and not is_small(stored := self._read(version, touched)):
-            touched = _rows_per_file(matching(_with_file(stored), keys, keys.columns))
         if touched:
-            rows = rows.unionByName(self._read(version, touched).join(keys, keys.columns, "anti"))
-        self._write(rows.hint("rebalance") if touched else rows, removed=touched)
+            stored, names = self._read(version, touched), keys.columns
+            if is_small(stored):
+                rows = rows.unionByName(stored.join(keys, names, "anti")).hint("rebalance")
+            else:
+                touched = _rows_per_file(matching(_with_file(stored), keys, names))
+                # Kept rows get files of their own, so that the next change to the same keys leaves them alone.
+                rows = rows.unionByName(self._read(version, touched).join(keys, names, "anti"))
+        self._write(rows, removed=touched)
 
     def update(self, condition: Column, values: Mapping[str, Column]) -> int:
         """Set `values` where `condition` holds. Returns the number of rows changed."""

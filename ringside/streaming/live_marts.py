@@ -18,25 +18,26 @@ from ringside.models.matches import deciding_facts, match_events, match_status,
 from ringside.models.scoring import Scoring
 from ringside.models.servers import server_samples, server_windows
 from ringside.models.sessions import current_sessions, server_occupancy
-from ringside.operators.joins import matching
+from ringside.operators.joins import matching, measured
 from ringside.schemas import IDENTITY, MATCH, RUN, SERVER, SESSION, WINDOW
+from ringside.sources.scratch import stage
 from ringside.sources.table import BatchKey, Table
 from ringside.sources.warehouse import Warehouse
 from ringside.streaming.runner import StreamJob
 
+Revise = Callable[[DataFrame, DataFrame], None]
 
-def _journaled(
-    warehouse: Warehouse, name: str, events: DataFrame, keys: list[str], revise: Callable[[DataFrame, DataFrame], None]
-) -> StreamJob:
+
+def _journaled(folder: str, events: DataFrame, keys: list[str], revise: Revise, *written: Table) -> StreamJob:
     """A job that calls `revise` with the `keys` that a batch touched and with all events of those keys so far."""
-    folder = warehouse.stream_folder(name)
-    journal = Table(warehouse.spark, f"{folder}/journal", order=keys)
+    journal = Table(events.sparkSession, f"{folder}/journal", events.schema.toNullable(), order=keys)
 
-    def apply(batch: DataFrame, key: BatchKey) -> None:
-        touched = journal.insert_new(batch.dropDuplicates(IDENTITY[::-1]), IDENTITY, key).select(*keys).distinct()
+    def apply(delivered: DataFrame, batch: BatchKey) -> None:
+        distinct = measured(delivered.dropDuplicates(IDENTITY[::-1]), against=journal.read())
+        touched = measured(journal.insert_new(distinct, IDENTITY, batch).select(*keys).distinct())
         revise(touched, matching(journal.read(), touched, keys))
 
-    return StreamJob(events, apply, folder, growing=[journal])
+    return StreamJob(events, apply, folder, upkeep=[table.compact for table in (journal, *written)])
 
 
 def live_match_status(warehouse: Warehouse, facts: DataFrame) -> StreamJob:
@@ -46,7 +47,8 @@ def live_match_status(warehouse: Warehouse, facts: DataFrame) -> StreamJob:
     def revise(matches: DataFrame, events: DataFrame) -> None:
         statuses.replace(matches, match_status(settle_events(events)).drop("processed_at"))
 
-    return _journaled(warehouse, "live_match_status", match_events(deciding_facts(facts)), MATCH, revise)
+    folder = warehouse.stream_folder("live_match_status")
+    return _journaled(folder, match_events(deciding_facts(facts)), MATCH, revise, statuses)
 
 
 def live_standings(warehouse: Warehouse, facts: DataFrame) -> StreamJob:
@@ -56,10 +58,11 @@ def live_standings(warehouse: Warehouse, facts: DataFrame) -> StreamJob:
 
     def revise(matches: DataFrame, events: DataFrame) -> None:
         leaderboard.replace(matches, rank_players(settle_events(events), scoring))
-        runs = matches.select(*RUN).distinct()
+        runs = measured(matches.select(*RUN).distinct())
         totals.replace(runs, standings(matching(leaderboard.read(), runs, RUN), RUN))
 
-    return _journaled(warehouse, "live_standings", match_events(deciding_facts(facts)), MATCH, revise)
+    folder = warehouse.stream_folder("live_standings")
+    return _journaled(folder, match_events(deciding_facts(facts)), MATCH, revise, leaderboard, totals)
 
 
 def live_server_windows(warehouse: Warehouse, facts: DataFrame) -> StreamJob:
@@ -69,7 +72,7 @@ def live_server_windows(warehouse: Warehouse, facts: DataFrame) -> StreamJob:
     def revise(windows: DataFrame, samples: DataFrame) -> None:
         statistics.replace(windows, server_windows(samples))
 
-    return _journaled(warehouse, "live_server_windows", server_samples(facts), WINDOW, revise)
+    return _journaled(warehouse.stream_folder("live_server_windows"), server_samples(facts), WINDOW, revise, statistics)
 
 
 def live_occupancy(warehouse: Warehouse, facts: DataFrame) -> StreamJob:
@@ -77,11 +80,14 @@ def live_occupancy(warehouse: Warehouse, facts: DataFrame) -> StreamJob:
     sessions, occupancy = warehouse.table("live_sessions"), warehouse.table("live_occupancy")
 
     def apply(revised: DataFrame, _: BatchKey) -> None:
+        # A stateful query runs without adaptive execution, so the warehouse's session takes over from here.
+        revised = stage(revised, reader=warehouse.spark)
         sessions.replace(revised.select(*SESSION), revised)
-        servers = revised.select(*SERVER).distinct()
+        servers = measured(revised.select(*SERVER).distinct())
         occupancy.replace(servers, server_occupancy(matching(sessions.read(), servers, SERVER)))
 
-    return StreamJob(current_sessions(facts), apply, warehouse.stream_folder("live_occupancy"), output_mode="update")
+    folder, upkeep = warehouse.stream_folder("live_occupancy"), [sessions.compact, occupancy.compact]
+    return StreamJob(current_sessions(facts), apply, folder, output_mode="update", upkeep=upkeep)
 
 
 LIVE_MARTS = {mart.__name__: mart for mart in (live_match_status, live_standings, live_server_windows, live_occupancy)}

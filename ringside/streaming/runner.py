@@ -4,34 +4,21 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ringside.operators.skew import useful_tasks
-from ringside.sources.scratch import scratch_scope, stage
+from ringside.sources.scratch import scratch_scope
 from ringside.sources.spool import Backlog
-from ringside.sources.table import BatchKey, Table
+from ringside.sources.table import BatchKey
 
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SECONDS = 10
-BATCHES_PER_COMPACTION = 30
-
-_QUERY_SETTINGS = {
-    # State may be far larger than the heap, and a checkpoint should hold only what changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No job waits for a watermark to emit rows, so expired state can be cleared with the next data.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+BATCHES_PER_UPKEEP = 30
 
 
 @dataclass(frozen=True)
@@ -42,59 +29,32 @@ class RestartPolicy:
     pause_seconds: float = 10
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need to hold only that long."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @dataclass
 class StreamJob:
     """Hands each micro-batch of the stream `rows` to `apply`, which must be safe to repeat for the same batch.
 
-    `growing` are the tables that get new files with every batch and are compacted now and then.
-    `state_partitions` is fixed at the first start; by default it is the session's shuffle partitions.
-    `watcher` is shown the running query between batches.
+    The `upkeep` actions, such as merging small files, run now and then after a batch.
+    `watcher` is shown the running query at the same interval as batches start.
     """
 
     rows: DataFrame
     apply: Callable[[DataFrame, BatchKey], None]
     folder: str
     output_mode: str = "append"
-    growing: Sequence[Table] = ()
-    state_partitions: int | None = None
+    upkeep: list[Callable[[], object]] = field(default_factory=list)
     policy: RestartPolicy = field(default_factory=RestartPolicy)
     watcher: Callable[[StreamingQuery], None] = lambda query: None
     failures: int = field(default=0, init=False)
 
-    def sized_for(self, stored: DataFrame) -> StreamJob:
-        """Give a job that will only ever read `stored` no more state partitions than those rows can keep busy."""
-        self.state_partitions = useful_tasks(stored)
-        return self
-
     def start(self, interval_seconds: float = CHECKPOINT_SECONDS) -> StreamingQuery:
         """Start the query in the background, from saved progress if there is any. Each batch saves it anew."""
-        settings = dict(_QUERY_SETTINGS)
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        writer = (
+        return (
             self.rows.writeStream.outputMode(self.output_mode)
             .foreachBatch(self._handle)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(processingTime=f"{round(interval_seconds * 1000)} milliseconds")
+            .start()
         )
-        with _session_settings(self.rows.sparkSession, settings):
-            return writer.start()
 
     def run(self, interval_seconds: float = CHECKPOINT_SECONDS) -> None:
         """Keep the job running until its query is stopped or the restarts are used up."""
@@ -116,8 +76,6 @@ class StreamJob:
                     return
                 backlog.release_next()
 
-        if backlog is not None:
-            self.state_partitions = self.state_partitions or backlog.tasks
         self._supervise(drain, interval_seconds=0)
 
     def _supervise(self, attend: Callable[[StreamingQuery], None], interval_seconds: float) -> None:
@@ -136,10 +94,8 @@ class StreamJob:
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.rows.sparkSession
-        key = BatchKey(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id)
         with scratch_scope(spark):
-            # The batch's own session has adaptive execution switched off, so the job's session takes over.
-            self.apply(stage(batch, reader=spark), key)
-            if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-                for table in self.growing:
-                    table.compact()
+            self.apply(batch, BatchKey(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
+            if (batch_id + 1) % BATCHES_PER_UPKEEP == 0:
+                for action in self.upkeep:
+                    action()

@@ -60,10 +60,10 @@ def test_one_ranking_over_all_rows_is_spread_over_tasks(as_if_large):
 
 
 @pytest.mark.parametrize("span", [1, 7, 1_000])
-def test_trailing_totals(spark, span):
+def test_trailing_totals(any_size, span):
     rows = skewed_rows(3)
     totals = {"summed": Running("sum", "value"), "least_before": Running("min", "value", include_current=False)}
-    found = tuples(with_trailing(frame(spark, rows, "key", "at", "value"), ["key"], F.col("at"), span, **totals))
+    found = tuples(with_trailing(frame(any_size, rows, "key", "at", "value"), ["key"], F.col("at"), span, **totals))
     assert len(found) == len(rows)
     for key, position, value, summed, least_before in found:
         before = [row[2] for row in rows if row[0] == key and position - span < row[1] < position]

@@ -3,10 +3,12 @@
 import json
 import logging
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ringside.functions.time import EPOCH
 from ringside.jobs.reconcile import admit_pending
 from ringside.jobs.scope import EVERYTHING
 from ringside.sources.table import Table
@@ -50,11 +52,11 @@ def ingested(spark, table, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Table, "replace", replace_unless_unlucky)
-        patch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
+        patch.setattr(runner, "BATCHES_PER_UPKEEP", 2)
         for delivery in (FIRST, SECOND):
             ingest = Ingest(warehouse)
             ingest.broker._events.deliver(table("wire_records", delivery))
-            job = replace(ingest.job(), policy=RestartPolicy(pause_seconds=0), state_partitions=2)
+            job = replace(ingest.job(), policy=RestartPolicy(pause_seconds=0))
             ProgressRecorder(ingest, job)
             job.catch_up()
             mishaps.append(OSError("made-up storage failure"))
@@ -77,7 +79,7 @@ def test_bad_record_is_quarantined_once_and_sent_as_a_dead_letter(ingested):
     assert quarantined == ["live", "server.v1", 0, 2, "malformed json", "{bad"]
     ((letter,),) = tuples(ingested.broker.messages(audit.DEAD_LETTER_TOPIC))
     members = ["namespace", "topic", "partition", "offset", "reason", "body", "processed_at"]
-    assert json.loads(letter) == dict(zip(members, [*quarantined, round(processed_at.timestamp() * 1000)], strict=True))
+    assert json.loads(letter) == dict(zip(members, [*quarantined, (processed_at - EPOCH) // timedelta(milliseconds=1)], strict=True))
 
 
 def test_late_event_is_audited_at_least_once_with_the_event_nested(ingested):
@@ -112,7 +114,7 @@ def test_job_records_its_own_progress(ingested):
 def test_fact_table_keeps_duplicates_out_after_the_stream_has_forgotten_them(warehouse, table):
     sent = [sample("a", 0), sample("b", 0), sample("c", 0), sample("a", 0, cpu_pct=77)]
     records = table("wire_records", (record(one, offset) for offset, one in enumerate(sent)))
-    Ingest(warehouse, outputs=[Output.FACTS], memory="1 millisecond").backfill(records, min_deliveries=4)
+    Ingest(warehouse, outputs=[Output.FACTS], memory=timedelta(0)).backfill(records)
     assert tuples(warehouse.facts.read(), "event_id", "kafka_offset") == [("a", 0), ("b", 1), ("c", 2)]
     assert tuples(counter_totals(warehouse), "duplicates", "already_stored") == [(0, 1)]
 
@@ -125,12 +127,10 @@ def test_job_gives_up_when_its_restarts_are_used_up(warehouse, table):
         attempts.append(key)
         raise OSError("made-up storage failure")
 
-    settings = warehouse.spark.conf.getAll
     with pytest.raises(StreamingQueryException):
-        replace(ingest.job(), apply=fail, policy=RestartPolicy(2, pause_seconds=0), state_partitions=1).run()
+        replace(ingest.job(), apply=fail, policy=RestartPolicy(2, pause_seconds=0)).run()
     assert len(attempts) == 3
     assert len(set(attempts)) == 1
-    assert warehouse.spark.conf.getAll == settings
 
 
 def test_recovery_starts_at_the_last_commit_and_warns_of_expired_offsets(warehouse, table, caplog):
@@ -153,7 +153,7 @@ def live_mart(warehouse, table):
 
     def after(mart, added, *columns):
         warehouse.facts.append(table("raw_events", added))
-        replace(LIVE_MARTS[mart](warehouse, warehouse.facts.follow()), state_partitions=1, policy=RestartPolicy(0)).catch_up()
+        replace(LIVE_MARTS[mart](warehouse, warehouse.facts.follow()), policy=RestartPolicy(0)).catch_up()
         return tuples(warehouse.read(mart), *columns)
 
     return after
