@@ -69,4 +69,5 @@ def elimination_chains(facts: DataFrame) -> DataFrame:
     )
     first_killer = F.min_by("killer", F.when(F.isnotnull("killer"), F.struct("sequence", "event_id")))
     players = mentions.groupBy("node", *MATCH).agg(first_killer.alias("parent"))
-    return with_roots(players, MATCH).withColumnsRenamed({"node": "player_id", "parent": "killer_id", "root": "survivor_id"})
+    names = {"node": "player_id", "parent": "killer_id", "root": "survivor_id"}
+    return with_roots(players, MATCH).withColumnsRenamed(names)

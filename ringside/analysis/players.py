@@ -20,7 +20,9 @@ STYLE_FEATURES = ["mean_kills", "mean_damage", "win_rate"]
 
 # A sketch of 2^14 registers has a standard error below 1%.
 _SKETCH_BITS = 14
-_TRANSITIONS = {"connects": "player_connected", "disconnects": "player_disconnected", "reconnects": "player_reconnected"}
+_TRANSITIONS = {
+    "connects": "player_connected", "disconnects": "player_disconnected", "reconnects": "player_reconnected"
+}
 
 
 def session_concurrency(facts: DataFrame) -> DataFrame:
@@ -70,7 +72,9 @@ def player_strength(facts: DataFrame) -> DataFrame:
     """A rating in which each victim passes their own `strength` on to those who eliminated them."""
     eliminations = typed_events(facts, ["player_eliminated"], "player_id", "victim_id").where("player_id != victim_id")
     edges = eliminations.groupBy("victim_id", "player_id").count().toDF("source", "target", "weight")
-    return page_rank(edges).selectExpr("node AS player_id", "weight_in AS kills", "weight_out AS deaths", "score AS strength")
+    return page_rank(edges).selectExpr(
+        "node AS player_id", "weight_in AS kills", "weight_out AS deaths", "score AS strength"
+    )
 
 
 def _equal_groups(position: Column, rows: int, groups: int) -> Column:

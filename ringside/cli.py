@@ -44,7 +44,10 @@ def build_parser() -> ArgumentParser:
         return command
 
     def job(function: Callable[[Warehouse, Namespace], Report]) -> ArgumentParser:
-        command = add(function.__name__, function.__doc__, lambda spark, args: function(Warehouse(spark, args.root), args))
+        def run(spark: SparkSession, args: Namespace) -> Report:
+            return function(Warehouse(spark, args.root), args)
+
+        command = add(function.__name__, function.__doc__, run)
         command.add_argument("root", metavar="WAREHOUSE", help="the folder of the warehouse")
         return command
 

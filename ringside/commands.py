@@ -1,4 +1,4 @@
-"""What each command of the command line does. The first line of a docstring is its help text."""
+"""What each command of the command line does. Its docstring is its help text."""
 
 from __future__ import annotations
 
@@ -25,7 +25,6 @@ from ringside.jobs.replay import replay as replay_archives
 from ringside.jobs.scope import Scope
 from ringside.jobs.status import smoke_verdict, status_report
 from ringside.monitoring import collector
-from ringside.operators.grouping import inventory
 from ringside.plans.model_graph import Models
 from ringside.quality.suite import TESTS, run_suite
 from ringside.schemas import LIVE, TABLE_SCHEMAS
@@ -53,7 +52,9 @@ def _read(warehouse: Warehouse, table: str, path: str) -> DataFrame:
 
 
 def _broker(warehouse: Warehouse, args: Namespace) -> Broker:
-    return KafkaBroker(warehouse.spark, args.kafka) if args.kafka else FolderBroker(warehouse.spark, warehouse.topic_root)
+    if args.kafka:
+        return KafkaBroker(warehouse.spark, args.kafka)
+    return FolderBroker(warehouse.spark, warehouse.topic_root)
 
 
 def _scope(warehouse: Warehouse, args: Namespace) -> Scope:
@@ -123,7 +124,8 @@ def reconcile(warehouse: Warehouse, args: Namespace) -> Report:
 
 def archive(warehouse: Warehouse, args: Namespace) -> Report:
     """Archive a run and show its manifest."""
-    return Report(archive_runs(_scope(warehouse, args).select(warehouse.facts.read()), warehouse.archive_root).manifests)
+    facts = _scope(warehouse, args).select(warehouse.facts.read())
+    return Report(archive_runs(facts, warehouse.archive_root).manifests)
 
 
 def verify(warehouse: Warehouse, args: Namespace) -> Report:
@@ -141,7 +143,7 @@ def replay(warehouse: Warehouse, args: Namespace) -> Report:
 def export(warehouse: Warehouse, args: Namespace) -> Report:
     """Write the marts of a run as a CSV snapshot."""
     snapshot = export_snapshot(warehouse, _scope(warehouse, args))
-    return Report(inventory(snapshot.sources, "source").withColumn("folder", F.lit(snapshot.folder)))
+    return Report(snapshot.contents.withColumn("folder", F.lit(snapshot.folder)))
 
 
 def build(warehouse: Warehouse, args: Namespace) -> Report:

@@ -67,10 +67,9 @@ def _metric_trend(aggregate: str, metric: str) -> Trend:
 
 
 _COMPLETE_MATCHES = Tile("match_overview", "count_if(status IN ('final', 'corrected'))")
-STANDINGS_COLUMNS = [
-    *("rank", "player_id", "match_id", "kills", "wins", "score", "damage"),
-    *("placement", "average_placement", "status", "processed_at"),
-]
+_GAMEPLAY_COUNTS = ["actual_gameplay_count", "matched_ids", "expected_gameplay_count"]
+_PLAYER_RESULT = ["kills", "wins", "score", "damage", "placement", "average_placement"]
+STANDINGS_COLUMNS = ["rank", "player_id", "match_id", *_PLAYER_RESULT, "status", "processed_at"]
 
 DASHBOARDS: dict[str, dict[str, Chart]] = {
     "leaderboard": {
@@ -90,12 +89,14 @@ DASHBOARDS: dict[str, dict[str, Chart]] = {
         "eliminations_per_window": _match_trend("sum(eliminations)"),
         "completeness": Listing(
             "match_overview",
-            ["match_id", "status", "actual_gameplay_count", "matched_ids", "expected_gameplay_count", "completeness", "processed_at"],
+            ["match_id", "status", *_GAMEPLAY_COUNTS, "completeness", "processed_at"],
         ),
         "placements": Listing("leaderboard", ["placement", "player_id", "match_id", "kills", "damage", "status"]),
     },
     "servers": {
-        "sessions": Listing("server_sessions", ["server_id", "region", "current_online_players", "current_connections"]),
+        "sessions": Listing(
+            "server_sessions", ["server_id", "region", "current_online_players", "current_connections"]
+        ),
         "latency_p95_ms": _server_trend("max(latency_p95_ms)"),
         "packet_loss_pct": _server_trend("try_divide(100 * sum(double(packets_lost)), sum(double(packets_sent)))"),
         "cpu_pct": _server_trend("avg(cpu_pct)"),
@@ -107,7 +108,9 @@ DASHBOARDS: dict[str, dict[str, Chart]] = {
             where="incident",
         ),
         "tick_overruns": Listing(
-            "server_health", ["server_id", "window_start", "tick_ms", "target_tick_ms"], where="tick_ms > target_tick_ms"
+            "server_health",
+            ["server_id", "window_start", "tick_ms", "target_tick_ms"],
+            where="tick_ms > target_tick_ms",
         ),
     },
     "reliability": {

@@ -51,7 +51,8 @@ def run_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 100 leaderboard rows of every live run."""
-    return reports.top_standings(match_leaderboard(read_live_facts(spark, data_dir), Scoring.in_folder(spark, data_dir)))
+    leaderboard = match_leaderboard(read_live_facts(spark, data_dir), Scoring.in_folder(spark, data_dir))
+    return reports.top_standings(leaderboard)
 
 
 def overall_player_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,7 +103,9 @@ def server_current_state(facts: DataFrame) -> DataFrame:
         )
     )
     servers = occupied_servers(dim_servers(match_definitions(facts)), current_sessions(facts))
-    return servers.join(latest, SERVER).select("run_id", "server_id", "region", *OCCUPANCY, "latest_window_start", *measures)
+    return servers.join(latest, SERVER).select(
+        "run_id", "server_id", "region", *OCCUPANCY, "latest_window_start", *measures
+    )
 
 
 def server_health_series(facts: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:

@@ -75,7 +75,8 @@ class Archives:
     def checksums(self) -> DataFrame:
         """Per `folder`, the names and SHA-256 of the data `files` as they are now, less unreadable ones."""
         contents = self._reader("parquet").option("ignoreCorruptFiles", True).format("binaryFile").load(self.path)
-        hashed = contents.select(_folder(), struct_of(name="_metadata.file_name", sha256=F.sha2("content", 256)).alias("file"))
+        file = struct_of(name="_metadata.file_name", sha256=F.sha2("content", 256))
+        hashed = contents.select(_folder(), file.alias("file"))
         return hashed.groupBy("folder").agg(F.sort_array(F.collect_list("file")).alias("files"))
 
     def verify(self) -> DataFrame:
@@ -94,7 +95,11 @@ class Archives:
         }
         verdict = first_match((applies, name) for name, applies in damage.items()).otherwise("ok")
         return found.select(
-            *RUN, run_token().alias("run_token"), F.col("rows").alias("manifest_rows"), verdict.alias("verdict"), "folder"
+            *RUN,
+            run_token().alias("run_token"),
+            F.col("rows").alias("manifest_rows"),
+            verdict.alias("verdict"),
+            "folder",
         )
 
     def require_intact(self) -> None:

@@ -15,7 +15,9 @@ from ringside.plans.parallel import concurrently
 from ringside.quality.suite import run_suite
 from ringside.sources.warehouse import Warehouse
 
-CORE_MODELS = ["curated_events", "current_sessions", "server_windows", "dim_players", "dim_servers", "player_match_facts"]
+CORE_MODELS = [
+    "curated_events", "current_sessions", "server_windows", "dim_players", "dim_servers", "player_match_facts"
+]
 PRESENTATION_MODELS = ["match_timeline", "recent_metrics", "match_leaderboard", "match_overview", "server_health"]
 MODEL_TABLES = [*CORE_MODELS, *PRESENTATION_MODELS, HISTORY_TABLE]
 RESULTS_TABLE = "quality_results"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from ringside.functions.text import run_token
 from ringside.functions.time import MINUTE, UTC_MICROS, utc_now
 from ringside.jobs.scope import Scope
 from ringside.models.freshness import recent_metrics
-from ringside.operators.grouping import latest_time, tally
+from ringside.operators.grouping import inventory, latest_time, tally
 from ringside.operators.joins import in_runs
 from ringside.plans.model_graph import Models
 from ringside.plans.parallel import concurrently
@@ -50,10 +50,19 @@ class Snapshot:
     generated_at: datetime
     sources: dict[str, DataFrame]
 
+    @cached_property
+    def contents(self) -> DataFrame:
+        """The rows and runs in the files of each `source`."""
+        return stage(inventory(self.sources, "source"))
+
     def manifest(self, scope: Column) -> Column:
         """The manifest's text, for a row that holds each source's number of rows under the source's name."""
-        generated_at = F.lit(self.generated_at)
-        return json_object(scope=scope, snapshot_generated_at=generated_at, row_counts=F.struct(*SOURCES), note=F.lit(NOTE))
+        return json_object(
+            scope=scope,
+            snapshot_generated_at=F.lit(self.generated_at),
+            row_counts=F.struct(*SOURCES),
+            note=F.lit(NOTE),
+        )
 
 
 def _write_sources(models: Models, root: str, generated_at: datetime | None, by_run: bool) -> Snapshot:
@@ -82,8 +91,9 @@ def export_snapshot(warehouse: Warehouse, scope: Scope, generated_at: datetime |
 
     Every row carries `snapshot_generated_at`, by default the time at which the newest fact was processed.
     """
-    snapshot = _write_sources(Models.of(warehouse, scope.condition()), warehouse.export_root, generated_at, by_run=False)
-    counts = tally([], *(rows.select(F.lit(True).alias(name)) for name, rows in snapshot.sources.items()))
+    models = Models.of(warehouse, scope.condition())
+    snapshot = _write_sources(models, warehouse.export_root, generated_at, by_run=False)
+    counts = snapshot.contents.groupBy().pivot("source", SOURCES).sum("row_count")
     described = struct_of(namespace=F.lit(scope.namespace or "*"), run_id=F.lit(scope.run_id or "*"))
     manifest = counts.select(snapshot.manifest(described)).first()[0]
     Files(warehouse.spark, snapshot.folder).write_json(f"{snapshot.folder}/manifest.json", json.loads(manifest))

@@ -132,12 +132,14 @@ class Maintenance:
 
     def _start(self, batch_id: str) -> None:
         try:
-            self.ledger.open(batch_id, "running", {"run_id": Scope(LIVE).latest_run(self.warehouse.facts.read()).run_id})
+            pinned = Scope(LIVE).latest_run(self.warehouse.facts.read())
+            self.ledger.open(batch_id, "running", {"run_id": pinned.run_id})
         except NoFacts:
             self.ledger.open(batch_id, "failed", {"failure_type": NoFacts.__name__})
 
     def _archive(self, runs: DataFrame) -> DataFrame:
-        archives = archive_runs(self.warehouse.facts.read().where(is_live() & in_runs(runs)), self.warehouse.archive_root)
+        facts = self.warehouse.facts.read().where(is_live() & in_runs(runs))
+        archives = archive_runs(facts, self.warehouse.archive_root)
         archived = F.isnotnull("folder")
         return _outcomes(
             runs.join(archives.manifests, "run_id", "left"),

@@ -113,7 +113,7 @@ def replay_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and runs in each source of a new CSV snapshot of all live runs."""
     snapshot = export.export_snapshot(Warehouse.copy_of(spark, data_dir, *MODEL_INPUTS), Scope(LIVE))
-    return inventory(snapshot.sources, "source").withColumn("snapshot_generated_at", F.lit(snapshot.generated_at))
+    return snapshot.contents.withColumn("snapshot_generated_at", F.lit(snapshot.generated_at))
 
 
 def run_status_report(spark: SparkSession, data_dir: str) -> DataFrame:

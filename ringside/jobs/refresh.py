@@ -25,7 +25,9 @@ def changed_matches(facts: DataFrame, since: datetime) -> DataFrame:
     """The journal of matches with `new_rows` processed after `since`, or older `corrected_rows` admitted after it."""
     is_new = F.col("processed_at") > since
     changed = with_fields(facts.where(is_new | (F.col("corrected_at") > since)), "match_id")
-    return changed.groupBy(*MATCH).agg(F.count_if(is_new).alias("new_rows"), F.count_if(~is_new).alias("corrected_rows"))
+    return changed.groupBy(*MATCH).agg(
+        F.count_if(is_new).alias("new_rows"), F.count_if(~is_new).alias("corrected_rows")
+    )
 
 
 def store_leaderboard(leaderboard: Table, facts: DataFrame, scoring: Scoring, now: datetime | None = None) -> None:

@@ -75,7 +75,8 @@ def round_trip(warehouse: Warehouse, namespace: str, now: datetime | None = None
 def _agreement(facts: DataFrame, scoring: Scoring) -> DataFrame:
     """Per run, its `events` and leaderboard `players`; of those, the ones `paired` with live rows and `differing`."""
     player = ["run_id", "match_id", "player_id"]
-    results = stage(match_leaderboard(facts, scoring).select("namespace", *player, F.struct(*_COMPARED).alias("result")))
+    leaderboard = match_leaderboard(facts, scoring)
+    results = stage(leaderboard.select("namespace", *player, F.struct(*_COMPARED).alias("result")))
     originals = results.where(is_live()).select(*player, F.col("result").alias("original"))
     pairs = results.where(~is_live()).join(originals, player)
     return stage(

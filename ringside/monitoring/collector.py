@@ -44,7 +44,7 @@ def _readings(scrapes: DataFrame) -> DataFrame:
 
 
 def gauge_rate(scrapes: DataFrame, series: str = FACT_COUNT_SERIES, span_seconds: int = MINUTE) -> DataFrame:
-    """The increase per second of a counting gauge over the trailing span, at each reading that has an earlier one in it.
+    """The increase per second of a counting gauge over each reading's trailing span, if that holds another reading.
 
     A drop is a reset to zero. The rate is the plain slope between the first and last reading,
     without extrapolation to the edges of the span.
@@ -69,9 +69,8 @@ def gauge_rate(scrapes: DataFrame, series: str = FACT_COUNT_SERIES, span_seconds
 def named_samples(scrapes: DataFrame) -> DataFrame:
     """The samples that `scrapes` give, one per instant, metric and labels. Series that nobody reads give none."""
     series = F.col("series")
-    own_name = F.when(series == "up", "scrape_up").when(
-        series.startswith(EXPORTER_PREFIX) & (series != FACT_COUNT_SERIES), F.substr(series, F.lit(len(EXPORTER_PREFIX) + 1))
-    )
+    is_exported = series.startswith(EXPORTER_PREFIX) & (series != FACT_COUNT_SERIES)
+    own_name = F.when(series == "up", "scrape_up").when(is_exported, F.substr(series, F.lit(len(EXPORTER_PREFIX) + 1)))
     renamed = _readings(scrapes.where(own_name.isNotNull())).withColumn("metric", own_name)
     rates = gauge_rate(scrapes).selectExpr("*", "'persisted_events_per_second' AS metric", "events_per_second AS value")
     combined = (

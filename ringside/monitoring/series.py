@@ -27,10 +27,11 @@ def metric_current(recent: DataFrame) -> DataFrame:
         F.max_by("value", "sampled_at").alias("value"),
         seconds_between(F.max("sampled_at"), F.max("mart_updated_at")).alias("age_seconds"),
     )
+    is_checkpoint_age = F.col("metric") == "checkpoint_age_seconds"
     return latest.withColumns(
         {
             "collection_stale": F.col("age_seconds") > STALE_COLLECTION_SECONDS,
-            "checkpoint_stale": F.when(F.col("metric") == "checkpoint_age_seconds", F.col("value") > STALE_CHECKPOINT_SECONDS),
+            "checkpoint_stale": F.when(is_checkpoint_age, F.col("value") > STALE_CHECKPOINT_SECONDS),
         }
     )
 

@@ -19,8 +19,8 @@ def _nearest(centres: Centres, features: Sequence[str], scales: Sequence[float])
         axes = zip(features, centre, scales, strict=True)
         return " + ".join(f"pow(({name} - {middle:.17e}) * {scale:.17e}, 2)" for name, middle, scale in axes)
 
-    candidates = ", ".join(f"struct({distance(centre)} AS distance, {number} AS id)" for number, centre in centres.items())
-    return F.expr(f"array_min(array({candidates})).id")
+    candidates = (f"struct({distance(centre)} AS distance, {number} AS id)" for number, centre in centres.items())
+    return F.expr(f"array_min(array({', '.join(candidates)})).id")
 
 
 def refine_clusters(points: DataFrame, features: Sequence[str], settled_share: float = 0.99) -> DataFrame:

@@ -57,14 +57,14 @@ def _roots_in_arrays(nodes: DataFrame, keys: Sequence[str], doublings: int) -> D
 
 def _roots_by_joining(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     fixed = [*keys, "node", "parent"]
-    walks = stage(
-        nodes.selectExpr(
-            *fixed, "coalesce(parent, node) AS reached", "bigint(parent IS NOT NULL) AS depth", "parent IS NULL AS rooted"
-        )
-    )
-    unrooted = None
+    first_step = [
+        "coalesce(parent, node) AS reached", "bigint(parent IS NOT NULL) AS depth", "isnull(parent) AS rooted"
+    ]
+    walks = stage(nodes.selectExpr(*fixed, *first_step))
+    unrooted_before = None
     # If a doubling brings no walk to its root, all that are left run into cycles.
-    while unrooted != (unrooted := walks.where("NOT rooted").count()) and unrooted:
+    while (unrooted := walks.where("NOT rooted").count()) not in (0, unrooted_before):
+        unrooted_before = unrooted
         onward = walks.selectExpr(*keys, "node AS reached", "struct(reached, depth, rooted) AS onward")
         longer = (
             walks.where("NOT rooted")
@@ -111,7 +111,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
             sent = scores.selectExpr("node AS source", "explode(sequence(0L, parts - 1)) AS part", "score")
             scores = links.join(sent, ["source", "part"]).groupBy("node").agg(*next_score)
         scores = checkpoint(scores)
-        moved, total, unit = scores.selectExpr("max(abs(score - before))", "sum(score)", "1 - avg(score - before)").first()
+        moved, total, unit = scores.selectExpr(
+            "max(abs(score - before))", "sum(score)", "1 - avg(score - before)"
+        ).first()
         if moved is None or moved <= tolerance / 2:
             shares_of_total = scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
             return nodes.select("node", "weight_in", "weight_out").join(shares_of_total, "node")

@@ -63,7 +63,8 @@ def _by_ranking(
     """Count each distinct value, accumulate the counts in value order, and keep the two values at the position."""
     owner, pool = group_of(keys, "_owner"), ["_owner", "_pool"]
     values = union_all(
-        rows.select(owner, F.lit(name).alias("_pool"), F.explode(column).alias("_value")) for name, column in pools.items()
+        rows.select(owner, F.lit(name).alias("_pool"), F.explode(column).alias("_value"))
+        for name, column in pools.items()
     )
     counts = stage(values.groupBy(*pool, "_value").agg(F.count("*").alias("_copies")))
     positions = stage(counts.groupBy(*pool).agg((quantile * (F.sum("_copies") - 1)).alias("_position")))

@@ -60,7 +60,12 @@ def group_of(keys: Sequence[str], name: str = "_group") -> Column:
 
 
 def by_group_size(
-    rows: DataFrame, keys: Sequence[str], light: Step, heavy: Step, weight: Column | None = None, limit: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    light: Step,
+    heavy: Step,
+    weight: Column | None = None,
+    limit: int | None = None,
 ) -> DataFrame:
     """Apply `heavy` to the groups whose summed `weight` exceeds `limit` and `light` to the others.
 

@@ -53,7 +53,8 @@ class Models:
     @classmethod
     def of(cls, warehouse: Warehouse, scope: Column | str = "true", now: datetime | None = None) -> Models:
         """The models over a warehouse's tables as they are at this moment."""
-        return cls(warehouse.facts.read(), Scoring.in_warehouse(warehouse), warehouse.read("metric_samples"), scope, now)
+        scoring, metrics = Scoring.in_warehouse(warehouse), warehouse.read("metric_samples")
+        return cls(warehouse.facts.read(), scoring, metrics, scope, now)
 
     def keep(self, *names: str, store: Store = stage) -> Models:
         """Have the named models computed when they are first used, so that all their users read the result.

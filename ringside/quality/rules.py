@@ -15,7 +15,9 @@ OUTCOME_RULES = ["one_winner", "reconciled_totals"]
 QUIET_SECONDS = 30
 
 
-def open_sessions(sessions: DataFrame, matches: DataFrame, now: Column, quiet_seconds: int = QUIET_SECONDS) -> DataFrame:
+def open_sessions(
+    sessions: DataFrame, matches: DataFrame, now: Column, quiet_seconds: int = QUIET_SECONDS
+) -> DataFrame:
     """The sessions still connected although all matches of their run are complete and have been quiet for a while."""
     active = matches.where(~is_complete() | (F.col("processed_at") > shift(now, -quiet_seconds)))
     left_open = attach(sessions.where("connected"), active.select(*RUN).distinct(), RUN, "anti")
@@ -41,7 +43,9 @@ def impossible_outcomes(matches: DataFrame) -> DataFrame:
 
 def windows_out_of_bounds(windows: DataFrame) -> DataFrame:
     """The server windows with a measurement that cannot be."""
-    return windows.where("packet_loss_pct NOT BETWEEN 0 AND 100 OR latency_p95_ms < 0 OR tick_ms <= 0 OR packets_sent <= 0")
+    return windows.where(
+        "packet_loss_pct NOT BETWEEN 0 AND 100 OR latency_p95_ms < 0 OR tick_ms <= 0 OR packets_sent <= 0"
+    )
 
 
 def miscounted_sessions(sessions: DataFrame) -> DataFrame:

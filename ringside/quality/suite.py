@@ -29,6 +29,10 @@ def _of_key(assertion: Callable[[DataFrame, str], DataFrame], model: str) -> Tes
     return lambda models: assertion(getattr(models, model), MODEL_KEYS[model])
 
 
+def _of_reference(model: str, parent: str) -> Test:
+    return lambda models: assertions.references(getattr(models, model), getattr(models, parent), MODEL_KEYS[parent])
+
+
 def _of_outcomes(rule: str) -> Test:
     return lambda models: rules.impossible_outcomes(models.settled_matches).where(F.col("rule") == rule)
 
@@ -39,8 +43,8 @@ TESTS: dict[str, Test] = {
     **{f"not_null_{model}": _of_key(assertions.not_null, model) for model in MODEL_KEYS},
     "event_types": lambda models: assertions.accepted_values(models.curated_events, "event_type", EVENT_TYPES),
     "statuses": lambda models: assertions.accepted_values(models.match_status, "status", STATUSES),
-    "player_reference": lambda models: assertions.references(models.player_match_facts, models.dim_players, "player_match_key"),
-    "server_reference": lambda models: assertions.references(models.server_windows, models.dim_servers, "server_key"),
+    "player_reference": _of_reference("player_match_facts", "dim_players"),
+    "server_reference": _of_reference("server_windows", "dim_servers"),
     "sessions_closed": lambda models: rules.open_sessions(
         models.current_sessions, models.match_status, clock(models.all_facts, "processed_at", models.now)
     ),

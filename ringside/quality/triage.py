@@ -27,7 +27,7 @@ def _with_identity(rejections: DataFrame) -> DataFrame:
 
 
 def rejection_summary(rejections: DataFrame, facts: DataFrame) -> DataFrame:
-    """Refused records by place and kind of reason, and how many of their events were `recovered` by a valid delivery."""
+    """Refused records by place and kind of reason, and for how many a valid delivery `recovered` the event."""
     kind = ["topic", F.substring_index("reason", ":", 1).alias("reason_class")]
     refused = stage(
         _with_identity(rejections)
@@ -70,7 +70,7 @@ def provisional_diagnosis(facts: DataFrame) -> DataFrame:
 
 def missing_events(facts: DataFrame, records: DataFrame, rejections: DataFrame) -> DataFrame:
     """The events that a manifest declares but the match's visible gameplay lacks, each with its `whereabouts`."""
-    declared = match_manifests(facts).select(*MATCH, F.explode(F.array_distinct("expected_event_ids")).alias("event_id"))
+    declared = match_manifests(facts).select(*MATCH, F.explode("expected_event_ids").alias("event_id"))
     received = with_fields(visible(facts).where(F.col("topic") == GAMEPLAY_TOPIC), "match_id")
     missing = stage(declared.join(received, [*MATCH, "event_id"], "anti"))
 

@@ -68,6 +68,7 @@ def decode(records: DataFrame) -> DataFrame:
 def describe(records: DataFrame) -> DataFrame:
     """Records for a person to inspect: key and body as text, with the identity and the two times that they state."""
     texts = records.select("topic", _namespace(), _as_text(F.col("record_key"), "").alias("record_key"), _body())
-    stated = with_parsed(texts, stated=F.from_json("body", "run_id STRING, event_id STRING, event_time STRING, emitted_at STRING"))
+    fields = "run_id STRING, event_id STRING, event_time STRING, emitted_at STRING"
+    stated = with_parsed(texts, stated=F.from_json("body", fields))
     times = (instant(F.col(f"stated.{name}")).alias(name) for name in INSTANT_FIELDS)
     return stated.select("stated.run_id", "stated.event_id", "namespace", "topic", "record_key", *times, "body")

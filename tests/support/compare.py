@@ -48,12 +48,16 @@ def _in_order(result: DataFrame | pa.Table, free_json: Iterable[str]) -> list[di
 
     def exact_columns_first(row: dict) -> tuple:
         values = row.values()
-        return [repr(one) for one in values if not isinstance(one, float)], [one for one in values if isinstance(one, float)]
+        return [repr(one) for one in values if not isinstance(one, float)], [
+            one for one in values if isinstance(one, float)
+        ]
 
     return sorted(rows, key=exact_columns_first)
 
 
-def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, free_json: Iterable[str] = ()) -> None:
+def assert_same_rows(
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, free_json: Iterable[str] = ()
+) -> None:
     """Both have the same columns and rows. Doubles may differ by the noise of adding in another order."""
     assert actual.schema.names == expected.schema.names, f"{actual.schema.names} instead of {expected.schema.names}"
     found, wanted = _in_order(actual, free_json), _in_order(expected, free_json)

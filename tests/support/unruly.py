@@ -21,7 +21,9 @@ _RUNS = ["hot"] * 4 + ["run-1", "run.2", "whole-0"]
 
 class _Dice(random.Random):
     def moment(self) -> float:
-        return self.choice([0, 0, 0, 100, -3600, -100_000]) + self.choice([0, 0.000001, 5, 9.999999]) + 10 * self.randrange(9)
+        return self.choice([0, 0, 0, 100, -3600, -100_000]) + self.choice(
+            [0, 0.000001, 5, 9.999999]
+        ) + 10 * self.randrange(9)
 
     def spelled(self, value: dict) -> str:
         members = dict(self.sample(list(value.items()), len(value)))
@@ -117,13 +119,22 @@ def _events(dice: _Dice) -> dict[str, list]:
     sent = [*dice.choices(loose, k=80), *(dice.event(f"e{dice.randrange(800, 1200)}") for _ in range(500))]
     records = [dice.record(one, offset) for offset, one in enumerate(sent)]
     refused = [
-        ("live", one["topic"], one["partition_id"], one["kafka_offset"], reason, one["body"].decode(errors="replace"), at(number))
+        (
+            "live",
+            one["topic"],
+            one["partition_id"],
+            one["kafka_offset"],
+            reason,
+            one["body"].decode(errors="replace"),
+            at(number),
+        )
         for number, one in enumerate(records[::7])
         if one["body"]
         for reason in [dice.choice(["bad: one", "bad: two", "Bad", ":", ""])]
     ]
     observed = [
-        ("live", dice.choice(_RUNS), "gs-1", at(10 * dice.randrange(20)), dice.maybe(dice.randrange(4))) for _ in range(40)
+        ("live", dice.choice(_RUNS), "gs-1", at(10 * dice.randrange(20)), dice.maybe(dice.randrange(4)))
+        for _ in range(40)
     ]
     return {
         "raw_events": stored,
@@ -152,14 +163,24 @@ def _operations(dice: _Dice) -> dict[str, list]:
     ]
     done = {"archive": "somewhere", "reconcile": {}, "models": {"returncode": 0}, "export": False}
     details = [{"run_id": run, **dict(list(done.items())[:steps])} for run in ("hot", "gone") for steps in range(5)]
-    details += [{"run_id": "run-1", **done, **change} for change in ({"reconcile": None}, {"models": {"returncode": 1}})]
+    details += [
+        {"run_id": "run-1", **done, **change} for change in ({"reconcile": None}, {"models": {"returncode": 1}})
+    ]
     return {
         "scrape_samples": [
-            (at(dice.moment()), dice.choice(series), dice.spelled(dice.choice(labels)), dice.choice([*values, math.nan, math.inf]))
+            (
+                at(dice.moment()),
+                dice.choice(series),
+                dice.spelled(dice.choice(labels)),
+                dice.choice([*values, math.nan, math.inf]),
+            )
             for _ in range(700)
         ],
         "metric_samples": _one_per_key(
-            [(at(dice.moment()), dice.choice(metrics), dice.choice(compact), dice.choice(values)) for _ in range(300)], 0, 1, 2
+            [(at(dice.moment()), dice.choice(metrics), dice.choice(compact), dice.choice(values)) for _ in range(300)],
+            0,
+            1,
+            2,
         ),
         "offset_polls": _one_per_key(offsets, 0, 1, 2) * 2,
         "checkpoint_polls": _one_per_key(checkpoints, 0, 1, 2) * 2,
@@ -173,5 +194,7 @@ def _operations(dice: _Dice) -> dict[str, list]:
 
 def unruly_tables(seed: int) -> dict[str, list]:
     dice = _Dice(seed)
-    scoring = {"placement_points": [(1, 3), (2, 3), (4, -2), (0, 9), (500, 9)], "score_settings": [(False, 50), (True, 2)]}
+    scoring = {
+        "placement_points": [(1, 3), (2, 3), (4, -2), (0, 9), (500, 9)], "score_settings": [(False, 50), (True, 2)]
+    }
     return {**_events(dice), **_operations(dice), **scoring}

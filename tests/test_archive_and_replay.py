@@ -33,7 +33,8 @@ def manifest_files(root) -> dict[str, Path]:
 
 
 def test_canonical_json_sorts_keys_and_keeps_every_value(spark):
-    given = r'{"b": [{"z": 1.50, "a": 1E+2}, null, true], "a": "é \"\ud800", "c": 12345678901234567890.000000000000000001}'
+    given = r'{"b": [{"z": 1.50, "a": 1E+2}, null, true], "a": "\u00e9 \"\ud800", '
+    given += '"c": 12345678901234567890.000000000000000001}'
     texts = listed(spark, "text", [given, "{cut"]).select(canonical_json("text").alias("text"))
     wanted = r'{"a":"é \"\ud800","b":[{"a":1E+2,"z":1.50},null,true],"c":12345678901234567890.000000000000000001}'
     assert tuples(texts) == [(wanted,), ("{cut",)]
@@ -54,7 +55,9 @@ def test_large_run_is_archived_in_order_over_several_files_that_its_manifest_des
     }
     assert len(parts) > 1
     assert pq.read_metadata(parts[0]).row_group(0).column(0).compression == "ZSTD"
-    assert [offset for part in parts for offset in pq.ParquetFile(part).read()["kafka_offset"].to_pylist()] == list(range(60))
+    assert [
+        offset for part in parts for offset in pq.ParquetFile(part).read()["kafka_offset"].to_pylist()
+    ] == list(range(60))
     assert_same_rows(archives.facts(), given, free_json=["envelope"])
 
 
@@ -85,7 +88,9 @@ def test_each_kind_of_damage_has_its_verdict_and_stops_a_replay(spark, table, wa
         damage[run_id][1](file, next(file.parent.glob("part-*.parquet")))
 
     archives, broker = Archives(spark, warehouse.archive_root), FolderBroker(spark, warehouse.topic_root)
-    assert dict(tuples(archives.verify(), "run_id", "verdict")) == {run_id: verdict for run_id, (verdict, _) in damage.items()}
+    assert dict(tuples(archives.verify(), "run_id", "verdict")) == {
+        run_id: verdict for run_id, (verdict, _) in damage.items()
+    }
     with pytest.raises(ArchiveDamaged):
         replay(archives, "replay-1", given, broker)
     assert broker.records().isEmpty()
@@ -106,10 +111,15 @@ def test_replay_changes_only_namespace_and_emission_and_needs_a_fresh_replay_nam
 
     replay(archives, "replay-1", given, broker, now=at(500.25))
     assert accepted(broker.records()).where("namespace = 'replay-1'").count() == 15
-    sent = {event_id: (key, json.loads(body)) for event_id, key, body in tuples(describe(broker.records()), "event_id", "record_key", "body")}
+    sent = {
+        event_id: (key, json.loads(body))
+        for event_id, key, body in tuples(describe(broker.records()), "event_id", "record_key", "body")
+    }
     for original in whole_match():
         entity = "gs-1" if original["event_id"] in ("connected", "disconnected", "sample") else "m-1"
-        assert sent[original["event_id"]] == (f"replay-1:run-1:{entity}", original | {"emitted_at": at(500.25).isoformat()})
+        assert sent[original["event_id"]] == (
+            f"replay-1:run-1:{entity}", original | {"emitted_at": at(500.25).isoformat()}
+        )
 
 
 def read_csv(folder: Path) -> tuple[set[tuple], list[dict]]:
@@ -123,10 +133,23 @@ def read_csv(folder: Path) -> tuple[set[tuple], list[dict]]:
 
 
 def test_snapshot_keeps_awkward_text_and_has_headers_and_a_manifest(table, warehouse):
-    players = ['say "hi", ok', "back\\slash\\", '\\"', " padded ", "two\nlines", "cr\r\nlf", "\U0001f98a", "#1", '""', "x" * 50_000]
+    players = [
+        'say "hi", ok',
+        "back\\slash\\",
+        '\\"',
+        " padded ",
+        "two\nlines",
+        "cr\r\nlf",
+        "\U0001f98a",
+        "#1",
+        '""',
+        "x" * 50_000,
+    ]
     created = event("match_created", "e1", players=players)
     warehouse.facts.append(table("raw_events", facts([created]) + facts([created], namespace="staging")))
-    warehouse.table("metric_samples").append(table("metric_samples", [(at(seconds), "up", "{}", 1.0) for seconds in (-899, -898)]))
+    warehouse.table("metric_samples").append(
+        table("metric_samples", [(at(seconds), "up", "{}", 1.0) for seconds in (-899, -898)])
+    )
 
     snapshot = export_snapshot(warehouse, Scope("live"))
     folder = Path(snapshot.folder)
@@ -137,14 +160,18 @@ def test_snapshot_keeps_awkward_text_and_has_headers_and_a_manifest(table, wareh
 
     manifest = json.loads((folder / "manifest.json").read_text())
     assert manifest["row_counts"] == dict(zip(SOURCES, [len(players), 1, 0, 0, 1, 1], strict=True))
-    assert {row["snapshot_generated_at"] for _, rows in written.values() for row in rows} == {manifest["snapshot_generated_at"]}
+    assert {row["snapshot_generated_at"] for _, rows in written.values() for row in rows} == {
+        manifest["snapshot_generated_at"]
+    }
     assert manifest["scope"] == {"namespace": "live", "run_id": "*"}
     assert "not live" in manifest["note"]
 
 
 def test_each_run_gets_its_own_files_and_manifest(spark, table, warehouse):
     warehouse.facts.append(table("raw_events", facts(whole_match("wanted") + whole_match("other"))))
-    (_, folder, none), (_, _, some) = tuples(export_each_run(warehouse, "live", listed(spark, "run_id", ["wanted", "gone"])))
+    (_, folder, none), (_, _, some) = tuples(
+        export_each_run(warehouse, "live", listed(spark, "run_id", ["wanted", "gone"]))
+    )
     assert (none, some) == (0, 4 + 1 + 2 + 1 + 1)
     for run_id in ("wanted", "gone"):
         own = f"run={hashlib.sha256(f'live{run_id}'.encode()).hexdigest()[:16]}"

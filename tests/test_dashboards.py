@@ -10,7 +10,9 @@ from ringside.models.scoring import DEFAULT_PLACEMENT_POINTS, Scoring
 from tests.support.compare import rows_of, tuples
 from tests.support.telemetry import at, event, facts, whole_match
 
-TROUBLE = event("server_sample", "trouble", 10, incident=True, tick_ms=30, packets_lost=10, latency_ms=[200], cpu_pct=90)
+TROUBLE = event(
+    "server_sample", "trouble", 10, incident=True, tick_ms=30, packets_lost=10, latency_ms=[200], cpu_pct=90
+)
 METRICS = [
     (at(0), "committed_lag", '{"partition":"0"}', 3.0),
     (at(0), "committed_lag", '{"partition":"1"}', 4.0),
@@ -65,7 +67,9 @@ DRAWN = {
 
 @pytest.fixture(scope="module")
 def stored(table):
-    return table("raw_events", facts([*whole_match(), TROUBLE, *whole_match("run-2")]) + facts(whole_match(), namespace="Live"))
+    return table(
+        "raw_events", facts([*whole_match(), TROUBLE, *whole_match("run-2")]) + facts(whole_match(), namespace="Live")
+    )
 
 
 @pytest.fixture(scope="module")

@@ -43,7 +43,9 @@ def test_delay_percentiles(spark, folder):
 
 
 def test_latency_percentiles(spark, folder):
-    pools = exact(folder, "regional_samples", "SELECT region, timezone('UTC', event_time)::DATE AS day, unnest(latency_ms) AS ms")
+    pools = exact(
+        folder, "regional_samples", "SELECT region, timezone('UTC', event_time)::DATE AS day, unnest(latency_ms) AS ms"
+    )
     pools = pools.groupby(["region", "day"]).ms
     estimated = tuples(analysis.approx_latency_percentiles(spark, folder))
     assert len(estimated) == pools.ngroups
@@ -58,7 +60,9 @@ def test_active_players(spark, folder):
     assert len(estimated) == connects.hour.nunique()
     for hour, events, *estimates in estimated:
         assert events == (connects.hour == hour).sum()
-        truths = [connects.player_id[connects.hour.between(hour - timedelta(hours=back), hour)].nunique() for back in (0, 23)]
+        truths = [
+            connects.player_id[connects.hour.between(hour - timedelta(hours=back), hour)].nunique() for back in (0, 23)
+        ]
         assert estimates == pytest.approx(truths, rel=0.05, abs=2)
 
 
@@ -81,13 +85,17 @@ def test_player_strength_is_the_solution_of_its_equations(spark, folder):
 def test_classifier_beats_tick_time_and_the_base_rate_on_the_held_out_day(spark, sample_root, scale):
     folder = str(sample_root / scale)
     recent = "event_time > (SELECT max(processed_at) FROM raw_events) - INTERVAL 24 HOUR AS recent"
-    samples = exact(folder, "server_samples", f"SELECT run_id, event_id, incident, tick_ms, {recent} WHERE namespace = 'live'")
+    samples = exact(
+        folder, "server_samples", f"SELECT run_id, event_id, incident, tick_ms, {recent} WHERE namespace = 'live'"
+    )
     scored = analysis.incident_classifier(spark, folder).toPandas()
     held_out = scored.merge(samples[samples.recent])
     assert len(held_out) == len(scored) == samples.recent.sum()
 
     def area_under_curve(scores):
-        return (scores.rank()[held_out.incident].mean() - (held_out.incident.sum() + 1) / 2) / (~held_out.incident).sum()
+        return (scores.rank()[held_out.incident].mean() - (held_out.incident.sum() + 1) / 2) / (
+            ~held_out.incident
+        ).sum()
 
     def squared_error(predicted):
         return ((held_out.incident - predicted) ** 2).mean()
@@ -105,7 +113,8 @@ def test_classifier_falls_back_on_the_training_share(table, labels, probability)
 
 def test_styles_fit_their_means_and_beat_a_split_by_damage(spark, sample_root):
     folder = str(sample_root / "sf0.1")
-    select = "SELECT player_id, avg(kills), avg(damage), avg((placement = 1)::INT) WHERE namespace = 'live' GROUP BY 1 ORDER BY 3, 1"
+    select = """SELECT player_id, avg(kills), avg(damage), avg((placement = 1)::INT)
+        WHERE namespace = 'live' GROUP BY 1 ORDER BY 3, 1"""
     players = exact(folder, "completed_results", select).set_index("player_id")
     styled = analysis.player_style_clusters(spark, folder).toPandas().set_index("player_id")
     assert len(styled) == len(players)
@@ -120,6 +129,8 @@ def test_styles_fit_their_means_and_beat_a_split_by_damage(spark, sample_root):
     assert distances[clusters, np.arange(len(points))].sum() <= by_damage
 
 
-@pytest.mark.parametrize("query", [analysis.player_strength, analysis.player_style_clusters, analysis.incident_classifier])
+@pytest.mark.parametrize(
+    "query", [analysis.player_strength, analysis.player_style_clusters, analysis.incident_classifier]
+)
 def test_no_facts_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_data_folder(tmp_path)).collect() == []

@@ -44,8 +44,12 @@ def test_migration_keeps_edits_and_does_nothing_the_second_time(table, warehouse
 def test_reconciliation_keeps_to_its_scope_and_changes_nothing_the_second_time(table, warehouse):
     warehouse.facts.append(table("raw_events", facts(whole_match("a") + whole_match("b"), pending=["g5", "sample"])))
     columns = ["run_id", "late_rows_corrected", "status_before", "status_after", "matched_ids"]
-    assert tuples(reconcile(warehouse.facts, Scope("live", "a"), at(50)), *columns) == [("a", 2, "provisional", "corrected", 9)]
-    assert tuples(reconcile(warehouse.facts, Scope("live", "a"), at(60)), *columns) == [("a", 0, "corrected", "corrected", 9)]
+    assert tuples(reconcile(warehouse.facts, Scope("live", "a"), at(50)), *columns) == [
+        ("a", 2, "provisional", "corrected", 9)
+    ]
+    assert tuples(reconcile(warehouse.facts, Scope("live", "a"), at(60)), *columns) == [
+        ("a", 0, "corrected", "corrected", 9)
+    ]
     late = warehouse.facts.read().where("excessively_late")
     assert tuples(late, "run_id", "corrected_at") == [("a", at(50))] * 2 + [("b", None)] * 2
     assert warehouse.facts.read().count() == 30
@@ -76,7 +80,9 @@ def test_history_replaces_by_key_and_keeps_matches_that_fell_back(table, warehou
     stray = fact(event("player_position_sample", "stray", run_id="falls-back"))
     admitted = fact(event("server_sample", "late", run_id="revised"), excessively_late=True, corrected_at=at(9))
     update_history(history, settled_matches(table("raw_events", earlier)), at(1))
-    update_history(history, settled_matches(table("raw_events", [*earlier, stray, admitted, *facts(whole_match("new"))])), at(2))
+    update_history(
+        history, settled_matches(table("raw_events", [*earlier, stray, admitted, *facts(whole_match("new"))])), at(2)
+    )
     assert tuples(history.read().groupBy("run_id", "status", "built_at").count()) == [
         ("falls-back", "final", at(1), 4),
         ("new", "final", at(2), 4),
@@ -90,7 +96,10 @@ def test_refresh_touches_only_changed_matches_and_equals_a_full_build(table, war
     store_leaderboard(leaderboard, table("raw_events", earlier), scoring, now=at(10_000))
 
     smaller = fact(event("match_created", "again", run_id="shrinks", sequence=9), processed_at=at(9_990))
-    later = table("raw_events", [smaller, *(row | {"corrected_at": at(10_001)} if row["excessively_late"] else row for row in earlier)])
+    later = table(
+        "raw_events",
+        [smaller, *(row | {"corrected_at": at(10_001)} if row["excessively_late"] else row for row in earlier)],
+    )
     assert tuples(refresh_leaderboard(leaderboard, later, scoring, now=at(20_000)).drop("namespace", "match_id")) == [
         ("corrected", 0, 1, "provisional", "corrected", 2, 3),
         ("shrinks", 1, 0, "final", "final", 3, 2),
@@ -147,7 +156,9 @@ def test_failing_test_fails_the_batch_after_a_retry_and_nothing_is_exported(tabl
 
 def test_single_steps_keep_their_order_and_their_pinned_run(table, warehouse):
     job = Maintenance(warehouse)
-    assert tuples(job.run("too-early"), "step_number", "run_id", "state")[:2] == [(1, None, "failed"), (2, None, "skipped")]
+    assert tuples(job.run("too-early"), "step_number", "run_id", "state")[:2] == [
+        (1, None, "failed"), (2, None, "skipped")
+    ]
 
     warehouse.facts.append(table("raw_events", facts(whole_match("pinned"))))
     job.run_step("stepwise", "start")

@@ -40,7 +40,9 @@ VARIATIONS = {
 
 @pytest.fixture(scope="module")
 def models(table):
-    stored = table("raw_events", (row for run_id, (_, change) in VARIATIONS.items() for row in varied(run_id, **change)))
+    stored = table(
+        "raw_events", (row for run_id, (_, change) in VARIATIONS.items() for row in varied(run_id, **change))
+    )
     scoring = Scoring(table("placement_points", enumerate(DEFAULT_PLACEMENT_POINTS, 1)), table("score_settings", []))
     return Models(stored, scoring).keep("settled_matches", "server_health")
 
@@ -66,7 +68,9 @@ def test_leaderboard_of_a_final_match(models):
 
 def test_survivor_is_unplaced_without_a_manifest_and_has_no_win_until_the_match_is_complete(models):
     ada = models.match_leaderboard.where("player_id = 'ada' AND run_id IN ('no-manifest', 'hit-lost')")
-    assert tuples(ada, "run_id", "placement", "wins", "score", "rank") == [("hit-lost", 1, 0, 12, 1), ("no-manifest", None, 0, 2, 3)]
+    assert tuples(ada, "run_id", "placement", "wins", "score", "rank") == [
+        ("hit-lost", 1, 0, 12, 1), ("no-manifest", None, 0, 2, 3)
+    ]
 
 
 def test_players_come_from_the_current_roster_once_each(models):
@@ -76,7 +80,9 @@ def test_players_come_from_the_current_roster_once_each(models):
 
 def test_completeness_counts_declared_ids_only(models):
     shares = dict(tuples(models.match_overview, "run_id", "completeness"))
-    assert [shares[run] for run in ("no-manifest", "manifest-only", "event-swapped", "undeclared-event")] == [None, 0, 8 / 9, 1]
+    assert [shares[run] for run in ("no-manifest", "manifest-only", "event-swapped", "undeclared-event")] == [
+        None, 0, 8 / 9, 1
+    ]
 
 
 def test_timeline_has_a_row_per_window_with_facts(models):
@@ -104,8 +110,12 @@ def test_window_pools_latencies_and_divides_sums(table):
 
 
 def test_session_state_follows_the_sequence_not_the_clock(table):
-    revisions = [event("player_disconnected", "a", 50, sequence=2), event("player_reconnected", "b", 10, sequence=2**40)]
-    assert tuples(Models(table("raw_events", facts(revisions))).current_sessions, "sequence", "connected") == [(2**40, True)]
+    revisions = [
+        event("player_disconnected", "a", 50, sequence=2), event("player_reconnected", "b", 10, sequence=2**40)
+    ]
+    assert tuples(Models(table("raw_events", facts(revisions))).current_sessions, "sequence", "connected") == [
+        (2**40, True)
+    ]
 
 
 def test_freshness_counts_pending_facts_and_compares_instants(table):

@@ -27,7 +27,9 @@ def skewed_rows(seed):
     dice = random.Random(seed)
     keys = ["hot"] * 120 + [None] * 30 + ["light"] * 5 + ["lone"]
     positions = dice.sample(range(-200, 200), len(keys))
-    return [(key, position, dice.choice([None, -3, 0, 5, position])) for key, position in zip(keys, positions, strict=True)]
+    return [
+        (key, position, dice.choice([None, -3, 0, 5, position])) for key, position in zip(keys, positions, strict=True)
+    ]
 
 
 def total(function, values):
@@ -49,7 +51,9 @@ def test_running_totals(any_size):
     assert len(found) == len(rows)
     for key, position, value, summed, least, greatest_before in found:
         before = [row[2] for row in rows if row[0] == key and row[1] < position]
-        assert (summed, least, greatest_before) == (total(sum, [*before, value]), total(min, [*before, value]), total(max, before))
+        assert (summed, least, greatest_before) == (
+            total(sum, [*before, value]), total(min, [*before, value]), total(max, before)
+        )
 
 
 def test_one_ranking_over_all_rows_is_spread_over_tasks(as_if_large):

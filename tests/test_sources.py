@@ -49,7 +49,9 @@ def test_only_files_with_affected_rows_are_rewritten(filled):
 
 def test_a_failed_write_leaves_the_table_as_it_was(filled):
     with pytest.raises(Exception, match="disk gone"):
-        filled.update(F.col("id") > 1, {"label": F.when(F.col("id") == 3, F.raise_error("disk gone")).otherwise("half")})
+        filled.update(
+            F.col("id") > 1, {"label": F.when(F.col("id") == 3, F.raise_error("disk gone")).otherwise("half")}
+        )
     assert tuples(filled.read()) == [(1, "a"), (2, "b"), (3, "c")]
 
 
@@ -116,7 +118,9 @@ def test_a_backlog_arrives_whole_and_in_order(spark):
 
 
 def test_a_folder_broker_never_reuses_an_offset(spark, table, tmp_path):
-    broker, records = FolderBroker(spark, str(tmp_path)), table("wire_records", (record(one, 0) for one in whole_match()))
+    broker, records = FolderBroker(spark, str(tmp_path)), table(
+        "wire_records", (record(one, 0) for one in whole_match())
+    )
     broker.deliver(records.repartition(2))
     broker.deliver(records)
     assert broker.records().select("kafka_offset").distinct().count() == 30
@@ -125,7 +129,9 @@ def test_a_folder_broker_never_reuses_an_offset(spark, table, tmp_path):
 
 def test_kafka_rows_and_wire_records_convert_both_ways(table):
     records = table("wire_records", [record("{}", 5, record_key=b"key", headers=[("namespace", b"live")])])
-    position = records.selectExpr("topic", "int(partition_id) AS `partition`", "kafka_offset AS offset", "ingested_at AS timestamp")
+    position = records.selectExpr(
+        "topic", "int(partition_id) AS `partition`", "kafka_offset AS offset", "ingested_at AS timestamp"
+    )
     assert_same_rows(as_wire_records(as_kafka_rows(records).join(position, "topic")), records)
 
 

@@ -27,7 +27,9 @@ def sample(event_id, seconds, **fields):
 
 
 LATE = sample("late", -31)
-FIRST = [record(sample("stored", 1, cpu_pct=99), 0), record(sample("a", 2), 1), record("{bad", 2), record(sample("b", 40), 3)]
+FIRST = [
+    record(sample("stored", 1, cpu_pct=99), 0), record(sample("a", 2), 1), record("{bad", 2), record(sample("b", 40), 3)
+]
 SECOND = [
     record(sample("a", 2, cpu_pct=77), 4, 101),
     record(json.dumps(LATE, indent=2), 5, 101),
@@ -55,7 +57,7 @@ def ingested(spark, table, tmp_path_factory):
         patch.setattr(runner, "BATCHES_PER_UPKEEP", 2)
         for delivery in (FIRST, SECOND):
             ingest = Ingest(warehouse)
-            ingest.broker._events.deliver(table("wire_records", delivery))
+            ingest.broker.spool.deliver(table("wire_records", delivery))
             job = replace(ingest.job(), policy=RestartPolicy(pause_seconds=0))
             ProgressRecorder(ingest, job)
             job.catch_up()
@@ -65,13 +67,19 @@ def ingested(spark, table, tmp_path_factory):
 
 
 def test_first_delivery_wins_and_late_events_are_kept(ingested):
-    stored = ingested.warehouse.facts.read().selectExpr("event_id", "get_json_object(envelope, '$.payload.cpu_pct')", "excessively_late")
-    assert sorted(map(tuple, stored.collect())) == [(name, "30", name == "late") for name in ("a", "b", "delayed", "late", "stored")]
+    stored = ingested.warehouse.facts.read().selectExpr(
+        "event_id", "get_json_object(envelope, '$.payload.cpu_pct')", "excessively_late"
+    )
+    assert sorted(map(tuple, stored.collect())) == [
+        (name, "30", name == "late") for name in ("a", "b", "delayed", "late", "stored")
+    ]
 
 
 def test_every_record_is_counted_once(ingested):
     counters = dict(zip(COUNTERS, *tuples(counter_totals(ingested.warehouse), *COUNTERS), strict=True))
-    assert counters == {"records": 7, "rejected": 1, "validated": 6, "duplicates": 1, "already_stored": 1, "inserted": 4, "late": 1}
+    assert counters == {
+        "records": 7, "rejected": 1, "validated": 6, "duplicates": 1, "already_stored": 1, "inserted": 4, "late": 1
+    }
 
 
 def test_bad_record_is_quarantined_once_and_sent_as_a_dead_letter(ingested):
@@ -79,7 +87,9 @@ def test_bad_record_is_quarantined_once_and_sent_as_a_dead_letter(ingested):
     assert quarantined == ["live", "server.v1", 0, 2, "malformed json", "{bad"]
     ((letter,),) = tuples(ingested.broker.messages(audit.DEAD_LETTER_TOPIC))
     members = ["namespace", "topic", "partition", "offset", "reason", "body", "processed_at"]
-    assert json.loads(letter) == dict(zip(members, [*quarantined, (processed_at - EPOCH) // timedelta(milliseconds=1)], strict=True))
+    assert json.loads(letter) == dict(
+        zip(members, [*quarantined, (processed_at - EPOCH) // timedelta(milliseconds=1)], strict=True)
+    )
 
 
 def test_late_event_is_audited_at_least_once_with_the_event_nested(ingested):
@@ -101,7 +111,9 @@ def test_job_records_its_own_progress(ingested):
     samples = tuples(ingested.warehouse.read("metric_samples"))
     latest = {metric: value for _, metric, _, value in samples}
     assert len({sampled_at for sampled_at, *_ in samples}) == 2
-    assert {labels for _, metric, labels, _ in samples if metric == "committed_lag"} == {'{"partition":"0","topic":"server.v1"}'}
+    assert {labels for _, metric, labels, _ in samples if metric == "committed_lag"} == {
+        '{"partition":"0","topic":"server.v1"}'
+    }
     assert latest.pop("persisted_events_per_second") > 0
     assert latest.pop("checkpoint_duration_ms") > 0
     assert 0 <= latest.pop("checkpoint_age_seconds") < 60
@@ -162,7 +174,9 @@ def live_mart(warehouse, table):
 def test_status_follows_a_manifest_that_comes_first_and_a_correction_that_comes_last(warehouse, live_mart):
     created, *middle, finished, _ = whole_match()
     assert live_mart("live_match_status", facts([finished]), "status") == []
-    assert live_mart("live_match_status", facts([*middle, created], ["g5"]), "status", "matched_ids") == [("provisional", 8)]
+    assert live_mart("live_match_status", facts([*middle, created], ["g5"]), "status", "matched_ids") == [
+        ("provisional", 8)
+    ]
     admit_pending(warehouse.facts, EVERYTHING.condition())
     assert live_mart("live_match_status", [], "status", "actual_gameplay_count") == [("corrected", 9)]
 
@@ -181,7 +195,9 @@ def test_occupancy_ignores_an_older_revision_that_arrives_later(live_mart):
     columns = ["sessions", "current_connections", "current_online_players"]
     first = [event("player_disconnected", "a", sequence=5), event("player_connected", "b", session_id="s-2")]
     assert live_mart("live_occupancy", facts(first), *columns) == [(2, 1, 1)]
-    second = [event("player_connected", "c", sequence=4), event("player_disconnected", "d", sequence=2, session_id="s-2")]
+    second = [
+        event("player_connected", "c", sequence=4), event("player_disconnected", "d", sequence=2, session_id="s-2")
+    ]
     assert live_mart("live_occupancy", facts(second), *columns) == [(2, 0, 0)]
 
 

@@ -79,7 +79,9 @@ VERDICTS = {
     "health": (event("damage_dealt", "e1", health_after=49), "inconsistent health"),
     "two faults": (sample(packets_lost=101, latency_ms=[-1]), "invalid packet counts"),
     "latency": (sample(latency_ms=[1, -0.5]), "negative latency"),
-    "connected while leaving": (event("player_disconnected", "e1", connected=True), "invalid session transition payload"),
+    "connected while leaving": (
+        event("player_disconnected", "e1", connected=True), "invalid session transition payload"
+    ),
     "gone while returning": (event("player_reconnected", "e1", connected=False), "invalid session transition payload"),
     "repeated player": (outcomes(("ada", 1, 1), ("ada", 0, 2)), "invalid outcomes"),
     "repeated placement": (outcomes(("ada", 1, 1), ("bo", 0, 1)), "invalid outcomes"),
@@ -98,7 +100,10 @@ VERDICTS = {
 @pytest.fixture(scope="module")
 def reasons(table):
     records = table("wire_records", (record(body, offset) for offset, (body, _) in enumerate(VERDICTS.values())))
-    return {case: reason for case, (_, reason) in zip(VERDICTS, tuples(validate(records), "kafka_offset", "reason"), strict=True)}
+    return {
+        case: reason
+        for case, (_, reason) in zip(VERDICTS, tuples(validate(records), "kafka_offset", "reason"), strict=True)
+    }
 
 
 @pytest.mark.parametrize("case", VERDICTS)
@@ -108,7 +113,31 @@ def test_first_broken_rule_is_named(reasons, case):
 
 def _mutations(whole):
     """Copies of an event in which one value is replaced or removed, or one object has gained a member."""
-    replacements = [None, True, "", "7", [], [None], ["x"] * 101, {}, -1, 0, 1, 2, 0.5, 9, 10, 11, 99, 100, 101, 301, 601, 1001, 2**31]
+    replacements = [
+        None,
+        True,
+        "",
+        "7",
+        [],
+        [None],
+        ["x"] * 101,
+        {},
+        -1,
+        0,
+        1,
+        2,
+        0.5,
+        9,
+        10,
+        11,
+        99,
+        100,
+        101,
+        301,
+        601,
+        1001,
+        2**31,
+    ]
 
     def containers(value):
         if isinstance(value, dict | list):
@@ -131,8 +160,14 @@ def _mutations(whole):
 
 def test_every_single_mutation_gets_the_verdict_that_sql_gives(spark, tmp_path):
     originals = [event(event_type, "e1") for event_type in EVENT_TYPES]
-    bodies = [(body, record(event(one["event_type"], "e1"), 0)["topic"]) for one in originals for body in list(_mutations(one))]
-    folder = write_data_folder(tmp_path, wire_records=[record(body, n, topic=topic) for n, (body, topic) in enumerate(bodies)])
+    bodies = [
+        (body, record(event(one["event_type"], "e1"), 0)["topic"])
+        for one in originals
+        for body in list(_mutations(one))
+    ]
+    folder = write_data_folder(
+        tmp_path, wire_records=[record(body, n, topic=topic) for n, (body, topic) in enumerate(bodies)]
+    )
     assert len(bodies) > 5_000
     assert_same_rows(queries.wire_validate(spark, folder), run_sql(folder, statement("wire_validate")))
 
@@ -149,7 +184,9 @@ def test_namespace_is_the_last_such_header_and_else_live(table):
         ([("namespace", b"n" * 65)], "n" * 65, "invalid namespace"),
     ]
     records = table("wire_records", (record(sample(), offset, headers=case[0]) for offset, case in enumerate(cases)))
-    assert tuples(decode(records), "kafka_offset", "namespace") == [(offset, case[1]) for offset, case in enumerate(cases)]
+    assert tuples(decode(records), "kafka_offset", "namespace") == [
+        (offset, case[1]) for offset, case in enumerate(cases)
+    ]
     assert tuples(validate(records), "kafka_offset", "namespace", "reason") == [
         (offset, "invalid" if reason else namespace, reason) for offset, (_, namespace, reason) in enumerate(cases)
     ]
@@ -160,14 +197,24 @@ def test_any_bytes_decode_as_in_python(table):
     pool = [0x00, 0x41, 0x80, 0x9F, 0xA0, 0xBF, 0xC0, 0xC3, 0xE0, 0xE2, 0xED, 0xF0, 0xF4, 0xFF]
     bodies = [bytes(dice.choices(pool, k=dice.randrange(7))) for _ in range(2_000)]
     decoded = decode(table("wire_records", (record(body, offset) for offset, body in enumerate(bodies))))
-    assert [body for _, body in tuples(decoded, "kafka_offset", "body")] == [body.decode(errors="replace") for body in bodies]
+    assert [body for _, body in tuples(decoded, "kafka_offset", "body")] == [
+        body.decode(errors="replace") for body in bodies
+    ]
 
 
 @pytest.mark.parametrize("read", [decode, validate])
 def test_event_time_is_kept_for_invalid_records_but_not_for_bad_clocks_or_broken_json(table, read):
-    bodies = [sample(seconds=5, extra=1), sample(seconds=6, sequence=2**70), sample(seconds=131), SAMPLE_TEXT[:-1], f"[{SAMPLE_TEXT}]"]
+    bodies = [
+        sample(seconds=5, extra=1),
+        sample(seconds=6, sequence=2**70),
+        sample(seconds=131),
+        SAMPLE_TEXT[:-1],
+        f"[{SAMPLE_TEXT}]",
+    ]
     records = table("wire_records", (record(body, offset) for offset, body in enumerate(bodies)))
-    assert tuples(read(records), "kafka_offset", "event_time") == [(0, at(5)), (1, at(6)), (2, None), (3, None), (4, None)]
+    assert tuples(read(records), "kafka_offset", "event_time") == [
+        (0, at(5)), (1, at(6)), (2, None), (3, None), (4, None)
+    ]
 
 
 def test_lateness_is_judged_per_partition_against_earlier_records(table):
@@ -191,14 +238,19 @@ def test_lateness_is_judged_per_partition_against_earlier_records(table):
         ("first", False),
         ("on-the-limit", False),
     ]
-    assert first_arrivals(checked, Lateness(disorder_seconds=0, allowed_seconds=5)).where("excessively_late").count() == 2
+    assert first_arrivals(checked, Lateness(disorder_seconds=0, allowed_seconds=5)).where(
+        "excessively_late"
+    ).count() == 2
 
 
 def test_watermark_follows_the_slowest_active_partition_and_never_moves_back(table):
     sent = [(0, 0, 1), (1, -50, 2), (0, 20, 25), (1, -40, 41)]
     records = table(
         "wire_records",
-        (record(sample(seconds=seconds), arrives, arrives, partition_id=partition) for partition, seconds, arrives in sent),
+        (
+            record(sample(seconds=seconds), arrives, arrives, partition_id=partition)
+            for partition, seconds, arrives in sent
+        ),
     )
     assert tuples(watermark_progress(records)) == [
         (at(10), 2, at(-60), at(-60)),
