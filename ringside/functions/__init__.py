@@ -1,4 +1,8 @@
-"""Column expressions shared by the jobs. Like Spark's own functions, they take columns or column names."""
+"""Column expressions shared by the jobs. Like Spark's own functions, they take columns or column names.
+
+Columns are immutable, and each part of one costs several calls into the JVM. That is why modules
+cache the fixed expressions that every micro-batch or most models use.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

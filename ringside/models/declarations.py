@@ -5,10 +5,11 @@ Either may be sent again with other content; the revision with the greatest sequ
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringside.functions import ColumnOrName
 from ringside.functions.text import hash_key
 from ringside.models.events import is_type, revision_order, typed_events
 from ringside.operators.joins import attach
@@ -21,28 +22,32 @@ _MANIFEST_FIELDS = ["expected_gameplay_count", "gameplay_sequence_max", "expecte
 DECLARATION_FIELDS = ["match_id", "sequence", "event_time", *_DEFINITION_FIELDS, *_MANIFEST_FIELDS]
 
 
+@cache
 def player_match_key() -> Column:
     return hash_key(*PLAYER_MATCH).alias("player_match_key")
 
 
+@cache
 def server_key() -> Column:
     return hash_key(*SERVER).alias("server_key")
 
 
-def _current(event_type: str, *fields: ColumnOrName) -> Column:
-    return F.min_by(F.struct(*fields), F.when(is_type(event_type), F.struct(*revision_order())))
+@cache
+def _current(event_type: str) -> Column:
+    """An aggregate: the content of a match's current declaration of this type."""
+    contents = {
+        DEFINITION: F.struct(*_DEFINITION_FIELDS, F.col("event_time").alias("started_at")),
+        MANIFEST: F.struct(F.col("event_time").alias("finished_at"), *_MANIFEST_FIELDS),
+    }
+    return F.min_by(contents[event_type], F.when(is_type(event_type), F.struct(*revision_order())))
 
 
 def current_declarations(events: DataFrame) -> DataFrame:
     """Per match of parsed events, the structs `definition` and `manifest`, each null if none has arrived."""
-    event_time = F.col("event_time")
     return (
-        events.where(F.col("event_type").isin(DEFINITION, MANIFEST))
+        events.where(is_type(DEFINITION) | is_type(MANIFEST))
         .groupBy(*MATCH)
-        .agg(
-            _current(DEFINITION, *_DEFINITION_FIELDS, event_time.alias("started_at")).alias("definition"),
-            _current(MANIFEST, event_time.alias("finished_at"), *_MANIFEST_FIELDS).alias("manifest"),
-        )
+        .agg(_current(DEFINITION).alias("definition"), _current(MANIFEST).alias("manifest"))
     )
 
 

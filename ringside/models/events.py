@@ -7,6 +7,7 @@ need: the types become filters that run before the parser, and each envelope is
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from ringside.schemas import IDENTITY, LIVE, MATCH, POSITION
 WINDOW_SECONDS = 10
 
 
+@cache
 def is_pending() -> Column:
     """Whether a fact came too late and stays out of every model until reconciliation admits it."""
     return F.expr("excessively_late AND corrected_at IS NULL")
@@ -43,6 +45,7 @@ def is_live() -> Column:
     return F.col("namespace") == LIVE
 
 
+@cache
 def is_type(event_type: str) -> Column:
     return F.col("event_type") == event_type
 
@@ -57,6 +60,7 @@ def entity_id() -> Column:
     return F.when(F.col("topic").isin(MATCH_TOPIC, GAMEPLAY_TOPIC), F.col("match_id")).otherwise(F.col("server_id"))
 
 
+@cache
 def window_start(seconds: int = WINDOW_SECONDS) -> Column:
     """The start of the window of event time that an event falls into."""
     return floor_time("event_time", seconds).alias("window_start")
@@ -67,7 +71,8 @@ def visible(facts: DataFrame) -> DataFrame:
     return facts.where(~is_pending())
 
 
-def _parse(names: Sequence[str]) -> Column:
+@cache
+def _parse(*names: str) -> Column:
     members = {name: ENVELOPE_FIELDS[name] for name in names if name in ENVELOPE_FIELDS}
     payload = {name: PAYLOAD_FIELDS[name] for name in names if name in PAYLOAD_FIELDS}
     if payload or "payload" in names:
@@ -75,6 +80,7 @@ def _parse(names: Sequence[str]) -> Column:
     return F.from_json("envelope", record(members).data_type)
 
 
+@cache
 def _field(name: str) -> ColumnOrName:
     path = f"parsed.payload.{name}" if name in PAYLOAD_FIELDS else f"parsed.{name}"
     return instant(F.col(path)).alias(name) if name in INSTANT_FIELDS else path
@@ -82,7 +88,7 @@ def _field(name: str) -> ColumnOrName:
 
 def with_fields(facts: DataFrame, *names: str) -> DataFrame:
     """Add the named envelope and payload fields as typed columns; what is absent or unreadable is null."""
-    return with_parsed(spread(facts, "event_id"), parsed=_parse(names)).select("*", *map(_field, names)).drop("parsed")
+    return with_parsed(spread(facts, "event_id"), parsed=_parse(*names)).select("*", *map(_field, names)).drop("parsed")
 
 
 def pending_per_match(facts: DataFrame) -> DataFrame:
@@ -96,7 +102,8 @@ def as_if_admitted(facts: DataFrame) -> DataFrame:
     return facts.withColumn("corrected_at", F.coalesce("corrected_at", F.when(is_pending(), F.col("processed_at"))))
 
 
-def _may_be_of(event_types: Sequence[str]) -> Column:
+@cache
+def _may_be_of(*event_types: str) -> Column:
     """Rules out most facts of other types without parsing them. The condition on topics reaches the scan."""
     topics = sorted({TOPIC_OF_TYPE[event_type] for event_type in event_types})
     in_topics = F.col("topic").isin(topics)
@@ -109,14 +116,14 @@ def _may_be_of(event_types: Sequence[str]) -> Column:
 
 def typed_events(facts: DataFrame, event_types: Sequence[str], *names: str) -> DataFrame:
     """The visible facts of these types, with `event_type` and the named fields in place of the envelope."""
-    events = with_fields(facts.where(~is_pending() & _may_be_of(event_types)), "event_type", *names)
+    events = with_fields(visible(facts).where(_may_be_of(*event_types)), "event_type", *names)
     return events.where(F.col("event_type").isin(*event_types)).drop("envelope")
 
 
 def curated_events(facts: DataFrame) -> DataFrame:
     """Every visible fact with its envelope flattened and a surrogate key. Only fields that are read get parsed."""
     names = ["event_type", "match_id", "server_id", "player_id", "sequence", "event_time", "emitted_at", "payload"]
-    parsed = spread(visible(facts), "event_id").withColumn("parsed", _parse(names))
+    parsed = spread(visible(facts), "event_id").withColumn("parsed", _parse(*names))
     return parsed.select(
         *IDENTITY,
         hash_key(*IDENTITY).alias("event_key"),

@@ -8,6 +8,8 @@ into one row; it keeps only rostered players, of whom the event format allows at
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -71,6 +73,7 @@ _STATUS = """CASE
     ELSE 'provisional' END"""
 
 
+@cache
 def is_complete() -> Column:
     """Whether a match's facts equal its manifest, so that its result counts."""
     return F.col("status").isin("final", "corrected")
@@ -85,7 +88,9 @@ def _aggregates(formulas: dict[str, str]) -> list[Column]:
     return [F.expr(f"{formula} AS {name}") for name, formula in formulas.items()]
 
 
-def _declared_mentions(declared: DataFrame) -> DataFrame:
+@cache
+def _declared_mentions() -> Column:
+    """The array of all mentions that a match's `definition` and `manifest` make."""
     blank = dict.fromkeys(["player_id", "event_id", "outcome", "header"], F.lit(None))
 
     def mention(role: str, **subject: Column) -> Column:
@@ -104,8 +109,7 @@ def _declared_mentions(declared: DataFrame) -> DataFrame:
         F.transform("manifest.outcomes", lambda one: mention("outcome", player_id=one["player_id"], outcome=one)),
         F.transform("manifest.expected_event_ids", lambda event: mention("expected", event_id=event)),
     ]
-    mentions = F.concat(*(F.coalesce(one, F.array()) for one in lists))
-    return declared.where(F.isnotnull("definition")).select(*MATCH, F.inline(mentions))
+    return F.concat(*(F.coalesce(one, F.array()) for one in lists))
 
 
 def _observed_mentions(events: DataFrame) -> DataFrame:
@@ -121,7 +125,8 @@ def _observed_mentions(events: DataFrame) -> DataFrame:
 
 def _settle_subjects(declared: DataFrame, events: DataFrame) -> DataFrame:
     """One row per subject, with what was declared about it next to what was observed."""
-    mentions = union_all([_declared_mentions(declared), _observed_mentions(events)])
+    defined = declared.where("definition IS NOT NULL")
+    mentions = union_all([defined.select(*MATCH, F.inline(_declared_mentions())), _observed_mentions(events)])
     # The header travels as part of the key, which leaves only fixed-width measures and so a hash aggregation.
     return mentions.groupBy(*PLAYER_MATCH, "event_id", "header").agg(*_aggregates(_PLAYER_RESULT | _EVIDENCE))
 

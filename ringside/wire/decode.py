@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +24,13 @@ def _as_text(raw: Column, if_null: str) -> Column:
     return F.coalesce(F.make_valid_utf8(raw.cast("string")), F.lit(if_null))
 
 
+@cache
 def _namespace() -> Column:
     header = F.try_element_at(F.filter("headers", lambda one: one["key"] == "namespace"), F.lit(-1))
     return _as_text(header["value"], LIVE).alias("namespace")
 
 
+@cache
 def _body() -> Column:
     return _as_text(F.col("body"), "null").alias("body")
 
@@ -52,6 +56,7 @@ def is_believable(time: Column) -> Column:
     return time <= shift("ingested_at", MAX_CLOCK_AHEAD_SECONDS)
 
 
+@cache
 def event_time() -> Column:
     """The `stated_time`, or null if it is so far ahead that it must not move a watermark."""
     stated = F.col("stated_time")

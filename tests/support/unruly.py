@@ -14,7 +14,7 @@ from datetime import timedelta, timezone
 from ringside.event_format import EVENT_TYPES, TOPICS
 from tests.support.telemetry import at, event, fact, record, whole_match
 
-_PLAYERS = ["ada", "Ada", "ada ", "bo", "", 'q"u,o\\te', "a/b", "café", "café", "\U0001f98a", "～", "two\nlines"]
+_PLAYERS = ["ada", "Ada", "ada ", "bo", "", 'q"u,o\\te', "a/b", "café", "cafe\u0301", "\U0001f98a", "\uff5e", "two\nlines"]
 _NAMESPACES = ["live"] * 6 + ["Live", "replay-1"]
 _RUNS = ["hot"] * 4 + ["run-1", "run.2", "whole-0"]
 
@@ -28,7 +28,7 @@ class _Dice(random.Random):
     def spelled(self, value: dict) -> str:
         members = dict(self.sample(list(value.items()), len(value)))
         text = json.dumps(members, ensure_ascii=self.random() < 0.5, indent=self.choice([None, None, 1]))
-        return text.replace("_", r"_") if self.random() < 0.1 else text
+        return text.replace("_", r"\u005f") if self.random() < 0.1 else text
 
     def event(self, event_id: str) -> dict:
         event_type = self.choice([*EVENT_TYPES, *["server_sample", "player_eliminated", "damage_dealt"] * 2])

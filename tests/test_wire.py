@@ -31,7 +31,7 @@ SCHEMA = "schema validation failed"
 VERDICTS = {
     **{event_type: (event(event_type, "e1"), None) for event_type in EVENT_TYPES},
     "any spacing": ("\n " + json.dumps(sample(), indent="\t") + "\r\n", None),
-    "escaped keys and values": (SAMPLE_TEXT.replace("_", r"_"), None),
+    "escaped keys and values": (SAMPLE_TEXT.replace("_", r"\u005f"), None),
     "no actor": (SAMPLE_TEXT.replace('"player_id": null, ', ""), None),
     "exponent in a number": (SAMPLE_TEXT.replace("40.0", "4E+1"), None),
     "greatest sequence": (sample(sequence=2**63 - 1), None),
@@ -180,7 +180,7 @@ def test_namespace_is_the_last_such_header_and_else_live(table):
         ([("namespace", b"first"), ("namespace", None)], "live", None),
         ([("namespace", b"")], "", "invalid namespace"),
         ([("namespace", b"live\n")], "live\n", "invalid namespace"),
-        ([("namespace", b"\xff")], "�", "invalid namespace"),
+        ([("namespace", b"\xff")], "\ufffd", "invalid namespace"),
         ([("namespace", b"n" * 65)], "n" * 65, "invalid namespace"),
     ]
     records = table("wire_records", (record(sample(), offset, headers=case[0]) for offset, case in enumerate(cases)))
