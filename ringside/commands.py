@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringside.dashboards import charts
-from ringside.dashboards.datasets import Datasets
+from ringside.dashboards.datasets import METRIC_DATASETS, Datasets
 from ringside.dashboards.filters import LIST_FILTERS, PERIOD_FILTERS, Filters
-from ringside.jobs.archive import Archives, archive_runs
+from ringside.jobs.archive import Archives, archive_warehouse
 from ringside.jobs.backfill import backfill_leaderboard
 from ringside.jobs.build import build_models, check_models, model_tables
 from ringside.jobs.export import export_snapshot
@@ -124,8 +124,7 @@ def reconcile(warehouse: Warehouse, args: Namespace) -> Report:
 
 def archive(warehouse: Warehouse, args: Namespace) -> Report:
     """Archive a run and show its manifest."""
-    facts = _scope(warehouse, args).select(warehouse.facts.read())
-    return Report(archive_runs(facts, warehouse.archive_root).manifests)
+    return Report(archive_warehouse(warehouse, _scope(warehouse, args)).manifests)
 
 
 def verify(warehouse: Warehouse, args: Namespace) -> Report:
@@ -189,11 +188,10 @@ def collect(warehouse: Warehouse, args: Namespace) -> Report:
 
 def chart(warehouse: Warehouse, args: Namespace) -> Report:
     """Show the data of a dashboard chart, by default for the latest live run."""
-    datasets = Datasets.of(warehouse)
     filters = Filters(**{name: value for name in LIST_FILTERS + PERIOD_FILTERS if (value := getattr(args, name))})
-    if not filters.run_id and "run_id" in datasets[charts.CHARTS[args.chart].dataset].columns:
+    if not filters.run_id and charts.CHARTS[args.chart].dataset not in METRIC_DATASETS:
         filters = replace(filters, run_id=[Scope(LIVE).latest_run(warehouse.facts.read()).run_id])
-    return Report(charts.chart(datasets, args.chart, filters))
+    return Report(charts.chart(Datasets.of(warehouse, filters.run_id), args.chart, filters))
 
 
 def sql(warehouse: Warehouse, args: Namespace) -> Report:

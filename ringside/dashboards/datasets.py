@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import datetime
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ringside.models.events import is_live
 from ringside.models.leaderboard import eligible_placement
@@ -29,22 +29,23 @@ _DEFINITIONS: dict[str, Callable[[Models], DataFrame]] = {
     "metric_current": lambda models: metric_current(models.recent_metrics),
 }
 DATASET_NAMES = list(_DEFINITIONS)
+METRIC_DATASETS = ["recent_metrics", "metric_current"]
 
 
 class Datasets:
     """The datasets over one state of the tables, looked up by name.
 
-    By default each is a plan over the facts, into which Spark pushes the filters of whoever reads it.
-    That suits a dashboard on one run. `precomputed` suits a reader of many datasets or all runs.
+    Naming `runs` keeps all work to their facts. Each dataset is computed when it is read, which suits
+    a single chart; `precomputed` suits a reader of many.
     """
 
-    def __init__(self, facts: DataFrame, scoring: Scoring, metrics: DataFrame, now: datetime | None = None):
+    def __init__(self, facts: DataFrame, scoring: Scoring, metrics: DataFrame, runs: Sequence[str] = ()):
         self._spark = facts.sparkSession
-        self._models = Models(facts, scoring, metrics, is_live(), now)
+        self._models = Models(facts, scoring, metrics, is_live() & F.col("run_id").isin(*runs) if runs else is_live())
 
     @classmethod
-    def of(cls, warehouse: Warehouse, now: datetime | None = None) -> Datasets:
-        return cls(warehouse.facts.read(), Scoring.in_warehouse(warehouse), warehouse.read("metric_samples"), now)
+    def of(cls, warehouse: Warehouse, runs: Sequence[str] = ()) -> Datasets:
+        return cls(warehouse.facts.read(), Scoring.in_warehouse(warehouse), warehouse.read("metric_samples"), runs)
 
     def precomputed(self) -> Datasets:
         """Have what several datasets share computed once, on first use."""

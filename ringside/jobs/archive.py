@@ -19,10 +19,12 @@ from ringside.functions.json import canonical_json
 from ringside.functions.logic import first_match
 from ringside.functions.text import matches_fully, run_token
 from ringside.functions.time import UTC_MICROS, utc_now
+from ringside.jobs.scope import EVERYTHING, Scope
 from ringside.models.events import is_pending
 from ringside.plans.parallel import concurrently
 from ringside.schemas import POSITION, RUN, TABLE_SCHEMAS
 from ringside.sources.files import Files, unique_name
+from ringside.sources.warehouse import Warehouse
 
 FORMAT_VERSION = 1
 ARCHIVE_ORDER = [*POSITION, "event_id"]
@@ -146,3 +148,8 @@ def archive_runs(facts: DataFrame, root: str, now: datetime | None = None) -> Ar
     tasks = facts.sparkSession.sparkContext.defaultParallelism
     manifests.repartition(tasks).write.mode("append").options(**UTC_MICROS).partitionBy(*_FOLDERS).json(folder)
     return archives
+
+
+def archive_warehouse(warehouse: Warehouse, scope: Scope = EVERYTHING) -> Archives:
+    """Archive the runs in `scope` from one state of the fact table. A named run without facts is refused."""
+    return archive_runs(scope.select(warehouse.facts.read()), warehouse.archive_root)

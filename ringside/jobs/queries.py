@@ -75,7 +75,7 @@ def reconcile_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the new archive of each run holds."""
-    return archive.archive_runs(read_facts(spark, data_dir), Warehouse.copy_of(spark, data_dir).archive_root).summary()
+    return archive.archive_warehouse(Warehouse.copy_of(spark, data_dir, "raw_events")).summary()
 
 
 def _audit_time(facts: DataFrame) -> datetime:

@@ -31,7 +31,10 @@ def status_report(facts: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
 
 
 def smoke_verdict(facts: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
-    """Whether each run `passed`: all four topics seen, all matches complete and consistent, all sessions closed."""
+    """Whether each run `passed`: all four topics seen, all matches complete and consistent, all sessions closed.
+
+    The command `smoke` exits with an error if a run has not.
+    """
     facts = scope.select(facts)
     known = F.col("topic").isin(TOPICS)
     figures = tally(

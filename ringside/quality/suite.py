@@ -59,7 +59,10 @@ SHARED_MODELS = ["settled_matches", "current_sessions", "server_windows"]
 
 
 def run_suite(models: Models) -> DataFrame:
-    """One row per test, with its number of `failures` and whether it `passed`. All tests run as one job."""
+    """One row per test, with its number of `failures` and whether it `passed`.
+
+    All tests run, as one job. The commands `check` and `build` exit with an error if any has failed.
+    """
     models.keep(*SHARED_MODELS).prepare(*SHARED_MODELS)
     violations = (test(models).selectExpr(f"'{name}' AS test_name", "true AS failures") for name, test in TESTS.items())
     counted = tally(["test_name"], listed(models.facts.sparkSession, "test_name", TESTS), *violations)

@@ -67,9 +67,10 @@ class Backlog:
             self._spool.deliver(rows)
 
     def _cut(self, rows: DataFrame, order: Sequence[str], deliveries: int) -> list[str]:
-        draft, files_each = self._spool.new_draft(), useful_tasks(rows, share=1 / deliveries)
-        ranges = rows.repartitionByRange(deliveries * files_each, *order)
-        numbered = ranges.withColumn("delivery", F.floor(F.spark_partition_id() / files_each))
+        draft, files = self._spool.new_draft(), deliveries * useful_tasks(rows, share=1 / deliveries)
+        # The task that read a row breaks ties, so that many copies of one row do not all end up in one range.
+        ranges = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(files, *order, "_task")
+        numbered = ranges.drop("_task").withColumn("delivery", F.floor(F.spark_partition_id() * deliveries / files))
         numbered.write.parquet(draft, partitionBy="delivery")
         parts = (f"{draft}/delivery={number}" for number in range(deliveries))
         return [part for part in parts if self._spool.files.exists(part)]

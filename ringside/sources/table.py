@@ -20,10 +20,11 @@ from pyspark.sql.types import StructType
 
 from ringside.errors import ConcurrentChange, RingsideError
 from ringside.operators.joins import absent_from, matching
-from ringside.operators.skew import is_small
+from ringside.operators.skew import input_bytes, is_small
 from ringside.sources.files import Files, Schema, as_struct, path_of, read_parquet, unique_name, write_parquet
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
+FULL_FILE_BYTES = 128 * 1024 * 1024
 
 
 class BatchKey(NamedTuple):
@@ -122,10 +123,15 @@ class Table:
         return self._rewrite(condition, lambda rows: rows.where(~condition.eqNullSafe(True)))
 
     def compact(self) -> None:
-        """Merge the small files that streaming leaves behind."""
+        """Merge the small files that streaming leaves behind into full ones that each cover a range of the order."""
+
+        def merged(rows: DataFrame) -> DataFrame:
+            files = input_bytes(rows) // FULL_FILE_BYTES + 1
+            # A hash of the whole row lets one large group span several files.
+            return rows.repartitionByRange(files, *self._order, F.xxhash64(*rows.columns))
+
         if len(self._latest().paths) > 1:
-            small = F.col("_metadata.file_size") < SMALL_FILE_BYTES
-            self._rewrite(small, lambda rows: rows.hint("rebalance", *self._order))
+            self._rewrite(F.col("_metadata.file_size") < SMALL_FILE_BYTES, merged)
 
     def _rewrite(self, condition: Column, change: Callable[[DataFrame], DataFrame]) -> int:
         version = self._latest()

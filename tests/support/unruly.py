@@ -14,7 +14,9 @@ from datetime import timedelta, timezone
 from ringside.event_format import EVENT_TYPES, TOPICS
 from tests.support.telemetry import at, event, fact, record, whole_match
 
-_PLAYERS = ["ada", "Ada", "ada ", "bo", "", 'q"u,o\\te', "a/b", "café", "cafe\u0301", "\U0001f98a", "\uff5e", "two\nlines"]
+_PLAYERS = [
+    "ada", "Ada", "ada ", "bo", "", 'q"u,o\\te', "a/b", "café", "cafe\u0301", "\U0001f98a", "\uff5e", "two\nlines"
+]
 _NAMESPACES = ["live"] * 6 + ["Live", "replay-1"]
 _RUNS = ["hot"] * 4 + ["run-1", "run.2", "whole-0"]
 
