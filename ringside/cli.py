@@ -61,7 +61,7 @@ def build_parser() -> ArgumentParser:
 
     job(commands.migrate).add_argument("--adopt", metavar="DATA", help="start new tables as those of this folder")
 
-    ingest, live, replay = job(commands.ingest), job(commands.live), job(commands.replay)
+    ingest, live, traffic, replay = map(job, (commands.ingest, commands.live, commands.traffic, commands.replay))
     ingest.add_argument("--name", default="ingest", help="the saved progress to use; a new name starts afresh")
     ingest.add_argument("--from-commits", metavar="POLLS", help="on Kafka, start afresh at these polls' commits")
     ingest.add_argument("--disorder-seconds", type=float, default=DEFAULT_LATENESS.disorder_seconds)
@@ -69,9 +69,9 @@ def build_parser() -> ArgumentParser:
     live.add_argument("mart", choices=LIVE_MARTS)
     replay.add_argument("archives", help="a folder inside the warehouse's archive root")
     replay.add_argument("--into", required=True, metavar="NAMESPACE")
-    for command in (ingest, live):
+    for command in (ingest, live, traffic):
         command.add_argument("--catch-up", action="store_true", help="stop when nothing is left to read")
-    for command in (ingest, replay):
+    for command in (ingest, traffic, replay):
         command.add_argument("--kafka", metavar="SERVERS", help="use Kafka instead of the warehouse's topic folder")
 
     backfill, recover = job(commands.backfill), job(commands.recover)

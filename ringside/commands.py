@@ -37,6 +37,7 @@ from ringside.streaming.ingest import Ingest, counter_totals
 from ringside.streaming.live_marts import LIVE_MARTS
 from ringside.streaming.progress import ProgressRecorder
 from ringside.streaming.runner import StreamJob
+from ringside.streaming.traffic import TRAFFIC_TABLE, traffic_monitor
 from ringside.wire.lateness import Lateness
 
 
@@ -107,6 +108,12 @@ def live(warehouse: Warehouse, args: Namespace) -> Report:
     return Report(warehouse.read(args.mart))
 
 
+def traffic(warehouse: Warehouse, args: Namespace) -> Report:
+    """Measure the records per minute on each event topic."""
+    _stream(traffic_monitor(warehouse, _broker(warehouse, args).stream()), args)
+    return Report(warehouse.read(TRAFFIC_TABLE))
+
+
 def status(warehouse: Warehouse, args: Namespace) -> Report:
     """Show the matches and freshness of a run."""
     return Report(status_report(warehouse.facts.read(), Scope(args.namespace, args.run)))

@@ -21,6 +21,7 @@ from ringside.functions.text import matches_fully, run_token
 from ringside.functions.time import UTC_MICROS, utc_now
 from ringside.jobs.scope import EVERYTHING, Scope
 from ringside.models.events import is_pending
+from ringside.operators.joins import attach
 from ringside.plans.parallel import concurrently
 from ringside.schemas import POSITION, RUN, TABLE_SCHEMAS
 from ringside.sources.files import Files, unique_name
@@ -71,8 +72,10 @@ class Archives:
         return reader.parquet(self.path).select("*", _folder())
 
     def facts(self) -> DataFrame:
-        """The archived facts."""
-        return self._rows().join(self.manifests, ["folder", *RUN], "semi").drop("folder")
+        """The archived facts, without those that a job wrote before it stopped short of its manifests."""
+        rows = self._rows()
+        abandoned = rows.select("folder").distinct().join(self.manifests, "folder", "anti")
+        return attach(rows, abandoned, ["folder"], "anti").drop("folder")
 
     def checksums(self) -> DataFrame:
         """Per `folder`, the names and SHA-256 of the data `files` as they are now, less unreadable ones."""
@@ -86,9 +89,9 @@ class Archives:
         manifests, checksums, rows = concurrently(
             self.spark, [lambda: self.manifests, self.checksums, lambda: self._rows(ignoreCorruptFiles=True)]
         )
-        found = manifests.join(checksums.withColumnRenamed("files", "found_files"), "folder", "left").join(
-            rows.groupBy("folder").agg(F.count("*").alias("found_rows")), "folder", "left"
-        )
+        counts = rows.groupBy("folder", *RUN).agg(F.count("*").alias("found_rows"))
+        files = checksums.withColumnRenamed("files", "found_files")
+        found = manifests.join(files, "folder", "left").join(counts, ["folder", *RUN], "left")
         damage = {
             "unreadable manifest": ~F.col("format_version").eqNullSafe(FORMAT_VERSION),
             "path mismatch": F.exists("files.name", lambda name: ~matches_fully(name, r"(?!\.\.?\z)[^/\\]+")),

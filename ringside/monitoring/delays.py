@@ -33,12 +33,14 @@ def store_gauges(facts: DataFrame, rejections: DataFrame, now: datetime | None =
     A minute without facts has no p95, rather than one of 0.
     """
     recent = facts.where(F.col("processed_at") > shift(clock(facts, "processed_at", now), -MINUTE))
-    gauges = [
+    timings = _timings(recent).select(*(F.col(pool).alias(name) for name, pool in _P95_POOLS.items()))
+    measured = timings.unpivot([], None, "metric", "seconds").dropna()
+    sizes = [
         facts.select(F.count("*").alias("canonical_events"), F.count_if(is_pending()).alias("pending_late")),
         rejections.select(F.count("*").alias("rejected_events")),
-        aggregate_with_quantiles(_timings(recent).select("delay", "age"), [], pools=_P95_POOLS),
     ]
-    return union_all(row.unpivot([], None, "metric", "value") for row in gauges).where(F.isnotnull("value"))
+    percentiles = aggregate_with_quantiles(measured, ["metric"], pools={"value": "seconds"})
+    return union_all([percentiles, *(row.unpivot([], None, "metric", "value") for row in sizes)])
 
 
 def delay_by_minute(facts: DataFrame) -> DataFrame:

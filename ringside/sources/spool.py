@@ -61,13 +61,14 @@ class Backlog:
         self._spool = Spool(spark, staging_path(spark), rows.schema)
         delivery_bytes = _DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         deliveries = max(min_deliveries, math.ceil(input_bytes(rows) / delivery_bytes))
+        self.tasks = useful_tasks(rows, share=1 / deliveries)
         self._waiting = self._cut(rows, order, deliveries) if deliveries > 1 else []
         if not self._waiting:
             # Even no rows are delivered: a stream that gets no file runs no batch and creates no tables.
             self._spool.deliver(rows)
 
     def _cut(self, rows: DataFrame, order: Sequence[str], deliveries: int) -> list[str]:
-        draft, files = self._spool.new_draft(), deliveries * useful_tasks(rows, share=1 / deliveries)
+        draft, files = self._spool.new_draft(), deliveries * self.tasks
         # The task that read a row breaks ties, so that many copies of one row do not all end up in one range.
         ranges = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(files, *order, "_task")
         numbered = ranges.drop("_task").withColumn("delivery", F.floor(F.spark_partition_id() * deliveries / files))

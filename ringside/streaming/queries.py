@@ -22,6 +22,7 @@ from ringside.streaming import audit, recovery
 from ringside.streaming.ingest import Ingest, Output, counter_totals
 from ringside.streaming.live_marts import LIVE_MARTS
 from ringside.streaming.progress import ProgressRecorder
+from ringside.streaming.traffic import TRAFFIC_TABLE, traffic_monitor
 from ringside.wire.lateness import ARRIVAL_ORDER
 
 
@@ -85,6 +86,13 @@ def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("metric_samples")
 
 
+def stream_topic_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records and bad records per topic over a sliding minute, as kept current from the stream."""
+    warehouse, backlog = Warehouse.copy_of(spark, data_dir), Backlog(read_records(spark, data_dir), ARRIVAL_ORDER)
+    traffic_monitor(warehouse, backlog.stream()).catch_up(backlog)
+    return warehouse.read(TRAFFIC_TABLE)
+
+
 def _kept_current(mart: str, warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     backlog = Backlog(facts, ["processed_at", "event_id"])
     LIVE_MARTS[mart](warehouse, backlog.stream()).catch_up(backlog)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ringside.sources.scratch import scratch_scope
@@ -20,6 +21,8 @@ log = logging.getLogger(__name__)
 CHECKPOINT_SECONDS = 10
 BATCHES_PER_UPKEEP = 30
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class RestartPolicy:
@@ -29,12 +32,24 @@ class RestartPolicy:
     pause_seconds: float = 10
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so this one needs to hold only that long."""
+    before = spark.conf.get(_PARTITIONS_SETTING)
+    spark.conf.set(_PARTITIONS_SETTING, partitions)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS_SETTING, before)
+
+
 @dataclass
 class StreamJob:
     """Hands each micro-batch of the stream `rows` to `apply`, which must be safe to repeat for the same batch.
 
     The `upkeep` actions, such as merging small files, run now and then after a batch.
     `watcher` is shown the running query at the same interval as batches start.
+    `state_partitions` is fixed at the first start; by default it is the session's shuffle partitions.
     """
 
     rows: DataFrame
@@ -44,17 +59,21 @@ class StreamJob:
     upkeep: list[Callable[[], object]] = field(default_factory=list)
     policy: RestartPolicy = field(default_factory=RestartPolicy)
     watcher: Callable[[StreamingQuery], None] = lambda query: None
+    state_partitions: int | None = None
     failures: int = field(default=0, init=False)
 
     def start(self, interval_seconds: float = CHECKPOINT_SECONDS) -> StreamingQuery:
         """Start the query in the background, from saved progress if there is any. Each batch saves it anew."""
-        return (
+        writer = (
             self.rows.writeStream.outputMode(self.output_mode)
             .foreachBatch(self._handle)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(processingTime=f"{round(interval_seconds * 1000)} milliseconds")
-            .start()
         )
+        if self.state_partitions is None:
+            return writer.start()
+        with _shuffle_partitions(self.rows.sparkSession, self.state_partitions):
+            return writer.start()
 
     def run(self, interval_seconds: float = CHECKPOINT_SECONDS) -> None:
         """Keep the job running until its query is stopped or the restarts are used up."""
@@ -76,6 +95,9 @@ class StreamJob:
                     return
                 backlog.release_next()
 
+        if backlog is not None and self.output_mode == "update":
+            # Every state partition is saved with every batch, so have no more than a delivery can keep busy.
+            self.state_partitions = self.state_partitions or backlog.tasks
         self._supervise(drain, interval_seconds=0)
 
     def _supervise(self, attend: Callable[[StreamingQuery], None], interval_seconds: float) -> None:

@@ -69,6 +69,12 @@ def test_runs_with_one_token_stay_apart_and_a_retry_overwrites_nothing(spark, ta
     assert tuples(verdicts, "namespace", "manifest_rows", "verdict") == [("a", 15, "ok")] * 2 + [("ab", 2, "ok")] * 2
 
 
+def test_files_without_a_manifest_are_no_archive(spark, table, warehouse):
+    archive_runs(table("raw_events", facts(whole_match("whole") + whole_match("abandoned"))), warehouse.archive_root)
+    manifest_files(warehouse.archive_root)["abandoned"].unlink()
+    assert tuples(Archives(spark, warehouse.archive_root).facts(), "run_id") == [("whole",)] * 15
+
+
 def test_each_kind_of_damage_has_its_verdict_and_stops_a_replay(spark, table, warehouse):
     def restate(**changes):
         return lambda file, _: overwrite(file, json.dumps(json.loads(file.read_text()) | changes, indent=2).encode())
@@ -77,6 +83,7 @@ def test_each_kind_of_damage_has_its_verdict_and_stops_a_replay(spark, table, wa
         "intact": ("ok", restate()),
         "elsewhere": ("path mismatch", restate(files=[{"name": "../other.parquet", "sha256": ""}], rows=1)),
         "overstated": ("count mismatch", restate(rows=16)),
+        "misfiled": ("count mismatch", restate(namespace="staging")),
         "garbled": ("checksum mismatch", lambda _, data: overwrite(data, b"no longer Parquet")),
         "lost": ("checksum mismatch", lambda _, data: data.unlink()),
         "padded": ("checksum mismatch", lambda _, data: overwrite(data.with_name("more.parquet"), data.read_bytes())),
