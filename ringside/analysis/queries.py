@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringside.analysis import combat, players, servers
 from ringside.analysis.incidents import score_incidents
 from ringside.functions.time import DAY, shift
-from ringside.models.matches import deciding_facts, settled_matches
+from ringside.models.matches import decided_matches
 from ringside.models.servers import server_samples
 from ringside.operators.grouping import clock
 from ringside.sources.inputs import read_facts, read_live_facts
@@ -72,4 +72,4 @@ def player_strength(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live players in four styles, by their kills, damage and win rate in complete matches."""
-    return players.player_styles(settled_matches(deciding_facts(read_live_facts(spark, data_dir))))
+    return players.player_styles(decided_matches(read_live_facts(spark, data_dir)))

@@ -10,7 +10,7 @@ from ringside.dashboards import charts, reports
 from ringside.dashboards.datasets import DATASET_NAMES, Datasets
 from ringside.dashboards.filters import NO_FILTERS, Filters
 from ringside.models.leaderboard import match_leaderboard, standings
-from ringside.models.matches import deciding_facts, settled_matches
+from ringside.models.matches import decided_matches
 from ringside.models.scoring import Scoring
 from ringside.operators.grouping import inventory
 from ringside.schemas import RUN
@@ -73,7 +73,7 @@ def leaderboard_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finishing order of every live match."""
-    return reports.final_placements(settled_matches(deciding_facts(read_live_facts(spark, data_dir))))
+    return reports.final_placements(decided_matches(read_live_facts(spark, data_dir)))
 
 
 def server_current_state(spark: SparkSession, data_dir: str) -> DataFrame:

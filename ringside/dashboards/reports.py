@@ -9,7 +9,7 @@ from ringside.dashboards.charts import STANDINGS_COLUMNS
 from ringside.dashboards.filters import NO_FILTERS, Filters
 from ringside.models.declarations import dim_servers, match_definitions
 from ringside.models.leaderboard import TOTALS, badge, eligible_placement, number_in_match, standing_order, standings
-from ringside.models.matches import deciding_facts, is_complete, outcome_totals, player_results, settled_matches
+from ringside.models.matches import decided_matches, is_complete, outcome_totals, player_results
 from ringside.models.scoring import DEFAULT_KILL_POINTS, default_points
 from ringside.models.servers import occupied_servers, server_samples, server_windows, window_counts
 from ringside.models.sessions import OCCUPANCY, current_sessions
@@ -23,7 +23,7 @@ STANDINGS_ROWS = 100
 def run_kpis(facts: DataFrame) -> DataFrame:
     """The headline numbers of each run of one namespace."""
     complete = is_complete()
-    matches = outcome_totals(settled_matches(deciding_facts(facts))).select(
+    matches = outcome_totals(decided_matches(facts)).select(
         "run_id",
         F.col("kills").alias("eliminations"),
         "damage",

@@ -11,7 +11,7 @@ from ringside.functions.time import utc_now
 from ringside.jobs.scope import EVERYTHING, Scope
 from ringside.models.events import as_if_admitted, is_pending, pending_per_match
 from ringside.models.leaderboard import match_leaderboard
-from ringside.models.matches import deciding_facts, settled_matches
+from ringside.models.matches import decided_matches
 from ringside.models.scoring import Scoring
 from ringside.schemas import MATCH, PLAYER_MATCH
 from ringside.sources.scratch import stage
@@ -30,9 +30,9 @@ def reconcile(facts: Table, scope: Scope = EVERYTHING, now: datetime | None = No
     before = scope.select(facts.read())
     corrections = stage(pending_per_match(before))
     admit_pending(facts, scope.condition(), now)
-    after = settled_matches(deciding_facts(facts.read().where(scope.condition())))
+    after = decided_matches(facts.read().where(scope.condition()))
     # Only a match with corrections can have had another status.
-    earlier = settled_matches(deciding_facts(before), only=corrections).select(*MATCH, F.col("status").alias("earlier"))
+    earlier = decided_matches(before, only=corrections).select(*MATCH, F.col("status").alias("earlier"))
     return after.join(corrections.join(earlier, MATCH, "left"), MATCH, "full").select(
         *MATCH,
         F.zeroifnull("pending_late").alias("late_rows_corrected"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringside.event_format import TOPICS
 from ringside.jobs.scope import EVERYTHING, Scope
 from ringside.models.freshness import latest_runs, run_progress
-from ringside.models.matches import deciding_facts, is_complete, outcome_totals, settled_matches
+from ringside.models.matches import decided_matches, is_complete, outcome_totals
 from ringside.models.sessions import current_sessions
 from ringside.operators.grouping import tally, union_all
 from ringside.operators.joins import matching
@@ -23,7 +23,7 @@ def status_report(facts: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
     """The matches and freshness of each namespace's latest run in `scope`. A run without matches has one row."""
     in_scope = scope.select(facts)
     latest = matching(in_scope, stage(latest_runs(in_scope)), RUN)
-    matches = settled_matches(deciding_facts(latest)).select(*MATCH, *_MATCH_COLUMNS)
+    matches = decided_matches(latest).select(*MATCH, *_MATCH_COLUMNS)
     # Spark cannot split a hot key on the optional side of an outer join, so runs without matches are added apart.
     runs, matches = stage_all(run_progress(latest), matches)
     report = union_all([matches.join(runs, RUN), runs.join(matches.select(*RUN).distinct(), RUN, "anti")])
@@ -40,7 +40,7 @@ def smoke_verdict(facts: DataFrame, scope: Scope = EVERYTHING) -> DataFrame:
     figures = tally(
         RUN,
         facts.select(*RUN, "topic").distinct().select(*RUN, known.alias("topics"), (~known).alias("strange_topics")),
-        outcome_totals(settled_matches(deciding_facts(facts))).select(
+        outcome_totals(decided_matches(facts)).select(
             *RUN,
             F.lit(True).alias("matches"),
             (~is_complete()).alias("unfinished_matches"),

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringside.functions import ColumnOrName
-from ringside.models.matches import deciding_facts, is_complete, player_results, settled_matches
+from ringside.models.matches import decided_matches, is_complete, player_results
 from ringside.models.scoring import Scoring
 from ringside.operators.running import with_rank
 from ringside.schemas import MATCH, PLAYER_MATCH
@@ -58,7 +58,7 @@ def rank_players(matches: DataFrame, scoring: Scoring) -> DataFrame:
 
 def match_leaderboard(facts: DataFrame, scoring: Scoring, only: DataFrame | None = None) -> DataFrame:
     """`rank_players` straight from stored facts, for all matches or `only` some."""
-    return rank_players(settled_matches(deciding_facts(facts), only), scoring)
+    return rank_players(decided_matches(facts, only), scoring)
 
 
 def standings(leaderboard: DataFrame, within: Sequence[str]) -> DataFrame:

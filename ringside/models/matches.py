@@ -79,9 +79,13 @@ def is_complete() -> Column:
     return F.col("status").isin("final", "corrected")
 
 
+def _in_topics_or_corrected(facts: DataFrame, *topics: str) -> DataFrame:
+    return facts.where(F.col("topic").isin(*topics) | F.isnotnull("corrected_at"))
+
+
 def deciding_facts(facts: DataFrame) -> DataFrame:
     """The facts that can change a result or a status. The others only move a match's `processed_at`."""
-    return facts.where(F.col("topic").isin(MATCH_TOPIC, GAMEPLAY_TOPIC) | F.isnotnull("corrected_at"))
+    return _in_topics_or_corrected(facts, MATCH_TOPIC, GAMEPLAY_TOPIC)
 
 
 def _aggregates(formulas: dict[str, str]) -> list[Column]:
@@ -141,18 +145,23 @@ def _gather_matches(subjects: DataFrame) -> DataFrame:
     return defined.withColumn("status", F.expr(_STATUS))
 
 
-def _stored_subjects(facts: DataFrame, only: DataFrame | None = None) -> DataFrame:
+def settled_matches(facts: DataFrame) -> DataFrame:
+    """One row per defined match: its setting, the figures of its completeness, its `status` and player `results`."""
+    return _gather_matches(_settle_subjects(declarations(facts), with_fields(visible(facts), *_PLAY_FIELDS)))
+
+
+def _deciding_subjects(facts: DataFrame, only: DataFrame | None = None) -> DataFrame:
     facts = facts if only is None else prune_to_runs(facts, only)
-    sides = [declarations(facts), with_fields(visible(facts), *_PLAY_FIELDS)]
+    sides = [declarations(facts), with_fields(visible(_in_topics_or_corrected(facts, GAMEPLAY_TOPIC)), *_PLAY_FIELDS)]
     return _settle_subjects(*(side if only is None else side.join(only, MATCH, "semi") for side in sides))
 
 
-def settled_matches(facts: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """One row per defined match: its setting, the figures of its completeness, its `status` and player `results`.
+def decided_matches(facts: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """`settled_matches` without `processed_at`, the one column for which every fact of every topic has to be parsed.
 
     `only` limits the work to the matches it lists. It is read several times and should be cheap to read.
     """
-    return _gather_matches(_stored_subjects(facts, only))
+    return _gather_matches(_deciding_subjects(facts, only)).drop("processed_at")
 
 
 def match_events(facts: DataFrame) -> DataFrame:
@@ -174,7 +183,7 @@ def player_results(matches: DataFrame, *match_columns: str) -> DataFrame:
 
 def player_match_facts(facts: DataFrame) -> DataFrame:
     """`player_results` for callers that need no status, which saves shuffling the ids of gameplay events."""
-    return player_results(_gather_matches(_stored_subjects(deciding_facts(facts)).where(F.isnull("event_id"))))
+    return player_results(_gather_matches(_deciding_subjects(facts).where(F.isnull("event_id"))))
 
 
 def match_status(matches: DataFrame) -> DataFrame:

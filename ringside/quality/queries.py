@@ -38,7 +38,7 @@ def check_placements_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_match_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete matches without exactly one winner or with impossible totals."""
-    return rules.impossible_outcomes(matches.settled_matches(matches.deciding_facts(read_facts(spark, data_dir))))
+    return rules.impossible_outcomes(matches.decided_matches(read_facts(spark, data_dir)))
 
 
 def check_health_chain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from ringside.functions.json import string_member, with_document
 from ringside.functions.logic import all_of, first_match
 from ringside.models.declarations import match_manifests
 from ringside.models.events import as_if_admitted, is_pending, pending_per_match, visible, with_fields
-from ringside.models.matches import deciding_facts, settled_matches
+from ringside.models.matches import decided_matches
 from ringside.operators.grouping import tally
 from ringside.operators.joins import matching, stored_keys
 from ringside.operators.skew import spread
@@ -54,9 +54,9 @@ def rejection_summary(rejections: DataFrame, facts: DataFrame) -> DataFrame:
 def provisional_diagnosis(facts: DataFrame) -> DataFrame:
     """In what each provisional match differs from its manifest, and whether reconciliation would complete it."""
     pending = stage(pending_per_match(facts))
-    reconciled = settled_matches(deciding_facts(as_if_admitted(facts)), only=pending)
+    reconciled = decided_matches(as_if_admitted(facts), only=pending)
     prospects = pending.join(reconciled.selectExpr(*MATCH, "status AS prospect"), MATCH)
-    provisional = settled_matches(deciding_facts(facts)).where("status = 'provisional'")
+    provisional = decided_matches(facts).where("status = 'provisional'")
     return provisional.join(prospects, MATCH, "left").selectExpr(
         *MATCH,
         "expected_gameplay_count - matched_ids AS missing_ids",

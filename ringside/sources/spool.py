@@ -14,6 +14,8 @@ from ringside.sources.scratch import staging_path
 
 # A delivery from a backlog gives each core about one input split to work on.
 _DELIVERY_BYTES_PER_CORE = 128 * 1024 * 1024
+# Every batch is also held against what is stored already, so a few large ones cost far less than many small ones.
+_MAX_DELIVERIES = 8
 
 
 class Spool:
@@ -60,7 +62,7 @@ class Backlog:
         spark = rows.sparkSession
         self._spool = Spool(spark, staging_path(spark), rows.schema)
         delivery_bytes = _DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        deliveries = max(min_deliveries, math.ceil(input_bytes(rows) / delivery_bytes))
+        deliveries = max(min_deliveries, min(math.ceil(input_bytes(rows) / delivery_bytes), _MAX_DELIVERIES))
         self.tasks = useful_tasks(rows, share=1 / deliveries)
         self._waiting = self._cut(rows, order, deliveries) if deliveries > 1 else []
         if not self._waiting:
