@@ -9,7 +9,8 @@ WITH marked AS (
         count(*) AS windows, max(latency_p95_ms) AS peak_latency_p95_ms,
         100 * sum(packets_lost) / nullif(sum(packets_sent), 0) AS packet_loss_pct
     FROM (
-        SELECT *, max(window_start) FILTER (opens) OVER (PARTITION BY namespace, run_id, server_id ORDER BY window_start)
+        SELECT *, max(window_start) FILTER (opens)
+            OVER (PARTITION BY namespace, run_id, server_id ORDER BY window_start)
             AS started_at
         FROM marked
     )

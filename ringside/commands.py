@@ -35,7 +35,7 @@ from ringside.sources.warehouse import Warehouse
 from ringside.streaming import recovery
 from ringside.streaming.ingest import Ingest, counter_totals
 from ringside.streaming.live_marts import LIVE_MARTS
-from ringside.streaming.progress import ProgressRecorder
+from ringside.streaming.progress import record_progress
 from ringside.streaming.runner import StreamJob
 from ringside.streaming.traffic import TRAFFIC_TABLE, traffic_monitor
 from ringside.wire.lateness import Lateness
@@ -86,7 +86,7 @@ def ingest(warehouse: Warehouse, args: Namespace) -> Report:
         broker = broker.starting_at(recovery.record_recovery(warehouse, starts))
     ingestion = Ingest(warehouse, broker, Lateness(args.disorder_seconds, args.lateness_seconds), name=args.name)
     job = ingestion.job()
-    ProgressRecorder(ingestion, job)
+    record_progress(ingestion, job)
     _stream(job, args)
     return Report(counter_totals(warehouse))
 

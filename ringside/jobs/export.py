@@ -16,6 +16,7 @@ from ringside.functions.text import run_token
 from ringside.functions.time import MINUTE, UTC_MICROS, utc_now
 from ringside.jobs.scope import Scope
 from ringside.models.freshness import recent_metrics
+from ringside.models.scoring import Scoring
 from ringside.operators.grouping import inventory, latest_time, tally
 from ringside.operators.joins import in_runs
 from ringside.plans.model_graph import Models
@@ -65,14 +66,15 @@ class Snapshot:
         )
 
 
-def _write_sources(models: Models, root: str, generated_at: datetime | None, by_run: bool) -> Snapshot:
-    spark, folder = models.facts.sparkSession, f"{root}/{unique_name()}"
-    generated_at = models.now = generated_at or latest_time(models.all_facts, "processed_at") or utc_now()
-    models.keep("settled_matches")
+def _write_sources(warehouse: Warehouse, scope: Column, generated_at: datetime | None, by_run: bool) -> Snapshot:
+    spark, folder = warehouse.spark, f"{warehouse.export_root}/{unique_name()}"
+    facts, metrics = warehouse.facts.read(), warehouse.read("metric_samples")
+    generated_at = generated_at or latest_time(facts, "processed_at") or utc_now()
+    models = Models(facts, Scoring.in_warehouse(warehouse), scope=scope, now=generated_at).keep("settled_matches")
 
     def write(name: str) -> DataFrame:
         if name == METRIC_SOURCE:
-            rows = recent_metrics(models.metrics, generated_at, METRIC_SPAN_SECONDS)
+            rows = recent_metrics(metrics, generated_at, METRIC_SPAN_SECONDS)
         else:
             rows = getattr(models, name)
         rows, path = rows.withColumn("snapshot_generated_at", F.lit(generated_at)), f"{folder}/{name}"
@@ -91,8 +93,7 @@ def export_snapshot(warehouse: Warehouse, scope: Scope, generated_at: datetime |
 
     Every row carries `snapshot_generated_at`, by default the time at which the newest fact was processed.
     """
-    models = Models.of(warehouse, scope.condition())
-    snapshot = _write_sources(models, warehouse.export_root, generated_at, by_run=False)
+    snapshot = _write_sources(warehouse, scope.condition(), generated_at, by_run=False)
     counts = snapshot.contents.groupBy().pivot("source", SOURCES).sum("row_count")
     described = struct_of(namespace=F.lit(scope.namespace or "*"), run_id=F.lit(scope.run_id or "*"))
     manifest = counts.select(snapshot.manifest(described)).first()[0]
@@ -106,8 +107,7 @@ def export_each_run(warehouse: Warehouse, namespace: str, runs: DataFrame) -> Da
     A run's files are in the subfolder `run=<token>` of each source and of `manifests`. The metrics
     belong to no run and are written once.
     """
-    models = Models.of(warehouse, Scope(namespace).condition() & in_runs(runs))
-    snapshot = _write_sources(models, warehouse.export_root, None, by_run=True)
+    snapshot = _write_sources(warehouse, Scope(namespace).condition() & in_runs(runs), None, by_run=True)
     written = (snapshot.sources[name].select("run_id", F.lit(True).alias(name)) for name in RUN_SOURCES)
     metric_rows = snapshot.sources[METRIC_SOURCE].select(F.count("*")).scalar()
     counts = stage(
@@ -116,14 +116,15 @@ def export_each_run(warehouse: Warehouse, namespace: str, runs: DataFrame) -> Da
         .withColumn("run", run_token())
     )
 
-    def file(rows: DataFrame, content: Column, folder: str) -> None:
+    def write_per_run(rows: DataFrame, content: Column, folder: str) -> None:
         rows.select("run", content).write.mode("append").partitionBy("run").text(f"{snapshot.folder}/{folder}")
 
     # A partitioned write leaves nothing for a run without rows, which should still get the header.
     headers = [
-        partial(file, counts.where(F.col(name) == 0), F.lit(",".join(snapshot.sources[name].columns)), name)
-        for name in RUN_SOURCES
+        partial(write_per_run, counts.where(F.col(name) == 0), F.lit(",".join(rows.columns)), name)
+        for name, rows in snapshot.sources.items()
+        if name in RUN_SOURCES
     ]
     concurrently(warehouse.spark, headers)
-    file(counts, snapshot.manifest(F.struct("namespace", "run_id")), "manifests")
+    write_per_run(counts, snapshot.manifest(F.struct("namespace", "run_id")), "manifests")
     return counts.select("run_id", F.lit(snapshot.folder).alias("folder"), sum(map(F.col, SOURCES)).alias("rows"))

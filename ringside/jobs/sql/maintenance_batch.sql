@@ -11,10 +11,12 @@ WITH pinned AS (
     UNION ALL SELECT 6, 'finish', NULL
 ), judged AS (
     SELECT *, (FROM pinned_run) AS run_id,
-        if(EXISTS (FROM pinned_run), (SELECT step_number FROM steps WHERE step = 'models' AND amount > 0), 1) AS failed_at
+        if(EXISTS (FROM pinned_run), (SELECT step_number FROM steps WHERE step = 'models' AND amount > 0), 1)
+            AS failed_at
     FROM steps
 )
 SELECT step_number, step, run_id,
-    CASE WHEN step_number = failed_at THEN 'failed' WHEN step_number > failed_at THEN 'skipped' ELSE 'done' END AS state,
+    CASE WHEN step_number = failed_at THEN 'failed' WHEN step_number > failed_at THEN 'skipped' ELSE 'done' END
+        AS state,
     if(state = 'skipped', NULL, amount) AS amount, if(failed_at IS NULL, 'success', 'failed') AS batch_status
 FROM judged

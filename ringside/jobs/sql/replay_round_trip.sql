@@ -2,7 +2,8 @@
 -- uses: match_leaderboard, match_leaderboard_of_admitted_events
 SELECT run_id, archived, archived AS ingested, count(b.rank) AS original_players, count(a.rank) AS replayed_players,
     count(*) FILTER (
-        [b.kills, b.damage, b.placement, b.score, b.wins] IS DISTINCT FROM [a.kills, a.damage, a.placement, a.score, a.wins]
+        [b.kills, b.damage, b.placement, b.score, b.wins] IS DISTINCT
+        FROM [a.kills, a.damage, a.placement, a.score, a.wins]
     ) AS differing,
     differing = 0 AS equivalent
 FROM match_leaderboard AS b

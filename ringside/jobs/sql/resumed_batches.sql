@@ -1,6 +1,8 @@
-SELECT *, resumed_at = 'archive' AND run_id NOT IN (SELECT run_id FROM raw_events WHERE namespace = 'live') AS lacks_facts
+SELECT *, resumed_at = 'archive'
+    AND run_id NOT IN (SELECT run_id FROM raw_events WHERE namespace = 'live') AS lacks_facts
 FROM (
-    SELECT batch_id, if(json_type(d, 'run_id') = 'VARCHAR', d ->> 'run_id', NULL) AS run_id, status AS status_before, CASE
+    SELECT batch_id, if(json_type(d, 'run_id') = 'VARCHAR', d ->> 'run_id', NULL) AS run_id, status AS status_before,
+        CASE
         WHEN status = 'success' OR run_id IS NULL THEN NULL
         WHEN (d ->> 'archive') IS NULL THEN 'archive'
         WHEN (d ->> 'reconcile') IS NULL THEN 'reconcile'

@@ -7,7 +7,8 @@ WITH seen AS (
     GROUP BY ALL
 ), agreeing AS (
     SELECT namespace, run_id, match_id,
-        count(*) FILTER (kills = expected_kills AND damage = expected_damage AND placement = expected_placement) AS matched_players
+        count(*) FILTER (kills = expected_kills AND damage = expected_damage AND placement = expected_placement)
+            AS matched_players
     FROM player_match_facts
     GROUP BY ALL
 )

@@ -15,6 +15,9 @@ from ringside.sources.scratch import checkpoint, stage
 MAX_NODES_IN_ONE_ROW = 255
 STEPS_PER_CHECKPOINT = 6
 
+# The share by which a sum of very many terms may differ with their order. It is no sign that a score still moves.
+_ROUNDING_NOISE = 1e-10
+
 
 def with_roots(nodes: DataFrame, keys: Sequence[str], in_one_row: int = MAX_NODES_IN_ONE_ROW) -> DataFrame:
     """Follow `parent` from each `node` of a group, and add the `root` that is reached and the `depth` below it.
@@ -57,10 +60,8 @@ def _roots_in_arrays(nodes: DataFrame, keys: Sequence[str], doublings: int) -> D
 
 def _roots_by_joining(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     fixed = [*keys, "node", "parent"]
-    first_step = [
-        "coalesce(parent, node) AS reached", "bigint(parent IS NOT NULL) AS depth", "isnull(parent) AS rooted"
-    ]
-    walks = stage(nodes.selectExpr(*fixed, *first_step))
+    first_step = ["coalesce(parent, node) AS reached", "IF(parent IS NULL, 0L, 1L) AS depth"]
+    walks = stage(nodes.selectExpr(*fixed, *first_step, "parent IS NULL AS rooted"))
     unrooted_before = None
     # If a doubling brings no walk to its root, all that are left run into cycles.
     while (unrooted := walks.where("NOT rooted").count()) not in (0, unrooted_before):
@@ -75,6 +76,32 @@ def _roots_by_joining(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return walks.selectExpr(*fixed, "IF(rooted, reached, NULL) AS root", "int(IF(rooted, depth, NULL)) AS depth")
 
 
+def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The `share` of each `source`'s score that goes to a `node`, with the `part` of the source that carries it."""
+    shares = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
+        "source",
+        F.pmod(F.xxhash64("target"), "parts").alias("part"),
+        F.col("target").alias("node"),
+        (damping * F.col("weight") / F.col("weight_out")).alias("share"),
+    )
+    # A link from each node to itself, without a share, carries the node and its last score into the next step.
+    own = nodes.selectExpr("node AS source", "0L AS part", "node", "parts")
+    return shares.unionByName(own, allowMissingColumns=True)
+
+
+def _pass_on(scores: DataFrame, links: DataFrame) -> DataFrame:
+    sent = scores.selectExpr("node AS source", "explode(sequence(0L, parts - 1)) AS part", "score")
+    return (
+        links.join(sent, ["source", "part"])
+        .groupBy("node")
+        .agg(
+            F.expr("1 + coalesce(sum(share * score), 0) AS score"),
+            F.expr("max(score) FILTER (WHERE share IS NULL) AS before"),
+            F.expr("max(parts) AS parts"),
+        )
+    )
+
+
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """The `score` of each `node` of weighted `edges` (`source`, `target`, `weight`), and its weights in and out.
 
@@ -82,7 +109,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     relative error of every score.
 
     What everyone gets regardless of edges serves as the unit of the iteration. A step then needs no
-    global sum, so several of them run as one job, which shuffles the edges only once.
+    global sum, so several of them run as one job that reuses its shuffle of the edges.
     """
     edges = stage(edges)
     incoming = edges.selectExpr("target AS node", "weight AS weight_in")
@@ -90,32 +117,20 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     # A node with very many edges sends its score in several parts, so that no task has to follow them all.
     parts = F.floor(F.col("edges_out") / max_group_rows(edges.sparkSession)) + 1
     nodes = stage(tally(["node"], incoming, outgoing).withColumn("parts", parts))
-    shares = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
-        "source",
-        F.pmod(F.xxhash64("target"), "parts").alias("part"),
-        F.col("target").alias("node"),
-        (damping * F.col("weight") / F.col("weight_out")).alias("share"),
-    )
-    # A link from each node to itself, without a share, carries the node and its last score into the next step.
-    own = nodes.selectExpr("node AS source", "0L AS part", "node", "parts")
-    links = stage(shares.unionByName(own, allowMissingColumns=True))
-
-    next_score = [
-        F.expr("1 + coalesce(sum(share * score), 0) AS score"),
-        F.expr("max(score) FILTER (WHERE share IS NULL) AS before"),
-        F.expr("max(parts) AS parts"),
-    ]
-    scores = nodes.selectExpr("node", "parts", f"{1 / (1 - damping)}D AS score")
+    links = stage(_links(edges, nodes, damping))
+
+    scores = nodes.select("node", "parts", F.lit(1 / (1 - damping)).alias("score"))
     while True:
         for _ in range(STEPS_PER_CHECKPOINT):
-            sent = scores.selectExpr("node AS source", "explode(sequence(0L, parts - 1)) AS part", "score")
-            scores = links.join(sent, ["source", "part"]).groupBy("node").agg(*next_score)
+            scores = _pass_on(scores, links)
         scores = checkpoint(scores)
-        moved, total, unit = scores.selectExpr(
-            "max(abs(score - before))", "sum(score)", "1 - avg(score - before)"
+        last_step = scores.selectExpr(
+            f"max(abs(score - before) - {_ROUNDING_NOISE:e} * score) AS moved",
+            "sum(score) AS total",
+            "1 - avg(score - before) AS unit",
         ).first()
-        if moved is None or moved <= tolerance / 2:
-            shares_of_total = scores.select("node", (F.col("score") / F.lit(total)).alias("score"))
-            return nodes.select("node", "weight_in", "weight_out").join(shares_of_total, "node")
+        if last_step.moved is None or last_step.moved <= tolerance / 4:
+            final = scores.select("node", (F.col("score") / F.lit(last_step.total)).alias("score"))
+            return nodes.select("node", "weight_in", "weight_out").join(final, "node")
         # Measured in the unit at which the last step would have kept their sum, the scores converge much faster.
-        scores = scores.withColumn("score", F.col("score") / unit)
+        scores = scores.withColumn("score", F.col("score") / last_step.unit)

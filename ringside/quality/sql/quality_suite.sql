@@ -8,12 +8,14 @@ WITH model_keys (model, model_key) AS (
     UNION ALL SELECT 'current_sessions', session_key FROM current_sessions
     UNION ALL SELECT 'server_windows', window_key FROM server_windows
 ), key_counts AS (
-    FROM unnest(['curated_events', 'dim_players', 'dim_servers', 'player_match_facts', 'current_sessions', 'server_windows'])
+    FROM unnest(['curated_events', 'dim_players', 'dim_servers', 'player_match_facts', 'current_sessions',
+        'server_windows'])
         AS models (model)
     LEFT JOIN (SELECT *, count(*) AS copies FROM model_keys GROUP BY ALL) USING (model)
 ), results (test_name, failures) AS (
     SELECT 'unique_' || model, count(model_key) FILTER (copies > 1) FROM key_counts GROUP BY model
-    UNION ALL SELECT 'not_null_' || model, coalesce(max(copies) FILTER (model_key IS NULL), 0) FROM key_counts GROUP BY model
+    UNION ALL SELECT 'not_null_' || model, coalesce(max(copies) FILTER (model_key IS NULL), 0)
+    FROM key_counts GROUP BY model
     UNION ALL SELECT 'event_types', count(DISTINCT event_type) FROM curated_events WHERE event_type NOT IN (
         'match_created', 'match_started', 'zone_changed', 'match_finished', 'damage_dealt', 'player_eliminated',
         'player_position_sample', 'player_connected', 'player_disconnected', 'player_reconnected', 'server_sample')

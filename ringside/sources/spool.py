@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringside.operators.skew import input_bytes, useful_tasks
+from ringside.operators.skew import input_bytes, spread, useful_tasks
 from ringside.sources.files import Files, Schema, unique_name, write_parquet
 from ringside.sources.scratch import staging_path
 
@@ -67,7 +67,7 @@ class Backlog:
         self._waiting = self._cut(rows, order, deliveries) if deliveries > 1 else []
         if not self._waiting:
             # Even no rows are delivered: a stream that gets no file runs no batch and creates no tables.
-            self._spool.deliver(rows)
+            self._spool.deliver(spread(rows, *order))
 
     def _cut(self, rows: DataFrame, order: Sequence[str], deliveries: int) -> list[str]:
         draft, files = self._spool.new_draft(), deliveries * self.tasks

@@ -21,7 +21,7 @@ from ringside.sources.warehouse import Warehouse
 from ringside.streaming import audit, recovery
 from ringside.streaming.ingest import Ingest, Output, counter_totals
 from ringside.streaming.live_marts import LIVE_MARTS
-from ringside.streaming.progress import ProgressRecorder
+from ringside.streaming.progress import record_progress
 from ringside.streaming.traffic import TRAFFIC_TABLE, traffic_monitor
 from ringside.wire.lateness import ARRIVAL_ORDER
 
@@ -81,7 +81,7 @@ def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_records(spark, data_dir)
     backlog, ingest = Backlog(records, ARRIVAL_ORDER), Ingest(warehouse)
     job = ingest.job(backlog.stream())
-    ProgressRecorder(ingest, job, end_offsets=lambda _: end_offsets_of(records))
+    record_progress(ingest, job, end_offsets=lambda _: end_offsets_of(records))
     job.catch_up(backlog)
     return warehouse.read("metric_samples")
 

@@ -5,7 +5,8 @@ WITH opened AS (
         document ->> 'run_id' AS run_id, document ->> 'event_id' AS event_id, document ->> 'event_type' AS event_type,
         from_json(document -> 'payload', '{"health_before": "INT", "damage": "INT", "health_after": "INT",
             "packets_lost": "BIGINT", "packets_sent": "BIGINT", "latency_ms": ["DOUBLE"], "connected": "BOOLEAN",
-            "outcomes": [{"player_id": "VARCHAR", "kills": "BIGINT", "placement": "INT"}], "expected_event_ids": ["VARCHAR"],
+            "outcomes": [{"player_id": "VARCHAR", "kills": "BIGINT", "placement": "INT"}],
+            "expected_event_ids": ["VARCHAR"],
             "expected_gameplay_count": "BIGINT", "gameplay_sequence_max": "BIGINT"}') AS p
     FROM wire_texts AS t
     JOIN wire_decode AS d USING (topic, partition_id, kafka_offset)
@@ -30,7 +31,8 @@ WITH opened AS (
         WHEN list_sort([o.placement FOR o IN p.outcomes]) != generate_series(1, len(p.outcomes))
             OR list_unique([o.player_id FOR o IN p.outcomes]) != len(p.outcomes) THEN 'invalid outcomes'
         WHEN list_sum([o.kills FOR o IN p.outcomes]) != len(p.outcomes) - 1 OR list_unique([
-            len(p.expected_event_ids), list_unique(p.expected_event_ids), p.expected_gameplay_count, p.gameplay_sequence_max
+            len(p.expected_event_ids), list_unique(p.expected_event_ids), p.expected_gameplay_count,
+            p.gameplay_sequence_max
         ]) > 1 THEN 'invalid manifest'
         WHEN list_count(times) < 2 THEN 'invalid timestamp'
         WHEN list_max(times) > ingested_at + INTERVAL 30 SECOND THEN 'clock ahead by more than 30s'

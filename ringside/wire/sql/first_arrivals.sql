@@ -2,7 +2,8 @@
 SELECT *, coalesce(event_time < watermark - INTERVAL 60 SECOND, false) AS excessively_late
 FROM (
     SELECT *, max(event_time) OVER (
-        PARTITION BY topic, partition_id ORDER BY ingested_at, kafka_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        PARTITION BY topic, partition_id ORDER BY ingested_at, kafka_offset ROWS BETWEEN UNBOUNDED PRECEDING
+            AND 1 PRECEDING
     ) - INTERVAL 10 SECOND AS watermark
     FROM checked_records
 )

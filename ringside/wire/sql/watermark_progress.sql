@@ -1,6 +1,7 @@
 -- uses: wire_decode
 WITH ticks AS (
-    SELECT DISTINCT time_bucket(INTERVAL 10 SECOND, ingested_at) + to_seconds(unnest([0, 10, 20])) AS tick FROM wire_decode
+    SELECT DISTINCT time_bucket(INTERVAL 10 SECOND, ingested_at) + to_seconds(unnest([0, 10, 20])) AS tick
+    FROM wire_decode
 ), marks AS (
     SELECT tick, max(event_time) - INTERVAL 10 SECOND AS mark
     FROM ticks JOIN wire_decode ON ingested_at <= tick

@@ -1,7 +1,8 @@
 -- Each distinct record as text, with its JSON `document` and the two times that it states.
 WITH raw AS (
     SELECT DISTINCT topic, partition_id, kafka_offset, ingested_at,
-        [coalesce([h.value FOR h IN headers IF h.key = 'namespace'][-1], 'live'::BLOB), coalesce(body, 'null'::BLOB)] AS bytes
+        [coalesce([h.value FOR h IN headers IF h.key = 'namespace'][-1], 'live'::BLOB), coalesce(body, 'null'::BLOB)]
+            AS bytes
     FROM wire_records
 ), texts AS (
     -- Bytes that are not UTF-8 are cut into characters, whole or broken off, and decoded one by one.

@@ -117,6 +117,9 @@ def _events(dice: _Dice) -> dict[str, list]:
     for number in range(8):
         for namespace in ["live", "replay-1"][: 1 + number % 2]:
             stored += [dice.fact(one, namespace, late_share=0.06) for one in whole_match(f"whole-{number}")]
+    # This match is complete, since all on its roster are as declared, and yet it has no winner.
+    short_roster = event("match_created", "again", run_id="no-winner", sequence=9, players=["bo", "cy"])
+    stored += [dice.fact(one, "live", late_share=0) for one in [*whole_match("no-winner"), short_roster]]
 
     sent = [*dice.choices(loose, k=80), *(dice.event(f"e{dice.randrange(800, 1200)}") for _ in range(500))]
     records = [dice.record(one, offset) for offset, one in enumerate(sent)]

@@ -147,6 +147,7 @@ def test_snapshot_keeps_awkward_text_and_has_headers_and_a_manifest(table, wareh
         " padded ",
         "two\nlines",
         "cr\r\nlf",
+        "lone\rreturn",
         "\U0001f98a",
         "#1",
         '""',

@@ -143,7 +143,8 @@ def test_roots_of_chains_trees_and_cycles(spark, in_one_row):
     assert tuples(rooted) == [(*row, *walk(*row[:2])) for row in rows]
 
 
-def test_page_rank_solves_its_equations(spark):
+def test_page_rank_solves_its_equations_with_nodes_sent_in_parts(as_if_large):
+    spark = as_if_large()
     dice = random.Random(7)
     weights = Counter((dice.randrange(3, 30), dice.choice([0, dice.randrange(28)])) for _ in range(400))
     nodes = sorted({node for edge in weights for node in edge})

@@ -16,7 +16,7 @@ from ringside.sources.warehouse import Warehouse
 from ringside.streaming import audit, recovery, runner
 from ringside.streaming.ingest import COUNTERS, Ingest, Output, counter_totals
 from ringside.streaming.live_marts import LIVE_MARTS
-from ringside.streaming.progress import ProgressRecorder
+from ringside.streaming.progress import record_progress
 from ringside.streaming.runner import RestartPolicy
 from tests.support.compare import tuples
 from tests.support.telemetry import at, event, facts, record, whole_match
@@ -59,7 +59,7 @@ def ingested(spark, table, tmp_path_factory):
             ingest = Ingest(warehouse)
             ingest.broker.spool.deliver(table("wire_records", delivery))
             job = replace(ingest.job(), policy=RestartPolicy(pause_seconds=0))
-            ProgressRecorder(ingest, job)
+            record_progress(ingest, job)
             job.catch_up()
             mishaps.append(OSError("made-up storage failure"))
     assert job.failures == 1
