@@ -107,7 +107,9 @@ def build_parser() -> ArgumentParser:
 
     sql = job(commands.sql)
     sql.add_argument("statement")
-    sql.add_argument("--datasets", action="store_true", help="query the dashboard datasets")
+    sql.add_argument("--over", choices=["current", "built", "datasets"], default="current")
+
+    job(commands.unused).add_argument("table")
     return parser
 
 

@@ -25,7 +25,7 @@ from ringside.jobs.replay import replay as replay_archives
 from ringside.jobs.scope import Scope
 from ringside.jobs.status import smoke_verdict, status_report
 from ringside.monitoring import collector
-from ringside.plans.model_graph import Models
+from ringside.plans.model_graph import MODEL_NAMES, Models
 from ringside.quality.suite import TESTS, run_suite
 from ringside.schemas import LIVE, TABLE_SCHEMAS
 from ringside.sources.brokers import Broker, FolderBroker, KafkaBroker
@@ -202,10 +202,19 @@ def chart(warehouse: Warehouse, args: Namespace) -> Report:
 
 
 def sql(warehouse: Warehouse, args: Namespace) -> Report:
-    """Run SQL over the stored tables and the published models, or over the dashboard datasets."""
-    if args.datasets:
+    """Run SQL over the stored tables together with the current models, the built ones or the dashboard datasets."""
+    stored = {name: warehouse.read(name) for name in BASE_TABLES}
+    if args.over == "built":
+        stored |= model_tables(warehouse)
+    elif args.over == "datasets":
         Datasets.of(warehouse).publish()
-    else:
-        for name, rows in ({name: warehouse.read(name) for name in BASE_TABLES} | model_tables(warehouse)).items():
-            rows.createOrReplaceTempView(name)
+    elif mentioned := [name for name in MODEL_NAMES if name in args.statement.lower()]:
+        Models.of(warehouse).publish(*mentioned)
+    for name, rows in stored.items():
+        rows.createOrReplaceTempView(name)
     return Report(warehouse.spark.sql(args.statement))
+
+
+def unused(warehouse: Warehouse, args: Namespace) -> Report:
+    """List the files that a table no longer needs. They can be removed while no job is running."""
+    return Report(warehouse.table(args.table).unused_files())

@@ -68,6 +68,12 @@ class Models:
         """The named models. Whatever has to be computed for them is computed side by side."""
         return concurrently(self.facts.sparkSession, [partial(getattr, self, name) for name in names])
 
+    def publish(self, *names: str) -> None:
+        """Make the named models, by default all, available to `spark.sql` under their names."""
+        names = names or tuple(MODEL_NAMES)
+        for name, rows in zip(names, self.prepare(*names), strict=True):
+            rows.createOrReplaceTempView(name)
+
     def _get(self, name: str, define: Callable[[Models], DataFrame]) -> DataFrame:
         with self._locks[name]:
             if name not in self._models:
@@ -79,6 +85,14 @@ class Models:
     def curated_events(self) -> DataFrame:
         return events.curated_events(self.facts)
 
+    @_model
+    def match_definitions(self) -> DataFrame:
+        return declarations.match_definitions(self.facts)
+
+    @_model
+    def match_manifests(self) -> DataFrame:
+        return declarations.match_manifests(self.facts)
+
     @_model
     def settled_matches(self) -> DataFrame:
         return matches.settled_matches(self.facts)
@@ -131,3 +145,6 @@ class Models:
     @_model
     def server_health(self) -> DataFrame:
         return servers.server_health(self.server_windows, self.dim_servers, self.current_sessions)
+
+
+MODEL_NAMES = [name for name, attribute in vars(Models).items() if isinstance(attribute, property)]

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from ringside.errors import ConcurrentChange, RingsideError
 from ringside.operators.joins import absent_from, matching
 from ringside.operators.skew import input_bytes, is_small
-from ringside.sources.files import Files, Schema, as_struct, path_of, read_parquet, unique_name, write_parquet
+from ringside.sources.files import Files, Schema, as_struct, no_rows, path_of, read_parquet, unique_name, write_parquet
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 FULL_FILE_BYTES = 128 * 1024 * 1024
@@ -133,6 +133,16 @@ class Table:
         if len(self._latest().paths) > 1:
             self._rewrite(F.col("_metadata.file_size") < SMALL_FILE_BYTES, merged)
 
+    def unused_files(self) -> DataFrame:
+        """The `path` and `length` of the files that were replaced, or left by a job that stopped. None is removed."""
+        version, data = self._latest(), f"{self.location}/data"
+        if not self._files.exists(data):
+            return no_rows(self.spark, "path STRING, length BIGINT")
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        written = files.load(data).select("path", "length")
+        needed = [*version.paths, *(folder for _, folder in version.last_batches.values())]
+        return written.join(files.load(needed), "path", "anti") if needed else written
+
     def _rewrite(self, condition: Column, change: Callable[[DataFrame], DataFrame]) -> int:
         version = self._latest()
         if not version.paths:

@@ -31,6 +31,7 @@ def test_late_match_is_ingested_reconciled_archived_and_replayed(ringside, table
     FolderBroker(warehouse.spark, warehouse.topic_root).deliver(table("wire_records", (record(one, 0) for one in sent)))
     counters = ringside("ingest", "--catch-up")
     assert [sum(column(counters, name)) for name in ("inserted", "duplicates", "late")] == [15, 14, 1]
+    assert max(column(ringside("traffic", "--catch-up"), "records")) == 17
 
     assert column(ringside("status"), "status") == ["provisional"]
     ringside("smoke", status=1)
@@ -52,12 +53,27 @@ def test_adopted_tables_can_be_checked_measured_and_followed(ringside, tmp_path)
     ringside("migrate", "--adopt", write_data_folder(tmp_path, raw_events=facts([*whole_match(), undefined])))
     assert [row["test_name"] for row in ringside("build", status=1) if not row["passed"]] == ["server_reference"]
     assert column(ringside("check", "--test", "server_reference", status=1), "server_id") == ["gs-9"]
-    assert ringside("sql", "SELECT count(*) AS players FROM player_match_history") == [{"players": 4}]
+    assert len(ringside("sql", "SELECT * FROM player_match_history", "--over", "built")) == 4
+    assert ringside("sql", "SELECT status FROM match_status") == [{"status": "final"}]
+    assert ringside("sql", "SELECT sum(wins) AS wins FROM leaderboard", "--over", "datasets") == [{"wins": 1}]
+    assert ringside("refresh") == []
+    assert ringside("unused", "raw_events") == []
     assert {row["metric"]: row["value"] for row in ringside("collect")}["canonical_events"] == 16
     assert column(ringside("live", "live_occupancy", "--catch-up"), "sessions") == [1]
     ringside("export", "--namespace", "no good", status=1)
 
 
+def test_lossy_recovery_is_reported_and_a_backfill_makes_up_for_it(ringside, tmp_path):
+    sent = (record(one, offset, arrives=offset) for offset, one in enumerate(whole_match()))
+    data = write_data_folder(tmp_path, wire_records=sent, offset_polls=[(at(0), "gameplay.v1", 0, 8, 13, 6)])
+    partitions = ringside("recover", f"{data}/wire_records.parquet", f"{data}/offset_polls.parquet", status=1)
+    assert [sum(column(partitions, name)) for name in ("skipped", "new_facts", "expired_offsets")] == [2, 13, 2]
+    assert column(ringside("backfill", f"{data}/wire_records.parquet"), "status") == ["final"] * 4
+    assert sum(column(ringside("export"), "row_count")) == 9
+    assert column(ringside("batch", "nightly", "--step", "start"), "state") == ["done"] + ["waiting"] * 5
+    ringside("batch", "nightly", "--step", "export", status=1)
+
+
 def test_ready_made_query_is_written_whole_but_printed_only_in_part(spark, tmp_path, capsys):
     query = ["query", "curated_events", write_data_folder(tmp_path, raw_events=facts(whole_match()))]
     assert main([*query, "--show", "2"], spark) == 0

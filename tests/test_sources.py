@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ringside.errors import ConcurrentChange, RingsideError
 from ringside.sources.brokers import FolderBroker, KafkaBroker, as_kafka_rows, as_wire_records
+from ringside.sources.files import path_of
 from ringside.sources.scratch import scratch_scope, shared_folder, stage
 from ringside.sources.spool import Backlog
 from ringside.sources.table import BatchKey, Table
@@ -44,7 +45,8 @@ def test_only_files_with_affected_rows_are_rewritten(filled):
     assert filled.delete(F.col("id") == 9) == 0
     assert filled.version == version
     filled.update(F.col("id") == 3, {"label": F.lit("updated")})
-    assert len(files & set(filled.read().inputFiles())) == 1
+    (replaced,) = files - set(filled.read().inputFiles())
+    assert tuples(filled.unused_files(), "path") == [(path_of(replaced),)]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(filled):
