@@ -7,6 +7,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,7 +134,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
             _print(rows, args.show)
         if failure and (failures := rows.where(failure).count()):
             raise ChecksFailed(f"{failures} of the rows report a failure")
-    except RingsideError as error:
+    except (RingsideError, AnalysisException) as error:
         print(f"ringside: {error}", file=sys.stderr)
         return 1
     return 0

@@ -8,7 +8,7 @@ without one is not an archive.
 from __future__ import annotations
 
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -59,16 +59,17 @@ class Archives:
         if not f"{self.path}/".startswith(f"{root}/") or any(sign in self.path.removeprefix(root) for sign in "{\\"):
             raise ArchiveDamaged(f"{path} lies outside the archive root {root}")
 
-    def _reader(self, suffix: str) -> DataFrameReader:
-        return self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{suffix}")
+    def _reader(self, suffix: str, skip_unreadable: bool = False) -> DataFrameReader:
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter=f"*.{suffix}")
+        return reader.option("ignoreCorruptFiles", skip_unreadable)
 
     @cached_property
     def manifests(self) -> DataFrame:
         """One row per archive: what its manifest states, and its `folder`."""
         return self._reader("json").schema(_MANIFEST_SCHEMA).json(self.path, multiLine=True).select("*", _folder())
 
-    def _rows(self, **options: bool) -> DataFrame:
-        reader = self._reader("parquet").options(**options).schema(TABLE_SCHEMAS["raw_events"])
+    def _rows(self, skip_unreadable: bool = False) -> DataFrame:
+        reader = self._reader("parquet", skip_unreadable).schema(TABLE_SCHEMAS["raw_events"])
         return reader.parquet(self.path).select("*", _folder())
 
     def facts(self) -> DataFrame:
@@ -77,18 +78,18 @@ class Archives:
         abandoned = rows.select("folder").distinct().join(self.manifests, "folder", "anti")
         return attach(rows, abandoned, ["folder"], "anti").drop("folder")
 
-    def checksums(self) -> DataFrame:
-        """Per `folder`, the names and SHA-256 of the data `files` as they are now, less unreadable ones."""
-        contents = self._reader("parquet").option("ignoreCorruptFiles", True).format("binaryFile").load(self.path)
+    def checksums(self, skip_unreadable: bool = False) -> DataFrame:
+        """Per `folder`, the names and SHA-256 of the data `files` as they are now."""
+        contents = self._reader("parquet", skip_unreadable).format("binaryFile").load(self.path)
         file = struct_of(name="_metadata.file_name", sha256=F.sha2("content", 256))
         hashed = contents.select(_folder(), file.alias("file"))
         return hashed.groupBy("folder").agg(F.sort_array(F.collect_list("file")).alias("files"))
 
     def verify(self) -> DataFrame:
         """Each archive's `verdict`, from its manifest and files alone: `ok`, or the first kind of damage found."""
-        manifests, checksums, rows = concurrently(
-            self.spark, [lambda: self.manifests, self.checksums, lambda: self._rows(ignoreCorruptFiles=True)]
-        )
+        # A file that cannot be read counts as missing, so that one bad archive does not stop the check of the others.
+        found_in_files = (partial(read, skip_unreadable=True) for read in (self.checksums, self._rows))
+        manifests, checksums, rows = concurrently(self.spark, [lambda: self.manifests, *found_in_files])
         counts = rows.groupBy("folder", *RUN).agg(F.count("*").alias("found_rows"))
         files = checksums.withColumnRenamed("files", "found_files")
         found = manifests.join(files, "folder", "left").join(counts, ["folder", *RUN], "left")

@@ -47,6 +47,7 @@ def _shuffle_partitions(spark: SparkSession, partitions: int) -> Iterator[None]:
 class StreamJob:
     """Hands each micro-batch of the stream `rows` to `apply`, which must be safe to repeat for the same batch.
 
+    `folder` is the checkpoint. Whatever else a job remembers belongs in it too, so that neither outlives the other.
     The `upkeep` actions, such as merging small files, run now and then after a batch.
     `watcher` is shown the running query at the same interval as batches start.
     `state_partitions` is fixed at the first start; by default it is the session's shuffle partitions.
@@ -67,7 +68,7 @@ class StreamJob:
         writer = (
             self.rows.writeStream.outputMode(self.output_mode)
             .foreachBatch(self._handle)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", self.folder)
             .trigger(processingTime=f"{round(interval_seconds * 1000)} milliseconds")
         )
         if self.state_partitions is None:

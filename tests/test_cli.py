@@ -25,6 +25,7 @@ def column(rows, name):
 def test_late_match_is_ingested_reconciled_archived_and_replayed(ringside, table, warehouse):
     assert len(ringside("migrate")) == 100
     ringside("status", status=1)
+    ringside("verify", status=1)
 
     *on_time, late = sorted(whole_match(), key=lambda one: one["event_id"] == "g1")
     sent = [*on_time[::-1], late | {"event_time": at(-100).isoformat()}, *on_time]

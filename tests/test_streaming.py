@@ -131,6 +131,16 @@ def test_fact_table_keeps_duplicates_out_after_the_stream_has_forgotten_them(war
     assert tuples(counter_totals(warehouse), "duplicates", "already_stored") == [(0, 1)]
 
 
+def test_ingesting_everything_again_without_any_memory_changes_no_table(warehouse, table):
+    def tables_after(name):
+        Ingest(warehouse, name=name).backfill(table("wire_records", FIRST + SECOND), min_deliveries=1)
+        return [tuples(warehouse.read(name)) for name in ("raw_events", "rejections", "window_observations")]
+
+    first = tables_after("first")
+    assert all(first)
+    assert tables_after("second") == first
+
+
 def test_job_gives_up_when_its_restarts_are_used_up(warehouse, table):
     ingest, attempts = Ingest(warehouse), []
     ingest.broker.deliver(table("wire_records", FIRST))
