@@ -85,24 +85,23 @@ def canonical_json(text: ColumnOrName) -> Column:
     def rewrite(texts: pa.Array) -> pa.Array:
         # Numbers are kept as bytes, which no other JSON value decodes to.
         decode = json.JSONDecoder(parse_float=str.encode, parse_int=str.encode).decode
-        quote = json.encoder.encode_basestring
-
-        def spell(value) -> str:
-            kind = type(value)
-            if kind is str:
-                return quote(value)
-            if kind is bytes:
-                return value.decode()
-            if kind is dict:
-                return "{" + ",".join([f"{quote(name)}:{spell(value[name])}" for name in sorted(value)]) + "}"
-            if kind is list:
-                return "[" + ",".join(map(spell, value)) + "]"
-            return json.dumps(value)
+        quote, constant = json.encoder.encode_basestring, {True: "true", False: "false", None: "null"}.get
+
+        def spell_object(members: dict) -> str:
+            spelled = [f"{quote(key)}:{spell[type(members[key])](members[key])}" for key in sorted(members)]
+            return "{" + ",".join(spelled) + "}"
+
+        def spell_array(items: list) -> str:
+            return "[" + ",".join([spell[type(item)](item) for item in items]) + "]"
+
+        scalars = {str: quote, bytes: bytes.decode, bool: constant, type(None): constant}
+        spell = {dict: spell_object, list: spell_array, **scalars}
 
         def canonical(original: str) -> bytes:
             try:
+                value = decode(original)
                 # Half a surrogate pair has no UTF-8 form and goes back to being an escape.
-                return spell(decode(original)).encode(errors="backslashreplace")
+                return spell[type(value)](value).encode(errors="backslashreplace")
             except (ValueError, RecursionError):
                 return original.encode()
 

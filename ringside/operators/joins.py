@@ -23,7 +23,7 @@ def _few_runs(wanted: DataFrame) -> list[str] | None:
 def in_runs(wanted: DataFrame) -> Column:
     """Whether `wanted` has a row's `run_id`. Few runs become a list that reaches the scan, and many a join."""
     runs = _few_runs(wanted)
-    return F.col("run_id").isin(wanted.select("run_id") if runs is None else runs)
+    return F.col("run_id").isin(stage(wanted.select("run_id").dropna().distinct()) if runs is None else runs)
 
 
 def prune_to_runs(rows: DataFrame, wanted: DataFrame) -> DataFrame:

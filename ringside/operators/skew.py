@@ -21,6 +21,7 @@ MAX_GROUP_SETTING = "spark.ringside.maxGroupRows"
 DEFAULT_SMALL_INPUT_BYTES = 32 * 1024 * 1024
 DEFAULT_MAX_GROUP_ROWS = 100_000
 
+FULL_TASK_BYTES = 128 * 1024 * 1024
 _BYTES_WORTH_A_TASK = 512 * 1024
 
 Step = Callable[[DataFrame], DataFrame]
@@ -43,9 +44,11 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def useful_tasks(rows: DataFrame, share: float = 1) -> int:
-    """How many cores a `share` of `rows` can keep busy with parsing."""
-    worthwhile = int(input_bytes(rows) * share / _BYTES_WORTH_A_TASK)
-    return max(1, min(worthwhile, rows.sparkSession.sparkContext.defaultParallelism))
+    """Into how many tasks to cut a `share` of `rows`: one per core that it can keep busy, and more if it is huge."""
+    spark, size = rows.sparkSession, input_bytes(rows) * share
+    busy_cores = min(size // _BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    full_tasks = min(size // FULL_TASK_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return int(max(1, busy_cores, full_tasks))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

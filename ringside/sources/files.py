@@ -19,6 +19,12 @@ from ringside.functions.time import utc_now
 
 Schema = StructType | str
 
+_PARQUET_OPTIONS = {
+    # Row groups well below the default let several tasks share the parsing of one file, and let filters skip more.
+    "parquet.block.size": 16 * 1024 * 1024,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
+
 
 def as_struct(schema: Schema) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -42,7 +48,7 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
 
 def write_parquet(rows: DataFrame, folder: str) -> None:
     """Write `rows` to a folder that must not exist yet."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
 
 
 def read_parquet(spark: SparkSession, schema: Schema, paths: Collection[str]) -> DataFrame:

@@ -8,12 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringside.operators.skew import input_bytes, spread, useful_tasks
+from ringside.operators.skew import FULL_TASK_BYTES, input_bytes, spread, useful_tasks
 from ringside.sources.files import Files, Schema, unique_name, write_parquet
 from ringside.sources.scratch import staging_path
 
-# A delivery from a backlog gives each core about one input split to work on.
-_DELIVERY_BYTES_PER_CORE = 128 * 1024 * 1024
 # Every batch is also held against what is stored already, so a few large ones cost far less than many small ones.
 _MAX_DELIVERIES = 8
 
@@ -61,7 +59,7 @@ class Backlog:
     def __init__(self, rows: DataFrame, order: Sequence[str], min_deliveries: int = 2):
         spark = rows.sparkSession
         self._spool = Spool(spark, staging_path(spark), rows.schema)
-        delivery_bytes = _DELIVERY_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        delivery_bytes = FULL_TASK_BYTES * spark.sparkContext.defaultParallelism
         deliveries = max(min_deliveries, min(math.ceil(input_bytes(rows) / delivery_bytes), _MAX_DELIVERIES))
         self.tasks = useful_tasks(rows, share=1 / deliveries)
         self._waiting = self._cut(rows, order, deliveries) if deliveries > 1 else []

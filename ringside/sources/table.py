@@ -20,11 +20,10 @@ from pyspark.sql.types import StructType
 
 from ringside.errors import ConcurrentChange, RingsideError
 from ringside.operators.joins import absent_from, matching
-from ringside.operators.skew import input_bytes, is_small
+from ringside.operators.skew import FULL_TASK_BYTES, input_bytes, is_small
 from ringside.sources.files import Files, Schema, as_struct, no_rows, path_of, read_parquet, unique_name, write_parquet
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
-FULL_FILE_BYTES = 128 * 1024 * 1024
 
 
 class BatchKey(NamedTuple):
@@ -126,7 +125,7 @@ class Table:
         """Merge the small files that streaming leaves behind into full ones that each cover a range of the order."""
 
         def merged(rows: DataFrame) -> DataFrame:
-            files = input_bytes(rows) // FULL_FILE_BYTES + 1
+            files = input_bytes(rows) // FULL_TASK_BYTES + 1
             # A hash of the whole row lets one large group span several files.
             return rows.repartitionByRange(files, *self._order, F.xxhash64(*rows.columns))
 
@@ -175,7 +174,8 @@ class Table:
         while True:
             base = self._latest()
             batches = {**base.last_batches, **({batch.query_id: [batch.batch_id, *added]} if batch else {})}
-            version = _Version(base.number + 1, schema or base.schema, self._without(base, removed) + added, batches)
+            paths = list(dict.fromkeys(self._without(base, removed) + added))
+            version = _Version(base.number + 1, schema or base.schema, paths, batches)
             try:
                 self._files.write_json(self._version_file(version.number), asdict(version))
             except FileExistsError:
