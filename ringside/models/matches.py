@@ -1,6 +1,6 @@
 """Hold each match's facts against its declarations to get player results and the match's status.
 
-The work is two aggregations and no join. Declarations and facts are both broken into *mentions*
+The work is two aggregations and no join. Current declarations and facts are both broken into *mentions*
 of a subject: a player, a gameplay event or the match itself. The first aggregation settles each
 subject, which spreads even a huge match over all tasks. The second gathers a match's subjects
 into one row; it keeps only rostered players, of whom the event format allows at most 100.

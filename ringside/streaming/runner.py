@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ringside.errors import ConcurrentChange
 from ringside.sources.scratch import scratch_scope
 from ringside.sources.spool import Backlog
 from ringside.sources.table import BatchKey
@@ -81,7 +82,10 @@ class StreamJob:
 
         def watch(query: StreamingQuery) -> None:
             while not query.awaitTermination(interval_seconds):
-                self.watcher(query)
+                try:
+                    self.watcher(query)
+                except Exception:
+                    log.exception("watching %s failed; the job goes on", self.folder)
 
         self._supervise(watch, interval_seconds)
 
@@ -120,5 +124,11 @@ class StreamJob:
         with scratch_scope(spark):
             self.apply(batch, BatchKey(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
             if (batch_id + 1) % BATCHES_PER_UPKEEP == 0:
-                for action in self.upkeep:
-                    action()
+                self._keep_up()
+
+    def _keep_up(self) -> None:
+        for action in self.upkeep:
+            try:
+                action()
+            except ConcurrentChange as conflict:
+                log.info("upkeep is left for next time: %s", conflict)

@@ -8,6 +8,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ringside.errors import ConcurrentChange
 from ringside.functions.time import EPOCH
 from ringside.jobs.reconcile import admit_pending
 from ringside.jobs.scope import EVERYTHING
@@ -155,6 +156,27 @@ def test_job_gives_up_when_its_restarts_are_used_up(warehouse, table):
     assert len(set(attempts)) == 1
 
 
+def test_neither_a_failing_watcher_nor_overtaken_upkeep_stops_a_job(warehouse, table, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_UPKEEP", 1)
+    ingest, happened = Ingest(warehouse), []
+    ingest.broker.deliver(table("wire_records", FIRST))
+
+    def overtaken():
+        happened.append("upkeep")
+        raise ConcurrentChange("made-up conflict")
+
+    def fail_once_then_stop(query):
+        happened.append("watch")
+        if happened.count("watch") == 1:
+            raise OSError("made-up storage failure")
+        query.processAllAvailable()
+        query.stop()
+
+    job = replace(ingest.job(), apply=lambda *_: None, upkeep=[overtaken], watcher=fail_once_then_stop)
+    replace(job, policy=RestartPolicy(0)).run(interval_seconds=0.2)
+    assert sorted(happened) == ["upkeep", "watch", "watch"]
+
+
 def test_recovery_starts_at_the_last_commit_and_warns_of_expired_offsets(warehouse, table, caplog):
     polls = [
         (at(0), "match.v1", 0, 0, 9, 5),
