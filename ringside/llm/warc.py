@@ -74,20 +74,20 @@ def write_archives(
         F.unhex(F.sha1(payload)).alias("digest"),
         F.octet_length(payload).alias("size"),
     )
-    rows = captures.select(header.alias("header"), payload.alias("payload"))
+    rows = captures.select(header.alias("header"), F.sha1(F.to_json(header)).alias("capture"), payload.alias("payload"))
 
-    headers = stage(rows.select("header").distinct()).withColumn("digest", F.col("header.digest"))
+    headers = stage(rows.drop("payload").distinct()).withColumn("digest", F.col("header.digest"))
     originals = headers.groupBy("digest").agg(F.max("header").alias("original"))
-    decided = salted_lookup(headers, originals, "digest", ["header"])
-    revisits = decided.where(F.col("header") != F.col("original")).select("header", "original")
+    decided = salted_lookup(headers, originals, "digest", ["capture"])
+    revisits = decided.where(F.col("header") != F.col("original")).select("capture", "original")
 
     total = headers.agg(F.sum(F.col("header.size") + _HEADER_BYTES)).first()[0] or 0
     # The payloads are shuffled once, evenly whatever their digests, and that also deals them to the files.
-    dealt = rows.repartition(max(math.ceil(total / archive_bytes), shuffle_partitions(spark)), "header")
-    numbered = dealt.withColumn("copy", F.row_number().over(Window.partitionBy("header").orderBy(F.lit(0))) - 1)
+    dealt = rows.repartition(max(math.ceil(total / archive_bytes), shuffle_partitions(spark)), "capture")
+    numbered = dealt.withColumn("copy", F.row_number().over(Window.partitionBy("capture").orderBy(F.lit(0))) - 1)
     repeats = F.coalesce("original", F.when(F.col("copy") > 0, F.col("header")))
     original = F.when(F.col("header.size") >= min_payload_bytes, repeats)
-    planned = numbered.join(revisits, "header", "left").select(
+    planned = numbered.join(revisits, "capture", "left").select(
         "header", "copy", original.alias("original"), F.when(original.isNull(), F.col("payload")).alias("payload")
     )
     run = uuid.uuid4()
@@ -104,7 +104,9 @@ def write_archives(
     _name_as_archives(spark, folder)
 
 
-def _record(run: uuid.UUID, content_type: str, header: dict, copy: int, original: dict | None, payload: bytes | None) -> bytes:
+def _record(
+    run: uuid.UUID, content_type: str, header: dict, copy: int, original: dict | None, payload: bytes | None
+) -> bytes:
     def record_id(of: dict, copy: int) -> str:
         return f"<{uuid.uuid5(run, repr((*of.values(), copy))).urn}>"
 
