@@ -14,8 +14,8 @@ import numpy as np
 # Pairs of a length and how many pieces of it there are, longest first.
 Configuration = tuple[tuple[int, int], ...]
 
-_TEMPERATURES = np.geomspace(0.005, 0.0002, 40)
-_UPDATES_PER_PRICING = 30
+_TEMPERATURES = np.geomspace(0.05, 0.0001, 50)
+_UPDATES_PER_PRICING = 100
 _NEGLIGIBLE_SHARE = 1e-9
 _MAX_SOLVES = 4
 
@@ -24,16 +24,16 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> dict[Configur
     """How many sequences to fill in each configuration so that they hold exactly the pieces of `histogram`.
 
     The fractional solution is rounded to the pieces that exist, and the program is solved again for those
-    left over. The last few go where they fit best.
+    left over. Each such rounding is completed by best fit, and the best of them is the plan.
     """
     if any(not 0 < length <= capacity for length in histogram):
         raise ValueError(f"lengths must be from 1 to {capacity}")
-    left, plan = +Counter(histogram), Counter()
-    for _ in range(_MAX_SOLVES):
-        if left:
-            plan += _round(solve(left, capacity), left)
-            left = +left
-    return dict(sorted(best_fit(plan, left, capacity).items()))
+    left, rounded, plans = +Counter(histogram), Counter(), []
+    while left and len(plans) < _MAX_SOLVES:
+        rounded += _round(solve(left, capacity), left)
+        left = +left
+        plans.append(_completed(rounded, left, capacity))
+    return dict(sorted(min(plans, key=Counter.total, default={}).items()))
 
 
 def solve(histogram: Mapping[int, int], capacity: int) -> dict[Configuration, float]:
@@ -101,22 +101,38 @@ def _configuration(pieces: Mapping[int, int]) -> Configuration:
     return tuple(sorted(pieces.items(), reverse=True))
 
 
+def _tokens(configuration: Configuration) -> int:
+    return sum(length * copies for length, copies in configuration)
+
+
 def _round(uses: Mapping[Configuration, float], left: Counter) -> Counter:
-    """Take pieces from `left` for the whole part of every use, and then for the larger fractions while they last."""
-    fractions = sorted((one for one in uses if uses[one] % 1 > 0.25), key=lambda one: -(uses[one] % 1))
+    """Take pieces from `left` for the whole part of every use, fullest first, and then for the larger fractions."""
+    wholes = [(one, int(uses[one])) for one in sorted(uses, key=_tokens, reverse=True) if uses[one] >= 1]
+    fractions = [(one, 1) for one in sorted(uses, key=lambda one: -(uses[one] % 1)) if uses[one] % 1 > 0.25]
     plan = Counter()
-    for configuration, wanted in [*((one, int(used)) for one, used in uses.items()), *((one, 1) for one in fractions)]:
+    for configuration, wanted in wholes + fractions:
         count = min(wanted, *(left[length] // copies for length, copies in configuration))
         plan[configuration] += count
         left.subtract({length: count * copies for length, copies in configuration})
     return +plan
 
 
+def _completed(rounded: Counter, left: Counter, capacity: int) -> Counter:
+    """`rounded` with the pieces `left` fitted in. Its sequences with spare room are filled anew if that saves some."""
+    full, loose = Counter(), Counter(left)
+    for configuration, count in rounded.items():
+        if _tokens(configuration) == capacity:
+            full[configuration] = count
+        else:
+            loose.update({length: count * copies for length, copies in configuration})
+    return min(best_fit(rounded, left, capacity), best_fit(full, loose, capacity), key=Counter.total)
+
+
 def best_fit(plan: Mapping[Configuration, int], left: Mapping[int, int], capacity: int) -> Counter:
     """`plan` with the pieces `left` added, longest first, each to the fullest sequence that has room for it."""
     by_room = defaultdict(list, {capacity: [((), sum(left.values()))]})
     for configuration, count in plan.items():
-        by_room[capacity - sum(length * copies for length, copies in configuration)].append((configuration, count))
+        by_room[capacity - _tokens(configuration)].append((configuration, count))
     for length, waiting in sorted(left.items(), reverse=True):
         while waiting:
             room = next(room for room in range(length, capacity + 1) if by_room.get(room))
