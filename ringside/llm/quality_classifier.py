@@ -1,6 +1,7 @@
 """A quality classifier on supervised subword embeddings (Joulin et al., "Bag of Tricks", 2017).
 
 A document is the average of learned vectors, one for each hashed word, pair of words and character n-gram in it.
+A word and its n-grams together weigh as much as a pair, so that long words do not drown out the order of words.
 A softmax layer turns that average into the probabilities of the labels 0 and 1.
 """
 
@@ -22,9 +23,9 @@ from ringside.llm.tasks import Batches, prepare, runs
 
 _CHARACTER_GRAMS = (2, 3, 4)
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_MAX_EPOCHS = 20
+_MAX_EPOCHS = 50
 # A bucket is a tiny share of an average and gets as tiny a gradient, so the layers learn at different rates.
-_EMBEDDING_RATE = 300
+_EMBEDDING_RATE = 1000
 _OUTPUT_RATE = 0.1
 
 
@@ -83,17 +84,21 @@ class _Features(NamedTuple):
         return cls(text_of_word, words.indices.to_numpy(), pairs, np.concatenate(subwords), np.concatenate(owners))
 
     def averages(self, bucket_values: np.ndarray, texts: int) -> np.ndarray:
-        """For each text the mean value of its buckets, or 0 if it has no words."""
-        sums = np.bincount(self.spelling_of_subword, bucket_values[self.subwords])[self.spelling_of_word]
-        sizes = np.bincount(self.spelling_of_subword)[self.spelling_of_word]
-        totals = np.bincount(self.text_of_word, sums + bucket_values[self.pair_of_word], texts)
-        return totals / np.maximum(np.bincount(self.text_of_word, sizes + 1, texts), 1)
+        """For each text the weighted mean value of its buckets, or 0 if it has no words."""
+        spellings = np.bincount(self.spelling_of_subword, bucket_values[self.subwords] * self._subword_weights())
+        values = spellings[self.spelling_of_word] + bucket_values[self.pair_of_word]
+        words = np.bincount(self.text_of_word, minlength=texts)
+        return np.bincount(self.text_of_word, values, texts) / np.maximum(2 * words, 1)
 
     def bag(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct buckets, and the share of all occurrences that each has."""
-        occurrences = np.bincount(self.spelling_of_word)[self.spelling_of_subword]
-        used, counts = np.unique(np.append(np.repeat(self.subwords, occurrences), self.pair_of_word), return_counts=True)
-        return used, (counts / max(counts.sum(), 1)).astype(np.float32)
+        """The distinct buckets, and the share of the whole weight that each has."""
+        weights = np.bincount(self.spelling_of_word)[self.spelling_of_subword] * self._subword_weights()
+        used, places = np.unique(np.append(self.subwords, self.pair_of_word), return_inverse=True)
+        totals = np.bincount(places, np.append(weights, np.ones(len(self.pair_of_word))))
+        return used, (totals / max(totals.sum(), 1)).astype(np.float32)
+
+    def _subword_weights(self) -> np.ndarray:
+        return (1 / np.bincount(self.spelling_of_subword))[self.spelling_of_subword]
 
 
 @dataclass(frozen=True)
