@@ -99,7 +99,8 @@ class CharCnn:
         # A window repeats the first or last character of its snippet and never sees the next one.
         sizes = lengths.reshape(-1, _REGIONS).sum(axis=1)
         first, last = (np.repeat(end, sizes)[:, None] for end in (starts[::_REGIONS], starts[::_REGIONS] + sizes - 1))
-        symbols = characters[np.clip(np.arange(len(characters))[:, None] + np.arange(_WIDTH) - _WIDTH // 2, first, last)]
+        seen = np.arange(len(characters))[:, None] + np.arange(_WIDTH) - _WIDTH // 2
+        symbols = characters[np.clip(seen, first, last)]
         windows = weights["embedding"].take(symbols, axis=0).reshape(len(characters), -1)
 
         activations = np.maximum(windows @ weights["filters"] + weights["filter_bias"], 0)

@@ -97,7 +97,8 @@ class GrayIndex:
 
     def _common_labels(self, labels: np.ndarray) -> list[np.ndarray]:
         """For each node the label that all its leaves have, or -1."""
-        extremes = ([end.reduceat(labels, level.first_leaf) for end in (np.minimum, np.maximum)] for level in self.levels)
+        starts = (level.first_leaf for level in self.levels)
+        extremes = ((np.minimum.reduceat(labels, at), np.maximum.reduceat(labels, at)) for at in starts)
         return [np.where(lowest == highest, lowest, -1) for lowest, highest in extremes]
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from ringside.llm.tasks import per_text
+from ringside.llm.tasks import per_string
 
 THRESHOLD = 0.45
 _SMOOTHING = 0.5
@@ -48,7 +48,9 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIBING = ("has-", "with-", "no-", "is-", "tag-", "category-")
 
 _MARKUP = re.compile(
-    r"""<(/?)([A-Za-z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"?|'[^']*+'?)|[^>=]++|=)*+)>?|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?""",
+    r"""<(/?)([A-Za-z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"?|'[^']*+'?)|[^>=]++|=)*+)>?"""
+    r"|<!--(?:-?>|.*?(?:--!?>|\Z))"
+    r"|<[!?/][^>]*+>?",
     re.DOTALL,
 )
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
@@ -73,6 +75,10 @@ class _Path:
     punctuation: int = 0
     linked: int = 0
 
+    def is_prose(self) -> bool:
+        """A table cell that holds blocks of its own is not: it lays out the page."""
+        return self.tag in _PROSE and not (self.tag == "td" and self.children)
+
     def ratios(self) -> list[float]:
         """Unlinked text and punctuation, in all and per block."""
         if self.furniture or not self.blocks:
@@ -92,7 +98,7 @@ class _Page:
         self._muted_tag, self._muted_depth = "", 0
         for text, closing, tag, attributes in _tokens(source):
             if text and not self._muted_depth:
-                self._pending.append(html.unescape(_ENDLESS_REFERENCE.sub("�", text)) if "&" in text else text)
+                self._pending.append(html.unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
                 self._linked += len(self._pending[-1]) if self._in_link else 0
             if tag in _INLINE:
                 self._inline(tag, closing, attributes)
@@ -179,8 +185,7 @@ def _scores(paths: list[_Path]) -> dict[_Path, float]:
     has_article = any(path.in_article and path.blocks and not path.furniture for path in paths)
     weight = {path: _OUTSIDE_ARTICLE_WEIGHT if has_article and not path.in_article else 1.0 for path in paths}
     smoothed = {path: [weight[path] * ratio for ratio in path.ratios()] for path in paths}
-    # A table cell that holds blocks of its own lays out the page.
-    passing = {path: 1.0 if path.tag in _PROSE and not (path.tag == "td" and path.children) else _SMOOTHING for path in paths}
+    passing = {path: 1.0 if path.is_prose() else _SMOOTHING for path in paths}
     for path in paths[:0:-1]:
         pairs = zip(smoothed[path.parent], smoothed[path], strict=True)
         smoothed[path.parent] = [above + passing[path] * below for above, below in pairs]
@@ -212,5 +217,5 @@ def extract_main_text(
     Character references are decoded and white space in a block becomes one space. A null or empty page, or one
     of nothing but furniture, gives an empty text. Every row gives one row, and nothing is shuffled.
     """
-    text = per_text(pages, html_col, lambda source: main_text(source.decode(errors="replace"), threshold), "string")
+    text = per_string(pages, html_col, lambda source: main_text(source, threshold), "string")
     return pages.withColumn(into, text)

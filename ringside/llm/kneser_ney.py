@@ -155,8 +155,8 @@ def _count(order: int, batches: Batches) -> Batches:
         for language, _, grams in _grams(run, order):
             distinct, counts = _tally(grams.view(np.int64))
             tables.append(pa.table([np.full(len(distinct), language), distinct, counts], schema=held.schema))
-        summed = pa.concat_tables(tables).group_by(["language", "gram"], use_threads=False).aggregate([("count", "sum")])
-        held = summed.rename_columns(held.schema.names)
+        groups = pa.concat_tables(tables).group_by(["language", "gram"], use_threads=False)
+        held = groups.aggregate([("count", "sum")]).rename_columns(held.schema.names)
         if held.num_rows > _COUNTS_HELD:
             yield from held.to_batches()
             held = held[:0]

@@ -27,7 +27,7 @@ def cut(
     Rows with a null or repeated `id_col` are cut like all others.
     """
     ending = b"" if end_id is None else end_id.to_bytes(ID_BYTES, "little")
-    ended = encoded.select(F.col(id_col).alias("id"), F.concat(F.coalesce(ids_col, F.lit(b"")), F.lit(ending)).alias("ids"))
+    ended = encoded.select(id_col, F.concat(F.coalesce(ids_col, F.lit(b"")), F.lit(ending))).toDF("id", "ids")
     tokens = token_count("ids")
     ends = F.when(tokens > 0, F.sequence((tokens - 1) % capacity + 1, tokens, F.lit(capacity)))
     start = F.greatest(F.col("end") - capacity, F.lit(0))

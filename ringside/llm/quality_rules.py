@@ -88,7 +88,9 @@ def apply_rules(
     )
 
 
-def perplexity_bands(scored: DataFrame, deviations: float = BAND_DEVIATIONS, min_bits: float = MIN_BAND_BITS) -> DataFrame:
+def perplexity_bands(
+    scored: DataFrame, deviations: float = BAND_DEVIATIONS, min_bits: float = MIN_BAND_BITS
+) -> DataFrame:
     """Per `lang` the `lower` and `upper` perplexity of long texts, from the `bits` of all `scored` documents.
 
     The band reaches `deviations` robust standard deviations from the median, and at least `min_bits`. Unlike fixed
@@ -99,4 +101,4 @@ def perplexity_bands(scored: DataFrame, deviations: float = BAND_DEVIATIONS, min
     quartiles = histogram.groupBy("lang").agg(F.percentile("bits", [0.25, 0.5, 0.75], F.col("count")).alias("at"))
     low, median, high = (F.col("at")[index] for index in range(3))
     reach = F.greatest(deviations * (high - low) / _QUARTILES_APART, F.lit(min_bits))
-    return quartiles.select("lang", F.pow(2.0, median - reach).alias("lower"), F.pow(2.0, median + reach).alias("upper"))
+    return quartiles.select("lang", 2 ** (median - reach), 2 ** (median + reach)).toDF("lang", "lower", "upper")

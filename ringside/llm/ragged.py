@@ -18,7 +18,7 @@ class Ragged(NamedTuple):
     @classmethod
     def of(cls, strings: pa.Array | Iterable[bytes]) -> Ragged:
         """From strings without nulls."""
-        array = strings.cast(pa.large_binary()) if isinstance(strings, pa.Array) else pa.array(strings, pa.large_binary())
+        array = pa.array(strings, pa.large_binary())
         offsets = np.frombuffer(array.buffers()[1], np.int64, len(array) + 1, 8 * array.offset)
         return cls(np.frombuffer(array.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 

@@ -36,7 +36,8 @@ def made_up_sentences(count: int, seed: int = 0) -> Iterator[tuple[str, int, int
     for _ in range(count):
         is_secret = maker.random() < 0.35
         lead, value, trail = maker.secret() if is_secret else maker.look_alike()
-        before, after = maker.prose() + lead, trail + maker.choice(["", "", ".", ",", "!!", "***"]) + " " + maker.prose()
+        before = maker.prose() + lead
+        after = trail + maker.choice([" ", " ", "\n", ". ", ", ", ": ", "!! ", "*** "]) + maker.prose()
         yield before + value + after, len(before), len(before) + len(value) * is_secret
 
 
@@ -93,28 +94,28 @@ class _Maker(random.Random):
 
     def harmless(self) -> str:
         words, numbers = [self.word() for _ in range(self.randint(2, 4))], [self.randint(0, 255) for _ in range(4)]
-        return self.choice([str] * 7 + [str.upper])(
-            self.choice(
-                [
-                    self.choice("_-./").join(words) + self.choice(["", "", str(numbers[0]), ".html", "_v2"]),
-                    words[0] + "".join(map(str.title, words[1:])) + self.choice(["", "", "64", "2"]),
-                    f"{words[0]}{words[1]}.{numbers[0]}@{words[-1]}{numbers[1] % 10}.example.com",
-                    f"https://{words[0]}.example.org/{'/'.join(words[1:])}/{numbers[0]}",
-                    ".".join(map(str, numbers)),
-                    f"{self.choice([str, str.title, str.upper])(words[0])}-{numbers[0] % 9}.{numbers[1] % 20}",
-                    f"{words[0].upper()[:4]}-{words[1].upper()[:2]}-{numbers[0] % 9}.0-{words[-1]}",
-                    self.choice(["", "+"]) + self.choice(["-", ".", ""]).join(self.drawn(digits, 2, 5) for _ in numbers),
-                    self.drawn(digits, 8, 20),
-                    f"20{numbers[0] % 40:02}-{numbers[1] % 12 + 1:02}-{numbers[2] % 28 + 1:02}T{numbers[3] % 24:02}:30:00Z",
-                    str(uuid.UUID(int=self.getrandbits(128))),
-                    self.drawn(_HEX, 7, 64),
-                ]
-            )
-        )
+        cased = [self.choice([str, str.title, str.title, str.upper])(word) for word in words]
+        day = f"20{numbers[0] % 40:02}-{numbers[1] % 12 + 1:02}-{numbers[2] % 28 + 1:02}"
+        values = [
+            self.choice("_-./").join(words) + self.choice(["", "", str(numbers[0]), ".html", "_v2"]),
+            self.choice("_--./").join(cased),
+            words[0] + "".join(map(str.title, words[1:])) + self.choice(["", "", "64", "2"]),
+            f"{words[0]}{words[1]}.{numbers[0]}@{words[-1]}{numbers[1] % 10}.example.com",
+            f"https://{words[0]}.example.org/{'/'.join(words[1:])}/{numbers[0]}",
+            ".".join(map(str, numbers)),
+            f"{cased[0]}-{numbers[0] % 9}.{numbers[1] % 20}",
+            f"{words[0].upper()[:4]}-{words[1].upper()[:2]}-{numbers[0] % 9}.0-{cased[-1]}",
+            self.choice(["", "+"]) + self.choice(["-", ".", ""]).join(self.drawn(digits, 2, 5) for _ in numbers),
+            self.drawn(digits, 8, 20),
+            f"{day}T{numbers[3] % 24:02}:30:00Z",
+            str(uuid.UUID(int=self.getrandbits(128))),
+            self.drawn(_HEX, 7, 64),
+        ]
+        return self.choice([str] * 7 + [str.upper])(self.choice(values))
 
     def look_alike(self) -> tuple[str, str, str]:
         if self.random() < 0.55:
             return "", self.harmless(), ""
-        names, value = (_PLAIN_NAMES, self.harmless()) if self.random() < 0.8 else (_SECRET_NAMES, self.choice(_PLACEHOLDERS))
-        lead, trail = self.assignment(names)
-        return lead, value, trail
+        is_placeholder = self.random() < 0.2
+        lead, trail = self.assignment(_SECRET_NAMES if is_placeholder else _PLAIN_NAMES)
+        return lead, self.choice(_PLACEHOLDERS) if is_placeholder else self.harmless(), trail

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ringside.llm.char_cnn import CharCnn, Snippet, sigmoid
 from ringside.llm.secret_examples import made_up_sentences
-from ringside.llm.tasks import per_text
+from ringside.llm.tasks import per_string
 
 PATTERN_KINDS = ("assign", "access", "hex")
 MODEL_KIND = "model"
@@ -34,7 +34,7 @@ _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{12,}+(?:==?(?![A-Za-
 _PLAIN_WORD = re.compile(r"(?:[A-Z]+|[^\W\d_][^\W\dA-Z_]*)[.!?]*")
 _CONTEXT_BEFORE, _CONTEXT_AFTER = 24, 8
 _WINDOW = 160
-_TRAINING_STEPS = 700
+_TRAINING_STEPS = 1500
 _ONE_SIDED_95 = 1.645
 
 
@@ -69,7 +69,7 @@ def candidates(text: str) -> list[tuple[int, int]]:
     """The ranges of all assigned values and long tokens that are more than a plain word."""
     found = [*(one.span(1) for one in _VALUE.finditer(text)), *(one.span() for one in _TOKEN.finditer(text))]
     trimmed = ((start, start + len(text[start:end].rstrip("."))) for start, end in found)
-    return sorted({(start, end) for start, end in trimmed if start < end and not _PLAIN_WORD.fullmatch(text, start, end)})
+    return sorted({place for place in trimmed if place[0] < place[1] and not _PLAIN_WORD.fullmatch(text, *place)})
 
 
 def _snippets(text: str, start: int, end: int) -> Iterator[Snippet]:
@@ -177,7 +177,7 @@ def made_up_findings(sentences: int, seed: int = 0) -> Iterator[Finding]:
 @cache
 def starter_scanner() -> SecretScanner:
     """A scanner trained on made-up findings, for use until there are reviewed ones. It is the same every time."""
-    return SecretScanner.fit(made_up_findings(16_000))
+    return SecretScanner.fit(made_up_findings(30_000))
 
 
 def find_secrets(docs: DataFrame, scanner: SecretScanner, text_col: str = "text", into: str = "spans") -> DataFrame:
@@ -186,12 +186,12 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner, text_col: str = "text"
     Null and empty texts have none. Every row gives one row, and nothing is shuffled.
     """
     spans = "array<struct<kind: string, start: long, end: long>>"
-    return docs.withColumn(into, per_text(docs, text_col, lambda text: scanner.spans(text.decode(errors="replace")), spans))
+    return docs.withColumn(into, per_string(docs, text_col, scanner.spans, spans))
 
 
 def redact_secrets(
     docs: DataFrame, scanner: SecretScanner, text_col: str = "text", placeholder: str = PLACEHOLDER
 ) -> DataFrame:
     """`docs` with every span of `find_secrets` replaced by `placeholder`. All rows stay, and null stays null."""
-    redacted = per_text(docs, text_col, lambda text: scanner.redacted(text.decode(errors="replace"), placeholder), "string")
+    redacted = per_string(docs, text_col, lambda text: scanner.redacted(text, placeholder), "string")
     return docs.withColumn(text_col, F.when(F.col(text_col).isNotNull(), redacted))

@@ -83,4 +83,5 @@ def _first_rows(prints: DataFrame, max_distance: int) -> DataFrame:
     linked = stage(distinct.join(labels, "fingerprint"))
     firsts = linked.groupBy("label").agg(F.min("own").alias("first"))
     reached = salted_lookup(linked, firsts, "label", ["fingerprint"]).select("fingerprint", "first")
-    return distinct.join(reached, "fingerprint", "left").select("fingerprint", F.coalesce("first", "own").alias("first"))
+    first = F.coalesce("first", "own").alias("first")
+    return distinct.join(reached, "fingerprint", "left").select("fingerprint", first)

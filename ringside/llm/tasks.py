@@ -79,6 +79,11 @@ def per_text(rows: DataFrame, text: str, function: Callable[[bytes], Any], resul
     return F.arrow_udf(apply, spark_type)(utf8(text))
 
 
+def per_string(rows: DataFrame, text: str, function: Callable[[str], Any], result_type: str) -> Column:
+    """`per_text` for a function of strings. Bytes that are not UTF-8 reach it as U+FFFD."""
+    return per_text(rows, text, lambda one: function(one.decode(errors="replace")), result_type)
+
+
 def runs(batches: Iterable[pa.RecordBatch], limit: int, weight: str | None = None) -> Iterator[pa.Table]:
     """Regroup `batches` into tables that end with the row at which their summed `weight` reaches `limit`.
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringside.llm.tasks import Batches, per_text, prepare, utf8
+from ringside.llm.tasks import Batches, per_string, prepare, utf8
 
 ROLES = ("system", "user", "assistant")
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -43,9 +43,12 @@ _ROLE_NAMES = (
     "assistant ai bot model agent support a answer response assistent asistente",
 )
 _CUE_OF_NAME = {name: _Cue(role) for role, names in enumerate(_ROLE_NAMES) for name in names.split()}
+_SEAT_OF_ROLE = {_Cue.USER: _Cue.FIRST_NAME, _Cue.ASSISTANT: _Cue.SECOND_NAME}
 
 _NAME = r"([^\W\d_][\w.-]{0,24}(?: [A-Z\d][\w.-]{0,24})?)"
-_STYLES = (r"\#{1,4} N(?::|\s*$)", r"\*\*N(?::\*\*|\*\*:)", r"\[N\]:?", r"<\|N\|>", r"<N>", r"N ?:(?=\s|$)", r"N>(?=\s|$)")
+_STYLES = (
+    r"\#{1,4} N(?::|\s*$)", r"\*\*N(?::\*\*|\*\*:)", r"\[N\]:?", r"<\|N\|>", r"<N>", r"N ?:(?=\s|$)", r"N>(?=\s|$)"
+)
 _CLOCK = r"(?:[\[(]?\d\d?:\d\d(?::\d\d)?[\])]? )?"
 _MARKER = re.compile(f"{_CLOCK}(?:{'|'.join(style.replace('N', _NAME) for style in _STYLES)}) ?")
 
@@ -71,7 +74,8 @@ class _Lines(NamedTuple):
                 marker = None if fenced else _MARKER.match(line)
                 starts.append(position)
                 markers.append(marker)
-                shapes.append((after_gap and not fenced, min((len(text) // 32).bit_length(), 3), _ENDINGS.get(text[-1], 0)))
+                length_class = min((len(text) // 32).bit_length(), 3)
+                shapes.append((after_gap and not fenced, length_class, _ENDINGS.get(text[-1], 0)))
                 fenced ^= line.count("```") % 2 == 1 and (fenced or transcript.find("```", position + len(line)) >= 0)
             position, after_gap = position + len(line) + 1, not text
         cues = _cues(markers, [shape[0] for shape in shapes])
@@ -81,7 +85,7 @@ class _Lines(NamedTuple):
 
 
 def _cues(markers: list[re.Match | None], after_gap: list[bool]) -> list[_Cue]:
-    """A transcript keeps to one style of marker: that of its first line, or else the one that most often names a role."""
+    """A transcript keeps to one style of marker: that of its first line, or else the one that names most roles."""
     speakers = [marker and (marker.lastindex, marker[marker.lastindex].lower()) for marker in markers]
     named = Counter(filter(None, speakers))
     naming_roles = Counter(style for style, name in named.elements() if name in _CUE_OF_NAME)
@@ -91,7 +95,8 @@ def _cues(markers: list[re.Match | None], after_gap: list[bool]) -> list[_Cue]:
 
     cues = {one: _CUE_OF_NAME[one[1]] for one in named if one[0] == style and one[1] in _CUE_OF_NAME}
     strangers = [one for one in named if one[0] == style and one not in cues]
-    seats = [seat for seat, role in ((_Cue.FIRST_NAME, _Cue.USER), (_Cue.SECOND_NAME, _Cue.ASSISTANT)) if role not in cues.values()]
+    # The most frequent other names take, in their order of appearance, the seats of the roles that nobody names.
+    seats = [seat for role, seat in _SEAT_OF_ROLE.items() if role not in cues.values()]
     regulars = sorted(strangers, key=named.get, reverse=True)[: len(seats)]
     cues |= zip(sorted(regulars, key=strangers.index), seats, strict=False)
     return [cues.get(speaker, _Cue.STRAY_MARKER) if speaker else _Cue.NOTHING for speaker in speakers]
@@ -125,7 +130,8 @@ class RoleModel:
         transitions, emissions = np.hsplit(_prior_counts() + seen, [_STATES])
         totals = np.repeat(np.add.reduceat(emissions, _FEATURE_STARTS, axis=1), _FEATURE_SIZES, axis=1)
         with np.errstate(divide="ignore"):
-            return cls(np.log(transitions / transitions.sum(axis=1, keepdims=True)), np.log(emissions / totals)[:_STATES].T)
+            transitions = np.log(transitions / transitions.sum(axis=1, keepdims=True))
+        return cls(transitions, np.log(emissions / totals)[:_STATES].T)
 
     @classmethod
     def fit(cls, transcripts: DataFrame, text_col: str = "transcript", passes: int = 2) -> RoleModel:
@@ -190,7 +196,7 @@ def parse_transcripts(
     likely. Of equally likely readings the first in the order of `ROLES` wins. Every row gives one row.
     """
     turns = "array<struct<role: string, content: string>>"
-    parsed = per_text(transcripts, text_col, lambda text: model.turns(text.decode(errors="replace")), turns)
+    parsed = per_string(transcripts, text_col, model.turns, turns)
     return transcripts.withColumn(into, parsed)
 
 

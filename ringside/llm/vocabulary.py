@@ -19,7 +19,7 @@ ID_BYTES = 4
 
 # A byte-level vocabulary writes visible bytes as themselves and the others as code points from 256 on.
 _HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-BYTE_CHARACTERS = "".join(chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256))
+BYTE_CHARACTERS = "".join(chr(256 + _HIDDEN_BYTES.index(one) if one in _HIDDEN_BYTES else one) for one in range(256))
 
 _DROPPED, _INSIDE_WORD, _ENDS_WORD = range(3)
 _SHAPE_OF_BYTE = np.frombuffer(bytes.maketrans(string.ascii_letters.encode(), b"x" * 26 + b"X" * 26), np.uint8)
@@ -60,7 +60,8 @@ class Vocabulary:
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text."""
-        return texts.map_pieces(_chunk_starts(texts.data), lambda chunks: without_breaks(self.merge(self._spell(chunks))))
+        starts = _chunk_starts(texts.data)
+        return texts.map_pieces(starts, lambda chunks: _without_breaks(self.merge(self._spell(chunks))))
 
     def spell(self, texts: Ragged) -> Ragged:
         """Each text as unmerged symbols, with a `BREAK` after each word. The result may be cut anywhere."""
@@ -81,7 +82,8 @@ class Vocabulary:
 
     def _merge_as_trees(self, words: Ragged) -> Ragged:
         trees = [list(halved(unpacked(word), LEAF_SYMBOLS)) for word in words.to_list()]
-        leaves = map(unpacked, self._merge_leaves(Ragged.of([packed(leaf) for tree in trees for leaf in tree])).to_list())
+        unmerged = Ragged.of([packed(leaf) for tree in trees for leaf in tree])
+        leaves = map(unpacked, self._merge_leaves(unmerged).to_list())
         return Ragged.of([packed(self.merges.concatenate(list(islice(leaves, len(tree))))) for tree in trees])
 
     def _spell(self, chunks: Ragged) -> Ragged:
@@ -96,18 +98,17 @@ class Vocabulary:
         shapes = _SHAPE_OF_BYTE[chunks.data]
         contracted = np.minimum(np.flatnonzero(chunks.data == ord("'")) + [[1], [2]], len(shapes) - 1)
         shapes[contracted] = chunks.data[contracted]
-
-        def roles_of(distinct: Ragged) -> Ragged:
-            short, any_ = self._roles_of_short, self._roles
-            return Ragged.of([(short if len(one) < _REMEMBERED_SHAPE_BYTES else any_)(one) for one in distinct.to_list()])
-
         # A byte's role is also the number of symbols that stand for it: none, itself, or itself and a break.
-        roles = Ragged(shapes, chunks.offsets).map_pieces(chunks.offsets, roles_of).data
+        roles = Ragged(shapes, chunks.offsets).map_pieces(chunks.offsets, self._roles_of_all).data
         symbols, last = np.repeat(self._inner[chunks.data], roles), np.flatnonzero(roles == _ENDS_WORD)
         breaks = np.cumsum(roles, dtype=np.int64)[last] - 1
         symbols[breaks - 1], symbols[breaks] = self._last[chunks.data[last]], BREAK
         return _ids(symbols, roles, chunks.offsets)
 
+    def _roles_of_all(self, shapes: Ragged) -> Ragged:
+        ways = {True: self._roles_of_short, False: self._roles}
+        return Ragged.of([ways[len(shape) < _REMEMBERED_SHAPE_BYTES](shape) for shape in shapes.to_list()])
+
     def _roles(self, shape: bytes) -> bytes:
         text, roles, done = shape.decode(), [], 0
         for _, (start, end) in self._split(text):
@@ -131,7 +132,7 @@ class Vocabulary:
         return Ragged.of([spelled(text.decode()) for text in texts.to_list()])
 
 
-def without_breaks(sequences: Ragged) -> Ragged:
+def _without_breaks(sequences: Ragged) -> Ragged:
     ids = sequences.data.view("<u4")
     return _ids(ids[ids != BREAK], ids != BREAK, sequences.offsets // ID_BYTES)
 
