@@ -44,7 +44,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each piece of each document, with its ids and its place. A null or empty text is the end token alone."""
+    """Each piece of each document, with its ids and its place. A null or empty text is the end token alone."""
     encoded = bpe.encode(docs, bpe.tokenizer_path(corpus.PACKING_TOKENIZER))
     return packing.pack(packing.cut(encoded, corpus.SEQUENCE_TOKENS, corpus.END_ID), corpus.SEQUENCE_TOKENS)
 
