@@ -10,6 +10,7 @@ from ringside.functions.time import HOUR, floor_time, shift, utc_date
 from ringside.models.declarations import with_definition
 from ringside.models.events import WINDOW_SECONDS, typed_events, window_start
 from ringside.models.servers import packet_loss, server_samples, server_windows
+from ringside.operators.joins import attach, measured
 from ringside.operators.quantiles import aggregate_with_quantiles, sketched_percentiles
 from ringside.operators.running import with_rank
 from ringside.schemas import SERVER, WINDOW
@@ -23,9 +24,9 @@ def regional_samples(facts: DataFrame) -> DataFrame:
 
 def hourly_region_health(samples: DataFrame) -> DataFrame:
     """Health per region and hour from the raw samples, since percentiles of windows cannot be averaged."""
-    measured = ["run_id", "server_id", "incident", "latency_ms", "packets_lost", "packets_sent", "cpu_pct"]
+    needed = ["run_id", "server_id", "incident", "latency_ms", "packets_lost", "packets_sent", "cpu_pct"]
     hours = aggregate_with_quantiles(
-        samples.select("region", floor_time("event_time", HOUR).alias("hour_start"), *measured),
+        samples.select("region", floor_time("event_time", HOUR).alias("hour_start"), *needed),
         ["region", "hour_start"],
         F.count_distinct("run_id", "server_id").alias("servers"),
         F.count("*").alias("samples"),
@@ -52,7 +53,9 @@ def daily_latency_percentiles(samples: DataFrame) -> DataFrame:
 def incident_episodes(facts: DataFrame) -> DataFrame:
     """Each unbroken chain of a server's incident windows, with its severity and the disconnects during it."""
     measures = ["latency_p95_ms", "packets_lost", "packets_sent"]
-    incidents = server_windows(server_samples(facts)).where("incident").select(*WINDOW, *measures)
+    samples = server_samples(facts)
+    troubled = attach(samples, samples.where("incident").select(*WINDOW).distinct(), WINDOW, "semi")
+    incidents = measured(server_windows(troubled).select(*WINDOW, *measures))
     # Along a chain, start and rank advance in step, so their difference names the chain.
     chain = F.unix_seconds("window_start") - F.col("rank") * WINDOW_SECONDS
     windows = stage(with_rank(incidents, SERVER, ["window_start"]).withColumn("episode", chain))

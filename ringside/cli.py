@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,12 +19,14 @@ from ringside.dashboards.filters import LIST_FILTERS, PERIOD_FILTERS
 from ringside.errors import ChecksFailed, RingsideError
 from ringside.functions.time import UTC_MICROS
 from ringside.jobs.ledger import STEPS
+from ringside.jobs.retirement import DEFAULT_AGE
 from ringside.quality.suite import TESTS
 from ringside.schemas import LIVE
 from ringside.session import build_session
 from ringside.sources.scratch import stage
 from ringside.sources.warehouse import Warehouse
 from ringside.streaming.live_marts import LIVE_MARTS
+from ringside.streaming.runner import FLUSH_SECONDS
 from ringside.wire.lateness import DEFAULT_LATENESS
 
 
@@ -64,7 +66,11 @@ def build_parser() -> ArgumentParser:
 
     ingest, live, traffic, replay = map(job, (commands.ingest, commands.live, commands.traffic, commands.replay))
     ingest.add_argument("--name", default="ingest", help="the saved progress to use; a new name starts afresh")
-    ingest.add_argument("--from-commits", metavar="POLLS", help="on Kafka, start afresh at these polls' commits")
+    ingest.add_argument(
+        "--from-commits", nargs="?", const="", metavar="POLLS", help="skip what these polls, or the job's own, committed"
+    )
+    ingest.add_argument("--flush-seconds", type=float, default=FLUSH_SECONDS, help="how often a batch starts")
+    ingest.add_argument("--batch-bytes", type=int, help="the most that a batch reads (default: 128 MiB per core)")
     ingest.add_argument("--disorder-seconds", type=float, default=DEFAULT_LATENESS.disorder_seconds)
     ingest.add_argument("--lateness-seconds", type=float, default=DEFAULT_LATENESS.allowed_seconds)
     live.add_argument("mart", choices=LIVE_MARTS)
@@ -88,10 +94,19 @@ def build_parser() -> ArgumentParser:
             command.add_argument("--all-runs", action="store_true", help="take every run of the namespace")
 
     job(commands.verify).add_argument("archives", nargs="?", help="default: all archives of the warehouse")
+    retire, restore = job(commands.retire), job(commands.restore)
+    retire.add_argument("--age-hours", type=float, default=DEFAULT_AGE / timedelta(hours=1))
+    restore.add_argument("archives", nargs="?", help="default: all archives of the warehouse")
+    for command in (retire, restore):
+        command.add_argument("--namespace", help="default: all")
+        command.add_argument("--run", help="default: all")
+
     job(commands.build)
     job(commands.check).add_argument("--test", choices=TESTS, metavar="NAME", help="one of: %(choices)s")
     job(commands.refresh)
     job(commands.collect).add_argument("scrapes", nargs="?", help="Parquet data of scraped readings")
+    job(commands.health).add_argument("readings", metavar="DATA", help="the folder that holds the polls and scrapes")
+    job(commands.quarantine).add_argument("batch_id", nargs="?")
 
     batch, resume = job(commands.batch), job(commands.resume)
     batch.add_argument("batch_id")
@@ -110,7 +125,7 @@ def build_parser() -> ArgumentParser:
     sql.add_argument("statement")
     sql.add_argument("--over", choices=["current", "built", "datasets"], default="current")
 
-    job(commands.unused).add_argument("table")
+    job(commands.compact).add_argument("table", nargs="?", default="raw_events")
     return parser
 
 

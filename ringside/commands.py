@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from argparse import Namespace
 from dataclasses import replace
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -19,25 +20,28 @@ from ringside.jobs.export import export_snapshot
 from ringside.jobs.maintenance import Maintenance
 from ringside.jobs.migrate import BASE_TABLES
 from ringside.jobs.migrate import migrate as migrate_warehouse
+from ringside.jobs.quarantine import quarantine_and_maintain
 from ringside.jobs.reconcile import reconcile as reconcile_facts
 from ringside.jobs.refresh import refresh_leaderboard
 from ringside.jobs.replay import replay as replay_archives
+from ringside.jobs.retirement import restore_runs, retire_runs
 from ringside.jobs.scope import Scope
 from ringside.jobs.status import smoke_verdict, status_report
 from ringside.monitoring import collector
+from ringside.monitoring.health import collect_health
 from ringside.plans.model_graph import MODEL_NAMES, Models
 from ringside.quality.suite import TESTS, run_suite
 from ringside.schemas import LIVE, TABLE_SCHEMAS
-from ringside.sources.brokers import Broker, FolderBroker, KafkaBroker
+from ringside.sources.brokers import Broker, KafkaBroker, TopicFolder
 from ringside.sources.files import Files
-from ringside.sources.inputs import input_path
+from ringside.sources.inputs import input_path, read_input
 from ringside.sources.warehouse import Warehouse
 from ringside.streaming import recovery
 from ringside.streaming.ingest import Ingest, counter_totals
 from ringside.streaming.live_marts import LIVE_MARTS
 from ringside.streaming.progress import record_progress
 from ringside.streaming.runner import StreamJob
-from ringside.streaming.traffic import TRAFFIC_TABLE, traffic_monitor
+from ringside.streaming.traffic import topic_traffic, traffic_monitor
 from ringside.wire.lateness import Lateness
 
 
@@ -55,7 +59,7 @@ def _read(warehouse: Warehouse, table: str, path: str) -> DataFrame:
 def _broker(warehouse: Warehouse, args: Namespace) -> Broker:
     if args.kafka:
         return KafkaBroker(warehouse.spark, args.kafka)
-    return FolderBroker(warehouse.spark, warehouse.topic_root)
+    return TopicFolder(warehouse.spark, warehouse.topic_root)
 
 
 def _scope(warehouse: Warehouse, args: Namespace) -> Scope:
@@ -79,12 +83,13 @@ def migrate(warehouse: Warehouse, args: Namespace) -> Report:
 
 
 def ingest(warehouse: Warehouse, args: Namespace) -> Report:
-    """Stream the event topics into the fact table, recording the job's own metrics."""
-    broker = _broker(warehouse, args)
-    if args.kafka and args.from_commits:
-        starts = recovery.start_offsets(_read(warehouse, "offset_polls", args.from_commits))
-        broker = broker.starting_at(recovery.record_recovery(warehouse, starts))
-    ingestion = Ingest(warehouse, broker, Lateness(args.disorder_seconds, args.lateness_seconds), name=args.name)
+    """Stream the event topics into the fact table, publishing the job's own offsets and metrics."""
+    broker, lateness = _broker(warehouse, args), Lateness(args.disorder_seconds, args.lateness_seconds)
+    if args.from_commits is not None:
+        polls = _read(warehouse, "offset_polls", args.from_commits) if args.from_commits else warehouse.read("offset_polls")
+        broker = broker.starting_at(recovery.record_recovery(warehouse, recovery.start_offsets(polls)))
+    batches = {"flush_seconds": args.flush_seconds, "batch_bytes": args.batch_bytes}
+    ingestion = Ingest(warehouse, broker, lateness, name=args.name, **batches)
     job = ingestion.job()
     record_progress(ingestion, job)
     _stream(job, args)
@@ -111,7 +116,7 @@ def live(warehouse: Warehouse, args: Namespace) -> Report:
 def traffic(warehouse: Warehouse, args: Namespace) -> Report:
     """Measure the records per minute on each event topic."""
     _stream(traffic_monitor(warehouse, _broker(warehouse, args).stream()), args)
-    return Report(warehouse.read(TRAFFIC_TABLE))
+    return Report(topic_traffic(warehouse))
 
 
 def status(warehouse: Warehouse, args: Namespace) -> Report:
@@ -139,6 +144,18 @@ def verify(warehouse: Warehouse, args: Namespace) -> Report:
     return Report(Archives(warehouse.spark, warehouse.archive_root, args.archives).verify(), failure="verdict != 'ok'")
 
 
+def retire(warehouse: Warehouse, args: Namespace) -> Report:
+    """Archive old runs, verify the archives and remove the runs from the fact table."""
+    states = retire_runs(warehouse, Scope(args.namespace, args.run), timedelta(hours=args.age_hours))
+    return Report(states, failure="state = 'archive_failed'")
+
+
+def restore(warehouse: Warehouse, args: Namespace) -> Report:
+    """Put archived runs back into the fact table as they were."""
+    archives = Archives(warehouse.spark, warehouse.archive_root, args.archives)
+    return Report(restore_runs(warehouse.facts, archives, Scope(args.namespace, args.run)), failure="verdict != 'ok'")
+
+
 def replay(warehouse: Warehouse, args: Namespace) -> Report:
     """Send archives to the event topics again, in a fresh replay namespace."""
     archives = Archives(warehouse.spark, warehouse.archive_root, args.archives)
@@ -177,6 +194,11 @@ def batch(warehouse: Warehouse, args: Namespace) -> Report:
     return Report(steps, failure="batch_status = 'failed'")
 
 
+def quarantine(warehouse: Warehouse, args: Namespace) -> Report:
+    """Move the runs that fail a data test out of the fact table, then run a maintenance batch."""
+    return Report(quarantine_and_maintain(warehouse, args.batch_id), failure="batch_status = 'failed'")
+
+
 def resume(warehouse: Warehouse, args: Namespace) -> Report:
     """Continue all maintenance batches that stopped or failed."""
     batches = Maintenance(warehouse, export=not args.no_export).resume()
@@ -193,6 +215,16 @@ def collect(warehouse: Warehouse, args: Namespace) -> Report:
     return Report(Datasets.of(warehouse)["metric_current"])
 
 
+def health(warehouse: Warehouse, args: Namespace) -> Report:
+    """Collect the gauges of broker, processor, store and monitor, and whether each of them answered."""
+
+    def read(name: str) -> DataFrame:
+        is_own = name in ("raw_events", "rejections") or warehouse.table(name).exists
+        return warehouse.read(name) if is_own else read_input(warehouse.spark, args.readings, name)
+
+    return Report(collect_health(warehouse.table("metric_samples"), read))
+
+
 def chart(warehouse: Warehouse, args: Namespace) -> Report:
     """Show the data of a dashboard chart, by default for the latest live run."""
     filters = Filters(**{name: value for name in LIST_FILTERS + PERIOD_FILTERS if (value := getattr(args, name))})
@@ -215,6 +247,6 @@ def sql(warehouse: Warehouse, args: Namespace) -> Report:
     return Report(warehouse.spark.sql(args.statement))
 
 
-def unused(warehouse: Warehouse, args: Namespace) -> Report:
-    """List the files that a table no longer needs. They can be removed while no job is running."""
-    return Report(warehouse.table(args.table).unused_files())
+def compact(warehouse: Warehouse, args: Namespace) -> Report:
+    """Merge the small files that streaming has left in a table. Queries that are reading it then may fail."""
+    return Report(warehouse.spark.range(1).select(F.lit(warehouse.table(args.table).compact()).alias("rows_moved")))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ringside.dashboards.datasets import Datasets
 from ringside.dashboards.filters import NO_FILTERS, Filters
 from ringside.operators.grouping import union_all
+from ringside.sources.scratch import stage
 
 
 @dataclass(frozen=True)
@@ -142,8 +143,13 @@ def _alike(kind: type[Tile | Trend]) -> dict[Tile | Trend, list[Column]]:
 
 def all_tiles(datasets: Datasets, filters: Filters = NO_FILTERS) -> DataFrame:
     """The `value` of every tile for every run, so that dashboards can switch runs without computing anything."""
+    # A row that adds nothing gives every tile also to a run that has no other.
+    runs = stage(filters.apply(datasets.runs())).withColumns(dict.fromkeys(["kills", "damage", "wins"], F.lit(0)))
     return union_all(
-        filters.apply(datasets[tile.dataset]).groupBy("run_id").agg(*values).unpivot("run_id", None, "chart", "value")
+        union_all([filters.apply(datasets[tile.dataset]), runs])
+        .groupBy("run_id")
+        .agg(*values)
+        .unpivot("run_id", None, "chart", "value")
         for tile, values in _alike(Tile).items()
     )
 

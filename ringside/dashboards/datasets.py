@@ -13,7 +13,7 @@ from ringside.models.leaderboard import eligible_placement
 from ringside.models.scoring import Scoring
 from ringside.models.sessions import OCCUPANCY
 from ringside.monitoring.series import metric_current
-from ringside.plans.model_graph import Models
+from ringside.plans.model_graph import Models, with_update_time
 from ringside.plans.parallel import concurrently
 from ringside.schemas import SERVER
 from ringside.sources.warehouse import Warehouse
@@ -52,6 +52,10 @@ class Datasets:
         self._models.keep("settled_matches", "server_health")
         return self
 
+    def runs(self) -> DataFrame:
+        """The `run_id` of every run that the datasets cover, even if some have no row for it."""
+        return self._models.facts.select("run_id").distinct()
+
     def __getitem__(self, name: str) -> DataFrame:
         return _DEFINITIONS[name](self._models)
 
@@ -59,6 +63,6 @@ class Datasets:
         """Make every dataset available to `spark.sql` under its name, in place of any published before."""
 
         def register(name: str) -> None:
-            self[name].createOrReplaceTempView(name)
+            with_update_time(self[name]).createOrReplaceTempView(name)
 
         concurrently(self._spark, [partial(register, name) for name in DATASET_NAMES])

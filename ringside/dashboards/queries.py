@@ -62,8 +62,7 @@ def overall_player_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filtered_player_ranking(spark: SparkSession, data_dir: str, filters: Filters = FEATURED_MATCHES) -> DataFrame:
     """One ranking of all players over the live matches that `filters` select."""
-    leaderboard = match_leaderboard(read_live_facts(spark, data_dir), Scoring.in_folder(spark, data_dir))
-    return reports.filtered_ranking(leaderboard, filters)
+    return reports.filtered_ranking(read_live_facts(spark, data_dir), Scoring.in_folder(spark, data_dir), filters)
 
 
 def leaderboard_rescore(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 from ringside.dashboards.charts import STANDINGS_COLUMNS
 from ringside.dashboards.filters import NO_FILTERS, Filters
 from ringside.models.declarations import dim_servers, match_definitions
-from ringside.models.leaderboard import TOTALS, badge, eligible_placement, number_in_match, standing_order, standings
+from ringside.models.leaderboard import (
+    TOTALS,
+    badge,
+    eligible_placement,
+    match_leaderboard,
+    number_in_match,
+    standing_order,
+    standings,
+)
 from ringside.models.matches import decided_matches, is_complete, outcome_totals, player_results
-from ringside.models.scoring import DEFAULT_KILL_POINTS, default_points
+from ringside.models.scoring import DEFAULT_KILL_POINTS, Scoring, default_points
 from ringside.models.servers import occupied_servers, server_samples, server_windows, window_counts
 from ringside.models.sessions import OCCUPANCY, current_sessions
 from ringside.operators.grouping import tally
 from ringside.operators.joins import attach
-from ringside.schemas import PLAYER_MATCH, RUN, SERVER
+from ringside.schemas import MATCH, PLAYER_MATCH, RUN, SERVER, WINDOW
+from ringside.sources.scratch import stage
 
 STANDINGS_ROWS = 100
 
@@ -62,9 +71,12 @@ def top_standings(leaderboard: DataFrame, rows: int = STANDINGS_ROWS) -> DataFra
     return placed.withColumn("average_placement", eligible_placement()).select("run_id", "position", *STANDINGS_COLUMNS)
 
 
-def filtered_ranking(leaderboard: DataFrame, filters: Filters = NO_FILTERS) -> DataFrame:
-    """One ranking of all players over the selected matches."""
-    return standings(filters.apply(leaderboard), within=[]).select("player_id", "matches", *TOTALS, "rank")
+def filtered_ranking(facts: DataFrame, scoring: Scoring, filters: Filters = NO_FILTERS) -> DataFrame:
+    """One ranking of all players over the selected matches. Only those are settled."""
+    facts = filters.apply(facts)
+    selected = stage(filters.apply(match_definitions(facts)).select(*MATCH))
+    ranking = standings(match_leaderboard(facts, scoring, only=selected), within=[])
+    return ranking.select("player_id", "matches", *TOTALS, "rank")
 
 
 def rescored(leaderboard: DataFrame) -> DataFrame:
@@ -94,17 +106,12 @@ def final_placements(matches: DataFrame) -> DataFrame:
 def server_current_state(facts: DataFrame) -> DataFrame:
     """Each defined server's present sessions, with the latency and packet loss of its latest window."""
     measures = ["latency_p95_ms", "packet_loss_pct"]
-    latest = (
-        server_windows(server_samples(facts))
-        .groupBy(*SERVER)
-        .agg(
-            F.max("window_start").alias("latest_window_start"),
-            *(F.max_by(name, "window_start").alias(name) for name in measures),
-        )
-    )
+    samples = server_samples(facts)
+    last_windows = samples.where(F.size("latency_ms") > 0).groupBy(*SERVER).agg(F.max("window_start").alias("window_start"))
+    latest = server_windows(attach(samples, last_windows, WINDOW, "semi"))
     servers = occupied_servers(dim_servers(match_definitions(facts)), current_sessions(facts))
     return servers.join(latest, SERVER).select(
-        "run_id", "server_id", "region", *OCCUPANCY, "latest_window_start", *measures
+        "run_id", "server_id", "region", *OCCUPANCY, F.col("window_start").alias("latest_window_start"), *measures
     )
 
 

@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
-import json
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringside.functions import ColumnOrName, struct_of
+from ringside.functions.text import matches_fully
 from ringside.functions.time import UTC_MICROS
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# An event is an object, its payload, a list in that, and the objects of the list.
+_EVENT_DEPTH = 4
+# Escapes of characters that JSON can also hold as they are: all but controls, quotes, backslashes and half pairs.
+_NEEDLESS_ESCAPES = r"(?i:\\u(?!d[89a-f]|00[01]|0022|005c)\p{XDigit}{4}|\\ud[89ab]\p{XDigit}{2}\\ud[c-f]\p{XDigit}{2})++"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _container(depth: int) -> str:
+    """A pattern for an object or an array, with others inside it down to `depth` levels in all."""
+    inner = f"|{_container(depth - 1)}" if depth > 1 else ""
+    return rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++{inner})*+[\]}}]'
+
 
 def with_parsed(rows: DataFrame, **columns: ColumnOrName) -> DataFrame:
     """Add costly `columns` so that each is computed once per row.
@@ -34,6 +47,29 @@ def with_document(rows: DataFrame, text: ColumnOrName) -> DataFrame:
     return with_parsed(rows, sealed=sealed).withColumn("document", document).drop("sealed")
 
 
+def with_top_level_strings(rows: DataFrame, text: ColumnOrName, *names: str) -> DataFrame:
+    """Add the named members of `text` if all of it is one JSON object and they are strings, and otherwise null.
+
+    Unlike a variant, this allows repeated keys. The text is sealed as in `with_document`.
+    """
+    seal, members = F.xxhash64(text).cast("string"), ", ".join(f"{name}: variant" for name in names)
+    sealed = F.concat(F.lit("["), text, F.lit(',{"seal":'), seal, F.lit("}]"))
+    parsed = with_parsed(rows, sealed=F.from_json(sealed, f"array<struct<{members}, seal: string>>", _STRICT))
+    whole = F.when(F.get("sealed", 1)["seal"] == seal, F.get("sealed", 0))
+    strings = {name: _if_string(whole[name]) for name in names}
+    return parsed.withColumns(strings).drop("sealed")
+
+
+def _if_string(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def inner_object(text: ColumnOrName) -> Column:
+    """The first object inside the JSON object `text`, spelled exactly as it is there; null if there is none."""
+    found = F.regexp_extract(text, rf'\A\s*+\{{(?:{_STRING}|[^"{{]++)*+({_container(_EVENT_DEPTH - 1)})', 1)
+    return F.nullif(found, F.lit(""))
+
+
 def member(document: ColumnOrName, path: str) -> Column:
     """The value at a dotted `path` of a variant; null if it is absent or JSON null."""
     value = F.try_variant_get(document, f"$.{path}", "variant")
@@ -42,8 +78,7 @@ def member(document: ColumnOrName, path: str) -> Column:
 
 def string_member(document: ColumnOrName, path: str) -> Column:
     """The value at `path` if it is a JSON string, else null."""
-    value = member(document, path)
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return _if_string(member(document, path))
 
 
 def number_member(document: ColumnOrName, path: str) -> Column:
@@ -76,35 +111,49 @@ def sorted_labels(text: ColumnOrName) -> Column:
 
 
 def canonical_json(text: ColumnOrName) -> Column:
-    """JSON text made compact, with keys sorted at every depth and every number spelled as it was.
+    """An event's JSON made compact, with keys sorted at every depth and every number spelled as it was.
 
-    This is the library's one Python function on executors: Spark's JSON writers respell numbers
-    (`686.0` becomes `686`, long fractions are cut), and an archive must not change values.
+    Spark's JSON writers respell numbers (`686.0` becomes `686`, long fractions are cut), and an archive must not
+    change values. So the members are cut out as text and put in order. Text that is no such object stays as it is.
     """
 
-    def rewrite(texts: pa.Array) -> pa.Array:
-        # Numbers are kept as bytes, which no other JSON value decodes to.
-        decode = json.JSONDecoder(parse_float=str.encode, parse_int=str.encode).decode
-        quote, constant = json.encoder.encode_basestring, {True: "true", False: "false", None: "null"}.get
+    def ordered(compact: Column) -> Column:
+        is_event = matches_fully(compact, rf"(?=\{{){_container(_EVENT_DEPTH)}")
+        return F.when(is_event, _ordered(compact, _EVENT_DEPTH))
+
+    compact = F.regexp_replace(_unescaped(text), rf'((?:{_STRING}|[^"\s]++)*+)\s*+', "$1")
+    return F.coalesce(_let(compact, ordered), text)
+
+
+def _unescaped(text: ColumnOrName) -> Column:
+    def plain(part: Column) -> Column:
+        units = F.unhex(F.replace(part, F.lit("\\u")))
+        return F.when(part.startswith("\\u") & (F.length(part) > 2), F.decode(units, "UTF-16BE")).otherwise(part)
+
+    parts = F.regexp_extract_all(text, F.lit(rf"(?s){_NEEDLESS_ESCAPES}|\\.?|[^\\]++"), 0)
+    return F.when(F.contains(text, F.lit("\\u")), F.array_join(F.transform(parts, plain), "")).otherwise(F.concat(text))
+
 
-        def spell_object(members: dict) -> str:
-            spelled = [f"{quote(key)}:{spell[type(members[key])](members[key])}" for key in sorted(members)]
-            return "{" + ",".join(spelled) + "}"
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with `value` computed only once."""
+    return F.get(F.transform(F.array(value), use), 0)
 
-        def spell_array(items: list) -> str:
-            return "[" + ",".join([spell[type(item)](item) for item in items]) + "]"
 
-        scalars = {str: quote, bytes: bytes.decode, bool: constant, type(None): constant}
-        spell = {dict: spell_object, list: spell_array, **scalars}
+def _ordered(container: Column, depth: int) -> Column:
+    """A compact object or array with all keys in order. A member sorts as its key does, since that comes first."""
+    nested = f"|{_container(depth - 1)}" if depth > 1 else ""
+    inside = F.substring(container, F.lit(2), F.length(container) - 2)
+    items = F.regexp_extract_all(inside, F.lit(rf'(?:{_STRING}|[^"\[{{,]++{nested})++'), 0)
 
-        def canonical(original: str) -> bytes:
-            try:
-                value = decode(original)
-                # Half a surrogate pair has no UTF-8 form and goes back to being an escape.
-                return spell[type(value)](value).encode(errors="backslashreplace")
-            except (ValueError, RecursionError):
-                return original.encode()
+    def with_ordered_value(item: Column) -> Column:
+        key = F.regexp_extract(item, rf"\A(?:{_STRING}:)?", 0)
+        value = _let(F.substr(item, F.length(key) + 1), lambda one: _ordered(one, depth - 1))
+        holds_object = item.endswith("}") | item.endswith("]") & item.contains("}")
+        return F.when(holds_object, F.concat(key, value)).otherwise(item)
 
-        return pa.array([None if one is None else canonical(one) for one in texts.to_pylist()], pa.string())
+    def joined(parts: Column) -> Column:
+        as_object = F.concat(F.lit("{"), F.array_join(F.sort_array(parts), ","), F.lit("}"))
+        as_array = F.concat(F.lit("["), F.array_join(parts, ","), F.lit("]"))
+        return F.when(container.startswith("{"), as_object).otherwise(as_array)
 
-    return F.arrow_udf(rewrite, "string")(text)
+    return _let(F.transform(items, with_ordered_value) if depth > 1 else items, joined)

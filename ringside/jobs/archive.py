@@ -7,9 +7,11 @@ without one is not an archive.
 
 from __future__ import annotations
 
+import posixpath
 from datetime import datetime
 from functools import cached_property, partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,14 +26,15 @@ from ringside.models.events import is_pending
 from ringside.operators.joins import attach
 from ringside.plans.parallel import concurrently
 from ringside.schemas import POSITION, RUN, TABLE_SCHEMAS
-from ringside.sources.files import Files, unique_name
+from ringside.sources.files import Files, path_of, unique_name
 from ringside.sources.warehouse import Warehouse
 
 FORMAT_VERSION = 1
 ARCHIVE_ORDER = [*POSITION, "event_id"]
 
 # A file is hashed in one piece, so it has to stay far below a task's memory.
-_MAX_ROWS_PER_FILE = 500_000
+MAX_FILE_BYTES = 128 * 1024 * 1024
+_USUAL_ROWS_PER_FILE = 500_000
 # The token alone would not do: it hashes namespace and run with nothing between them.
 _FOLDERS = ["run", "origin"]
 _MANIFEST_SCHEMA = """
@@ -65,34 +68,45 @@ class Archives:
 
     @cached_property
     def manifests(self) -> DataFrame:
-        """One row per archive: what its manifest states, and its `folder`."""
+        """What each manifest states, and its `folder`."""
         return self._reader("json").schema(_MANIFEST_SCHEMA).json(self.path, multiLine=True).select("*", _folder())
 
+    def _folders(self) -> DataFrame:
+        """The `folder` of every manifest file. A scan would miss the empty ones, so this is Spark's listing."""
+        folders = {posixpath.dirname(path_of(file)) for file in self.manifests.inputFiles()}
+        return self.spark.createDataFrame(pa.table({"folder": pa.array(sorted(folders), pa.string())}))
+
     def _rows(self, skip_unreadable: bool = False) -> DataFrame:
         reader = self._reader("parquet", skip_unreadable).schema(TABLE_SCHEMAS["raw_events"])
         return reader.parquet(self.path).select("*", _folder())
 
-    def facts(self) -> DataFrame:
-        """The archived facts, without those that a job wrote before it stopped short of its manifests."""
-        rows = self._rows()
-        abandoned = rows.select("folder").distinct().join(self.manifests, "folder", "anti")
-        return attach(rows, abandoned, ["folder"], "anti").drop("folder")
+    def facts(self, only: DataFrame | None = None) -> DataFrame:
+        """The facts of all archives, or `only` of those in some `folder`s, which were found intact."""
+        folders = self._folders() if only is None else only.select("folder")
+        return attach(self._rows(skip_unreadable=only is not None), folders, ["folder"], "semi").drop("folder")
+
+    @cached_property
+    def contents(self) -> DataFrame:
+        """The `path`, `length` and `content` of each data file. One that cannot be read counts as missing."""
+        return self._reader("parquet", skip_unreadable=True).format("binaryFile").load(self.path)
 
-    def checksums(self, skip_unreadable: bool = False) -> DataFrame:
-        """Per `folder`, the names and SHA-256 of the data `files` as they are now."""
-        contents = self._reader("parquet", skip_unreadable).format("binaryFile").load(self.path)
+    def checksums(self) -> DataFrame:
+        """Per `folder`, the names and SHA-256 of the data `files`."""
         file = struct_of(name="_metadata.file_name", sha256=F.sha2("content", 256))
-        hashed = contents.select(_folder(), file.alias("file"))
+        hashed = self.contents.select(_folder(), file.alias("file"))
         return hashed.groupBy("folder").agg(F.sort_array(F.collect_list("file")).alias("files"))
 
     def verify(self) -> DataFrame:
         """Each archive's `verdict`, from its manifest and files alone: `ok`, or the first kind of damage found."""
-        # A file that cannot be read counts as missing, so that one bad archive does not stop the check of the others.
-        found_in_files = (partial(read, skip_unreadable=True) for read in (self.checksums, self._rows))
-        manifests, checksums, rows = concurrently(self.spark, [lambda: self.manifests, *found_in_files])
+        # Unreadable files are skipped, so that one bad archive does not stop the check of the others.
+        listings = [lambda: self.manifests, self.checksums, partial(self._rows, skip_unreadable=True)]
+        manifests, checksums, rows = concurrently(self.spark, listings)
         counts = rows.groupBy("folder", *RUN).agg(F.count("*").alias("found_rows"))
         files = checksums.withColumnRenamed("files", "found_files")
-        found = manifests.join(files, "folder", "left").join(counts, ["folder", *RUN], "left")
+        stated = self._folders().join(manifests, "folder", "left")
+        held = counts.groupBy("folder").agg(F.min(F.struct(*RUN)).alias("held"))
+        found = stated.join(files, "folder", "left").join(counts, ["folder", *RUN], "left").join(held, "folder", "left")
+        named = found.withColumns({name: F.coalesce(name, f"held.{name}") for name in RUN})
         damage = {
             "unreadable manifest": ~F.col("format_version").eqNullSafe(FORMAT_VERSION),
             "path mismatch": F.exists("files.name", lambda name: ~matches_fully(name, r"(?!\.\.?\z)[^/\\]+")),
@@ -100,7 +114,7 @@ class Archives:
             "count mismatch": ~F.col("rows").eqNullSafe(F.col("found_rows")),
         }
         verdict = first_match((applies, name) for name, applies in damage.items()).otherwise("ok")
-        return found.select(
+        return named.select(
             *RUN,
             run_token().alias("run_token"),
             F.col("rows").alias("manifest_rows"),
@@ -128,18 +142,33 @@ class Archives:
         return described.join(held, "folder").drop("folder")
 
 
-def archive_runs(facts: DataFrame, root: str, now: datetime | None = None) -> Archives:
-    """Archive every run of `facts`, pending late ones included. A large run is written by many tasks, in order."""
-    now = now or utc_now()
-    folder = f"{root}/{unique_name()}/date={now:%Y-%m-%d}"
-    (
+def _write_data(facts: DataFrame, root: str, now: datetime, max_file_bytes: int) -> Archives:
+    """Spark bounds a file only in rows. If one comes out too large, all are written again with fewer rows each."""
+    spark, rows_per_file = facts.sparkSession, _USUAL_ROWS_PER_FILE
+    ordered = (
         _with_folder_names(facts.repartitionByRange(*RUN, *ARCHIVE_ORDER))
         .withColumn("envelope", canonical_json("envelope"))
         .sortWithinPartitions(*_FOLDERS, *ARCHIVE_ORDER)
-        .write.option("maxRecordsPerFile", _MAX_ROWS_PER_FILE)
-        .parquet(folder, partitionBy=_FOLDERS, compression="zstd")
     )
-    archives = Archives(facts.sparkSession, root, folder)
+    while True:
+        made = f"{root}/{unique_name()}"
+        archives = Archives(spark, root, f"{made}/date={now:%Y-%m-%d}")
+        writer = ordered.write.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(archives.path, partitionBy=_FOLDERS, compression="zstd")
+        largest = archives.contents.select(F.max(F.struct("length", "path"))).first()[0]
+        if largest is None or largest.length <= max_file_bytes or rows_per_file == 1:
+            return archives
+        rows = spark.read.parquet(largest.path).count()
+        rows_per_file = max(rows * max_file_bytes // (2 * largest.length), 1)
+        Files(spark, made).delete(made)
+
+
+def archive_runs(
+    facts: DataFrame, root: str, now: datetime | None = None, max_file_bytes: int = MAX_FILE_BYTES
+) -> Archives:
+    """Archive every run of `facts`, pending late ones included. A large run is written by many tasks, in order."""
+    now = now or utc_now()
+    archives = _write_data(facts, root, now, max_file_bytes)
 
     # Rows are counted at the source, so that verification also notices any that the write lost.
     runs = _with_folder_names(facts.groupBy(*RUN).agg(F.count("*").alias("rows")))
@@ -150,8 +179,8 @@ def archive_runs(facts: DataFrame, root: str, now: datetime | None = None) -> Ar
         F.lit(FORMAT_VERSION).alias("format_version"), *RUN, "rows", "files", F.lit(now).alias("archived_at"), *_FOLDERS
     )
     tasks = facts.sparkSession.sparkContext.defaultParallelism
-    manifests.repartition(tasks).write.mode("append").options(**UTC_MICROS).partitionBy(*_FOLDERS).json(folder)
-    return archives
+    manifests.repartition(tasks).write.mode("append").options(**UTC_MICROS).partitionBy(*_FOLDERS).json(archives.path)
+    return Archives(facts.sparkSession, root, archives.path)
 
 
 def archive_warehouse(warehouse: Warehouse, scope: Scope = EVERYTHING) -> Archives:

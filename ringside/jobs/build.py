@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ringside.functions.time import utc_now
 from ringside.jobs.history import HISTORY_TABLE, update_history
-from ringside.plans.model_graph import Models
+from ringside.plans.model_graph import Models, with_update_time
 from ringside.plans.parallel import concurrently
 from ringside.quality.suite import run_suite
 from ringside.sources.warehouse import Warehouse
@@ -28,11 +28,9 @@ def build_models(warehouse: Warehouse, now: datetime | None = None) -> Models:
     now = now or utc_now()
 
     def publish(name: str, rows: DataFrame) -> DataFrame:
-        if name in PRESENTATION_MODELS and "mart_updated_at" not in rows.columns:
-            rows = rows.withColumn("mart_updated_at", F.lit(now))
-        return warehouse.table(name).overwrite(rows)
+        return warehouse.table(name).overwrite(with_update_time(rows, now) if name in PRESENTATION_MODELS else rows)
 
-    models, replaced = Models.of(warehouse).keep("settled_matches"), [*CORE_MODELS, *PRESENTATION_MODELS]
+    models, replaced = Models.of(warehouse).parse_once().keep("settled_matches"), [*CORE_MODELS, *PRESENTATION_MODELS]
     for name in replaced:
         models.keep(name, store=partial(publish, name))
     concurrently(
@@ -52,4 +50,4 @@ def check_models(warehouse: Warehouse, models: Models) -> DataFrame:
 
 def model_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The model tables that have been built, by name."""
-    return {name: warehouse.read(name) for name in MODEL_TABLES if warehouse.table(name).version}
+    return {name: warehouse.read(name) for name in MODEL_TABLES if warehouse.table(name).exists}

@@ -19,7 +19,7 @@ from ringside.models.freshness import recent_metrics
 from ringside.models.scoring import Scoring
 from ringside.operators.grouping import inventory, latest_time, tally
 from ringside.operators.joins import in_runs
-from ringside.plans.model_graph import Models
+from ringside.plans.model_graph import Models, with_update_time
 from ringside.plans.parallel import concurrently
 from ringside.sources.files import Files, unique_name
 from ringside.sources.scratch import stage
@@ -76,7 +76,7 @@ def _write_sources(warehouse: Warehouse, scope: Column, generated_at: datetime |
         if name == METRIC_SOURCE:
             rows = recent_metrics(metrics, generated_at, METRIC_SPAN_SECONDS)
         else:
-            rows = getattr(models, name)
+            rows = with_update_time(getattr(models, name), generated_at)
         rows, path = rows.withColumn("snapshot_generated_at", F.lit(generated_at)), f"{folder}/{name}"
         if by_run and name in RUN_SOURCES:
             rows.withColumn("run", run_token()).write.options(**CSV_OPTIONS).partitionBy("run").csv(path)

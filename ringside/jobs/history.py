@@ -21,6 +21,6 @@ def update_history(history: Table, matches: DataFrame, built_at: datetime) -> No
     build does not produce stay, so a match that has fallen back to provisional keeps its last result.
     """
     results = player_results(matches.where(is_complete()), "status").withColumn("built_at", F.lit(built_at))
-    if history.version:
+    if history.exists:
         results = stage(results)
     history.replace(results.select("player_match_key"), results)

@@ -1,7 +1,8 @@
 """Maintenance: pin a live run, archive it, reconcile it, build and test the models, and export it.
 
 Every step works on a set of batches, so resuming a thousand stopped batches takes as many passes
-over the facts as running one. All progress is in the ledger, and any step can be repeated.
+over the facts as running one, yet one run that fails does not fail the others. All progress
+is in the ledger, and any step can be repeated.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from ringside.functions.json import json_object
 from ringside.jobs.archive import archive_runs
 from ringside.jobs.build import build_models, check_models
 from ringside.jobs.export import export_each_run
+from ringside.jobs.isolation import isolating_failures
 from ringside.jobs.ledger import STEPS, Ledger, step_number
 from ringside.jobs.reconcile import admit_pending
 from ringside.jobs.scope import Scope
@@ -40,6 +42,10 @@ def _outcomes(runs: DataFrame, result: Column, failure_type: Column | None = Non
     return runs.select("run_id", result.alias("result"), failure_type.cast("string").alias("failure_type"))
 
 
+def _failed(runs: DataFrame, error: Exception) -> DataFrame:
+    return _outcomes(runs, F.lit(None), F.lit(type(error).__name__))
+
+
 class Maintenance:
     """Maintenance of `warehouse`. Without `export`, that step is recorded as disabled and writes nothing."""
 
@@ -47,7 +53,7 @@ class Maintenance:
         self.warehouse = warehouse
         self.export = export
         self.ledger = Ledger(warehouse.table("batch_runs"))
-        self._built: dict[int, Models] = {}
+        self._built: dict[int | None, Models] = {}
 
     def run(self, batch_id: str | None = None) -> DataFrame:
         """Take a batch, by default a new one, through all steps that it has not done. Returns its report."""
@@ -69,7 +75,7 @@ class Maintenance:
 
     def resume(self) -> DataFrame:
         """Continue every batch that has not succeeded. Returns all batches with their status before and after."""
-        before = self.ledger.batches()
+        before = stage(self.ledger.batches().select("batch_id", "run_id", "status", "next_step"))
         unfinished = self._unfinished(F.lit(True))
         unpinned = unfinished.where(F.isnull("run_id"))
         if not unpinned.isEmpty():
@@ -121,14 +127,9 @@ class Maintenance:
             "reconcile": self._reconcile,
             "models": self._build_and_test,
             "export": self._export,
-            "finish": lambda runs: _outcomes(runs, F.lit(None)),
+            "finish": lambda runs: _outcomes(runs, F.lit(None).cast("string")),
         }
-        runs = batches.select("run_id").distinct()
-        try:
-            return recorded(work[step](runs))
-        except Exception as error:
-            log.exception("the maintenance step %s failed", step)
-            return recorded(_outcomes(runs, F.lit(None), F.lit(type(error).__name__)))
+        return recorded(isolating_failures(batches.select("run_id").distinct(), work[step], _failed))
 
     def _start(self, batch_id: str) -> None:
         try:
@@ -150,16 +151,21 @@ class Maintenance:
     def _reconcile(self, runs: DataFrame) -> DataFrame:
         scope = is_live() & in_runs(runs)
         pending = self.warehouse.facts.read().where(scope & is_pending())
+        corrected = stage(tally(["run_id"], runs, pending.selectExpr("run_id", "true AS late_rows_corrected")))
         admit_pending(self.warehouse.facts, scope)
-        corrected = tally(["run_id"], runs, pending.selectExpr("run_id", "true AS late_rows_corrected"))
         return _outcomes(corrected, F.struct("late_rows_corrected"))
 
     def _build_and_test(self, runs: DataFrame) -> DataFrame:
         # A retry builds again only if the build broke off or the facts have changed since.
-        version = self.warehouse.facts.version
-        if version not in self._built:
-            self._built = {version: build_models(self.warehouse)}
-        failed_tests = check_models(self.warehouse, self._built[version]).where("NOT passed").count()
+        state = self.warehouse.facts.changed_at()
+        try:
+            if state not in self._built:
+                self._built = {state: build_models(self.warehouse)}
+            failed_tests = check_models(self.warehouse, self._built[state]).where("NOT passed").count()
+        except Exception as error:
+            # All runs share the build, so trying it for fewer of them would not help.
+            log.exception("building the models failed")
+            return _failed(runs, error).withColumn("result", F.lit(None).cast("string"))
         result = struct_of(returncode=F.lit(int(failed_tests > 0)), failed_tests=F.lit(failed_tests))
         return _outcomes(runs, result, F.lit(ChecksFailed.__name__ if failed_tests else None))
 

@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 from ringside.errors import ReplayRefused
 from ringside.functions.time import utc_now
-from ringside.jobs import archive, build, export, reconcile, replay, status
+from ringside.jobs import archive, build, export, quarantine, reconcile, replay, retirement, status
 from ringside.jobs.backfill import backfill_leaderboard
 from ringside.jobs.maintenance import Maintenance
 from ringside.jobs.migrate import migrate
 from ringside.jobs.scope import Scope
 from ringside.models.events import is_live
 from ringside.models.scoring import SCORING_TABLES, Scoring
-from ringside.operators.grouping import inventory, latest_time
-from ringside.schemas import LIVE, PLAYER_MATCH
-from ringside.sources.brokers import FolderBroker
+from ringside.operators.grouping import inventory, latest_time, tally
+from ringside.schemas import LIVE, PLAYER_MATCH, RUN
+from ringside.sources.brokers import TopicFolder
 from ringside.sources.inputs import read_facts, read_records
 from ringside.sources.warehouse import Warehouse
 from ringside.wire.decode import describe
@@ -63,6 +63,11 @@ def maintenance_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return Maintenance(Warehouse.copy_of(spark, data_dir, "batch_runs", *MODEL_INPUTS)).resume()
 
 
+def quarantine_failing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which runs were set aside for failing data tests, and how maintenance then went for the rest."""
+    return quarantine.quarantine_and_maintain(Warehouse.copy_of(spark, data_dir, "batch_runs", *MODEL_INPUTS))
+
+
 def reconcile_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """What admitting all pending late facts did to each match."""
     return reconcile.reconcile(Warehouse.copy_of(spark, data_dir, "raw_events").facts)
@@ -78,6 +83,20 @@ def archive_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.archive_warehouse(Warehouse.copy_of(spark, data_dir, "raw_events")).summary()
 
 
+def retire_old_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's rows in the archives, in the facts after old runs were retired, and in a copy that got them back."""
+    warehouse = Warehouse.copy_of(spark, data_dir, "raw_events")
+    states, archives = retirement.retire_runs(warehouse), archive.Archives(spark, warehouse.archive_root)
+    restored = Warehouse.scratch(spark, raw_events=warehouse.facts.source).facts
+    retirement.restore_runs(restored, archives)
+    places = {
+        "archived_rows": archives.facts(),
+        "rows_after_removal": warehouse.facts.read(),
+        "rows_after_restore": restored.read(),
+    }
+    return states.join(tally(RUN, *(rows.selectExpr(*RUN, f"true AS {name}") for name, rows in places.items())), RUN)
+
+
 def _audit_time(facts: DataFrame) -> datetime:
     """An hour after the newest fact, so that no stored event seems to come from the future."""
     return (latest_time(facts, "processed_at") or utc_now()) + timedelta(hours=1)
@@ -86,7 +105,7 @@ def _audit_time(facts: DataFrame) -> datetime:
 def replay_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records emitted by replaying archives of all live runs into the audit namespace, unless that is in use."""
     warehouse, facts = Warehouse.copy_of(spark, data_dir), read_facts(spark, data_dir)
-    broker = FolderBroker(spark, warehouse.topic_root)
+    broker = TopicFolder(spark, warehouse.topic_root)
     archives = archive.archive_runs(facts.where(is_live()), warehouse.archive_root)
     try:
         replay.replay(archives, AUDIT_NAMESPACE, facts, broker, _audit_time(facts))

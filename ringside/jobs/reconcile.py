@@ -29,10 +29,10 @@ def reconcile(facts: Table, scope: Scope = EVERYTHING, now: datetime | None = No
     """Admit the pending facts in `scope`, and report each match's corrections and its status before and after."""
     before = scope.select(facts.read())
     corrections = stage(pending_per_match(before))
+    # Only a match with corrections can have had another status.
+    earlier = stage(decided_matches(before, only=corrections).select(*MATCH, F.col("status").alias("earlier")))
     admit_pending(facts, scope.condition(), now)
     after = decided_matches(facts.read().where(scope.condition()))
-    # Only a match with corrections can have had another status.
-    earlier = decided_matches(before, only=corrections).select(*MATCH, F.col("status").alias("earlier"))
     return after.join(corrections.join(earlier, MATCH, "left"), MATCH, "full").select(
         *MATCH,
         F.zeroifnull("pending_late").alias("late_rows_corrected"),

@@ -12,7 +12,6 @@ from ringside.models.events import with_fields
 from ringside.models.leaderboard import match_leaderboard
 from ringside.models.scoring import Scoring
 from ringside.operators.grouping import latest_time
-from ringside.operators.joins import matching
 from ringside.schemas import MATCH
 from ringside.sources.scratch import stage
 from ringside.sources.table import Table
@@ -42,13 +41,15 @@ def refresh_leaderboard(
 
     Returns the journal of those matches, each with its stored status and total score before and after.
     """
-    before = leaderboard.read()
-    journal = stage(changed_matches(facts, since or (latest_time(before, "mart_updated_at") or EPOCH) - OVERLAP))
-    rows = match_leaderboard(facts, scoring, only=journal).withColumn("mart_updated_at", F.lit(now or utc_now()))
-    leaderboard.replace(journal.select(*MATCH), rows)
+    since = since or (latest_time(leaderboard.read(), "mart_updated_at") or EPOCH) - OVERLAP
+    journal = stage(changed_matches(facts, since))
 
-    report = journal
-    for side, stored in (("before", before), ("after", leaderboard.read())):
+    def stored(side: str) -> DataFrame:
         figures = [F.max("status").alias(f"status_{side}"), F.sum("score").alias(f"score_{side}")]
-        report = report.join(matching(stored, journal, MATCH).groupBy(*MATCH).agg(*figures), MATCH, "left")
+        return stage(leaderboard.matching(journal, MATCH).groupBy(*MATCH).agg(*figures))
+
+    before = stored("before")
+    rows = match_leaderboard(facts, scoring, only=journal).withColumn("mart_updated_at", F.lit(now or utc_now()))
+    leaderboard.replace(journal.select(*MATCH), rows)
+    report = journal.join(before, MATCH, "left").join(stored("after"), MATCH, "left")
     return report.select(*journal.columns, "status_before", "status_after", "score_before", "score_after")

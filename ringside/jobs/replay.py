@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ringside.errors import ReplayRefused
 from ringside.functions import struct_of
 from ringside.functions.time import utc_now
-from ringside.jobs.archive import Archives, archive_runs
+from ringside.jobs.archive import ARCHIVE_ORDER, Archives, archive_runs
 from ringside.jobs.reconcile import admit_pending
 from ringside.jobs.scope import Scope
 from ringside.models.events import entity_id, is_live, with_fields
@@ -22,8 +22,9 @@ from ringside.models.leaderboard import match_leaderboard
 from ringside.models.scoring import Scoring
 from ringside.operators.grouping import tally
 from ringside.operators.joins import in_runs
-from ringside.schemas import POSITION, RUN
-from ringside.sources.brokers import Broker, FolderBroker
+from ringside.operators.running import with_rank
+from ringside.schemas import PARTITION, RUN
+from ringside.sources.brokers import Broker, TopicFolder
 from ringside.sources.files import unique_name
 from ringside.sources.scratch import stage
 from ringside.sources.warehouse import Warehouse
@@ -37,12 +38,17 @@ _COMPARED = ["kills", "damage", "placement", "score", "wins"]
 
 
 def as_replayed(archived: DataFrame, namespace: str, now: datetime) -> DataFrame:
-    """Archived facts as wire records of `namespace` that were emitted and arrive at `now`."""
+    """Archived facts as wire records of `namespace` that were emitted and arrive at `now`.
+
+    Each partition's records are numbered from 0 in their archived order, which decides which of them come late.
+    """
     emitted_at = now.isoformat(timespec="microseconds")
     # An archived envelope has sorted keys and no spacing, so it starts with this member.
     body = F.regexp_replace("envelope", r'\A\{"emitted_at":"[^"]*"', f'{{"emitted_at":"{emitted_at}"')
-    return with_fields(archived, "match_id", "server_id").select(
-        *POSITION,
+    ranked = with_rank(with_fields(archived, "match_id", "server_id"), PARTITION, [*ARCHIVE_ORDER, *RUN])
+    return ranked.select(
+        *PARTITION,
+        (F.col("rank") - 1).alias("kafka_offset"),
         F.lit(now).alias("ingested_at"),
         F.concat_ws(":", F.lit(namespace), "run_id", entity_id()).cast("binary").alias("record_key"),
         body.cast("binary").alias("body"),
@@ -60,13 +66,13 @@ def replay(archives: Archives, namespace: str, facts: DataFrame, broker: Broker,
     if not facts.where(Scope(namespace).condition()).isEmpty():
         raise ReplayRefused(f"the namespace {namespace} already holds facts")
     archives.require_intact()
-    broker.deliver(as_replayed(archives.facts(), namespace, now or utc_now()))
+    broker.deliver(broker.after_last(stage(as_replayed(archives.facts(), namespace, now or utc_now()))))
 
 
 def round_trip(warehouse: Warehouse, namespace: str, now: datetime | None = None) -> None:
     """Archive the live runs, replay them into `namespace`, ingest the records and reconcile that namespace."""
     facts, name = warehouse.facts.read(), f"replay-{unique_name()}"
-    broker = FolderBroker(warehouse.spark, f"{warehouse.stream_folder(name)}/topics")
+    broker = TopicFolder(warehouse.spark, f"{warehouse.stream_folder(name)}/topics")
     replay(archive_runs(facts.where(is_live()), warehouse.archive_root), namespace, facts, broker, now)
     Ingest(warehouse, broker, name=name).job().catch_up()
     admit_pending(warehouse.facts, Scope(namespace).condition())

@@ -2,6 +2,7 @@
 
 Parsing JSON is the dominant cost of every model, so callers name the event types and fields they
 need: the types become filters that run before the parser, and each envelope is parsed once.
+A job that needs many models calls `parse_once`, and all of them then read its columns.
 """
 
 from __future__ import annotations
@@ -18,18 +19,18 @@ from ringside.event_format import (
     INSTANT_FIELDS,
     MATCH_TOPIC,
     PAYLOAD_FIELDS,
-    TEXT,
     TOPIC_OF_TYPE,
     TYPES_OF_TOPIC,
     record,
 )
 from ringside.functions import ColumnOrName
-from ringside.functions.json import with_parsed
+from ringside.functions.json import inner_object, with_parsed
 from ringside.functions.logic import any_of
 from ringside.functions.text import hash_key
 from ringside.functions.time import floor_time, instant
 from ringside.operators.skew import spread
 from ringside.schemas import IDENTITY, LIVE, MATCH, POSITION
+from ringside.sources.scratch import stage
 
 WINDOW_SECONDS = 10
 
@@ -75,8 +76,8 @@ def visible(facts: DataFrame) -> DataFrame:
 def _parse(*names: str) -> Column:
     members = {name: ENVELOPE_FIELDS[name] for name in names if name in ENVELOPE_FIELDS}
     payload = {name: PAYLOAD_FIELDS[name] for name in names if name in PAYLOAD_FIELDS}
-    if payload or "payload" in names:
-        members["payload"] = record(payload) if payload else TEXT
+    if payload:
+        members["payload"] = record(payload)
     return F.from_json("envelope", record(members).data_type)
 
 
@@ -86,9 +87,20 @@ def _field(name: str) -> ColumnOrName:
     return instant(F.col(path)).alias(name) if name in INSTANT_FIELDS else path
 
 
+def parse_once(facts: DataFrame) -> DataFrame:
+    """The facts, written down with their envelopes parsed. Every model takes these in place of the stored ones."""
+    parsed = {"parsed": _parse(*ENVELOPE_FIELDS, *PAYLOAD_FIELDS), "payload": inner_object("envelope")}
+    return stage(spread(facts, "event_id").withColumns(parsed).drop("envelope"))
+
+
+def _is_parsed(facts: DataFrame) -> bool:
+    return "envelope" not in facts.columns
+
+
 def with_fields(facts: DataFrame, *names: str) -> DataFrame:
     """Add the named envelope and payload fields as typed columns; what is absent or unreadable is null."""
-    return with_parsed(spread(facts, "event_id"), parsed=_parse(*names)).select("*", *map(_field, names)).drop("parsed")
+    parsed = facts if _is_parsed(facts) else with_parsed(spread(facts, "event_id"), parsed=_parse(*names))
+    return parsed.select("*", *map(_field, names)).drop("parsed", "payload")
 
 
 def pending_per_match(facts: DataFrame) -> DataFrame:
@@ -116,18 +128,22 @@ def _may_be_of(*event_types: str) -> Column:
 
 def typed_events(facts: DataFrame, event_types: Sequence[str], *names: str) -> DataFrame:
     """The visible facts of these types, with `event_type` and the named fields in place of the envelope."""
-    events = with_fields(visible(facts).where(_may_be_of(*event_types)), "event_type", *names)
+    sifted = facts if _is_parsed(facts) else facts.where(_may_be_of(*event_types))
+    events = with_fields(visible(sifted), "event_type", *names)
     return events.where(F.col("event_type").isin(*event_types)).drop("envelope")
 
 
 def curated_events(facts: DataFrame) -> DataFrame:
     """Every visible fact with its envelope flattened and a surrogate key. Only fields that are read get parsed."""
-    names = ["event_type", "match_id", "server_id", "player_id", "sequence", "event_time", "emitted_at", "payload"]
-    parsed = spread(visible(facts), "event_id").withColumn("parsed", _parse(*names))
+    names = ["event_type", "match_id", "server_id", "player_id", "sequence", "event_time", "emitted_at"]
+    parsed = visible(facts)
+    if not _is_parsed(facts):
+        parsed = spread(parsed, "event_id").withColumns({"parsed": _parse(*names), "payload": inner_object("envelope")})
     return parsed.select(
         *IDENTITY,
         hash_key(*IDENTITY).alias("event_key"),
         *map(_field, names),
+        "payload",
         *POSITION,
         "ingested_at",
         "processed_at",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ringside.functions import ColumnOrName
 from ringside.models.matches import decided_matches, is_complete, player_results
 from ringside.models.scoring import Scoring
+from ringside.operators.joins import measured
 from ringside.operators.running import with_rank
 from ringside.schemas import MATCH, PLAYER_MATCH
 
@@ -61,10 +62,10 @@ def match_leaderboard(facts: DataFrame, scoring: Scoring, only: DataFrame | None
     return rank_players(decided_matches(facts, only), scoring)
 
 
-def standings(leaderboard: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Each player's totals over their leaderboard rows, ranked per `within`; with no columns, in one ranking."""
+def player_totals(leaderboard: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Each player's totals over their leaderboard rows, per `within`."""
     eligible_matches = F.sum("completed_eligible_matches")
-    totals = leaderboard.groupBy(*within, "player_id").agg(
+    return leaderboard.groupBy(*within, "player_id").agg(
         F.count("*").alias("matches"),
         eligible_matches.alias("eligible_matches"),
         *(F.sum(name).alias(name) for name in TOTALS),
@@ -72,4 +73,13 @@ def standings(leaderboard: DataFrame, within: Sequence[str]) -> DataFrame:
         F.avg(eligible_placement()).alias("average_placement"),
         badge(F.bool_and(is_complete()), F.bool_or(F.col("status") == "corrected")),
     )
-    return with_rank(totals, within, standing_order())
+
+
+def rank_totals(totals: DataFrame, within: Sequence[str]) -> DataFrame:
+    """`player_totals` with their `rank` per `within`; with no columns, in one ranking."""
+    return with_rank(measured(totals), within, standing_order())
+
+
+def standings(leaderboard: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The ranked totals of all players of a leaderboard."""
+    return rank_totals(player_totals(leaderboard, within), within)

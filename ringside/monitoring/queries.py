@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ringside.models.freshness import recent_metrics
-from ringside.monitoring import collector, delays, polls, series
+from ringside.monitoring import collector, delays, health, polls, series
 from ringside.sources.inputs import read_facts, read_input, read_metrics
 from ringside.sources.warehouse import Warehouse
 
@@ -17,6 +19,12 @@ def collect_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.read()
 
 
+def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gauges of broker, processor, store and monitor, and whether each of them answered."""
+    metrics = Warehouse.copy_of(spark, data_dir, "metric_samples").table("metric_samples")
+    return health.collect_health(metrics, partial(read_input, spark, data_dir))
+
+
 def persist_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events stored per second over the trailing minute, from the scraped size of the fact table."""
     return collector.gauge_rate(read_input(spark, data_dir, "scrape_samples"))

@@ -6,33 +6,62 @@ otherwise shuffles, splitting hot keys adaptively.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringside.operators.grouping import union_all
 from ringside.operators.skew import is_small
 from ringside.sources.scratch import stage
 
-MAX_PUSHED_RUNS = 2_000
+_SLOTS = 2**16
+
+
+class Sought(NamedTuple):
+    """A summary of bounded size of any number of wanted keys, as a filter that reaches the Parquet scan.
 
+    The keys are hashed to a fixed number of slots. Those that are alone in theirs are listed, and one range covers
+    the others. So the `condition` holds for every wanted key, and it `is_exact` if no range was needed.
+    """
 
-def _few_runs(wanted: DataFrame) -> list[str] | None:
-    runs = wanted.select("run_id").dropna().distinct().take(MAX_PUSHED_RUNS + 1)
-    return None if len(runs) > MAX_PUSHED_RUNS else [run.run_id for run in runs]
+    condition: Column
+    is_exact: bool
+    buckets: list[int]
+
+    @classmethod
+    def of(cls, wanted: DataFrame, key: str, bucket: Column | None = None) -> Sought:
+        """For the column `key`. `bucket` gives a key's partition, of which `buckets` then lists the wanted ones."""
+        keys = wanted.select(key).dropna()
+        slots = keys.groupBy(F.pmod(F.hash(key), F.lit(_SLOTS))).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+        buckets = keys.select((F.lit(0) if bucket is None else bucket).alias("bucket")).distinct()
+        shared = F.col("low") != F.col("high")
+        gathered = union_all([slots.select("low", "high"), buckets.where(F.lit(bucket is not None))]).select(
+            F.collect_list(F.when(~shared, F.col("low"))).alias("alone"),
+            F.min(F.when(shared, F.col("low"))).alias("low"),
+            F.max(F.when(shared, F.col("high"))).alias("high"),
+            F.collect_list("bucket").alias("buckets"),
+        )
+        outside = F.expr("filter(alone, one -> (one BETWEEN low AND high) IS NOT TRUE)")
+        alone, low, high, partitions = gathered.withColumn("alone", outside).toArrow().to_pylist()[0].values()
+        listed = F.col(key).isin(alone)
+        return cls(listed if low is None else listed | F.col(key).between(low, high), low is None, partitions)
 
 
 def in_runs(wanted: DataFrame) -> Column:
-    """Whether `wanted` has a row's `run_id`. Few runs become a list that reaches the scan, and many a join."""
-    runs = _few_runs(wanted)
-    return F.col("run_id").isin(stage(wanted.select("run_id").dropna().distinct()) if runs is None else runs)
+    """Whether `wanted` has a row's `run_id`."""
+    sought = Sought.of(wanted, "run_id")
+    if sought.is_exact:
+        return sought.condition
+    return sought.condition & F.col("run_id").isin(stage(wanted.select("run_id").dropna().distinct()))
 
 
 def prune_to_runs(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Let the scan of `rows` skip row groups without any run of `wanted`, provided those runs are few.
+    """Let the scan of `rows` skip what cannot hold any run of `wanted`.
 
     This only saves reading. Rows of other runs may remain, so a join has to follow.
     """
-    runs = None if "run_id" not in wanted.columns or is_small(rows) else _few_runs(wanted)
-    return rows if runs is None else rows.where(F.col("run_id").isin(runs))
+    return rows if "run_id" not in wanted.columns or is_small(rows) else rows.where(Sought.of(wanted, "run_id").condition)
 
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
@@ -50,11 +79,6 @@ def stored_keys(stored: DataFrame, rows: DataFrame, keys: list[str]) -> DataFram
     return known if is_small(known) else matching(known, rows, keys)
 
 
-def absent_from(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """The `rows` whose `keys` do not occur in `stored`."""
-    return rows.join(stored_keys(stored, rows, keys), keys, "anti")
-
-
 def measured(rows: DataFrame, against: DataFrame | None = None) -> DataFrame:
     """`rows` as a side for joins: written down, unless they, or the rows they are held `against`, are small.
 

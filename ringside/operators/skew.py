@@ -74,17 +74,19 @@ def by_group_size(
 
     By default rows weigh 1 and the limit is the session's. An explicit limit is checked even on
     small input. Without keys all rows form one heavy group.
+
+    Only the weights are counted at once and only heavy groups are written down. The light ones stay
+    a lazy plan, so a later filter still reaches their scan.
     """
     if not keys:
         return heavy(stage(rows))
     if limit is None and is_small(rows):
         return light(rows)
     limit = limit or max_group_rows(rows.sparkSession)
-    rows = stage(rows)
     weights = rows.groupBy(*keys).agg((F.count("*") if weight is None else F.sum(weight)).alias("_weight"))
-    too_heavy = weights.where(F.col("_weight") > limit).select(group_of(keys))
+    too_heavy = stage(weights.where(F.col("_weight") > limit).select(group_of(keys)))
     if too_heavy.isEmpty():
         return light(rows)
-    grouped, too_heavy = rows.select("*", group_of(keys)), stage(too_heavy)
+    grouped = rows.select("*", group_of(keys))
     light_rows, heavy_rows = (grouped.join(too_heavy, "_group", how).drop("_group") for how in ("anti", "semi"))
-    return light(light_rows).unionByName(heavy(heavy_rows))
+    return light(light_rows).unionByName(heavy(stage(heavy_rows)))

@@ -11,6 +11,7 @@ from threading import Lock
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringside.functions.time import utc_now
 from ringside.models import declarations, events, freshness, leaderboard, matches, servers, sessions
 from ringside.models.scoring import Scoring
 from ringside.plans.parallel import concurrently
@@ -20,6 +21,14 @@ from ringside.sources.warehouse import Warehouse
 
 Store = Callable[[DataFrame], DataFrame]
 
+# The models that are shown to people, who should see how fresh they are.
+MARTS = ["match_timeline", "recent_metrics", "match_leaderboard", "match_overview", "server_health", "run_freshness"]
+
+
+def with_update_time(mart: DataFrame, now: datetime | None = None) -> DataFrame:
+    """Add `mart_updated_at` unless the mart has its own."""
+    return mart if "mart_updated_at" in mart.columns else mart.withColumn("mart_updated_at", F.lit(now or utc_now()))
+
 
 def _model(define: Callable[[Models], DataFrame]) -> property:
     return property(lambda models: models._get(define.__name__, define))
@@ -56,6 +65,11 @@ class Models:
         scoring, metrics = Scoring.in_warehouse(warehouse), warehouse.read("metric_samples")
         return cls(warehouse.facts.read(), scoring, metrics, scope, now)
 
+    def parse_once(self) -> Models:
+        """Parse all envelopes in scope now, instead of in each model that reads them."""
+        self.facts = events.parse_once(self.facts)
+        return self
+
     def keep(self, *names: str, store: Store = stage) -> Models:
         """Have the named models computed when they are first used, so that all their users read the result.
 
@@ -72,7 +86,7 @@ class Models:
         """Make the named models, by default all, available to `spark.sql` under their names."""
         names = names or tuple(MODEL_NAMES)
         for name, rows in zip(names, self.prepare(*names), strict=True):
-            rows.createOrReplaceTempView(name)
+            (with_update_time(rows, self.now) if name in MARTS else rows).createOrReplaceTempView(name)
 
     def _get(self, name: str, define: Callable[[Models], DataFrame]) -> DataFrame:
         with self._locks[name]:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from ringside.operators.joins import attach
 
 
-def unique(rows: DataFrame, column: str) -> DataFrame:
-    """The non-null values of `column` that occur more than once, with their `count`."""
-    return rows.where(F.isnotnull(column)).groupBy(column).count().where("count > 1")
+def unique(rows: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
+    """The non-null values of `column` that occur more than once per `within`, with their `count`."""
+    return rows.where(F.isnotnull(column)).groupBy(*within, column).count().where("count > 1")
 
 
 def not_null(rows: DataFrame, column: str) -> DataFrame:
@@ -20,9 +20,9 @@ def not_null(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.isnull(column))
 
 
-def accepted_values(rows: DataFrame, column: str, accepted: Sequence[str]) -> DataFrame:
-    """The non-null values of `column` that are not `accepted`, with their `count`."""
-    return rows.where(~F.col(column).isin(*accepted)).groupBy(column).count()
+def accepted_values(rows: DataFrame, column: str, accepted: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    """The non-null values of `column` that are not `accepted`, with their `count` per `within`."""
+    return rows.where(~F.col(column).isin(*accepted)).groupBy(*within, column).count()
 
 
 def references(rows: DataFrame, parents: DataFrame, column: str) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringside.event_format import EVENT_TYPES
 from ringside.models.matches import STATUSES
-from ringside.operators.grouping import clock, listed, tally
+from ringside.operators.grouping import clock, listed, tally, union_all
 from ringside.plans.model_graph import Models
 from ringside.quality import assertions, rules
+from ringside.schemas import RUN
 
 Test = Callable[[Models], DataFrame]
 
@@ -37,22 +39,27 @@ def _of_outcomes(rule: str) -> Test:
     return lambda models: rules.impossible_outcomes(models.settled_matches).where(F.col("rule") == rule)
 
 
-# Each test gives the rows that violate it.
-TESTS: dict[str, Test] = {
-    **{f"unique_{model}": _of_key(assertions.unique, model) for model in MODEL_KEYS},
-    **{f"not_null_{model}": _of_key(assertions.not_null, model) for model in MODEL_KEYS},
-    "event_types": lambda models: assertions.accepted_values(models.curated_events, "event_type", EVENT_TYPES),
-    "statuses": lambda models: assertions.accepted_values(models.match_status, "status", STATUSES),
-    "player_reference": _of_reference("player_match_facts", "dim_players"),
-    "server_reference": _of_reference("server_windows", "dim_servers"),
-    "sessions_closed": lambda models: rules.open_sessions(
-        models.current_sessions, models.match_status, clock(models.all_facts, "processed_at", models.now)
-    ),
-    "placements_unique": lambda models: rules.shared_placements(models.player_match_facts),
-    **{rule: _of_outcomes(rule) for rule in rules.OUTCOME_RULES},
-    "server_bounds": lambda models: rules.windows_out_of_bounds(models.server_windows),
-    "session_counts": lambda models: rules.miscounted_sessions(models.current_sessions),
-}
+def _tests(within: Sequence[str]) -> dict[str, Test]:
+    """Each test gives the rows that violate it. Those that count values do so per `within`."""
+    unique, accepted = partial(assertions.unique, within=within), partial(assertions.accepted_values, within=within)
+    return {
+        **{f"unique_{model}": _of_key(unique, model) for model in MODEL_KEYS},
+        **{f"not_null_{model}": _of_key(assertions.not_null, model) for model in MODEL_KEYS},
+        "event_types": lambda models: accepted(models.curated_events, "event_type", EVENT_TYPES),
+        "statuses": lambda models: accepted(models.match_status, "status", STATUSES),
+        "player_reference": _of_reference("player_match_facts", "dim_players"),
+        "server_reference": _of_reference("server_windows", "dim_servers"),
+        "sessions_closed": lambda models: rules.open_sessions(
+            models.current_sessions, models.match_status, clock(models.all_facts, "processed_at", models.now)
+        ),
+        "placements_unique": lambda models: rules.shared_placements(models.player_match_facts),
+        **{rule: _of_outcomes(rule) for rule in rules.OUTCOME_RULES},
+        "server_bounds": lambda models: rules.windows_out_of_bounds(models.server_windows),
+        "session_counts": lambda models: rules.miscounted_sessions(models.current_sessions),
+    }
+
+
+TESTS = _tests(within=[])
 
 # The costly models that several tests read.
 SHARED_MODELS = ["settled_matches", "current_sessions", "server_windows"]
@@ -67,3 +74,14 @@ def run_suite(models: Models) -> DataFrame:
     violations = (test(models).selectExpr(f"'{name}' AS test_name", "true AS failures") for name, test in TESTS.items())
     counted = tally(["test_name"], listed(models.facts.sparkSession, "test_name", TESTS), *violations)
     return counted.withColumn("passed", F.col("failures") == 0)
+
+
+def failures_per_run(models: Models) -> DataFrame:
+    """For each run, the sorted names of the `failed_tests` on its own rows, and their `failures` in all."""
+    models.keep(*SHARED_MODELS).prepare(*SHARED_MODELS)
+    violations = (test(models).selectExpr(*RUN, f"'{name}' AS test_name") for name, test in _tests(RUN).items())
+    return (
+        union_all([models.facts.select(*RUN).distinct(), *violations])
+        .groupBy(*RUN)
+        .agg(F.sort_array(F.collect_set("test_name")).alias("failed_tests"), F.count("test_name").alias("failures"))
+    )

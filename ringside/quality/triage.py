@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringside.event_format import GAMEPLAY_TOPIC
-from ringside.functions.json import string_member, with_document
+from ringside.functions.json import with_top_level_strings
 from ringside.functions.logic import all_of, first_match
 from ringside.models.declarations import match_manifests
 from ringside.models.events import as_if_admitted, is_pending, pending_per_match, visible, with_fields
@@ -22,8 +22,7 @@ from ringside.wire.validate import accepted
 
 def _with_identity(rejections: DataFrame) -> DataFrame:
     """Add the `run_id` and `event_id` of bodies that are well-formed JSON objects and have them as strings."""
-    identity = {name: string_member("document", name) for name in ("run_id", "event_id")}
-    return with_document(rejections, "body").withColumns(identity).drop("document", "body")
+    return with_top_level_strings(rejections, "body", "run_id", "event_id").drop("body")
 
 
 def rejection_summary(rejections: DataFrame, facts: DataFrame) -> DataFrame:

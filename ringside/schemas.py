@@ -13,6 +13,7 @@ WINDOW = [*SERVER, "window_start"]
 OBSERVATION = [*SERVER, "window_end"]
 PARTITION = ["topic", "partition_id"]
 POSITION = [*PARTITION, "kafka_offset"]
+ARRIVAL_ORDER = ["ingested_at", *POSITION]
 REJECTION = ["namespace", *POSITION]
 SAMPLE = ["sampled_at", "metric", "labels"]
 
@@ -44,6 +45,7 @@ INPUT_TABLES = {
 
 TABLE_SCHEMAS = {
     **INPUT_TABLES,
+    "quarantined_events": INPUT_TABLES["raw_events"],
     "ingest_counters": """
         query_id STRING, batch_id BIGINT, namespace STRING, topic STRING, records BIGINT, rejected BIGINT,
         validated BIGINT, duplicates BIGINT, already_stored BIGINT, inserted BIGINT, late BIGINT""",

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Mapping, Sequence
 from typing import Any
 from urllib.parse import unquote
 
@@ -46,14 +46,11 @@ def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(0).select(F.inline(F.array(row))).limit(0)
 
 
-def write_parquet(rows: DataFrame, folder: str) -> None:
+def write_parquet(
+    rows: DataFrame, folder: str, partition_by: Sequence[str] = (), options: Mapping[str, Any] | None = None
+) -> None:
     """Write `rows` to a folder that must not exist yet."""
-    rows.write.options(**_PARQUET_OPTIONS).parquet(folder)
-
-
-def read_parquet(spark: SparkSession, schema: Schema, paths: Collection[str]) -> DataFrame:
-    """The rows at `paths`, of which there may be none."""
-    return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
+    rows.write.options(**_PARQUET_OPTIONS, **(options or {})).parquet(folder, partitionBy=list(partition_by) or None)
 
 
 class Files:
@@ -70,6 +67,25 @@ class Files:
     def exists(self, path: str) -> bool:
         return self.system.exists(self.path(path))
 
+    def modified_at(self, path: str) -> int:
+        """In epoch milliseconds."""
+        return self.system.getFileStatus(self.path(path)).getModificationTime()
+
+    def set_modified_at(self, path: str, millis: int) -> None:
+        self.system.setTimes(self.path(path), millis, -1)
+
+    def walk(self, folder: str) -> list[str]:
+        """The files at any depth of `folder`, sorted."""
+        found = []
+        for status in self.system.listStatus(self.path(folder)):
+            path = f"{folder}/{status.getPath().getName()}"
+            found += self.walk(path) if status.isDirectory() else [path]
+        return sorted(found)
+
+    def delete(self, path: str) -> None:
+        """Remove a file or folder that the caller has made itself."""
+        self.system.delete(self.path(path), True)
+
     def make_folder(self, folder: str) -> None:
         self.system.mkdirs(self.path(folder))
 

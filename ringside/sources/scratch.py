@@ -14,7 +14,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from ringside.errors import RingsideError
-from ringside.sources.files import Files, read_parquet, unique_name, write_parquet
+from ringside.sources.files import Files, unique_name, write_parquet
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, str] = {}
@@ -61,20 +61,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope.reset(entered)
-        files = Files(spark, made)
-        files.system.delete(files.path(made), True)
+        Files(spark, made).delete(made)
 
 
-def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def stage(rows: DataFrame, reader: SparkSession | None = None, bulky: bool = False) -> DataFrame:
     """Compute `rows` once and return them as a written table, read by their own session or by `reader`.
 
     That cuts the lineage, lets each later step prune columns, and gives the optimizer a true size
-    on which to base its choice between a broadcast and a shuffle join.
+    on which to base its choice between a broadcast and a shuffle join. `bulky` rows are
+    compressed harder, which takes a little more time and much less disk.
     """
     spark = reader or rows.sparkSession
     folder = staging_path(spark)
-    write_parquet(rows, folder)
-    return read_parquet(spark, rows.schema, [folder])
+    write_parquet(rows, folder, options={"compression": "zstd"} if bulky else None)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

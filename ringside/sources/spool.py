@@ -8,12 +8,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringside.operators.skew import FULL_TASK_BYTES, input_bytes, spread, useful_tasks
+from ringside.operators.skew import FULL_TASK_BYTES, input_bytes, useful_tasks
 from ringside.sources.files import Files, Schema, unique_name, write_parquet
-from ringside.sources.scratch import staging_path
+from ringside.sources.scratch import stage, staging_path
 
-# Every batch is also held against what is stored already, so a few large ones cost far less than many small ones.
-_MAX_DELIVERIES = 8
+# What Spark reports for a source whose size it does not know is far above this.
+_UNKNOWN_SIZE = 2**62
+
+
+def default_batch_bytes(spark: SparkSession) -> int:
+    """A micro-batch that gives each core one full task."""
+    return FULL_TASK_BYTES * spark.sparkContext.defaultParallelism
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[str], ranges: int) -> DataFrame:
+    # The task that read a row breaks ties, so that many copies of one row do not all end up in one range.
+    return rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(ranges, *order, "_task").drop("_task")
 
 
 class Spool:
@@ -27,18 +37,23 @@ class Spool:
         self.files = Files(spark, folder)
         self.files.make_folder(self._delivered)
 
-    def stream(self) -> DataFrame:
-        """All deliveries, past and future, as a stream."""
-        return self.spark.readStream.schema(self.schema).parquet(self._delivered, recursiveFileLookup=True)
+    def stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """All deliveries, past and future, as a stream. A batch takes files up to `batch_bytes`, and at least one."""
+        reader = self.spark.readStream.schema(self.schema).options(**{"maxBytesPerTrigger": batch_bytes} if batch_bytes else {})
+        return reader.parquet(self._delivered, recursiveFileLookup=True)
 
     def read(self) -> DataFrame:
         """All deliveries so far."""
         return self.spark.read.schema(self.schema).parquet(self._delivered, recursiveFileLookup=True)
 
-    def deliver(self, rows: DataFrame) -> None:
-        """Add `rows` as one delivery."""
+    def deliver(self, rows: DataFrame, order: Sequence[str]) -> None:
+        """Add `rows` as one delivery, which a stream gets in ascending `order` even if it takes several batches."""
         draft = self.new_draft()
-        write_parquet(rows, draft)
+        write_parquet(_in_ranges(rows, order, useful_tasks(rows)), draft)
+        # The file source takes files in the order of their modification times.
+        written, now = self.files.walk(draft), self.files.modified_at(draft)
+        for millis, file in enumerate(written, now - len(written)):
+            self.files.set_modified_at(file, millis)
         self.release(draft)
 
     def new_draft(self) -> str:
@@ -50,28 +65,26 @@ class Spool:
 
 
 class Backlog:
-    """Stored rows, fed to a stream in ascending `order` and in deliveries of a size that suits the cluster.
+    """Stored rows, fed to a stream in ascending `order` and in deliveries of about `batch_bytes` at most.
 
     Stored files are in no order, and a file source orders them by nothing but their modification
     time. So the rows are cut into ranges, and the stream is drained before the next is released.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], min_deliveries: int = 2):
-        spark = rows.sparkSession
+    def __init__(self, rows: DataFrame, order: Sequence[str], min_deliveries: int = 2, batch_bytes: int | None = None):
+        spark, rows = rows.sparkSession, rows if input_bytes(rows) < _UNKNOWN_SIZE else stage(rows)
         self._spool = Spool(spark, staging_path(spark), rows.schema)
-        delivery_bytes = FULL_TASK_BYTES * spark.sparkContext.defaultParallelism
-        deliveries = max(min_deliveries, min(math.ceil(input_bytes(rows) / delivery_bytes), _MAX_DELIVERIES))
+        deliveries = max(min_deliveries, math.ceil(input_bytes(rows) / (batch_bytes or default_batch_bytes(spark))))
         self.tasks = useful_tasks(rows, share=1 / deliveries)
         self._waiting = self._cut(rows, order, deliveries) if deliveries > 1 else []
         if not self._waiting:
             # Even no rows are delivered: a stream that gets no file runs no batch and creates no tables.
-            self._spool.deliver(spread(rows, *order))
+            self._spool.deliver(rows, order)
 
     def _cut(self, rows: DataFrame, order: Sequence[str], deliveries: int) -> list[str]:
         draft, files = self._spool.new_draft(), deliveries * self.tasks
-        # The task that read a row breaks ties, so that many copies of one row do not all end up in one range.
-        ranges = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(files, *order, "_task")
-        numbered = ranges.drop("_task").withColumn("delivery", F.floor(F.spark_partition_id() * deliveries / files))
+        delivery = F.floor(F.spark_partition_id() / self.tasks)
+        numbered = _in_ranges(rows, order, files).withColumn("delivery", delivery)
         numbered.write.parquet(draft, partitionBy="delivery")
         parts = (f"{draft}/delivery={number}" for number in range(deliveries))
         return [part for part in parts if self._spool.files.exists(part)]

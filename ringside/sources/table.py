@@ -1,116 +1,97 @@
-"""A Parquet table whose changes appear at once or not at all.
-
-Plain Parquet cannot be updated safely: overwriting a folder loses rows if the job stops halfway,
-and readers see a mixture. So a change here is an ordinary Spark write to a new folder, followed by
-a numbered JSON file that lists the paths which now make up the table. Only files that hold
-affected rows are rewritten, and no file is ever changed or deleted, so a DataFrame from `read`
-keeps its state. Where Delta Lake or Iceberg is available, this class is the one place to put it.
-"""
+"""A table as a folder of partitioned Parquet, which any Spark job can also read, given its schema."""
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ringside.errors import ConcurrentChange, RingsideError
-from ringside.operators.joins import absent_from, matching
-from ringside.operators.skew import FULL_TASK_BYTES, input_bytes, is_small
-from ringside.sources.files import Files, Schema, as_struct, no_rows, path_of, read_parquet, unique_name, write_parquet
-
-SMALL_FILE_BYTES = 16 * 1024 * 1024
-
-
-class BatchKey(NamedTuple):
-    """Names one micro-batch of one streaming query."""
+from ringside.errors import RingsideError
+from ringside.operators.joins import Sought
+from ringside.sources.files import Files, Schema, as_struct, no_rows, path_of
+from ringside.sources.layout import BUCKET, UNPARTITIONED, Layout
+from ringside.sources.publishing import Publisher, noticing_conflicts
 
-    query_id: str
-    batch_id: int
-
-
-@dataclass(frozen=True)
-class _Version:
-    number: int = 0
-    schema: dict | None = None
-    paths: list[str] = field(default_factory=list)
-    # For each streaming query, its last batch and the folder that the batch added.
-    last_batches: dict[str, list] = field(default_factory=dict)
+SMALL_FILE_BYTES = 4 * 1024 * 1024
+_DESCRIPTION = "_table.json"
 
 
 class Table:
     """The table at `location`. Without a `schema` it takes that of the first rows written.
 
-    Each file is sorted by `order`, so that filters on those columns can skip most of it.
+    Until its first change it reads as the Parquet data at `initial`, which is then copied and never changed.
+    A change replaces the files that hold affected rows, so DataFrames read before it must not be used after it.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: Schema | None = None, order: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: Schema | None = None,
+        layout: Layout = UNPARTITIONED,
+        initial: str | None = None,
+    ):
         self.spark = spark
         self._files = Files(spark, location)
         self.location = self._files.qualified(location)
-        self._order = order
-        self._known = _Version(schema=as_struct(schema).jsonValue() if schema else None)
+        self._publisher = Publisher(self._files, self.location)
+        self.changed_at = self._publisher.changed_at
+        self._data, self._initial = self._publisher.data, initial
+        self._schema, self._layout = schema and as_struct(schema), layout.sized_for(spark)
+
+    @property
+    def exists(self) -> bool:
+        return self._publisher.between_changes(self._load_description)
 
     @property
-    def version(self) -> int:
-        """How many changes have been published; 0 if the table does not exist yet."""
-        return self._latest().number
+    def source(self) -> str | None:
+        """The Parquet data that holds the rows at present."""
+        return self._data if self.exists else self._initial
 
     def read(self) -> DataFrame:
-        """The rows as they are now. Later changes do not show in the returned DataFrame."""
-        version = self._latest()
-        return self._read(version, version.paths)
+        """All rows. A filter on one value of the layout's key reads only its partitions."""
+        return self._rows(self._scan())
+
+    def matching(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose `keys` occur in `wanted`, from just their partitions. `wanted` should be cheap to read."""
+        return self._rows(self._scan_for(wanted, keys))
 
     def follow(self) -> DataFrame:
-        """A stream of every row written to the table. Rows of a rewritten file are delivered again."""
+        """A stream of the published files. The rows of a replaced file are delivered again from its successor."""
         self.create()
-        adopted = [path for path in self._load(1).paths if not path.startswith(f"{self.location}/")]
-        reader = self.spark.readStream.schema(StructType.fromJson(self._latest().schema))
-        stream = reader.parquet(f"{self.location}/data/*")
-        for path in adopted:
-            # The file source accepts a single file only in the form of a pattern.
-            stream = stream.unionByName(reader.parquet(f"{path[:-1]}[{path[-1]}]"))
-        return stream
-
-    def create(self, initial_data: str | None = None) -> None:
-        """Create the table unless it exists. Parquet data at `initial_data` is adopted in place and never changed."""
-        if self.version == 0:
-            self._publish(added=[Files(self.spark, initial_data).qualified(initial_data)] if initial_data else [])
-
-    def append(self, rows: DataFrame, batch: BatchKey | None = None) -> DataFrame:
-        """Add `rows` and return them as written. A repeated `batch` adds nothing and returns its earlier rows."""
-        version = self._latest()
-        if batch and batch.query_id in version.last_batches:
-            batch_id, folder = version.last_batches[batch.query_id]
-            if batch_id == batch.batch_id:
-                return self._read(version, [folder])
-        return self._write(rows, batch=batch)
-
-    def insert_new(self, rows: DataFrame, keys: list[str], batch: BatchKey | None = None) -> DataFrame:
+        reader = self.spark.readStream.schema(self._layout.stored_schema(self._schema))
+        return self._rows(reader.option("ignoreMissingFiles", True).parquet(self._data))
+
+    def create(self, initial: str | None = None) -> None:
+        """Create the table unless it exists, as a copy of the Parquet data at `initial` if that is given."""
+        if not self.exists:
+            self._initial = initial or self._initial
+            self._write(self.read())
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add `rows` and return what was written."""
+        return self._write(rows.to(self._schema).union(self.read()) if self._initial and not self.exists else rows)
+
+    def insert_new(self, rows: DataFrame, keys: list[str]) -> DataFrame:
         """`append` only the `rows` whose `keys` the table lacks, so that stored rows always win."""
-        return self.append(absent_from(rows, self.read(), keys) if self.version else rows, batch)
+        return self.append(rows.join(self.matching(rows, keys), keys, "anti") if self.source else rows)
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table and return them as written."""
-        return self._write(rows, removed=self._latest().paths, new_schema=True)
+        """Make `rows` the whole table, whatever their columns, and return them as written."""
+        replaced = self._files.walk(self._data) if self.exists else []
+        return self._write(rows, replaced, new_schema=True)
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+    @noticing_conflicts()
+    def replace(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
         """Remove the stored rows that agree with a row of `keys` in all of its columns, and add `rows`."""
-        version = self._latest()
-        touched = version.paths
-        if touched:
-            stored, names = self._read(version, touched), keys.columns
-            if is_small(stored):
-                rows = rows.unionByName(stored.join(keys, names, "anti")).hint("rebalance")
-            else:
-                touched = _rows_per_file(matching(_with_file(stored), keys, names))
-                # Kept rows get files of their own, so that the next change to the same keys leaves them alone.
-                rows = rows.unionByName(self._read(version, touched).join(keys, names, "anti"))
-        self._write(rows, removed=touched)
+        if self.source:
+            stored, counts = self._files_holding(self._scan_for(keys, keys.columns))
+            kept = stored.join(keys, keys.columns, "anti")
+            self._write(kept if rows is None else kept.unionByName(rows), counts)
+        elif rows is not None:
+            self._write(rows)
 
     def update(self, condition: Column, values: Mapping[str, Column]) -> int:
         """Set `values` where `condition` holds. Returns the number of rows changed."""
@@ -121,102 +102,62 @@ class Table:
         """Remove the rows for which `condition` holds. Returns their number."""
         return self._rewrite(condition, lambda rows: rows.where(~condition.eqNullSafe(True)))
 
-    def compact(self) -> None:
-        """Merge the small files that streaming leaves behind into full ones that each cover a range of the order."""
-
-        def merged(rows: DataFrame) -> DataFrame:
-            files = input_bytes(rows) // FULL_TASK_BYTES + 1
-            # A hash of the whole row lets one large group span several files.
-            return rows.repartitionByRange(files, *self._order, F.xxhash64(*rows.columns))
-
-        if len(self._latest().paths) > 1:
-            self._rewrite(F.col("_metadata.file_size") < SMALL_FILE_BYTES, merged)
-
-    def unused_files(self) -> DataFrame:
-        """The `path` and `length` of the files that were replaced, or left by a job that stopped. None is removed."""
-        version, data = self._latest(), f"{self.location}/data"
-        if not self._files.exists(data):
-            return no_rows(self.spark, "path STRING, length BIGINT")
-        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        written = files.load(data).select("path", "length")
-        needed = [*version.paths, *(folder for _, folder in version.last_batches.values())]
-        return written.join(files.load(needed), "path", "anti") if needed else written
+    def compact(self) -> int:
+        """Merge the small files that streaming leaves behind. Returns the number of rows moved."""
+        return self._rewrite(F.col("_size") < SMALL_FILE_BYTES, lambda rows: rows.hint("rebalance"))
 
+    @noticing_conflicts()
     def _rewrite(self, condition: Column, change: Callable[[DataFrame], DataFrame]) -> int:
-        version = self._latest()
-        if not version.paths:
-            return 0
-        touched = _rows_per_file(_with_file(self._read(version, version.paths).where(condition)))
-        if touched:
-            self._write(change(self._read(version, touched)), removed=touched)
-        return sum(touched.values())
-
-    def _read(self, version: _Version, paths: Collection[str]) -> DataFrame:
-        if version.schema is None:
+        stored, counts = self._files_holding(self._scan().where(condition)) if self.source else (None, {})
+        if counts:
+            self._write(change(stored), counts)
+        return sum(counts.values())
+
+    def _files_holding(self, scanned: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        """All rows that have to be written again to change the `scanned` ones, and how many of those each file has."""
+        counts = {path_of(file): count for file, count in scanned.groupBy("_file").count().collect()}
+        return self._rows(self._open(counts)) if self.exists else self.read(), counts
+
+    def _load_description(self) -> bool:
+        if exists := self._files.exists(f"{self._data}/{_DESCRIPTION}"):
+            described = self._files.read_json(f"{self._data}/{_DESCRIPTION}")
+            self._schema, self._layout = StructType.fromJson(described["schema"]), Layout(**described["layout"])
+        return exists
+
+    def _scan(self, buckets: Collection[int] | None = None) -> DataFrame:
+        def look() -> DataFrame:
+            if not self._load_description():
+                return self._open([self._initial] if self._initial else [], UNPARTITIONED)
+            folders = [self._data] if buckets is None else (f"{self._data}/{BUCKET}={one}" for one in buckets)
+            return self._open(list(filter(self._files.exists, folders)))
+
+        return self._publisher.between_changes(look)
+
+    def _scan_for(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+        wanted = wanted.select(*keys)
+        if not self.exists or self._layout.key not in keys:
+            return self._scan().join(wanted, list(keys), "semi")
+        sought = Sought.of(wanted, self._layout.key, self._layout.bucket())
+        return self._scan(sought.buckets).where(sought.condition).join(wanted, list(keys), "semi")
+
+    def _open(self, paths: Collection[str], layout: Layout | None = None) -> DataFrame:
+        if self._schema is None:
             raise RingsideError(f"there is no table at {self.location}")
-        return read_parquet(self.spark, StructType.fromJson(version.schema), paths)
-
-    def _write(
-        self, rows: DataFrame, removed: Collection[str] = (), batch: BatchKey | None = None, new_schema: bool = False
-    ) -> DataFrame:
-        schema = None if new_schema else self._known.schema
-        if schema:
-            rows = rows.to(StructType.fromJson(schema))
-        folder = f"{self.location}/data/{unique_name()}"
-        write_parquet(rows.sortWithinPartitions(*self._order) if self._order else rows, folder)
-        version = self._publish([folder], removed, batch, schema or rows.schema.toNullable().jsonValue())
-        return self._read(version, [folder])
-
-    def _publish(
-        self, added: list[str], removed: Collection[str] = (), batch: BatchKey | None = None, schema: dict | None = None
-    ) -> _Version:
-        """Publish the next version. If another job takes that number first, build on its version instead."""
-        while True:
-            base = self._latest()
-            batches = {**base.last_batches, **({batch.query_id: [batch.batch_id, *added]} if batch else {})}
-            paths = list(dict.fromkeys(self._without(base, removed) + added))
-            version = _Version(base.number + 1, schema or base.schema, paths, batches)
-            try:
-                self._files.write_json(self._version_file(version.number), asdict(version))
-            except FileExistsError:
-                continue
-            self._known = version
-            return version
-
-    def _without(self, version: _Version, removed: Collection[str]) -> list[str]:
-        """The version's paths less `removed`. A folder that loses some files is listed by its other files."""
-        gone = set(removed)
-        opened = {posixpath.dirname(path) for path in gone}.intersection(version.paths)
-        paths = [path for path in version.paths if path not in opened]
-        if opened:
-            paths += map(path_of, self._read(version, opened).inputFiles())
-        if not gone.issubset(paths):
-            raise ConcurrentChange(f"{self.location} was rewritten by another job")
-        return [path for path in paths if path not in gone]
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.location}/versions/{number:010d}.json"
-
-    def _load(self, number: int) -> _Version:
-        return _Version(**self._files.read_json(self._version_file(number)))
-
-    def _latest(self) -> _Version:
-        """Versions are numbered without gaps, so growing strides find the last one without listing them all."""
-        number, stride = self._known.number, 1
-        while stride:
-            if self._files.exists(self._version_file(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        if number > self._known.number:
-            self._known = self._load(number)
-        return self._known
-
-
-def _with_file(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_file", F.col("_metadata.file_path"))
-
-
-def _rows_per_file(rows: DataFrame) -> dict[str, int]:
-    # One entry per file: no more than Spark has already listed in order to plan the scan.
-    return {path_of(file): count for file, count in rows.groupBy("_file").count().collect()}
+        if not paths:
+            return no_rows(self.spark, self._schema).selectExpr("*", "'' AS _file", "0 AS _size")
+        rows = (layout or self._layout).read(self.spark, self._schema, self._data, paths)
+        return rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_size AS _size")
+
+    def _rows(self, scanned: DataFrame) -> DataFrame:
+        return scanned.select(*self._schema.names)
+
+    def _write(self, rows: DataFrame, replaced: Collection[str] = (), new_schema: bool = False) -> DataFrame:
+        existed, draft = self.exists, self._publisher.new_draft()
+        schema = rows.schema.toNullable() if new_schema or not self._schema else self._schema
+        self._layout.write(rows.to(schema), draft)
+        if new_schema or not existed:
+            described = {"schema": schema.jsonValue(), "layout": vars(self._layout)}
+            self._files.write_json(f"{draft}/{_DESCRIPTION}", described)
+        published = self._publisher.publish(draft, replaced if existed else ())
+        self._schema = schema
+        return self._rows(self._open([file for file in published if file.endswith(".parquet")]))

@@ -2,38 +2,54 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ringside.schemas import RUN, TABLE_SCHEMAS
+from ringside.functions.time import DAY, HOUR
+from ringside.schemas import TABLE_SCHEMAS
 from ringside.sources.inputs import input_path
+from ringside.sources.layout import BY_RUN, UNPARTITIONED, Layout
 from ringside.sources.scratch import new_folder
 from ringside.sources.table import Table
 
-# Nearly every read of the facts is limited to some runs, some topics or both.
-_SORT_ORDERS = {"raw_events": [*RUN, "topic"], "metric_samples": ["sampled_at"]}
+# Late facts are the only ones that ever change, so they have partitions of their own.
+_FACTS = Layout("run_id", split_by=["excessively_late"], order=["namespace", "topic"])
+_LAYOUTS = {
+    "raw_events": _FACTS,
+    "quarantined_events": _FACTS,
+    "rejections": Layout("kafka_offset", span=2**32),
+    "metric_samples": Layout("sampled_at", span=HOUR),
+    "offset_polls": Layout("polled_at", span=DAY),
+    "window_observations": BY_RUN,
+    "match_leaderboard": BY_RUN,
+}
 
 
 class Warehouse:
-    """Names the places under `root`. Tables with a declared schema read as empty until they are written."""
+    """Names the places under `root`.
+
+    Until a table is written it reads as the Parquet data that `initial` names for it, or else as empty.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, initial: Mapping[str, str | None] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.archive_root = f"{self.root}/archive"
         self.export_root = f"{self.root}/exports"
         self.topic_root = f"{self.root}/topics"
+        self._initial = initial or {}
         self._tables: dict[str, Table] = {}
 
     @classmethod
-    def copy_of(cls, spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
-        """A new warehouse in the shared folder whose named tables start as those of `data_dir`.
+    def scratch(cls, spark: SparkSession, **initial: str | None) -> Warehouse:
+        """A new warehouse in the shared folder. Nothing that is done to it changes the `initial` data."""
+        return cls(spark, new_folder(spark, "warehouse"), initial)
 
-        No data is copied, and nothing that is done to the warehouse changes `data_dir`.
-        """
-        warehouse = cls(spark, new_folder(spark, "warehouse"))
-        for name in names:
-            warehouse.table(name).create(input_path(data_dir, name))
-        return warehouse
+    @classmethod
+    def copy_of(cls, spark: SparkSession, data_dir: str, *names: str) -> Warehouse:
+        """A `scratch` warehouse whose named tables start as those of `data_dir`."""
+        return cls.scratch(spark, **{name: input_path(data_dir, name) for name in names})
 
     @property
     def facts(self) -> Table:
@@ -41,8 +57,9 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         if name not in self._tables:
-            location = f"{self.root}/tables/{name}"
-            self._tables[name] = Table(self.spark, location, TABLE_SCHEMAS.get(name), _SORT_ORDERS.get(name, ()))
+            layout = _LAYOUTS.get(name, BY_RUN if name.startswith("live_") else UNPARTITIONED)
+            table = Table(self.spark, f"{self.root}/tables/{name}", TABLE_SCHEMAS.get(name), layout, self._initial.get(name))
+            self._tables.setdefault(name, table)
         return self._tables[name]
 
     def read(self, name: str) -> DataFrame:

@@ -4,7 +4,8 @@ Any fact can revise a result at any time: a roster may follow its gameplay, and
 samples that are days old. So no watermark closes anything. Sessions reduce to one row each and live
 in Spark's state store. A match or a window needs all of its facts, which could outgrow a state
 entry; those are parsed once into a journal table, and each batch recomputes only the keys that it
-touched, with the same code as the batch models.
+touched, with the same code as the batch models. Journal and marts are partitioned by run, so a batch
+reads and writes only where its own runs are.
 """
 
 from __future__ import annotations
@@ -12,30 +13,35 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ringside.models.leaderboard import rank_players, standings
+from ringside.models.leaderboard import player_totals, rank_players, rank_totals
 from ringside.models.matches import deciding_facts, match_events, match_status, settle_events
 from ringside.models.scoring import Scoring
 from ringside.models.servers import server_samples, server_windows
 from ringside.models.sessions import current_sessions, server_occupancy
-from ringside.operators.joins import matching, measured
+from ringside.operators.joins import measured
 from ringside.schemas import IDENTITY, MATCH, RUN, SERVER, SESSION, WINDOW
+from ringside.sources.layout import Layout
 from ringside.sources.scratch import stage
-from ringside.sources.table import BatchKey, Table
+from ringside.sources.table import Table
 from ringside.sources.warehouse import Warehouse
-from ringside.streaming.runner import StreamJob
+from ringside.streaming.runner import BatchKey, StreamJob
 
 Revise = Callable[[DataFrame, DataFrame], None]
 
 
 def _journaled(folder: str, events: DataFrame, keys: list[str], revise: Revise, *written: Table) -> StreamJob:
     """A job that calls `revise` with the `keys` that a batch touched and with all events of those keys so far."""
-    journal = Table(events.sparkSession, f"{folder}/journal", events.schema.toNullable(), order=keys)
+    schema = events.schema.toNullable().add("batch_id", "long")
+    journal = Table(events.sparkSession, f"{folder}/journal", schema, Layout("run_id", order=keys))
 
     def apply(delivered: DataFrame, batch: BatchKey) -> None:
-        distinct = measured(delivered.dropDuplicates(IDENTITY[::-1]), against=journal.read())
-        touched = measured(journal.insert_new(distinct, IDENTITY, batch).select(*keys).distinct())
-        revise(touched, matching(journal.read(), touched, keys))
+        distinct = stage(delivered.dropDuplicates(IDENTITY[::-1]), reader=events.sparkSession)
+        known = journal.matching(distinct, IDENTITY)
+        touched = stage(distinct.join(known.where(batch.follows()), IDENTITY, "anti").select(*keys).distinct())
+        journal.append(batch.stamped(distinct.join(known, IDENTITY, "anti")))
+        revise(touched, journal.matching(touched, keys))
 
     return StreamJob(events, apply, folder, upkeep=[table.compact for table in (journal, *written)])
 
@@ -54,12 +60,15 @@ def live_match_status(warehouse: Warehouse, facts: DataFrame) -> StreamJob:
 def live_standings(warehouse: Warehouse, facts: DataFrame) -> StreamJob:
     """Keeps the tables `live_leaderboard`, per match, and `live_standings`, per run, under the present scoring."""
     leaderboard, totals = warehouse.table("live_leaderboard"), warehouse.table("live_standings")
-    scoring = Scoring.in_warehouse(warehouse)
 
     def revise(matches: DataFrame, events: DataFrame) -> None:
-        leaderboard.replace(matches, rank_players(settle_events(events), scoring))
-        runs = measured(matches.select(*RUN).distinct())
-        totals.replace(runs, standings(matching(leaderboard.read(), runs, RUN), RUN))
+        leaderboard.replace(matches, rank_players(settle_events(events), Scoring.in_warehouse(warehouse)))
+        # Only those whom these matches have ever rostered are added up again. The others are just ranked anew.
+        players = stage(events.select(*RUN, F.explode("players").alias("player_id")).distinct())
+        revised = player_totals(leaderboard.matching(players, players.columns), RUN)
+        if totals.exists:
+            revised = revised.unionByName(totals.matching(players, RUN).join(players, players.columns, "anti").drop("rank"))
+        totals.replace(players.select(*RUN), rank_totals(revised, RUN))
 
     folder = warehouse.stream_folder("live_standings")
     return _journaled(folder, match_events(deciding_facts(facts)), MATCH, revise, leaderboard, totals)
@@ -84,7 +93,7 @@ def live_occupancy(warehouse: Warehouse, facts: DataFrame) -> StreamJob:
         revised = stage(revised, reader=warehouse.spark)
         sessions.replace(revised.select(*SESSION), revised)
         servers = measured(revised.select(*SERVER).distinct())
-        occupancy.replace(servers, server_occupancy(matching(sessions.read(), servers, SERVER)))
+        occupancy.replace(servers, server_occupancy(sessions.matching(servers, SERVER)))
 
     folder, upkeep = warehouse.stream_folder("live_occupancy"), [sessions.compact, occupancy.compact]
     return StreamJob(current_sessions(facts), apply, folder, output_mode="update", upkeep=upkeep)

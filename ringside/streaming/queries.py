@@ -13,8 +13,8 @@ from ringside.event_format import SERVER_TOPIC, SESSION_TOPIC
 from ringside.models.leaderboard import TOTALS
 from ringside.models.matches import deciding_facts
 from ringside.models.scoring import SCORING_TABLES
-from ringside.schemas import MATCH, RUN, WINDOW
-from ringside.sources.brokers import FolderBroker, end_offsets_of
+from ringside.schemas import ARRIVAL_ORDER, MATCH, RUN, WINDOW
+from ringside.sources.brokers import TopicFolder
 from ringside.sources.inputs import read_facts, read_input, read_records
 from ringside.sources.spool import Backlog
 from ringside.sources.warehouse import Warehouse
@@ -22,8 +22,7 @@ from ringside.streaming import audit, recovery
 from ringside.streaming.ingest import Ingest, Output, counter_totals
 from ringside.streaming.live_marts import LIVE_MARTS
 from ringside.streaming.progress import record_progress
-from ringside.streaming.traffic import TRAFFIC_TABLE, traffic_monitor
-from ringside.wire.lateness import ARRIVAL_ORDER
+from ringside.streaming.traffic import topic_traffic, traffic_monitor
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ def stream_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published trail of events that arrived beyond the allowed lateness."""
     warehouse = Warehouse.copy_of(spark, data_dir)
-    broker = FolderBroker(spark, warehouse.topic_root)
+    broker = TopicFolder(spark, warehouse.topic_root)
     Ingest(warehouse, broker, outputs=[Output.LATE_AUDIT]).backfill(read_records(spark, data_dir))
     return audit.late_trail(broker.messages(audit.LATE_TOPIC))
 
@@ -75,13 +74,19 @@ def stream_resume_from_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery.resume_from_commits(warehouse, read_records(spark, data_dir), polls)
 
 
+def stream_offset_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offsets that ingestion published before it began, when it lost its progress, and after resuming from them."""
+    warehouse = Warehouse.copy_of(spark, data_dir, "raw_events", "rejections")
+    return recovery.lost_progress_drill(warehouse, read_records(spark, data_dir))
+
+
 def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The throughput, lag, watermark and checkpoint metrics that ingestion recorded about itself as it ran."""
     warehouse = Warehouse.copy_of(spark, data_dir, "raw_events")
     records = read_records(spark, data_dir)
     backlog, ingest = Backlog(records, ARRIVAL_ORDER), Ingest(warehouse)
     job = ingest.job(backlog.stream())
-    record_progress(ingest, job, end_offsets=lambda _: end_offsets_of(records))
+    record_progress(ingest, job, records)
     job.catch_up(backlog)
     return warehouse.read("metric_samples")
 
@@ -90,7 +95,7 @@ def stream_topic_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records and bad records per topic over a sliding minute, as kept current from the stream."""
     warehouse, backlog = Warehouse.copy_of(spark, data_dir), Backlog(read_records(spark, data_dir), ARRIVAL_ORDER)
     traffic_monitor(warehouse, backlog.stream()).catch_up(backlog)
-    return warehouse.read(TRAFFIC_TABLE)
+    return topic_traffic(warehouse)
 
 
 def _kept_current(mart: str, warehouse: Warehouse, facts: DataFrame) -> DataFrame:

@@ -7,24 +7,48 @@ import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ringside.errors import ConcurrentChange
+from ringside.sources.publishing import noticing_conflicts
 from ringside.sources.scratch import scratch_scope
 from ringside.sources.spool import Backlog
-from ringside.sources.table import BatchKey
+from ringside.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-CHECKPOINT_SECONDS = 10
+FLUSH_SECONDS = 0.5
+WATCH_SECONDS = 10
 BATCHES_PER_UPKEEP = 30
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
+class BatchKey(NamedTuple):
+    """Names one micro-batch of one streaming query."""
+
+    query_id: str
+    batch_id: int
+
+    def stamped(self, rows: DataFrame) -> DataFrame:
+        """`rows` with the columns `query_id` and `batch_id`."""
+        return rows.withColumns({name: F.lit(value) for name, value in self._asdict().items()})
+
+    def follows(self) -> Column:
+        """Whether a stamped row is from an earlier batch, and so not from a first try of this one."""
+        return F.col("batch_id") < self.batch_id
+
+    def append_once(self, table: Table, rows: DataFrame) -> None:
+        """Add the stamped `rows` to `table`, unless a first try of this batch has done so."""
+        written = table.read().where(F.col("batch_id") == self.batch_id)
+        table.append(self.stamped(rows).join(written, list(self._fields), "anti"))
+
+
 @dataclass(frozen=True)
 class RestartPolicy:
     """How often a failed job is started again, and after what pause."""
@@ -50,7 +74,7 @@ class StreamJob:
 
     `folder` is the checkpoint. Whatever else a job remembers belongs in it too, so that neither outlives the other.
     The `upkeep` actions, such as merging small files, run now and then after a batch.
-    `watcher` is shown the running query at the same interval as batches start.
+    A batch starts every `flush_seconds` if there is something to read. `watcher` is shown the query now and then.
     `state_partitions` is fixed at the first start; by default it is the session's shuffle partitions.
     """
 
@@ -62,32 +86,33 @@ class StreamJob:
     policy: RestartPolicy = field(default_factory=RestartPolicy)
     watcher: Callable[[StreamingQuery], None] = lambda query: None
     state_partitions: int | None = None
+    flush_seconds: float = FLUSH_SECONDS
     failures: int = field(default=0, init=False)
 
-    def start(self, interval_seconds: float = CHECKPOINT_SECONDS) -> StreamingQuery:
+    def start(self, flush_seconds: float) -> StreamingQuery:
         """Start the query in the background, from saved progress if there is any. Each batch saves it anew."""
         writer = (
             self.rows.writeStream.outputMode(self.output_mode)
             .foreachBatch(self._handle)
             .option("checkpointLocation", self.folder)
-            .trigger(processingTime=f"{round(interval_seconds * 1000)} milliseconds")
+            .trigger(processingTime=f"{round(flush_seconds * 1000)} milliseconds")
         )
         if self.state_partitions is None:
             return writer.start()
         with _shuffle_partitions(self.rows.sparkSession, self.state_partitions):
             return writer.start()
 
-    def run(self, interval_seconds: float = CHECKPOINT_SECONDS) -> None:
-        """Keep the job running until its query is stopped or the restarts are used up."""
+    def run(self, interval_seconds: float = WATCH_SECONDS) -> None:
+        """Keep the job running and watch it at this interval, until it is stopped or the restarts are used up."""
 
         def watch(query: StreamingQuery) -> None:
             while not query.awaitTermination(interval_seconds):
                 try:
-                    self.watcher(query)
+                    self._watch(query)
                 except Exception:
                     log.exception("watching %s failed; the job goes on", self.folder)
 
-        self._supervise(watch, interval_seconds)
+        self._supervise(watch, self.flush_seconds)
 
     def catch_up(self, backlog: Backlog | None = None) -> None:
         """Process all that the source holds, then the deliveries that `backlog` still has for it, and stop."""
@@ -95,7 +120,7 @@ class StreamJob:
         def drain(query: StreamingQuery) -> None:
             while True:
                 query.processAllAvailable()
-                self.watcher(query)
+                self._watch(query)
                 if backlog is None or not backlog.waiting:
                     return
                 backlog.release_next()
@@ -103,11 +128,11 @@ class StreamJob:
         if backlog is not None and self.output_mode == "update":
             # Every state partition is saved with every batch, so have no more than a delivery can keep busy.
             self.state_partitions = self.state_partitions or backlog.tasks
-        self._supervise(drain, interval_seconds=0)
+        self._supervise(drain, flush_seconds=0)
 
-    def _supervise(self, attend: Callable[[StreamingQuery], None], interval_seconds: float) -> None:
+    def _supervise(self, attend: Callable[[StreamingQuery], None], flush_seconds: float) -> None:
         while True:
-            query = self.start(interval_seconds)
+            query = self.start(flush_seconds)
             try:
                 return attend(query)
             except StreamingQueryException:
@@ -119,10 +144,20 @@ class StreamJob:
                 query.stop()
             time.sleep(self.policy.pause_seconds)
 
+    def _watch(self, query: StreamingQuery) -> None:
+        with scratch_scope(self.rows.sparkSession):
+            self.watcher(query)
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.rows.sparkSession
+        key = BatchKey(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id)
         with scratch_scope(spark):
-            self.apply(batch, BatchKey(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id))
+            try:
+                with noticing_conflicts():
+                    self.apply(batch, key)
+            except ConcurrentChange:
+                # Another job, such as reconciliation, got in between. That is not worth one of the restarts.
+                self.apply(batch, key)
             if (batch_id + 1) % BATCHES_PER_UPKEEP == 0:
                 self._keep_up()
 

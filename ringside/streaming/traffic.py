@@ -1,7 +1,7 @@
 """A monitor of the load on the event topics, independent of ingestion and of whether that keeps up.
 
-It measures in arrival time, which never goes back. So unlike event time, this clock lets a
-watermark close windows and free their state without losing a record.
+Each batch adds its own counts, and a reader sums them. Nothing ever closes, so a partition is counted
+however far its reading trails that of the others.
 """
 
 from __future__ import annotations
@@ -9,38 +9,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringside.functions.time import MINUTE
-from ringside.sources.scratch import stage
-from ringside.sources.table import BatchKey
+from ringside.functions.time import MINUTE, floor_time
+from ringside.sources.table import Table
 from ringside.sources.warehouse import Warehouse
-from ringside.streaming.runner import StreamJob
+from ringside.streaming.runner import BatchKey, StreamJob
 from ringside.wire.validate import validate
 
-TRAFFIC_TABLE = "topic_traffic"
 STEP_SECONDS = 10
-# How far the reading of one partition may trail that of another before its records miss their windows.
-PARTITION_DRIFT = "6 hours"
 
+_JOB_NAME = "topic_traffic"
+_COUNTS_SCHEMA = "topic STRING, step_start TIMESTAMP, records BIGINT, rejected BIGINT, query_id STRING, batch_id BIGINT"
 
-def topic_traffic(records: DataFrame, drift: str = PARTITION_DRIFT) -> DataFrame:
-    """Per topic and every ten seconds, the records fetched in the last minute, repeats included, and the bad ones."""
-    minute = F.window("ingested_at", f"{MINUTE} seconds", f"{STEP_SECONDS} seconds")
-    return (
-        validate(records)
-        .withWatermark("ingested_at", drift)
-        .groupBy("topic", minute)
-        .agg(F.count("*").alias("records"), F.count("reason").alias("rejected"))
-        .selectExpr("topic", "window.end AS window_end", "records", "rejected", f"records / {MINUTE} AS per_second")
-    )
+
+def _counts(warehouse: Warehouse) -> Table:
+    return Table(warehouse.spark, f"{warehouse.stream_folder(_JOB_NAME)}/counts", _COUNTS_SCHEMA)
 
 
 def traffic_monitor(warehouse: Warehouse, records: DataFrame) -> StreamJob:
-    """Keeps the table `topic_traffic` from a stream of wire `records`, with the windows that are still open."""
-    table = warehouse.table(TRAFFIC_TABLE)
+    """Counts a stream of wire `records` per topic and ten seconds of arrival time."""
+    counts = _counts(warehouse)
+
+    def apply(checked: DataFrame, batch: BatchKey) -> None:
+        steps = checked.groupBy("topic", floor_time("ingested_at", STEP_SECONDS).alias("step_start"))
+        batch.append_once(counts, steps.agg(F.count("*").alias("records"), F.count("reason").alias("rejected")))
 
-    def apply(revised: DataFrame, _: BatchKey) -> None:
-        revised = stage(revised, reader=warehouse.spark)
-        table.replace(revised.select("topic", "window_end"), revised)
+    checked = validate(records).select("topic", "ingested_at", "reason")
+    return StreamJob(checked, apply, warehouse.stream_folder(_JOB_NAME), upkeep=[counts.compact])
 
-    folder = warehouse.stream_folder(TRAFFIC_TABLE)
-    return StreamJob(topic_traffic(records), apply, folder, output_mode="update", upkeep=[table.compact])
+
+def topic_traffic(warehouse: Warehouse) -> DataFrame:
+    """Per topic and every ten seconds, the records fetched in the last minute, repeats included, and the bad ones."""
+    minute = F.window("step_start", f"{MINUTE} seconds", f"{STEP_SECONDS} seconds")
+    return (
+        _counts(warehouse)
+        .read()
+        .groupBy("topic", minute)
+        .agg(F.sum("records").alias("records"), F.sum("rejected").alias("rejected"))
+        .selectExpr("topic", "window.end AS window_end", "records", "rejected", f"records / {MINUTE} AS per_second")
+    )

@@ -10,13 +10,16 @@ import pytest
 
 from ringside.errors import ArchiveDamaged, ReplayRefused
 from ringside.functions.json import canonical_json
+from ringside.jobs import retirement
 from ringside.jobs.archive import Archives, archive_runs
 from ringside.jobs.export import RUN_SOURCES, SOURCES, export_each_run, export_snapshot
-from ringside.jobs.replay import replay
+from ringside.jobs.replay import replay, round_trip
+from ringside.jobs.retirement import restore_runs, retire_runs
 from ringside.jobs.scope import Scope
 from ringside.operators.grouping import listed
-from ringside.sources.brokers import FolderBroker
+from ringside.sources.brokers import TopicFolder
 from ringside.sources.inputs import read_facts
+from ringside.sources.warehouse import Warehouse
 from ringside.wire.decode import describe
 from ringside.wire.validate import accepted
 from tests.support.compare import assert_same_rows, tuples
@@ -40,6 +43,26 @@ def test_canonical_json_sorts_keys_and_keeps_every_value(spark):
     assert tuples(texts) == [(wanted,), ("{cut",)]
 
 
+def test_canonical_json_sees_through_escaped_keys_and_brackets_in_text_without_python(spark, capsys):
+    manifest = event("match_finished", "e1", expected_event_ids=['}, "x": [', "\\", "é🦊" * 20_000, *map(str, range(9000))])
+    given = json.dumps(manifest, indent="\t").replace('"kills"', r'"\u006bills"').replace('"payload"', r'"p\u0061yload"')
+    texts = spark.createDataFrame([(given,)], "text string").select(canonical_json("text").alias("text"))
+    assert tuples(texts) == [(json.dumps(manifest, sort_keys=True, separators=(",", ":"), ensure_ascii=False),)]
+    texts.explain()
+    assert "Python" not in capsys.readouterr().out
+
+
+def test_files_are_bounded_in_bytes(table, warehouse):
+    def noisy(number):
+        return event("match_started", f"e{number}", producer_id=hashlib.shake_128(bytes([number])).hexdigest(5000))
+
+    archives = archive_runs(table("raw_events", facts(map(noisy, range(40)))), warehouse.archive_root, at(0), 60_000)
+    sizes = [file.stat().st_size for file in Path(warehouse.archive_root).rglob("part-*.parquet")]
+    assert len(sizes) > 3
+    assert max(sizes) <= 60_000
+    assert tuples(archives.verify(), "manifest_rows", "verdict") == [(40, "ok")]
+
+
 def test_large_run_is_archived_in_order_over_several_files_that_its_manifest_describes(as_if_large, tmp_path):
     stored = facts(event("match_started", f"e{number}") for number in range(60))[::-1]
     given = read_facts(as_if_large(), write_data_folder(tmp_path, raw_events=stored))
@@ -94,7 +117,7 @@ def test_each_kind_of_damage_has_its_verdict_and_stops_a_replay(spark, table, wa
     for run_id, file in manifest_files(warehouse.archive_root).items():
         damage[run_id][1](file, next(file.parent.glob("part-*.parquet")))
 
-    archives, broker = Archives(spark, warehouse.archive_root), FolderBroker(spark, warehouse.topic_root)
+    archives, broker = Archives(spark, warehouse.archive_root), TopicFolder(spark, warehouse.topic_root)
     assert dict(tuples(archives.verify(), "run_id", "verdict")) == {
         run_id: verdict for run_id, (verdict, _) in damage.items()
     }
@@ -103,6 +126,55 @@ def test_each_kind_of_damage_has_its_verdict_and_stops_a_replay(spark, table, wa
     assert broker.records().isEmpty()
 
 
+def test_an_empty_manifest_gets_a_verdict_and_stops_a_replay(spark, table, warehouse):
+    given = table("raw_events", facts(whole_match("whole") + whole_match("emptied")))
+    archive_runs(given, warehouse.archive_root)
+    overwrite(manifest_files(warehouse.archive_root)["emptied"], b"")
+    archives, topics = Archives(spark, warehouse.archive_root), TopicFolder(spark, warehouse.topic_root)
+    assert tuples(archives.verify(), "run_id", "verdict") == [("emptied", "unreadable manifest"), ("whole", "ok")]
+    with pytest.raises(ArchiveDamaged):
+        replay(archives, "replay-1", given, topics)
+    assert topics.records().isEmpty()
+
+
+def test_replay_keeps_the_archived_order_and_so_the_same_events_are_late_at_any_size(any_size, tmp_path):
+    seconds = [100 * (number // 2) if number % 2 else 0 for number in range(40)]
+    stored = facts(event("server_sample", f"e{99 - number}", time) for number, time in enumerate(seconds))
+    folder = write_data_folder(tmp_path, raw_events=[row | {"kafka_offset": 7 * row["kafka_offset"]} for row in stored])
+    warehouse = Warehouse.copy_of(any_size, folder, "raw_events")
+    round_trip(warehouse, "replay-1", now=at(9000))
+    replayed = warehouse.facts.read().where("namespace = 'replay-1'")
+    assert tuples(replayed, "kafka_offset", "event_id", "excessively_late") == [
+        (number, f"e{99 - number}", number > 3 and number % 2 == 0) for number in range(40)
+    ]
+
+
+def test_only_old_settled_runs_with_an_intact_archive_are_retired_and_they_come_back(spark, table, warehouse, monkeypatch):
+    def archive_with_mishaps(rows, root):
+        if not rows.where("run_id = 'raises'").isEmpty():
+            raise OSError("made-up storage failure")
+        written = archive_runs(rows, root)
+        if file := manifest_files(written.path.removeprefix("file:")).get("damaged"):
+            overwrite(next(file.parent.glob("part-*.parquet")), b"no longer Parquet")
+        return written
+
+    monkeypatch.setattr(retirement, "archive_runs", archive_with_mishaps)
+    stored = facts(one for run_id in ("old", "raises", "damaged") for one in whole_match(run_id))
+    stored += facts(whole_match("pending"), pending=["g5"]) + facts(whole_match("on-the-hour"), processed_at=at(100))
+    given = table("raw_events", stored + facts(whole_match("new"), processed_at=at(100 + 24 * 3600)))
+    warehouse.facts.append(given)
+    assert dict(tuples(retire_runs(warehouse), "run_id", "state")) == {
+        **{"old": "retired", "raises": "archive_failed", "damaged": "archive_failed"},
+        **{"pending": "pending_late", "on-the-hour": "recent", "new": "recent"},
+    }
+    on_disk = spark.read.schema(given.schema).parquet(warehouse.facts.source)
+    assert_same_rows(on_disk.select(*given.columns), given.where("run_id != 'old'"))
+    for _ in range(2):
+        verdicts = restore_runs(warehouse.facts, Archives(spark, warehouse.archive_root))
+        assert tuples(verdicts, "run_id", "verdict") == [("damaged", "checksum mismatch"), ("old", "ok")]
+        assert_same_rows(warehouse.facts.read(), given, free_json=["envelope"])
+
+
 @pytest.mark.parametrize("path", ["/elsewhere", "/archive-2", "/archive/../elsewhere", "/archive/{..}/elsewhere"])
 def test_archives_outside_the_root_are_refused(spark, path):
     with pytest.raises(ArchiveDamaged):
@@ -111,7 +183,7 @@ def test_archives_outside_the_root_are_refused(spark, path):
 
 def test_replay_changes_only_namespace_and_emission_and_needs_a_fresh_replay_namespace(spark, table, warehouse):
     given = table("raw_events", facts(whole_match(), pending=["g5"], namespace="replay-taken"))
-    archives, broker = archive_runs(given, warehouse.archive_root), FolderBroker(spark, warehouse.topic_root)
+    archives, broker = archive_runs(given, warehouse.archive_root), TopicFolder(spark, warehouse.topic_root)
     for namespace in ("live", "replay-", "replay-a b", "replay-" + "x" * 58, "replay-taken"):
         with pytest.raises(ReplayRefused):
             replay(archives, namespace, given, broker)
@@ -166,6 +238,7 @@ def test_snapshot_keeps_awkward_text_and_has_headers_and_a_manifest(table, wareh
     assert tuples(snapshot.sources["match_leaderboard"], "player_id") == sorted((player,) for player in players)
     assert all(headers == {tuple(snapshot.sources[name].columns)} for name, (headers, _) in written.items())
 
+    assert all("mart_updated_at" in rows.columns for rows in snapshot.sources.values())
     manifest = json.loads((folder / "manifest.json").read_text())
     assert manifest["row_counts"] == dict(zip(SOURCES, [len(players), 1, 0, 0, 1, 1], strict=True))
     assert {row["snapshot_generated_at"] for _, rows in written.values() for row in rows} == {

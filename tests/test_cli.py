@@ -5,7 +5,7 @@ import json
 import pytest
 
 from ringside.cli import main
-from ringside.sources.brokers import FolderBroker
+from ringside.sources.brokers import TopicFolder
 from tests.support.telemetry import at, event, facts, record, whole_match, write_data_folder
 
 
@@ -29,8 +29,9 @@ def test_late_match_is_ingested_reconciled_archived_and_replayed(ringside, table
 
     *on_time, late = sorted(whole_match(), key=lambda one: one["event_id"] == "g1")
     sent = [*on_time[::-1], late | {"event_time": at(-100).isoformat()}, *on_time]
-    FolderBroker(warehouse.spark, warehouse.topic_root).deliver(table("wire_records", (record(one, 0) for one in sent)))
-    counters = ringside("ingest", "--catch-up")
+    records = table("wire_records", (record(one, offset) for offset, one in enumerate(sent)))
+    TopicFolder(warehouse.spark, warehouse.topic_root).deliver(records)
+    counters = ringside("ingest", "--catch-up", "--flush-seconds", "0.1", "--batch-bytes", "1000000")
     assert [sum(column(counters, name)) for name in ("inserted", "duplicates", "late")] == [15, 14, 1]
     assert max(column(ringside("traffic", "--catch-up"), "records")) == 17
 
@@ -44,10 +45,15 @@ def test_late_match_is_ingested_reconciled_archived_and_replayed(ringside, table
     assert column(ringside("verify"), "verdict") == ["ok"]
     ringside("replay", folder, "--into", "live", status=1)
     assert ringside("replay", folder, "--into", "replay-1") == [{"run_id": "run-1", "delivered": 15}]
-    ringside("ingest", "--catch-up")
+    assert sum(column(ringside("ingest", "--catch-up", "--name", "fresh", "--from-commits"), "records")) == 29 + 15
     stored = ringside("sql", "SELECT namespace, count(*) AS facts FROM raw_events GROUP BY 1 ORDER BY 1")
     assert stored == [{"namespace": "live", "facts": 15}, {"namespace": "replay-1", "facts": 15}]
 
+    assert column(ringside("retire", "--namespace", "live", "--age-hours", "0"), "state") == ["retired"]
+    ringside("status", status=1)
+    assert column(ringside("restore", "--run", "run-1"), "verdict") == ["ok", "ok"]
+    assert column(ringside("status"), "status") == ["corrected"]
+
 
 def test_adopted_tables_can_be_checked_measured_and_followed(ringside, tmp_path):
     undefined = event("server_sample", "elsewhere", server_id="gs-9")
@@ -58,9 +64,11 @@ def test_adopted_tables_can_be_checked_measured_and_followed(ringside, tmp_path)
     assert ringside("sql", "SELECT status FROM match_status") == [{"status": "final"}]
     assert ringside("sql", "SELECT sum(wins) AS wins FROM leaderboard", "--over", "datasets") == [{"wins": 1}]
     assert ringside("refresh") == []
-    assert ringside("unused", "raw_events") == []
+    assert ringside("compact") == [{"rows_moved": 16}]
     assert {row["metric"]: row["value"] for row in ringside("collect")}["canonical_events"] == 16
     assert column(ringside("live", "live_occupancy", "--catch-up"), "sessions") == [1]
+    assert set(column(ringside("health", str(tmp_path)), "dependency")) == {"store", "monitor"}
+    assert column(ringside("quarantine"), "failed_tests") == [["server_reference"]]
     ringside("export", "--namespace", "no good", status=1)
 
 

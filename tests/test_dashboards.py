@@ -49,13 +49,13 @@ DRAWN = {
         (4, "bo", "m-1", 0, 0, "final"),
     ],
     "sessions": [("gs-1", "north-1", 0, 0)],
-    "latency_p95_ms": [(at(0), "gs-1", 38.5), (at(10), "gs-1", 200)],
-    "packet_loss_pct": [(at(0), "gs-1", 2), (at(10), "gs-1", 10)],
-    "cpu_pct": [(at(0), "gs-1", 30), (at(10), "gs-1", 90)],
-    "memory_pct": [(at(0), "gs-1", 40), (at(10), "gs-1", 40)],
-    "tick_ms": [(at(0), "gs-1", 12), (at(10), "gs-1", 30)],
-    "incidents": [("gs-1", at(10), True, 200, 10, "provisional")],
-    "tick_overruns": [("gs-1", at(10), 30, 16.667)],
+    "latency_p95_ms": [(at(0), "gs-1", pytest.approx(41)), (at(10), "gs-1", 200)],
+    "packet_loss_pct": [(at(0), "gs-1", 5), (at(10), "gs-1", 12.5)],
+    "cpu_pct": [(at(0), "gs-1", 55), (at(10), "gs-1", 90)],
+    "memory_pct": [(at(0), "gs-1", 62.5), (at(10), "gs-1", 62.5)],
+    "tick_ms": [(at(0), "gs-1", 18), (at(10), "gs-1", 30)],
+    "incidents": [("gs-1", at(10), True, 200, 12.5, "provisional")],
+    "tick_overruns": [("gs-1", at(10), 30, 25)],
     "events_per_second": [(at(5), 22)],
     "committed_lag": [(at(0), 7), (at(5), 0)],
     "delay_p95_seconds": [(at(5), 0.5)],
@@ -111,6 +111,7 @@ def test_publishing_replaces_datasets_and_empty_ones_keep_their_columns(spark, d
     datasets.publish()
     columns = {name: spark.table(name).dtypes for name in DATASET_NAMES}
     assert tuples(spark.sql("SELECT player_id FROM leaderboard WHERE run_id = 'run-2' AND wins = 1")) == [("ada",)]
+    assert all("mart_updated_at" in dict(named) for named in columns.values())
     Datasets.of(warehouse).publish()
     assert {name: spark.table(name).dtypes for name in DATASET_NAMES} == columns
     assert spark.table("leaderboard").isEmpty()

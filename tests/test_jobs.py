@@ -13,6 +13,7 @@ from ringside.jobs.build import MODEL_TABLES, PRESENTATION_MODELS, RESULTS_TABLE
 from ringside.jobs.history import update_history
 from ringside.jobs.maintenance import Maintenance
 from ringside.jobs.migrate import BASE_TABLES, migrate
+from ringside.jobs.quarantine import QUARANTINED_FACTS, QUARANTINED_RUNS, quarantine_and_maintain
 from ringside.jobs.reconcile import reconcile
 from ringside.jobs.refresh import refresh_leaderboard, store_leaderboard
 from ringside.jobs.scope import Scope
@@ -35,10 +36,10 @@ def test_migration_keeps_edits_and_does_nothing_the_second_time(table, warehouse
         (11, 0, True, 1),
         (500, 7, False, 1),
     ]
-    versions = [warehouse.table(name).version for name in BASE_TABLES]
+    versions = [warehouse.table(name).changed_at() for name in BASE_TABLES]
     migrate(warehouse)
     assert all(versions)
-    assert [warehouse.table(name).version for name in BASE_TABLES] == versions
+    assert [warehouse.table(name).changed_at() for name in BASE_TABLES] == versions
 
 
 def test_reconciliation_keeps_to_its_scope_and_changes_nothing_the_second_time(table, warehouse):
@@ -55,6 +56,14 @@ def test_reconciliation_keeps_to_its_scope_and_changes_nothing_the_second_time(t
     assert warehouse.facts.read().count() == 30
 
 
+def test_reconciliation_rewrites_only_late_partitions(table, warehouse):
+    stored = facts((one for number in range(20) for one in whole_match(f"run-{number}")), pending=["g5"])
+    before = set(warehouse.facts.append(table("raw_events", stored)).inputFiles())
+    reconcile(warehouse.facts)
+    late = {file for file in before if "excessively_late=true" in file}
+    assert before - set(warehouse.facts.read().inputFiles()) == late != set()
+
+
 def test_malformed_or_empty_scope_is_an_error(table):
     with pytest.raises(InvalidScope):
         Scope("live\n")
@@ -154,6 +163,35 @@ def test_failing_test_fails_the_batch_after_a_retry_and_nothing_is_exported(tabl
     assert not Path(warehouse.archive_root).exists()
 
 
+def test_an_error_for_one_run_does_not_fail_the_batches_of_the_others(table, warehouse, monkeypatch):
+    archive_runs, runs = maintenance.archive_runs, ["bad", "good", "fine"]
+
+    def archive_unless_bad(rows, root):
+        if not rows.where("run_id = 'bad'").isEmpty():
+            raise OSError("made-up storage failure")
+        return archive_runs(rows, root)
+
+    monkeypatch.setattr(maintenance, "archive_runs", archive_unless_bad)
+    warehouse.facts.append(table("raw_events", facts(one for run_id in runs for one in whole_match(run_id))))
+    stopped = [(run_id, at(0), None, "running", json.dumps({"run_id": run_id})) for run_id in runs]
+    warehouse.table("batch_runs").append(table("batch_runs", stopped))
+    outcomes = tuples(Maintenance(warehouse, export=False).resume(), "batch_id", "status_after")
+    assert outcomes == [("bad", "failed"), ("fine", "success"), ("good", "success")]
+    assert ledger_row(warehouse, "bad")[2] == {"run_id": "bad", "failure_type": "OSError"}
+
+
+def test_failing_runs_are_set_aside_whole_so_that_the_rest_is_exported(table, warehouse):
+    strays = [event("server_sample", f"stray-{time}", time, run_id="broken", server_id="gs-9") for time in (0, 10, 20)]
+    broken = facts([*whole_match("broken")[:-1], *strays], pending=["stray-20"])
+    warehouse.facts.append(table("raw_events", broken + facts(whole_match("sound"), processed_at=at(500))))
+    assert tuples(quarantine_and_maintain(warehouse).drop("namespace")) == [
+        ("broken", ["server_reference", "sessions_closed"], 3, "quarantined", 17, None, None),
+        ("sound", [], 0, "kept", 15, "success", 9),
+    ]
+    assert_same_rows(warehouse.read(QUARANTINED_FACTS), table("raw_events", broken))
+    assert tuples(warehouse.read(QUARANTINED_RUNS), "run_id", "failures") == [("broken", 3)]
+
+
 def test_single_steps_keep_their_order_and_their_pinned_run(table, warehouse):
     job = Maintenance(warehouse)
     assert tuples(job.run("too-early"), "step_number", "run_id", "state")[:2] == [

@@ -93,8 +93,8 @@ def test_timeline_has_a_row_per_window_with_facts(models):
 def test_server_health_needs_a_definition_and_repeats_per_region(models):
     shown = models.server_health.where("run_id IN ('no-definition', 'no-manifest', 'sample-corrected')")
     assert tuples(shown, "run_id", "latency_p95_ms", "packet_loss_pct", "status", "current_online_players") == [
-        ("no-manifest", 38.5, 2.0, "provisional", 1),
-        ("sample-corrected", 38.5, 2.0, "corrected", 0),
+        ("no-manifest", pytest.approx(41), 5.0, "provisional", 1),
+        ("sample-corrected", pytest.approx(41), 5.0, "corrected", 0),
     ]
 
 

@@ -4,6 +4,7 @@ import math
 
 from ringside.monitoring import collector, polls
 from ringside.monitoring.delays import run_throughput, store_gauges
+from ringside.monitoring.health import collect_health
 from tests.support.compare import tuples
 from tests.support.telemetry import at, event, fact
 
@@ -63,3 +64,27 @@ def test_busiest_minute_may_start_anywhere_and_a_quiet_minute_has_no_percentile(
     assert tuples(run_throughput(stored), "events", "span_seconds", "peak_events_per_second") == [(6, 110.0, 4 / 60)]
     gauges = store_gauges(stored, table("rejections", []), now=at(170))
     assert tuples(gauges) == [("canonical_events", 6.0), ("pending_late", 0.0), ("rejected_events", 0.0)]
+
+
+def test_collector_carries_on_when_a_dependency_cannot_be_read(table, warehouse, caplog):
+    polls = [(at(0), "match.v1", 0, 3, 9, -1), (at(0), "match.v1", 1, None, None, None), (at(5), "match.v1", 0, 3, 9, 8)]
+    readable = {"offset_polls": polls * 2, "raw_events": [], "rejections": []}
+    for _ in range(2):
+        samples = collect_health(warehouse.table("metric_samples"), lambda name: table(name, readable[name]))
+    assert tuples(samples) == [
+        (at(0), "broker", "", "dependency_up", 0),
+        (at(0), "broker", "match.v1/0", "broker_end_offset", 9),
+        (at(0), "broker", "match.v1/0", "committed_lag", 6),
+        (at(5), "broker", "", "dependency_up", 1),
+        (at(5), "broker", "match.v1/0", "broker_end_offset", 9),
+        (at(5), "broker", "match.v1/0", "committed_lag", 1),
+        (at(5), "monitor", "", "dependency_up", 0),
+        (at(5), "processor", "", "dependency_up", 0),
+        (at(5), "store", "", "canonical_events", 0),
+        (at(5), "store", "", "dependency_up", 1),
+        (at(5), "store", "", "pending_late", 0),
+        (at(5), "store", "", "rejected_events", 0),
+    ]
+    stored = tuples(warehouse.read("metric_samples"))
+    assert (len(stored), stored[0][2]) == (12, '{"dependency":"broker","target":"match.v1/0"}')
+    assert "the processor could not be read: KeyError" in caplog.text

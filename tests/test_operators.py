@@ -111,14 +111,14 @@ def test_first_per_key_and_tally(spark):
     assert tuples(tally(["key"], rows.drop("label"), flags)) == [(None, 5, 0), ("a", 3, 1), ("b", 0, 1)]
 
 
-@pytest.mark.parametrize("most_pushed", [1, 100])
-def test_selection_by_run_is_whole_however_many_runs_there_are(as_if_large, monkeypatch, most_pushed):
-    monkeypatch.setattr(joins, "MAX_PUSHED_RUNS", most_pushed)
+@pytest.mark.parametrize("slots", [1, 2, 1000])
+def test_selection_by_run_is_whole_however_many_runs_there_are(as_if_large, monkeypatch, slots):
+    monkeypatch.setattr(joins, "_SLOTS", slots)
     spark = as_if_large()
     stored = frame(spark, [("a", 1), ("a", 2), ("b", 1), ("c", 1)], "run_id", "id")
     wanted = frame(spark, [("a", 2), ("b", 1), ("d", 1)], "run_id", "id")
     assert tuples(joins.matching(stored, wanted, ["run_id", "id"])) == [("a", 2), ("b", 1)]
-    assert tuples(joins.absent_from(wanted, stored, ["run_id", "id"])) == [("d", 1)]
+    assert tuples(wanted.exceptAll(joins.stored_keys(stored, wanted, ["run_id", "id"]))) == [("d", 1)]
     assert stored.where(joins.in_runs(wanted)).count() == 3
 
 

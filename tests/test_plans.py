@@ -5,7 +5,9 @@ import re
 import pytest
 
 from ringside.catalog import ready_made_queries
-from ringside.sources.inputs import read_records
+from ringside.operators.skew import MAX_GROUP_SETTING
+from ringside.plans.model_graph import MODEL_NAMES, Models
+from ringside.sources.inputs import input_path, read_records
 from ringside.wire.validate import accepted
 
 QUERIES = ready_made_queries()
@@ -54,6 +56,33 @@ def test_filter_on_a_run_reaches_every_scan_of_the_facts_through_the_leaderboard
     assert all("EqualTo(run_id,run-1)" in filters and "topic" in filters for filters in pushed)
 
 
+@pytest.mark.parametrize("max_group_rows", [8, 100_000])
+def test_filter_on_a_run_reaches_the_facts_through_exact_percentiles(plan_of, as_if_large, sample_root, max_group_rows):
+    session = as_if_large()
+    session.conf.set(MAX_GROUP_SETTING, max_group_rows)
+    windows = QUERIES["server_windows"](session, str(sample_root / "sf0.001"))
+    plan = plan_of(windows.where("run_id = 'run-1'"), "formatted")
+    (filters,) = re.findall(r"raw_events.parquet]\nPushedFilters: (.*)", plan)
+    assert "EqualTo(run_id,run-1)" in filters
+
+
+def test_models_of_one_run_read_only_its_partitions(plan_of, warehouse, sample_root):
+    warehouse.facts.create(input_path(sample_root / "sf0.001", "raw_events"))
+    plan = plan_of(Models.of(warehouse).match_leaderboard.where("run_id = 'run-1'"), "formatted")
+    assert len(re.findall(r"PartitionFilters: .*\(bucket#\w+ = \d+\)", plan)) == plan.count("raw_events/data") == 2
+
+
+def test_a_build_parses_each_envelope_once(plan_of, warehouse, sample_root):
+    warehouse.facts.create(input_path(sample_root / "sf0.001", "raw_events"))
+    models = Models.of(warehouse).parse_once()
+    assert not any("from_json" in plan_of(getattr(models, name)) for name in MODEL_NAMES if name != "run_freshness")
+
+
+def test_ranking_settles_only_the_selected_matches(plan_of, spark, sample_root, monkeypatch):
+    monkeypatch.setattr("ringside.models.leaderboard.rank_totals", lambda totals, _: totals.selectExpr("*", "1 AS rank"))
+    assert plan_of(QUERIES["filtered_player_ranking"](spark, str(sample_root / "sf0.001"))).count("LeftSemi") == 2
+
+
 def test_filters_on_validated_records_do_not_repeat_the_parsing(plan_of, spark, sample_root):
     valid = accepted(read_records(spark, str(sample_root / "sf0.001")))
     assert plan_of(valid.where("run_id = 'run-1' AND event_time IS NOT NULL")).count("from_json(") == 1

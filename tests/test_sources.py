@@ -9,11 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringside.errors import ConcurrentChange, RingsideError
-from ringside.sources.brokers import FolderBroker, KafkaBroker, as_kafka_rows, as_wire_records
-from ringside.sources.files import path_of
+from ringside.sources.brokers import KafkaBroker, TopicFolder, as_kafka_rows, as_wire_records
+from ringside.sources.files import Files
+from ringside.sources.layout import UNPARTITIONED, Layout
 from ringside.sources.scratch import scratch_scope, shared_folder, stage
-from ringside.sources.spool import Backlog
-from ringside.sources.table import BatchKey, Table
+from ringside.sources.spool import Backlog, Spool
+from ringside.sources.table import Table
+from ringside.streaming.runner import BatchKey
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.telemetry import record, whole_match
 
@@ -22,31 +24,52 @@ def rows(spark, *pairs):
     return spark.sql(f"SELECT * FROM VALUES {', '.join(map(repr, pairs))} AS given (id, label)").coalesce(1)
 
 
-@pytest.fixture
-def filled(any_size, tmp_path):
-    table = Table(any_size, str(tmp_path / "a table"), "id INT, label STRING")
+@pytest.fixture(params=[UNPARTITIONED, Layout("id", span=3)], ids=["plain", "partitioned"])
+def filled(request, any_size, tmp_path):
+    table = Table(any_size, str(tmp_path / "a table"), "id INT, label STRING", request.param)
     table.append(rows(any_size, (1, "a"), (2, "b")))
     table.append(rows(any_size, (3, "c")))
     return table
 
 
-def test_changes_do_not_show_in_earlier_reads_but_do_for_other_jobs(filled):
-    spark, before = filled.spark, filled.read()
+def test_changes_show_for_other_jobs_and_for_plain_parquet_readers(filled):
+    spark = filled.spark
     assert filled.update(F.col("id") == 1, {"label": F.lit("updated")}) == 1
     assert filled.delete(F.col("id") == 2) == 1
     filled.insert_new(rows(spark, (3, "loses"), (4, "new")), ["id"])
     filled.replace(rows(spark, (4, ""), (5, "")).select("id"), rows(spark, (5, "replaces")))
     assert tuples(Table(spark, filled.location).read()) == [(1, "updated"), (3, "c"), (5, "replaces")]
-    assert tuples(before) == [(1, "a"), (2, "b"), (3, "c")]
+    assert_same_rows(spark.read.parquet(filled.source).select("id", "label"), filled.read())
 
 
 def test_only_files_with_affected_rows_are_rewritten(filled):
-    files, version = set(filled.read().inputFiles()), filled.version
+    files, changed_at = set(filled.read().inputFiles()), filled.changed_at()
     assert filled.delete(F.col("id") == 9) == 0
-    assert filled.version == version
+    assert filled.changed_at() == changed_at
     filled.update(F.col("id") == 3, {"label": F.lit("updated")})
-    (replaced,) = files - set(filled.read().inputFiles())
-    assert tuples(filled.unused_files(), "path") == [(path_of(replaced),)]
+    assert len(files - set(filled.read().inputFiles())) == 1
+
+
+def test_replaced_files_of_other_jobs_are_set_aside_and_only_ones_own_are_removed(filled, tmp_path):
+    filled.delete(F.col("id") == 3)
+    Table(filled.spark, filled.location).delete(F.col("id") == 1)
+    (kept,) = (tmp_path / "a table.replaced").rglob("part-*.parquet")
+    assert tuples(filled.spark.read.parquet(str(kept))) == [(1, "a"), (2, "b")]
+
+
+@pytest.mark.parametrize("moves_made", [1, 2, 3, 4])
+def test_a_change_that_stops_among_its_moves_is_finished_by_the_next_reader(filled, monkeypatch, moves_made):
+    move, allowed = Files.move, iter(range(moves_made))
+
+    def move_until_killed(*arguments):
+        if next(allowed, None) is None:
+            raise KeyboardInterrupt
+        move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Files, "move", move_until_killed)
+        filled.update(F.col("id") > 1, {"label": F.lit("new")})
+    assert tuples(Table(filled.spark, filled.location).read()) == [(1, "a"), (2, "new"), (3, "new")]
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(filled):
@@ -57,19 +80,23 @@ def test_a_failed_write_leaves_the_table_as_it_was(filled):
     assert tuples(filled.read()) == [(1, "a"), (2, "b"), (3, "c")]
 
 
-def test_a_repeated_batch_adds_nothing_even_after_compaction(filled):
-    key = BatchKey("query", 7)
-    filled.append(rows(filled.spark, (4, "once")), key)
-    filled.compact()
-    assert tuples(filled.append(rows(filled.spark, (4, "twice")), key)) == [(4, "once")]
-    assert filled.read().count() == 4
+def test_a_repeated_batch_adds_nothing_even_after_compaction(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), "id INT, label STRING, query_id STRING, batch_id BIGINT")
+    for query_id in ("query", "other"):
+        BatchKey(query_id, 7).append_once(table, rows(spark, (4, query_id)))
+    table.compact()
+    assert len(table.read().inputFiles()) == 1
+    BatchKey("query", 7).append_once(table, rows(spark, (4, "twice")))
+    assert tuples(table.read(), "label") == [("other",), ("query",)]
 
 
-def test_of_two_rewrites_of_one_file_the_later_is_refused_but_an_append_is_no_obstacle(filled, monkeypatch):
-    other, write = Table(filled.spark, filled.location), filled._write
+@pytest.mark.parametrize("step", ["_write", "publish"])
+def test_of_two_rewrites_of_one_file_the_later_is_refused_but_an_append_is_no_obstacle(filled, monkeypatch, step):
+    owner = filled if step == "_write" else filled._publisher
+    other, write = Table(filled.spark, filled.location), getattr(owner, step)
 
     def overtaken_by(change):
-        monkeypatch.setattr(filled, "_write", lambda *given, **named: (change(), write(*given, **named)))
+        monkeypatch.setattr(owner, step, lambda *given, **named: (change(), write(*given, **named))[1])
 
     overtaken_by(lambda: other.append(rows(filled.spark, (4, "d"))))
     filled.delete(F.col("id") == 3)
@@ -79,11 +106,13 @@ def test_of_two_rewrites_of_one_file_the_later_is_refused_but_an_append_is_no_ob
     assert tuples(other.read(), "id") == [(1,), (4,)]
 
 
-def test_adopted_data_is_never_changed(spark, tmp_path):
+@pytest.mark.parametrize("copied_at_once", [True, False])
+def test_initial_data_is_never_changed(spark, tmp_path, copied_at_once):
     given = str(tmp_path / "given")
     rows(spark, (1, "a"), (2, "b")).repartition(2).write.parquet(given)
-    table = Table(spark, str(tmp_path / "table"), "id INT, label STRING")
-    table.create(given)
+    table = Table(spark, str(tmp_path / "table"), "id INT, label STRING", initial=given)
+    if copied_at_once:
+        table.create()
     table.delete(F.col("id") == 1)
     assert (table.read().count(), spark.read.parquet(given).count()) == (1, 2)
 
@@ -119,14 +148,33 @@ def test_a_backlog_arrives_whole_and_in_order(spark):
     assert [row for batch in batches for row in batch] == [(number,) for number in range(90)]
 
 
-def test_a_folder_broker_never_reuses_an_offset(spark, table, tmp_path):
-    broker, records = FolderBroker(spark, str(tmp_path)), table(
-        "wire_records", (record(one, 0) for one in whole_match())
-    )
-    broker.deliver(records.repartition(2))
-    broker.deliver(records)
-    assert broker.records().select("kafka_offset").distinct().count() == 30
-    assert broker.messages("unused").count() == 0
+def test_a_backlog_of_any_size_is_cut_into_deliveries_of_bounded_size(spark):
+    assert Backlog(stage(spark.range(10_000)), ["id"], batch_bytes=2000).waiting > 20
+
+
+def test_a_delivery_larger_than_a_batch_still_arrives_in_order(spark, tmp_path):
+    spool, batches = Spool(spark, str(tmp_path), "id BIGINT"), []
+    spool.deliver(spark.range(400_000).selectExpr("id * 7919 % 400000 AS id"), ["id"])
+
+    def note_ends(batch, _):
+        batches.extend(batch.selectExpr("min(id)", "max(id) + 1").first())
+
+    query = spool.stream(batch_bytes=1).writeStream.foreachBatch(note_ends).start()
+    query.processAllAvailable()
+    query.stop()
+    assert len(batches) > 6
+    assert batches[::2] == [0, *batches[1:-1:2]]
+    assert batches[-1] == 400_000
+
+
+def test_a_topic_folder_keeps_positions_and_can_continue_them(spark, table, tmp_path):
+    topics = TopicFolder(spark, str(tmp_path))
+    records = table("wire_records", (record(one, offset, topic="t") for offset, one in enumerate(whole_match())))
+    topics.deliver(records.repartition(2))
+    assert_same_rows(topics.records(), records)
+    topics.deliver(topics.after_last(records))
+    assert tuples(topics.records(), "kafka_offset") == [(offset,) for offset in range(30)]
+    assert topics.messages("unused").count() == 0
 
 
 def test_kafka_rows_and_wire_records_convert_both_ways(table):
@@ -143,5 +191,8 @@ def test_kafka_offsets_are_given_and_read_in_the_form_of_the_connector(spark):
     starts = spark.sql("SELECT 'match.v1' AS topic, 3L AS partition_id, 42L AS start_offset")
     offsets = json.loads(broker.starting_at(starts).source_options()["startingOffsets"])
     assert offsets == {"match.v1": {"3": 42}}
-    progress = SimpleNamespace(json=json.dumps({"sources": [{"latestOffset": offsets}]}))
-    assert tuples(broker.end_offsets(progress)) == tuples(starts)
+    assert broker.source_options(batch_bytes=51_199)["maxOffsetsPerTrigger"] == "100"
+    source = {"latestOffset": offsets, "endOffset": {"match.v1": {"3": 40}}}
+    progress = SimpleNamespace(json=json.dumps({"sources": [source]}))
+    assert tuples(broker.offsets(progress)) == [("match.v1", 3, 42, 40, None)]
+    assert tuples(broker.offsets(None)) == []

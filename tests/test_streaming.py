@@ -7,18 +7,22 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ringside.errors import ConcurrentChange
 from ringside.functions.time import EPOCH
 from ringside.jobs.reconcile import admit_pending
 from ringside.jobs.scope import EVERYTHING
+from ringside.sources.brokers import TopicFolder
 from ringside.sources.table import Table
 from ringside.sources.warehouse import Warehouse
 from ringside.streaming import audit, recovery, runner
 from ringside.streaming.ingest import COUNTERS, Ingest, Output, counter_totals
 from ringside.streaming.live_marts import LIVE_MARTS
+from ringside.streaming.offsets import OffsetPublisher
 from ringside.streaming.progress import record_progress
 from ringside.streaming.runner import RestartPolicy
+from ringside.streaming.traffic import topic_traffic, traffic_monitor
 from tests.support.compare import tuples
 from tests.support.telemetry import at, event, facts, record, whole_match
 
@@ -58,7 +62,7 @@ def ingested(spark, table, tmp_path_factory):
         patch.setattr(runner, "BATCHES_PER_UPKEEP", 2)
         for delivery in (FIRST, SECOND):
             ingest = Ingest(warehouse)
-            ingest.broker.spool.deliver(table("wire_records", delivery))
+            ingest.broker.deliver(table("wire_records", delivery))
             job = replace(ingest.job(), policy=RestartPolicy(pause_seconds=0))
             record_progress(ingest, job)
             job.catch_up()
@@ -72,7 +76,7 @@ def test_first_delivery_wins_and_late_events_are_kept(ingested):
         "event_id", "get_json_object(envelope, '$.payload.cpu_pct')", "excessively_late"
     )
     assert sorted(map(tuple, stored.collect())) == [
-        (name, "30", name == "late") for name in ("a", "b", "delayed", "late", "stored")
+        (name, "55", name == "late") for name in ("a", "b", "delayed", "late", "stored")
     ]
 
 
@@ -132,6 +136,74 @@ def test_fact_table_keeps_duplicates_out_after_the_stream_has_forgotten_them(war
     assert tuples(counter_totals(warehouse), "duplicates", "already_stored") == [(0, 1)]
 
 
+@pytest.fixture
+def feed(table):
+    """Delivers wire records and lets a job of `ingest` catch up with them, recording its progress."""
+
+    def deliver(ingest, *records):
+        ingest.broker.deliver(table("wire_records", records))
+        job = replace(ingest.job(), policy=RestartPolicy(0))
+        record_progress(ingest, job)
+        job.catch_up()
+
+    return deliver
+
+
+@pytest.mark.parametrize("batches_per_upkeep", [1, 30])
+def test_resend_after_a_day_of_arrival_time_does_not_inflate_a_window(warehouse, feed, monkeypatch, batches_per_upkeep):
+    monkeypatch.setattr(runner, "BATCHES_PER_UPKEEP", batches_per_upkeep)
+    ingest = Ingest(warehouse)
+    feed(ingest, *(record(sample(name, 0), offset) for offset, name in enumerate("abc")))
+    feed(ingest, record(sample("a", 0), 3, arrives=23 * 3600), record(sample("b", 0), 4, arrives=26 * 3600))
+    assert tuples(warehouse.read("window_observations"), "sample_count") == [(3,)]
+    assert tuples(counter_totals(warehouse), "duplicates", "already_stored", "inserted") == [(1, 1, 3)]
+    assert ingest.memory.arrivals.read().count() == (1 if batches_per_upkeep == 1 else 4)
+
+
+def test_deliveries_out_of_order_lose_nothing_and_no_commit_passes_a_waiting_record(warehouse, table, feed):
+    ingest = Ingest(warehouse)
+    feed(ingest, record(sample("later", 1), 7, arrives=101))
+    ingest.broker.deliver(table("wire_records", [record(sample("earlier", 0), 2), record("{bad", 4)]))
+    assert tuples(OffsetPublisher(ingest).publish(), "low_offset", "committed_offset", "end_offset") == [(2, 2, 8)]
+    feed(ingest)
+    assert tuples(warehouse.facts.read(), "event_id") == [("earlier",), ("later",)]
+    assert tuples(warehouse.read("rejections"), "kafka_offset") == [(4,)]
+    assert tuples(counter_totals(warehouse), "records") == [(3,)]
+
+
+def test_unread_partition_lags_and_an_idle_one_does_not_hold_back_the_watermark(warehouse, table):
+    read = [record(sample("old", 0), 0, arrives=0, partition_id=1), record(sample("new", 3600), 0, arrives=3600)]
+    waiting = [record(sample(f"w{offset}", 3600), offset, 3601, partition_id=2) for offset in range(100, 600)]
+    ingest = Ingest(warehouse, outputs=[Output.FACTS])
+    ingest.broker.deliver(table("wire_records", read))
+    job = ingest.job()
+    record_progress(ingest, job, table("wire_records", read + waiting))
+    job.catch_up()
+    metrics = warehouse.read("metric_samples")
+    assert [lag for _, lag in tuples(metrics.where("metric = 'committed_lag'"), "labels", "value")] == [0, 0, 500]
+    assert tuples(metrics.where("metric = 'watermark_ms'"), "value") == [(at(3590).timestamp() * 1000,)]
+
+
+def test_job_without_its_checkpoint_resumes_from_the_offsets_that_it_published(warehouse, feed):
+    lost = Ingest(warehouse, name="lost")
+    feed(lost, *FIRST)
+    starts = recovery.record_recovery(warehouse, recovery.start_offsets(warehouse.read("offset_polls")))
+    fresh = Ingest(warehouse, lost.broker.starting_at(starts), name="fresh")
+    feed(fresh, record(sample("next", 41), 4), record(sample("other", 41), 0, partition_id=5))
+    assert tuples(counter_totals(warehouse), "records", "inserted", "already_stored") == [(6, 5, 0)]
+    assert tuples(recovery.start_offsets(warehouse.read("offset_polls")), "start_offset") == [(1,), (5,)]
+
+
+def test_traffic_counts_a_partition_that_trails_by_days(warehouse, table):
+    topics = TopicFolder(warehouse.spark, warehouse.topic_root)
+    for partition, arrives in ((0, 200_000), (1, 200_100), (2, 0)):
+        topics.deliver(table("wire_records", [record("{bad", 0, arrives, partition_id=partition)]))
+        traffic_monitor(warehouse, topics.stream()).catch_up()
+    assert tuples(topic_traffic(warehouse), "window_end", "records", "rejected") == [
+        (at(arrives + later), 1, 1) for arrives in (0, 200_000, 200_100) for later in range(10, 70, 10)
+    ]
+
+
 def test_ingesting_everything_again_without_any_memory_changes_no_table(warehouse, table):
     def tables_after(name):
         Ingest(warehouse, name=name).backfill(table("wire_records", FIRST + SECOND), min_deliveries=1)
@@ -209,6 +281,10 @@ def test_status_follows_a_manifest_that_comes_first_and_a_correction_that_comes_
     assert live_mart("live_match_status", facts([*middle, created], ["g5"]), "status", "matched_ids") == [
         ("provisional", 8)
     ]
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(warehouse.facts._publisher, "publish", lambda *_: 1 / 0)
+        admit_pending(warehouse.facts, F.lit(True))
+    assert live_mart("live_match_status", [], "status") == [("provisional",)]
     admit_pending(warehouse.facts, EVERYTHING.condition())
     assert live_mart("live_match_status", [], "status", "actual_gameplay_count") == [("corrected", 9)]
 
@@ -237,4 +313,4 @@ def test_old_window_is_revised_with_an_exact_percentile(live_mart):
     columns = ["window_start", "sample_count", "latency_p95_ms"]
     live_mart("live_server_windows", facts([sample("a", 0, latency_ms=[0]), sample("b", 900_000)]), *columns)
     revised = live_mart("live_server_windows", facts([sample("c", 9, latency_ms=[100])]), *columns)
-    assert revised == [(at(0), 2, 95.0), (at(900_000), 1, 38.5)]
+    assert revised == [(at(0), 2, 95.0), (at(900_000), 1, pytest.approx(41))]

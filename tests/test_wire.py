@@ -33,7 +33,7 @@ VERDICTS = {
     "any spacing": ("\n " + json.dumps(sample(), indent="\t") + "\r\n", None),
     "escaped keys and values": (SAMPLE_TEXT.replace("_", r"\u005f"), None),
     "no actor": (SAMPLE_TEXT.replace('"player_id": null, ', ""), None),
-    "exponent in a number": (SAMPLE_TEXT.replace("40.0", "4E+1"), None),
+    "exponent in a number": (SAMPLE_TEXT.replace("62.5", "6.25E+1"), None),
     "greatest sequence": (sample(sequence=2**63 - 1), None),
     "nanoseconds and an offset": (sample(event_time="2026-03-11T17:30:00.123456789+05:30"), None),
     "exactly 30 seconds ahead": (sample(seconds=130), None),
@@ -59,7 +59,7 @@ VERDICTS = {
     "trailing comma": (SAMPLE_TEXT[:-1] + ", }", "malformed json"),
     "trailing text": (SAMPLE_TEXT + "]", "malformed json"),
     "two values": (f"{SAMPLE_TEXT},{SAMPLE_TEXT}", "malformed json"),
-    "leading zero": (SAMPLE_TEXT.replace(": 30", ": 030"), "malformed json"),
+    "leading zero": (SAMPLE_TEXT.replace(": 55", ": 055"), "malformed json"),
     "not a number": (sample(cpu_pct=float("nan")), "malformed json"),
     "raw control character": (SAMPLE_TEXT.replace("m-1", "m\t1"), "malformed json"),
     "not UTF-8": (b"\xff\xfe" + SAMPLE_TEXT.encode(), "malformed json"),
