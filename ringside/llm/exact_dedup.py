@@ -119,7 +119,8 @@ def _grace_levels(docs: DataFrame, id_col: str, text_col: str, rest: Column, tab
         hashed = records.withColumn("hash", F.xxhash64(F.lit(depth), "text"))
         leads = F.col("record") == F.col("leader")
         collapsed = hashed.mapInArrow(collapse, hashed.schema)
-        spilled = stage(collapsed.withColumns({name: F.when(leads, F.col(name)) for name in ("text", "rest")}))
+        only_of_leaders = {name: F.when(leads, F.col(name)) for name in ("text", "rest")}
+        spilled = stage(collapsed.withColumns(only_of_leaders), bulky=True)
 
         half_full_tables = math.ceil(2 * _total_weight(spilled.where(leads)) / table_bytes)
         buckets = max(half_full_tables, _BUCKETS_PER_TASK * shuffle_partitions(docs.sparkSession))

@@ -48,7 +48,7 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFr
     Repeated rows each get a place. A length that is null, zero or above the capacity is a `ValueError`.
     """
     measured = pieces.select(F.struct("*").alias("whole"), F.coalesce(length_col, F.lit(0)).alias("length"))
-    numbered = stage(measured.withColumn("row", F.monotonically_increasing_id()))
+    numbered = stage(measured.withColumn("row", F.monotonically_increasing_id()), bulky=True)
     plan = plan_sequences(dict(numbered.groupBy("length").count().collect()), capacity)
     # The size of the plan is bounded by the capacity, whatever the number of pieces.
     slots = F.broadcast(pieces.sparkSession.createDataFrame(_slots(plan)))

@@ -72,7 +72,7 @@ def drop_near_copies(
 def _fingerprinted(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, *more: Column) -> DataFrame:
     bits = per_text(docs, text_col, partial(fingerprint, shingle_words=shingle_words), "long")
     prints = docs.select(F.col(id_col).alias("id"), bits.alias("fingerprint"), *more)
-    return stage(prints.withColumn("row", F.monotonically_increasing_id()))
+    return stage(prints.withColumn("row", F.monotonically_increasing_id()), bulky=bool(more))
 
 
 def _first_rows(prints: DataFrame, max_distance: int) -> DataFrame:
