@@ -20,6 +20,7 @@ from ringside.llm.tasks import per_string
 THRESHOLD = 0.45
 _SMOOTHING = 0.5
 _OUTSIDE_ARTICLE_WEIGHT = 0.2
+_LEAST_ARTICLE_SHARE = 0.1
 
 # Elements by how HTML parses and lays them out.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -37,13 +38,14 @@ _PROSE = _HEADINGS | set("p ul ol li dl dt dd blockquote pre figure figcaption s
 _PROSE |= set("table caption thead tbody tfoot tr th td".split())
 _ARTICLE = frozenset({"article", "main"})
 _WIDGETS = frozenset("button select label svg template object audio video canvas".split())
-_FURNITURE = _WIDGETS | set("nav aside header footer form dialog menu".split())
+_FURNITURE = _WIDGETS | set("nav aside header footer dialog menu".split())
 
 # Words of class, id and role attributes that name furniture, and prefixes of names that describe something else.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies copyright dialog footer masthead menu modal nav navbar navigation newsletter"
-    " notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe".split()
+    " consent contentinfo cookie cookies copyright dialog foot footer gdpr masthead menu modal nav navbar navigation"
+    " newsletter notice pagination popup promo related replies reply share side sidebar signup social sponsor sponsored"
+    " subscribe".split()
 )
 _DESCRIBING = ("has-", "with-", "no-", "is-", "tag-", "category-")
 
@@ -63,10 +65,14 @@ _PUNCTUATION = ".,;:!?。、，！？؟،।"
 
 @dataclass(slots=True, eq=False)
 class _Path:
-    """A path of block elements from the root, told apart by tag and names, with totals of the blocks at its end."""
+    """A path of block elements from the root, told apart by tag and names, with totals of the blocks at its end.
+
+    It is `marked` if its last element is hidden, a form, or named like furniture.
+    """
 
     tag: str
     parent: _Path | None = None
+    marked: bool = False
     furniture: bool = False
     in_article: bool = False
     children: dict[tuple, _Path] = field(default_factory=dict)
@@ -75,13 +81,16 @@ class _Path:
     punctuation: int = 0
     linked: int = 0
 
+    def is_candidate(self) -> bool:
+        return self.blocks > 0 and not self.furniture
+
     def is_prose(self) -> bool:
         """A table cell that holds blocks of its own is not: it lays out the page."""
         return self.tag in _PROSE and not (self.tag == "td" and self.children)
 
     def ratios(self) -> list[float]:
         """Unlinked text and punctuation, in all and per block."""
-        if self.furniture or not self.blocks:
+        if not self.is_candidate():
             return [0.0] * 4
         length, punctuation = self.length - self.linked, self.punctuation + 1
         return [length, length / self.blocks, punctuation, punctuation / self.blocks]
@@ -124,12 +133,8 @@ class _Page:
             self._close(self._open[-1].tag)
         parent, (words, hidden) = self._open[-1], _described(attributes)
         if not (path := parent.children.get((tag, words, hidden))):
-            headline = tag == "header" and parent.in_article
-            marked = hidden or tag in _FURNITURE and not headline or not _FURNITURE_WORDS.isdisjoint(words)
-            # Some sites wrap all of a page in a form or in a layout that is named after its sidebar.
-            furniture = marked or parent.furniture and tag != "main"
-            path = _Path(tag, parent, furniture, parent.in_article or tag in _ARTICLE)
-            parent.children[tag, words, hidden] = path
+            marked = hidden or tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)
+            path = parent.children[tag, words, hidden] = _Path(tag, parent, marked)
             self.paths.append(path)
         if not (tag == "svg" and attributes.endswith("/")):
             self._open.append(path)
@@ -176,13 +181,42 @@ def _described(attributes: str) -> tuple[frozenset[str], bool]:
     return frozenset(words), bool(hidden)
 
 
+def _classify(paths: list[_Path]) -> None:
+    """Note which `paths`, parents before children, lie in the article and which in the page's furniture.
+
+    If no element is declared an article, it is the nearest one around the first `h1` with a fair share of the text.
+    """
+    text = {path: (path.length - path.linked) * (path.tag not in _HEADINGS) for path in paths}
+    leading = {path for path in paths if path.tag in ("h1", "main")}
+    for path in paths[:0:-1]:
+        text[path.parent] += text[path]
+        if path in leading:
+            leading.add(path.parent)
+
+    def spread(article: _Path | None) -> None:
+        for path in paths[1:]:
+            path.in_article = path.parent.in_article or path.tag in _ARTICLE or path is article
+            is_headline = path.tag == "header" and path.in_article
+            # Some sites wrap all of a page in a form or in a layout that is named after its sidebar.
+            is_wrapper = path in leading and 2 * text[path] > text[paths[0]]
+            is_furniture = path.tag in _FURNITURE and not is_headline or path.marked and not is_wrapper
+            path.furniture = is_furniture or path.parent.furniture
+
+    spread(None)
+    if not any(path.in_article and path.is_candidate() for path in paths):
+        around = next((path for path in paths if path.tag == "h1" and path.is_candidate()), None)
+        while around and text[around] < _LEAST_ARTICLE_SHARE * text[paths[0]]:
+            around = around.parent
+        spread(around)
+
+
 def _scores(paths: list[_Path]) -> dict[_Path, float]:
     """Smooth the ratios over the tree of paths, parents before children in `paths`, and fuse them.
 
     A path gets the ratios of all others, halved for every layout element between them. Prose elements halve nothing,
     so a headline or a one-line quote is judged together with the paragraphs around it.
     """
-    has_article = any(path.in_article and path.blocks and not path.furniture for path in paths)
+    has_article = any(path.in_article and path.is_candidate() for path in paths)
     weight = {path: _OUTSIDE_ARTICLE_WEIGHT if has_article and not path.in_article else 1.0 for path in paths}
     smoothed = {path: [weight[path] * ratio for ratio in path.ratios()] for path in paths}
     passing = {path: 1.0 if path.is_prose() else _SMOOTHING for path in paths}
@@ -198,12 +232,13 @@ def _scores(paths: list[_Path]) -> dict[_Path, float]:
         unlinked = 1.0 if path.tag == "h1" else 1 - (path.linked / path.length) ** 2
         return weight[path] * unlinked * abs(length * mean_length * punctuation * mean_punctuation) ** 0.25
 
-    return {path: fused(path) for path in paths if path.blocks and not path.furniture}
+    return {path: fused(path) for path in paths if path.is_candidate()}
 
 
 def main_text(source: str, threshold: float = THRESHOLD) -> str:
     """The blocks on paths that reach `threshold` times the best score, in page order with a blank line between."""
     page = _Page(source)
+    _classify(page.paths)
     scores = _scores(page.paths)
     least = threshold * max(scores.values(), default=0.0)
     return "\n\n".join([text for path, text in page.blocks if scores.get(path, 0.0) > least])

@@ -60,9 +60,11 @@ def apply_rules(
     perplexity per byte is in their language's band: above it lies noise or another language, and below it text
     made from a template. The band is wider for short texts, whose perplexity varies more by chance.
 
-    `model` and `bands` (see `perplexity_bands`) are by default derived from all of `docs`. A language without a
-    band rejects nothing. Null is a language like any other. Null and empty texts have no words and fail the base
-    rules. Every row gives one row, also where ids are null or repeated.
+    `model` and `bands` (see `perplexity_bands`) are by default derived from all of `docs`. Such a model also learns
+    any kind of junk that is common there; one fitted on trusted texts rejects that too.
+
+    A language without a band rejects nothing, and null is a language like any other. Null and empty texts have no
+    words and fail the base rules. Every row gives one row, also where ids are null or repeated.
     """
     model = model or KneserNeyModel.fit(docs, text_col, lang_col)
     counts = per_text(docs, text_col, text_counts, _COUNTS)

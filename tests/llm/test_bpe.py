@@ -25,7 +25,8 @@ both_tokenizers = pytest.mark.parametrize("name", [WORD_TOKENIZER, PACKING_TOKEN
 
 AWKWARD_PARTS = [
     *(" ", "  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\0", "'", "'s", "'LL", "'re", "..."),
-    *("a", "The", "ing", "e\u0301", "İ", "ΟΔΟΣ", "ß", "日本", "🦊", "12", "²", "</w>", "<|endoftext|>", "<|ENDOFTEXT|>", "<|"),
+    *("a", "The", "ing", "e\u0301", "İ", "ΟΔΟΣ", "ß", "日本", "🦊", "12", "²"),
+    *("</w>", "<|endoftext|>", "<|ENDOFTEXT|>", "<|"),
 ]
 awkward_texts = st.lists(st.sampled_from(AWKWARD_PARTS) | st.text(max_size=4), max_size=25).map("".join)
 
@@ -55,7 +56,9 @@ def test_any_text_cut_into_any_leaves_gets_the_ids_of_the_library(name, texts, l
 
 
 @both_tokenizers
-@pytest.mark.parametrize("word", ["a" * 4099, "=" * 1001, "ab" * 700 + "a", "".join(random.Random(0).choices("acgt", k=9000))])
+@pytest.mark.parametrize(
+    "word", ["a" * 4099, "=" * 1001, "ab" * 700 + "a", "".join(random.Random(0).choices("acgt", k=9000))], ids=len
+)
 def test_long_unsplit_word_whose_merges_reach_far_across_the_joins(name, word):
     assert loaded(name)[0].encode(Ragged.of([word.encode()])).to_list() == [expected(name, word)[0]]
 

@@ -27,10 +27,11 @@ def test_groups_do_not_depend_on_how_often_buckets_overflow(documents, as_if_lar
     groups = defaultdict(list)
     for doc_id, text in FLOODED:
         groups[text].append(doc_id)
-    assert tuples(exact_groups(documents(FLOODED, as_if_large()), table_bytes=table_bytes)) == [
-        (doc_id, max(groups[text]), len(groups[text]), doc_id == max(groups[text]), hashlib.sha256(text.encode()).hexdigest())
-        for doc_id, text in FLOODED
-    ]
+    assert tuples(exact_groups(documents(FLOODED, as_if_large()), table_bytes=table_bytes)) == sorted(
+        (doc_id, max(ids), len(ids), doc_id == max(ids), hashlib.sha256(text.encode()).hexdigest())
+        for text, ids in groups.items()
+        for doc_id in ids
+    )
 
 
 def test_buckets_are_partitioned_again_until_even_a_flood_of_copies_fits(documents, as_if_large):

@@ -36,6 +36,22 @@ def test_named_furniture_goes_even_if_it_is_longer_than_the_article():
     assert main_text(page) == "Title\n\nBrief."
 
 
+def test_unnamed_comments_that_outweigh_the_article_lie_too_far_from_its_headline():
+    comments = "".join(f"<div class=y><b>Reader</b><p>{prose(seed, 70)}</p></div>" for seed in range(10, 20))
+    page = f"<div class=w><div class=v><h1>Headline</h1>{BODY}</div><div class=x>{comments}</div></div>"
+    assert main_text(page).split("\n\n") == ["Headline", *PARAGRAPHS]
+
+
+def test_site_name_is_not_taken_for_the_headline():
+    assert main_text(f"<div class=t><h1>Example</h1>Since 1999.</div><div>{BODY}</div>").split("\n\n") == PARAGRAPHS
+
+
+@pytest.mark.parametrize("wrapper", ["form", "div class=content-sidebar-wrap"])
+def test_wrapper_of_the_whole_page_is_no_furniture_whatever_it_is_called(wrapper):
+    page = f"<{wrapper}><div><h1>Headline</h1>{BODY}</div><div class=sidebar>Elsewhere, more.</div>"
+    assert main_text(page).split("\n\n") == ["Headline", *PARAGRAPHS]
+
+
 def test_article_in_several_containers_stays_whole_and_in_order():
     parts = "".join(f"<div class={name}><p>{text}</p></div>" for name, text in zip("wxyx", PARAGRAPHS, strict=True))
     assert main_text(f"<div>{MENU}</div><div class=story>{parts}</div>").split("\n\n") == PARAGRAPHS
@@ -51,7 +67,7 @@ def test_table_layout_is_seen_through():
     [
         ("<p>A &amp;amp; B&nbsp;&#x1F98A; &lt;p&gt;\n\t c<b>d</b>e<br>f", "A &amp; B 🦊 <p> cde f"),
         ('<SCRIPT>var t="</p><p>no";</SCRIPT ><style>p{}</style><title>No</title><!-- <p>no --><P>Yes', "Yes"),
-        ("""<p title="a>b" lang=it's>1 < 2 <span hidden>no <span>no</span> no</span>and 3 > 2</p>""", "1 < 2 and 3 > 2"),
+        ("""<p title="a>b" lang=it's>1 < 2 <i hidden>no <i>no</i> no</i>and 3 > 2</p>""", "1 < 2 and 3 > 2"),
         ('<p><b>One.<br><p>Two.</div></p></p>Three.<p style="display: none">No.', "One.\n\nTwo.\n\nThree."),
         ("<p>Cut off.</p><a href='x", "Cut off."),
         ("<p>Open.</p><script>never closed", "Open."),

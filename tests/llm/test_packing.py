@@ -34,7 +34,8 @@ def assert_gapless(placed, capacity):
 
 def test_knapsack_finds_the_most_valuable_filling_beside_each_length():
     histogram, prices = {2: 3, 3: 1, 5: 2, 7: 4}, np.random.default_rng(0).random(18)
-    fillings = [dict(zip(histogram, copies)) for copies in itertools.product(*(range(n + 1) for n in histogram.values()))]
+    choices = itertools.product(*(range(count + 1) for count in histogram.values()))
+    fillings = [dict(zip(histogram, copies, strict=True)) for copies in choices]
     for length, found in zip(histogram, best_configurations(prices, histogram, 17), strict=True):
         fitting = (one for one in fillings if length + sum(size * copies for size, copies in one.items()) <= 17)
         best = prices[length] + max(sum(prices[size] * copies for size, copies in one.items()) for one in fitting)

@@ -55,7 +55,8 @@ def test_score_is_the_softmax_of_the_averaged_vectors_whatever_else_is_in_the_ba
         return odds[1] / odds.sum()
 
     texts = [text for _, text in ODD_ROWS]
-    assert [score for _, score in scores(classifier, enumerate(texts))] == pytest.approx(list(map(plain, texts)), abs=1e-4)
+    found = [score for _, score in scores(classifier, enumerate(texts))]
+    assert found == pytest.approx(list(map(plain, texts)), abs=1e-4)
 
 
 def test_the_end_of_a_long_text_counts(classifier, scores):
@@ -91,4 +92,5 @@ def test_query_is_accurate_on_the_labels_that_it_never_saw(spark, sample_dir, sa
     assert not any(scored[doc_id]["held_out"] for (doc_id,) in tuples(training_labels(spark, sample_dir), "doc_id"))
     held_out = [row for row in sample_rows("labels") if scored[row["doc_id"]]["held_out"]]
     for label in (0, 1):
-        assert np.mean([scored[row["doc_id"]]["predicted"] == label for row in held_out if row["quality"] == label]) > 0.9
+        predicted = [scored[row["doc_id"]]["predicted"] for row in held_out if row["quality"] == label]
+        assert predicted.count(label) > 0.9 * len(predicted)

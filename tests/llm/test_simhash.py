@@ -48,7 +48,9 @@ def clustered_fingerprints():
     return np.array(sorted(values), np.uint64).view(np.int64).tolist()
 
 
-@pytest.mark.parametrize("text", ["", " \n", "One", "one TWO\x0bthree", "a b c d e", "É é\xa0x y z w", prose(1, 70_000)])
+@pytest.mark.parametrize(
+    "text", ["", " \n", "One", "one TWO\x0bthree", "a b c d e", "É é\xa0x y z w", prose(1, 70_000)], ids=len
+)
 def test_fingerprint_follows_its_definition(text):
     assert fingerprint(text.encode()) % 2**64 == plain_fingerprint(text)
 
@@ -89,7 +91,8 @@ def test_few_links_connect_what_all_close_pairs_connect(as_if_large, distance, s
 
 def test_components_of_a_long_chain_and_a_large_star_are_contracted_across_tasks(as_if_large):
     links = [*((at, at + 1) for at in range(120)), *((1000, -at) for at in range(1, 200)), (500, 501), (501, 500)]
-    labels = tuples(connected_components(as_if_large().createDataFrame(links, "one long, other long"), links_per_task=20))
+    graph = as_if_large().createDataFrame(links, "one long, other long")
+    labels = tuples(connected_components(graph, links_per_task=20))
     nodes = {node for link in links for node in link}
     assert [node for node, _ in labels] == sorted(nodes)
     assert len({label for _, label in labels}) == 3

@@ -19,7 +19,7 @@ def test_viterbi_finds_the_most_likely_of_all_paths():
 
     def likelihood(path):
         steps = zip((-1, *path), path, features, strict=False)
-        return sum(PRIOR.transitions[before, state] + PRIOR.emissions[seen, state].sum() for before, state, seen in steps)
+        return sum(PRIOR.transitions[last, state] + PRIOR.emissions[seen, state].sum() for last, state, seen in steps)
 
     assert tuple(PRIOR.viterbi(features)) == max(itertools.product(range(6), repeat=len(features)), key=likelihood)
 
@@ -48,7 +48,8 @@ def test_lines_that_only_look_like_markers_stay_in_their_turn():
 
 
 def test_paragraphs_without_markers_alternate():
-    assert [role for role, _ in PRIOR.turns("Why?\n\nBecause.\nThat is all.\n\nThanks.")] == ["user", "assistant", "user"]
+    turns = PRIOR.turns("Why?\n\nBecause.\nThat is all.\n\nThanks.")
+    assert [role for role, _ in turns] == ["user", "assistant", "user"]
 
 
 def test_rendering_is_canonical_and_content_cannot_forge_a_turn(documents):

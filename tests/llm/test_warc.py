@@ -90,7 +90,7 @@ def test_foreign_archives_are_resolved_by_digest_and_can_be_deduplicated(spark,
         return gzipped_record(fields, b"" if kind == "revisit" else payload)
 
     responses = [record("warcinfo", "i", b""), record("response", "a", b"\xff"), record("response", "b", b"\xff")]
-    revisits = [record("revisit", "c", b"\xff", "<a>"), record("revisit", "d", b"\xff"), record("revisit", "e", b"lost")]
+    revisits = [record("revisit", "c", b"\xff", "<a>"), record("revisit", "d", b"\xff"), record("revisit", "e", b"?")]
     (tmp_path / "one.warc").write_bytes(gzip.decompress(b"".join(responses)))
     (tmp_path / "two.warc.gz").write_bytes(b"".join(revisits))
     resolved = resolve_revisits(read_records(spark, str(tmp_path)))
@@ -121,6 +121,6 @@ def test_query_reports_every_page(spark, sample_dir, sample_rows):
     pages = sorted((row["page_id"], row["html"].encode()) for row in sample_rows("pages"))
     last = {payload: key for key, payload in pages}
     assert tuples(queries.archived_pages(spark, sample_dir)) == [
-        (key, len(payload), digest(payload), *(("response", None) if key == last[payload] else ("revisit", last[payload])))
-        for key, payload in pages
+        (key, len(body), digest(body), *(("response", None) if key == last[body] else ("revisit", last[body])))
+        for key, body in pages
     ]
