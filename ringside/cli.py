@@ -67,7 +67,7 @@ def build_parser() -> ArgumentParser:
     ingest, live, traffic, replay = map(job, (commands.ingest, commands.live, commands.traffic, commands.replay))
     ingest.add_argument("--name", default="ingest", help="the saved progress to use; a new name starts afresh")
     ingest.add_argument(
-        "--from-commits", nargs="?", const="", metavar="POLLS", help="skip what these polls, or the job's own, committed"
+        "--from-commits", nargs="?", const="", metavar="POLLS", help="resume at commits, by default its own"
     )
     ingest.add_argument("--flush-seconds", type=float, default=FLUSH_SECONDS, help="how often a batch starts")
     ingest.add_argument("--batch-bytes", type=int, help="the most that a batch reads (default: 128 MiB per core)")

@@ -86,7 +86,8 @@ def ingest(warehouse: Warehouse, args: Namespace) -> Report:
     """Stream the event topics into the fact table, publishing the job's own offsets and metrics."""
     broker, lateness = _broker(warehouse, args), Lateness(args.disorder_seconds, args.lateness_seconds)
     if args.from_commits is not None:
-        polls = _read(warehouse, "offset_polls", args.from_commits) if args.from_commits else warehouse.read("offset_polls")
+        own = warehouse.read("offset_polls")
+        polls = _read(warehouse, "offset_polls", args.from_commits) if args.from_commits else own
         broker = broker.starting_at(recovery.record_recovery(warehouse, recovery.start_offsets(polls)))
     batches = {"flush_seconds": args.flush_seconds, "batch_bytes": args.batch_bytes}
     ingestion = Ingest(warehouse, broker, lateness, name=args.name, **batches)

@@ -107,7 +107,8 @@ def server_current_state(facts: DataFrame) -> DataFrame:
     """Each defined server's present sessions, with the latency and packet loss of its latest window."""
     measures = ["latency_p95_ms", "packet_loss_pct"]
     samples = server_samples(facts)
-    last_windows = samples.where(F.size("latency_ms") > 0).groupBy(*SERVER).agg(F.max("window_start").alias("window_start"))
+    measuring = samples.where(F.size("latency_ms") > 0)
+    last_windows = measuring.groupBy(*SERVER).agg(F.max("window_start").alias("window_start"))
     latest = server_windows(attach(samples, last_windows, WINDOW, "semi"))
     servers = occupied_servers(dim_servers(match_definitions(facts)), current_sessions(facts))
     return servers.join(latest, SERVER).select(

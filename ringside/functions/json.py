@@ -11,18 +11,18 @@ from ringside.functions import ColumnOrName, struct_of
 from ringside.functions.text import matches_fully
 from ringside.functions.time import UTC_MICROS
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"[^"\\]*(?:\\.[^"\\]*)*+"'
 # An event is an object, its payload, a list in that, and the objects of the list.
 _EVENT_DEPTH = 4
 # Escapes of characters that JSON can also hold as they are: all but controls, quotes, backslashes and half pairs.
-_NEEDLESS_ESCAPES = r"(?i:\\u(?!d[89a-f]|00[01]|0022|005c)\p{XDigit}{4}|\\ud[89ab]\p{XDigit}{2}\\ud[c-f]\p{XDigit}{2})++"
+_NEEDLESS_ESCAPES = r"(?i:\\u(?!d[89a-f]|00[01]|0022|005c)\w{4}|\\ud[89ab]\w{2}\\ud[c-f]\w{2})++"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _container(depth: int) -> str:
     """A pattern for an object or an array, with others inside it down to `depth` levels in all."""
-    inner = f"|{_container(depth - 1)}" if depth > 1 else ""
-    return rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++{inner})*+[\]}}]'
+    plain, nested = r'(?>[^"\[\]{}]*)', f"(?:{_STRING}|{_container(depth - 1)})" if depth > 1 else _STRING
+    return rf"[\[{{]{plain}(?:{nested}{plain})*+[\]}}]"
 
 
 def with_parsed(rows: DataFrame, **columns: ColumnOrName) -> DataFrame:
@@ -65,9 +65,15 @@ def _if_string(value: Column) -> Column:
 
 
 def inner_object(text: ColumnOrName) -> Column:
-    """The first object inside the JSON object `text`, spelled exactly as it is there; null if there is none."""
+    """The first object inside the JSON object `text`, which must have one, spelled exactly as it is there."""
+
+    def occurs_twice(brace: str) -> Column:
+        return F.octet_length(F.replace(text, F.lit(brace))) == F.octet_length(text) - 2
+
+    # Mostly there are no braces but those of the two objects, and then no string has to be stepped over.
+    between_braces = F.concat(F.lit("{"), F.substring_index(F.substring_index(text, "}", 1), "{", -1), F.lit("}"))
     found = F.regexp_extract(text, rf'\A\s*+\{{(?:{_STRING}|[^"{{]++)*+({_container(_EVENT_DEPTH - 1)})', 1)
-    return F.nullif(found, F.lit(""))
+    return F.when(occurs_twice("{") & occurs_twice("}"), between_braces).otherwise(F.nullif(found, F.lit("")))
 
 
 def member(document: ColumnOrName, path: str) -> Column:

@@ -29,12 +29,14 @@ def quarantine_failing_runs(warehouse: Warehouse) -> DataFrame:
     failing = verdicts.where("verdict = 'quarantined'")
     moved = stage(models.facts.join(failing, RUN, "semi"))
     quarantine.insert_new(moved, IDENTITY)
-    warehouse.table(QUARANTINED_RUNS).replace(failing.select(*RUN), failing.withColumn("tested_at", F.current_timestamp()))
+    recorded = failing.withColumn("tested_at", F.current_timestamp())
+    warehouse.table(QUARANTINED_RUNS).replace(failing.select(*RUN), recorded)
     warehouse.facts.replace(moved.select(*IDENTITY))
 
-    tables = {"kept": warehouse.facts, "quarantined": quarantine}
-    held = (table.read().selectExpr(*RUN, f"'{name}' AS verdict", "true AS row_count") for name, table in tables.items())
-    return stage(verdicts.join(tally([*RUN, "verdict"], *held), [*RUN, "verdict"]).select(*verdicts.columns, "row_count"))
+    places = {"kept": warehouse.facts.read(), "quarantined": quarantine.read()}
+    held = (rows.selectExpr(*RUN, f"'{name}' AS verdict", "true AS row_count") for name, rows in places.items())
+    counted = verdicts.join(tally([*RUN, "verdict"], *held), [*RUN, "verdict"])
+    return stage(counted.select(*verdicts.columns, "row_count"))
 
 
 def quarantine_and_maintain(warehouse: Warehouse, batch_id: str | None = None) -> DataFrame:

@@ -32,8 +32,9 @@ def retire_runs(
     """
     facts = warehouse.facts.read()
     is_recent = F.col("newest") >= shift(clock(facts, "processed_at", now), -age.total_seconds())
-    runs = scope.select(facts).groupBy(*RUN).agg(F.max("processed_at").alias("newest"), F.bool_or(is_pending()).alias("late"))
-    states = stage(runs.select(*RUN, first_match([(is_recent, "recent"), (F.col("late"), "pending_late")]).alias("state")))
+    figures = F.max("processed_at").alias("newest"), F.bool_or(is_pending()).alias("late")
+    reason_to_stay = first_match([(is_recent, "recent"), (F.col("late"), "pending_late")])
+    states = stage(scope.select(facts).groupBy(*RUN).agg(*figures).select(*RUN, reason_to_stay.alias("state")))
 
     def retire(due: DataFrame) -> DataFrame:
         archives = archive_runs(warehouse.facts.matching(due, RUN), warehouse.archive_root)

@@ -61,7 +61,9 @@ def prune_to_runs(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
     This only saves reading. Rows of other runs may remain, so a join has to follow.
     """
-    return rows if "run_id" not in wanted.columns or is_small(rows) else rows.where(Sought.of(wanted, "run_id").condition)
+    if "run_id" not in wanted.columns or is_small(rows):
+        return rows
+    return rows.where(Sought.of(wanted, "run_id").condition)
 
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:

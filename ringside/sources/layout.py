@@ -36,7 +36,9 @@ class Layout:
         return replace(self, buckets=int(buckets))
 
     def bucket(self) -> Column:
-        return F.expr(f"bigint({self.key}) div {self.span}" if self.span else f"pmod(xxhash64({self.key}), {self.buckets})")
+        if self.span:
+            return F.expr(f"bigint({self.key}) div {self.span}")
+        return F.expr(f"pmod(xxhash64({self.key}), {self.buckets})")
 
     def stored_schema(self, schema: StructType) -> StructType:
         """`schema` as Spark reads it back, with the partition columns last."""

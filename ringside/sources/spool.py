@@ -39,8 +39,9 @@ class Spool:
 
     def stream(self, batch_bytes: int | None = None) -> DataFrame:
         """All deliveries, past and future, as a stream. A batch takes files up to `batch_bytes`, and at least one."""
-        reader = self.spark.readStream.schema(self.schema).options(**{"maxBytesPerTrigger": batch_bytes} if batch_bytes else {})
-        return reader.parquet(self._delivered, recursiveFileLookup=True)
+        limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+        reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup=True, **limit)
+        return reader.parquet(self._delivered)
 
     def read(self) -> DataFrame:
         """All deliveries so far."""

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from ringside.errors import RingsideError
 from ringside.operators.joins import Sought
+from ringside.operators.skew import is_small
 from ringside.sources.files import Files, Schema, as_struct, no_rows, path_of
 from ringside.sources.layout import BUCKET, UNPARTITIONED, Layout
 from ringside.sources.publishing import Publisher, noticing_conflicts
@@ -40,6 +41,7 @@ class Table:
         self.changed_at = self._publisher.changed_at
         self._data, self._initial = self._publisher.data, initial
         self._schema, self._layout = schema and as_struct(schema), layout.sized_for(spark)
+        self._is_large = False
 
     @property
     def exists(self) -> bool:
@@ -87,9 +89,9 @@ class Table:
     def replace(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
         """Remove the stored rows that agree with a row of `keys` in all of its columns, and add `rows`."""
         if self.source:
-            stored, counts = self._files_holding(self._scan_for(keys, keys.columns))
-            kept = stored.join(keys, keys.columns, "anti")
-            self._write(kept if rows is None else kept.unionByName(rows), counts)
+            files = self._rows_per_file(self._scan_for(keys, keys.columns)) if self.exists else ()
+            kept = self._stored_in(files).join(keys, keys.columns, "anti")
+            self._write(kept if rows is None else kept.unionByName(rows), files)
         elif rows is not None:
             self._write(rows)
 
@@ -108,15 +110,17 @@ class Table:
 
     @noticing_conflicts()
     def _rewrite(self, condition: Column, change: Callable[[DataFrame], DataFrame]) -> int:
-        stored, counts = self._files_holding(self._scan().where(condition)) if self.source else (None, {})
-        if counts:
-            self._write(change(stored), counts)
-        return sum(counts.values())
+        files = self._rows_per_file(self._scan().where(condition)) if self.source else {}
+        if files:
+            self._write(change(self._stored_in(files)), files)
+        return sum(files.values())
 
-    def _files_holding(self, scanned: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-        """All rows that have to be written again to change the `scanned` ones, and how many of those each file has."""
-        counts = {path_of(file): count for file, count in scanned.groupBy("_file").count().collect()}
-        return self._rows(self._open(counts)) if self.exists else self.read(), counts
+    def _rows_per_file(self, scanned: DataFrame) -> dict[str, int]:
+        return {path_of(file): count for file, count in scanned.groupBy("_file").count().collect()}
+
+    def _stored_in(self, files: Collection[str]) -> DataFrame:
+        """The rows to write again in place of `files`. The first change has to copy all of the initial ones."""
+        return self._rows(self._open(files)) if self.exists else self.read()
 
     def _load_description(self) -> bool:
         if exists := self._files.exists(f"{self._data}/{_DESCRIPTION}"):
@@ -135,8 +139,12 @@ class Table:
 
     def _scan_for(self, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
         wanted = wanted.select(*keys)
-        if not self.exists or self._layout.key not in keys:
-            return self._scan().join(wanted, list(keys), "semi")
+        if not self._is_large or self._layout.key not in keys:
+            whole = self._scan()
+            # Finding the partitions takes a job, which pays once there is more than a task's worth to skip.
+            self._is_large = self._layout.key in keys and self.exists and not is_small(whole)
+            if not self._is_large:
+                return whole.join(wanted, list(keys), "semi")
         sought = Sought.of(wanted, self._layout.key, self._layout.bucket())
         return self._scan(sought.buckets).where(sought.condition).join(wanted, list(keys), "semi")
 

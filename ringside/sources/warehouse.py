@@ -58,8 +58,8 @@ class Warehouse:
     def table(self, name: str) -> Table:
         if name not in self._tables:
             layout = _LAYOUTS.get(name, BY_RUN if name.startswith("live_") else UNPARTITIONED)
-            table = Table(self.spark, f"{self.root}/tables/{name}", TABLE_SCHEMAS.get(name), layout, self._initial.get(name))
-            self._tables.setdefault(name, table)
+            location, initial = f"{self.root}/tables/{name}", self._initial.get(name)
+            self._tables.setdefault(name, Table(self.spark, location, TABLE_SCHEMAS.get(name), layout, initial))
         return self._tables[name]
 
     def read(self, name: str) -> DataFrame:

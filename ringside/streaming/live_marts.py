@@ -67,7 +67,8 @@ def live_standings(warehouse: Warehouse, facts: DataFrame) -> StreamJob:
         players = stage(events.select(*RUN, F.explode("players").alias("player_id")).distinct())
         revised = player_totals(leaderboard.matching(players, players.columns), RUN)
         if totals.exists:
-            revised = revised.unionByName(totals.matching(players, RUN).join(players, players.columns, "anti").drop("rank"))
+            others = totals.matching(players, RUN).join(players, players.columns, "anti")
+            revised = revised.unionByName(others.drop("rank"))
         totals.replace(players.select(*RUN), rank_totals(revised, RUN))
 
     folder = warehouse.stream_folder("live_standings")

@@ -44,8 +44,10 @@ def test_canonical_json_sorts_keys_and_keeps_every_value(spark):
 
 
 def test_canonical_json_sees_through_escaped_keys_and_brackets_in_text_without_python(spark, capsys):
-    manifest = event("match_finished", "e1", expected_event_ids=['}, "x": [', "\\", "é🦊" * 20_000, *map(str, range(9000))])
-    given = json.dumps(manifest, indent="\t").replace('"kills"', r'"\u006bills"').replace('"payload"', r'"p\u0061yload"')
+    awkward = ['}, "x": [', "\\", "é🦊" * 20_000, *map(str, range(9000))]
+    manifest = event("match_finished", "e1", expected_event_ids=awkward)
+    given = json.dumps(manifest, indent="\t").replace('"kills"', r'"\u006bills"')
+    given = given.replace('"payload"', r'"p\u0061yload"')
     texts = spark.createDataFrame([(given,)], "text string").select(canonical_json("text").alias("text"))
     assert tuples(texts) == [(json.dumps(manifest, sort_keys=True, separators=(",", ":"), ensure_ascii=False),)]
     texts.explain()
@@ -149,7 +151,7 @@ def test_replay_keeps_the_archived_order_and_so_the_same_events_are_late_at_any_
     ]
 
 
-def test_only_old_settled_runs_with_an_intact_archive_are_retired_and_they_come_back(spark, table, warehouse, monkeypatch):
+def test_only_old_runs_with_an_intact_archive_are_retired_and_they_come_back(spark, table, warehouse, monkeypatch):
     def archive_with_mishaps(rows, root):
         if not rows.where("run_id = 'raises'").isEmpty():
             raise OSError("made-up storage failure")

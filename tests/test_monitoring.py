@@ -67,7 +67,9 @@ def test_busiest_minute_may_start_anywhere_and_a_quiet_minute_has_no_percentile(
 
 
 def test_collector_carries_on_when_a_dependency_cannot_be_read(table, warehouse, caplog):
-    polls = [(at(0), "match.v1", 0, 3, 9, -1), (at(0), "match.v1", 1, None, None, None), (at(5), "match.v1", 0, 3, 9, 8)]
+    polls = [
+        (at(0), "match.v1", 0, 3, 9, -1), (at(0), "match.v1", 1, None, None, None), (at(5), "match.v1", 0, 3, 9, 8)
+    ]
     readable = {"offset_polls": polls * 2, "raw_events": [], "rejections": []}
     for _ in range(2):
         samples = collect_health(warehouse.table("metric_samples"), lambda name: table(name, readable[name]))

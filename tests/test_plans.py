@@ -3,12 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ringside.catalog import ready_made_queries
 from ringside.operators.skew import MAX_GROUP_SETTING
 from ringside.plans.model_graph import MODEL_NAMES, Models
 from ringside.sources.inputs import input_path, read_records
+from ringside.sources.warehouse import Warehouse
+from ringside.streaming.ingest import Ingest
+from ringside.streaming.live_marts import live_server_windows
 from ringside.wire.validate import accepted
+from tests.support.telemetry import at, event, record
 
 QUERIES = ready_made_queries()
 
@@ -79,7 +84,7 @@ def test_a_build_parses_each_envelope_once(plan_of, warehouse, sample_root):
 
 
 def test_ranking_settles_only_the_selected_matches(plan_of, spark, sample_root, monkeypatch):
-    monkeypatch.setattr("ringside.models.leaderboard.rank_totals", lambda totals, _: totals.selectExpr("*", "1 AS rank"))
+    monkeypatch.setattr("ringside.models.leaderboard.rank_totals", lambda rows, _: rows.selectExpr("*", "1 AS rank"))
     assert plan_of(QUERIES["filtered_player_ranking"](spark, str(sample_root / "sf0.001"))).count("LeftSemi") == 2
 
 
@@ -94,3 +99,30 @@ def test_keys_of_curated_events_are_read_without_the_envelope(plan_of, query):
 
 def test_top_standings_are_cut_before_they_are_shuffled_by_run(plan_of, query):
     assert re.search(r"WindowGroupLimit .* 100, Partial", plan_of(query("top_standings")))
+
+
+def test_a_batch_costs_about_the_same_against_ten_times_the_history(as_if_large, table, tmp_path):
+    spark = as_if_large()
+    file_statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+
+    def bytes_moved():
+        return file_statistics.getLong("bytesRead") + file_statistics.getLong("bytesWritten")
+
+    def samples(runs, arrives):
+        one = table("wire_records", [record(event("server_sample", "EVENT", run_id="RUN"), 0, arrives)]).first()
+        body = F.replace(F.lit(one.body.decode()), F.lit("EVENT"), F.md5(F.col("id").cast("string")))
+        body = F.replace(body, F.lit("RUN"), F.expr(f"concat('run-', id div 50, '-{arrives}')")).cast("binary")
+        fixed = {"topic": one.topic, "partition_id": 0, "ingested_at": at(arrives), "record_key": None, "headers": None}
+        varying = spark.range(50 * runs).select(F.col("id").alias("kafka_offset"), body.alias("body"))
+        return varying.withColumns({name: F.lit(value) for name, value in fixed.items()})
+
+    def cost_after(runs):
+        ingest = Ingest(Warehouse(spark, str(tmp_path / str(runs))))
+        for delivery in (samples(runs, arrives=100), samples(3, arrives=200)):
+            ingest.broker.deliver(delivery)
+            before = bytes_moved()
+            ingest.job().catch_up()
+            live_server_windows(ingest.warehouse, ingest.warehouse.facts.follow()).catch_up()
+        return bytes_moved() - before
+
+    assert cost_after(3000) < 1.5 * cost_after(300)

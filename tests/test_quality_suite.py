@@ -1,5 +1,6 @@
 """Each data test notices what it is there for. The models are corrupted on purpose, since valid facts cannot do it."""
 
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -18,8 +19,9 @@ def doubled(rows):
     return rows.union(rows)
 
 
-def with_results(field, value):
-    return lambda rows: rows.withColumn("results", F.transform("results", lambda one: one.withField(field, F.lit(value))))
+def with_results(field, value, rows):
+    results = F.transform("results", lambda one: one.withField(field, F.lit(value)))
+    return rows.withColumn("results", results)
 
 
 ROWS = dict(zip(MODEL_KEYS, [15, 4, 1, 4, 1, 1], strict=True))
@@ -34,11 +36,11 @@ VIOLATIONS = [
     ("server_reference", "dim_servers", setting("server_key", "'other'"), 1),
     ("sessions_closed", "current_sessions", setting("connected", "true"), 1),
     ("placements_unique", "player_match_facts", setting("placement", "ceil(placement / 2)"), 2),
-    ("one_winner", "settled_matches", with_results("placement", 1), 1),
-    ("one_winner", "settled_matches", with_results("placement", 2), 1),
-    ("reconciled_totals", "settled_matches", with_results("kills", 1), 1),
-    ("reconciled_totals", "settled_matches", with_results("damage", 100), 1),
-    ("reconciled_totals", "settled_matches", with_results("placement", 1), 1),
+    ("one_winner", "settled_matches", partial(with_results, "placement", 1), 1),
+    ("one_winner", "settled_matches", partial(with_results, "placement", 2), 1),
+    ("reconciled_totals", "settled_matches", partial(with_results, "kills", 1), 1),
+    ("reconciled_totals", "settled_matches", partial(with_results, "damage", 100), 1),
+    ("reconciled_totals", "settled_matches", partial(with_results, "placement", 1), 1),
     ("server_bounds", "server_windows", setting("packet_loss_pct", "100.1"), 1),
     ("server_bounds", "server_windows", setting("packet_loss_pct", "-0.1"), 1),
     ("server_bounds", "server_windows", setting("latency_p95_ms", "-1"), 1),

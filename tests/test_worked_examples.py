@@ -29,8 +29,8 @@ def sample(event_id, seconds=0, **fields):
     return event("server_sample", event_id, seconds, **fields)
 
 
-def hit(event_id, seconds=0, before=100, after=50, **fields):
-    return event("damage_dealt", event_id, seconds, health_before=before, health_after=after, damage=before - after, **fields)
+def hit(event_id, **fields):
+    return event("damage_dealt", event_id, **fields)
 
 
 def without(*event_ids, run_id="run-1"):
@@ -60,6 +60,18 @@ BLOODLESS = [
         expected_event_ids=["g1"],
     ),
 ]
+EXTREME = '{"a": [1e999, 0.12345678901234567890123]}'
+OBSERVED = {10: 1, 20: 1, 30: None, 50: 3}
+TILES = {
+    "damage": (300, 0),
+    "data_age_seconds": (0, 10),
+    "eligible_matches": (1, 0),
+    "eliminations": (3, 0),
+    "reconciled_matches": (1, 0),
+    "running_matches": (0, 0),
+    "win_rate": (0.25, None),
+    "winners": (1, 0),
+}
 METRICS = [
     (at(-3590), "committed_lag", "{}", 1.0),
     (at(0), "committed_lag", '{"p":"0"}', 3.0),
@@ -72,8 +84,8 @@ METRICS = [
 
 EXAMPLES = {
     "curated_events": Example(
-        [fact(CREATED, envelope='{"event_id": "{\\"payload\\": {", "payload": {"a": [1e999, 0.12345678901234567890123]} }')],
-        [('{"a": [1e999, 0.12345678901234567890123]}',)],
+        [fact(CREATED, envelope=f'{{"event_id": "{name}", "payload": {EXTREME} }}') for name in ("e", '\\"payload: {')],
+        [(EXTREME,)] * 2,
         left_out=(*fact(CREATED), *set(CREATED) - {"payload"}, "event_key"),
     ),
     "manifest_outcomes": Example(
@@ -94,7 +106,11 @@ EXAMPLES = {
     ),
     "sequence_gaps": Example(
         facts([*without("g1", "g4", "g5"), sample("far", sequence=2**33)], pending=["g8"]),
-        [("gameplay.v1", "m-1", 1, 1, 1), ("gameplay.v1", "m-1", 4, 5, 2), ("server.v1", "gs-1", 2, 2**33 - 1, 2**33 - 2)],
+        [
+            ("gameplay.v1", "m-1", 1, 1, 1),
+            ("gameplay.v1", "m-1", 4, 5, 2),
+            ("server.v1", "gs-1", 2, 2**33 - 1, 2**33 - 2),
+        ],
     ),
     "payload_conflicts": Example(
         facts([sample("altered"), sample("reworded")]),
@@ -110,9 +126,9 @@ EXAMPLES = {
     ),
     "window_observation_drift": Example(
         facts(sample(f"s{time}", time) for time in (0, 1, 10, 20, 30)),
-        [(at(10), 1, 2, "under"), (at(30), None, 1, "unobserved"), (at(40), None, 1, "unobserved"), (at(50), 3, 0, "over")],
+        [(at(10), 1, 2, "under"), *((at(end), None, 1, "unobserved") for end in (30, 40)), (at(50), 3, 0, "over")],
         (*ONE_RUN, "server_id"),
-        {"window_observations": [("live", "run-1", "gs-1", at(end), n) for end, n in {10: 1, 20: 1, 30: None, 50: 3}.items()]},
+        {"window_observations": [("live", "run-1", "gs-1", at(end), n) for end, n in OBSERVED.items()]},
     ),
     "rejection_summary": Example(
         facts([CREATED], pending=["created"]),
@@ -141,7 +157,7 @@ EXAMPLES = {
         facts(without("g2", "g3", "g4"), pending=["g1"]),
         [("g1", "pending_late"), ("g2", "in_backlog"), ("g3", "rejected"), ("g4", "unknown")],
         tables={
-            "wire_records": [record(hit("g1"), 0), record(hit("g2"), 1), record(hit("g4", after=-5), 2)],
+            "wire_records": [record(hit("g1"), 0), record(hit("g2"), 1), record(hit("g4", health_after=-5), 2)],
             "rejections": [rejection(n, "bad", f'{{"run_id":"run-1","event_id":"g{n}","x":1,"x":2}}') for n in (2, 3)],
         },
     ),
@@ -228,16 +244,7 @@ EXAMPLES = {
     ),
     "dashboard_tiles": Example(
         facts([*whole_match(), sample("alone", 4, run_id="undefined")]),
-        [
-            (run_id, *tile)
-            for run_id, values in {"run-1": [300, 0, 1, 3, 1, 0, 0.25, 1], "undefined": [0, 10, 0, 0, 0, 0, None, 0]}.items()
-            for tile in zip(
-                "damage data_age_seconds eligible_matches eliminations reconciled_matches running_matches win_rate"
-                " winners".split(),
-                values,
-                strict=True,
-            )
-        ],
+        [(run_id, tile, TILES[tile][index]) for index, run_id in enumerate(["run-1", "undefined"]) for tile in TILES],
         (),
     ),
     "dashboard_trends": Example(
@@ -307,14 +314,14 @@ EXAMPLES = {
         [("gs-1", at(0), at(20), 2, 44, 10, 2, 1), ("gs-1", at(30), at(40), 1, 41, 5, 0, 0)],
     ),
     "zone_phase_combat": Example(
-        facts([*whole_match(), *(event("zone_changed", f"z{phase}", 7, phase=phase, sequence=9 - phase) for phase in (2, 3))]),
+        facts([*whole_match(), *(event("zone_changed", f"z{n}", 7, phase=n, sequence=9 - n) for n in (2, 3))]),
         [(0, 2, 100, 1, 1), (2, 4, 200, 2, 2)],
     ),
     "position_heatmap": Example(
         facts(
             [
                 CREATED,
-                *(event("player_position_sample", f"p{x}", x=x, player_id=who) for x, who in [(0, "a"), (9, "A"), (49.9, "a")]),
+                *(event("player_position_sample", f"p{x}", x=x, player_id=who) for x, who in zip((0, 9, 49.9), "aAa")),
                 event("player_position_sample", "corner", x=1000, y=50),
                 event("player_position_sample", "undefined", match_id="m-9"),
             ]
