@@ -55,11 +55,14 @@ class Finding(NamedTuple):
     is_secret: bool
 
 
-def pattern_spans(text: str) -> list[Span]:
-    """The leftmost matches of each kind: values of 12 or more assigned to a credential, access keys, long hex."""
-    assigned = (found.span(2) for found in _ASSIGN.finditer(text)) if "=" in text or ":" in text else ()
+def pattern_spans(text: str, values_only: bool = False) -> list[Span]:
+    """The leftmost matches of each kind: assignments of 12 or more characters to a credential, access keys, long hex.
+
+    With `values_only`, the span of an assignment leaves out the credential's name.
+    """
+    assignments = _ASSIGN.finditer(text) if "=" in text or ":" in text else ()
     return [
-        *(Span("assign", start, end) for start, end in assigned if end - start >= _MIN_ASSIGNED),
+        *(Span("assign", *one.span(2 if values_only else 0)) for one in assignments if len(one[2]) >= _MIN_ASSIGNED),
         *(Span("access", *found.span()) for found in _ACCESS.finditer(text)),
         *(Span("hex", *found.span()) for found in _HEX.finditer(text)),
     ]
@@ -124,9 +127,9 @@ class SecretScanner:
         slope, shift = self.calibration
         return sigmoid(slope * self.network.logits(snippets) + shift)
 
-    def spans(self, text: str) -> list[Span]:
-        """All pattern spans, and the candidates that the network accepts unless a span covers them already."""
-        spans = pattern_spans(text)
+    def spans(self, text: str, values_only: bool = False) -> list[Span]:
+        """All `pattern_spans`, and the candidates that the network accepts unless a span covers them already."""
+        spans = pattern_spans(text, values_only)
         if read := [(place, snippet) for place in candidates(text) for snippet in _snippets(text, *place)]:
             places, snippets = zip(*read, strict=True)
             thresholds = np.where(_is_assigned(snippets), self.assigned_threshold, self.bare_threshold)
@@ -140,9 +143,9 @@ class SecretScanner:
         return sorted(needed, key=lambda one: (one.start, (*PATTERN_KINDS, MODEL_KIND).index(one.kind)))
 
     def redacted(self, text: str, placeholder: str = PLACEHOLDER) -> str:
-        """`text` with one placeholder for each stretch of overlapping spans."""
+        """`text` with one placeholder for each stretch of overlapping spans. The names of credentials stay."""
         parts, reached = [], 0
-        for _, start, end in self.spans(text):
+        for _, start, end in self.spans(text, values_only=True):
             if start >= reached:
                 parts += text[reached:start], placeholder
             reached = max(reached, end)
@@ -192,6 +195,6 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner, text_col: str = "text"
 def redact_secrets(
     docs: DataFrame, scanner: SecretScanner, text_col: str = "text", placeholder: str = PLACEHOLDER
 ) -> DataFrame:
-    """`docs` with every span of `find_secrets` replaced by `placeholder`. All rows stay, and null stays null."""
+    """`docs` with every secret that `find_secrets` reports replaced by `placeholder`. All rows stay, and null stays null."""
     redacted = per_string(docs, text_col, lambda text: scanner.redacted(text, placeholder), "string")
     return docs.withColumn(text_col, F.when(F.col(text_col).isNotNull(), redacted))
