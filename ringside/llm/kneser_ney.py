@@ -106,7 +106,7 @@ class KneserNeyModel:
         def wanted(block: pa.Table) -> pa.Table:
             hashes = np.empty(0, np.int64)
             for language, _, grams in (part for run in _runs(block.to_batches()) for part in _grams(run, order)):
-                hashes = np.union1d(hashes, list(_entry_hashes(_tally(grams)[0], language, order)))
+                hashes = np.union1d(hashes, list(_entry_hashes(np.unique(grams), language, order)))
             return pa.table({"block": pa.repeat(block["block"][0], len(hashes)), "hash": hashes})
 
         def score_block(block: pa.Table, excerpt: pa.Table) -> pa.Table:
@@ -143,17 +143,13 @@ def _grams(run: pa.Table, order: int) -> Iterator[tuple[int, np.ndarray, np.ndar
             yield language, owners[real], grams[real]
 
 
-def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.unique(values, return_counts=True)
-
-
 def _count(order: int, batches: Batches) -> Batches:
     """Counts that are added up in the task for as long as they fit."""
     held = pa.table(dict.fromkeys(["language", "gram", "count"], pa.array([], pa.int64())))
     for run in _runs(batches):
         tables = [held]
         for language, _, grams in _grams(run, order):
-            distinct, counts = _tally(grams.view(np.int64))
+            distinct, counts = np.unique(grams.view(np.int64), return_counts=True)
             tables.append(pa.table([np.full(len(distinct), language), distinct, counts], schema=held.schema))
         groups = pa.concat_tables(tables).group_by(["language", "gram"], use_threads=False)
         held = groups.aggregate([("count", "sum")]).rename_columns(held.schema.names)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ringside.llm.ragged import Ragged
 from ringside.llm.tasks import Batches, prepare, runs
 
-_CHARACTER_GRAMS = (2, 3, 4)
+_LONGEST_GRAM = 4
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MAX_EPOCHS = 50
 # A bucket is a tiny share of an average and gets as tiny a gradient, so the layers learn at different rates.
@@ -70,12 +70,11 @@ class _Features(NamedTuple):
         word_hashes = np.add.reduceat((placed ^ placed >> 32) * _MULTIPLIER, starts)
         subwords, owners = [buckets(word_hashes)], [spelling[starts]]
         grams = characters.astype(np.uint64)
-        for size in range(2, max(_CHARACTER_GRAMS) + 1):
+        for size in range(2, _LONGEST_GRAM + 1):
             grams = grams[:-1] * _MULTIPLIER + characters[size - 1 :]
-            if size in _CHARACTER_GRAMS:
-                inside = spelling[size - 1 :] == spelling[: len(grams)]
-                subwords.append(buckets(grams[inside]))
-                owners.append(spelling[size - 1 :][inside])
+            inside = spelling[size - 1 :] == spelling[: len(grams)]
+            subwords.append(buckets(grams[inside]))
+            owners.append(spelling[size - 1 :][inside])
 
         # A pair is hashed by the difference of its words. All stutters thus share a bucket, also those of new words.
         own = word_hashes[words.indices.to_numpy()]

@@ -6,9 +6,11 @@ from collections import Counter
 from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ringside.functions import struct_of
+from ringside.functions.logic import first_match
 from ringside.llm.kneser_ney import KneserNeyModel
 from ringside.llm.tasks import per_text
 from ringside.sources.scratch import stage
@@ -18,12 +20,15 @@ MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 
 BAND_DEVIATIONS = 5.0
-MIN_BAND_BITS = 0.25
+MIN_BAND_SHARE = 0.12
 SHORT_TEXT_SYMBOLS = 1000
 
 _SYMBOLS = b"#*$%&|<>"
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 _QUARTILES_APART = 1.349
+_UNITS = ("byte", "word")
+# In a script without spaces, so many bytes count as a word.
+_LONGEST_MEAN_WORD = 24
 
 
 def text_counts(text: bytes) -> tuple[int, int, int, int, int]:
@@ -54,11 +59,11 @@ def apply_rules(
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> DataFrame:
-    """For every row its `id_col`, `text_counts`, `base_failed`, `kept`, `perplexity` and the band allowed to it.
+    """For every row its `id_col`, `text_counts`, `base_failed`, `kept`, its perplexities and which is `unusual`.
 
     `base_failed` marks texts of too few words or too many in repeated windows. The others are `kept` if their
-    perplexity per byte is in their language's band: above it lies noise or another language, and below it text
-    made from a template. The band is wider for short texts, whose perplexity varies more by chance.
+    perplexity, per byte and per word, is within their language's bands. Above them lies noise, clutter or another
+    language, and below them text made from a template. Perplexities are given as their logarithms, in bits.
 
     `model` and `bands` (see `perplexity_bands`) are by default derived from all of `docs`. Such a model also learns
     any kind of junk that is common there; one fitted on trusted texts rejects that too.
@@ -72,35 +77,45 @@ def apply_rules(
     scores = model.score(docs, carried, text_col, lang_col)
     failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     flat = scores.select("carried.id", "carried.lang", "carried.counts.*", "symbols", "bits")
-    scored = stage(flat.withColumn("base_failed", F.expr(failed)))
+    words = F.greatest("n_words", F.col("symbols") / _LONGEST_MEAN_WORD)
+    measures = {"bits_per_byte": F.col("bits"), "bits_per_word": F.col("bits") * F.col("symbols") / words}
+    scored = stage(flat.withColumns({"base_failed": F.expr(failed), **measures}))
 
     bands = stage(perplexity_bands(scored.where("NOT base_failed"))) if bands is None else bands
     banded = scored.join(bands.withColumnRenamed("lang", "band_lang"), F.expr("lang <=> band_lang"), "left")
-    # In logarithms, the band's half width grows with the standard error of a mean over fewer symbols.
-    widening = F.pow(F.col("upper") / F.col("lower"), (F.sqrt(1 + SHORT_TEXT_SYMBOLS / F.col("symbols")) - 1) / 2)
-    perplexity, lower, upper = F.pow(2.0, "bits"), F.col("lower") / widening, F.col("upper") * widening
     return banded.select(
         F.col("id").alias(id_col),
         *scores.select("carried.counts.*").columns,
         "base_failed",
-        (~F.col("base_failed") & F.coalesce(perplexity.between(lower, upper), F.lit(True))).alias("kept"),
-        perplexity.alias("perplexity"),
-        lower.alias("min_perplexity"),
-        upper.alias("max_perplexity"),
+        (~F.col("base_failed") & _unusual().isNull()).alias("kept"),
+        *measures,
+        _unusual().alias("unusual"),
     )
 
 
+def _unusual() -> Column:
+    """The first band that a text leaves. Bands are wider for short texts, whose perplexity varies more by chance."""
+    cases = []
+    for unit in _UNITS:
+        bits, lower, upper = F.col(f"bits_per_{unit}"), F.col(f"{unit}.lower"), F.col(f"{unit}.upper")
+        slack = (upper - lower) / 2 * (F.sqrt(1 + SHORT_TEXT_SYMBOLS / F.col("symbols")) - 1)
+        cases += [(bits > upper + slack, f"high per {unit}"), (bits < lower - slack, f"low per {unit}")]
+    return first_match(cases)
+
+
 def perplexity_bands(
-    scored: DataFrame, deviations: float = BAND_DEVIATIONS, min_bits: float = MIN_BAND_BITS
+    scored: DataFrame, deviations: float = BAND_DEVIATIONS, min_share: float = MIN_BAND_SHARE
 ) -> DataFrame:
-    """Per `lang` the `lower` and `upper` perplexity of long texts, from the `bits` of all `scored` documents.
+    """Per `lang` the bands `byte` and `word` (`lower`, `upper`, in bits) for long texts, from all `scored` ones.
 
-    The band reaches `deviations` robust standard deviations from the median, and at least `min_bits`. Unlike fixed
-    percentiles, that rejects nothing from a corpus without outliers. The quartiles come from a histogram in
-    thousandths of a bit, so even the largest language has only some thousand rows.
+    A band reaches `deviations` robust standard deviations from the median, and at least `min_share` of it. Unlike
+    fixed percentiles, that rejects nothing from a corpus without outliers. The quartiles come from a histogram in
+    hundredths of a bit, so even the largest language has only some thousand rows.
     """
-    histogram = scored.groupBy("lang", F.round("bits", 3).alias("bits")).count()
-    quartiles = histogram.groupBy("lang").agg(F.percentile("bits", [0.25, 0.5, 0.75], F.col("count")).alias("at"))
-    low, median, high = (F.col("at")[index] for index in range(3))
-    reach = F.greatest(deviations * (high - low) / _QUARTILES_APART, F.lit(min_bits))
-    return quartiles.select("lang", 2 ** (median - reach), 2 ** (median + reach)).toDF("lang", "lower", "upper")
+    measures = (F.round(f"bits_per_{unit}", 2).alias(unit) for unit in _UNITS)
+    histogram = scored.select("lang", *measures).unpivot("lang", None, "unit", "bits").groupBy("lang", "unit", "bits")
+    low, median, high = (F.percentile("bits", share, F.col("count")) for share in (0.25, 0.5, 0.75))
+    reach = F.greatest(deviations * (high - low) / _QUARTILES_APART, min_share * median)
+    band = struct_of(lower=median - reach, upper=median + reach).alias("band")
+    bands = histogram.count().groupBy("lang", "unit").agg(band)
+    return bands.groupBy("lang").agg(*(F.max(F.expr(f"IF(unit = '{one}', band, NULL)")).alias(one) for one in _UNITS))
