@@ -19,7 +19,8 @@ from ringside.llm.quality_classifier import QualityClassifier
 from ringside.llm.secret_scan import redact_secrets, starter_scanner
 from ringside.llm.simhash import drop_near_copies
 from ringside.session import build_session
-from ringside.sources.scratch import stage
+from ringside.sources.files import write_parquet
+from ringside.sources.scratch import scratch_scope, staging_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,7 +63,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
     docs = corpus.read_table(spark, sf_dir, "documents")
     for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+        folder = staging_path(spark)
+        # A stage's own spill files go as soon as its result is written.
+        with scratch_scope(spark):
+            result = apply(spark, docs, sf_dir)
+            write_parquet(result, folder)
+        docs = spark.read.schema(result.schema).parquet(folder)
     return docs
 
 
