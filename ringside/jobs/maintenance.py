@@ -36,14 +36,14 @@ log = logging.getLogger(__name__)
 ATTEMPTS = 2
 
 
-def _outcomes(runs: DataFrame, result: Column, failure_type: Column | None = None) -> DataFrame:
+def _outcomes(runs: DataFrame, result: Column | None = None, failure_type: Column | None = None) -> DataFrame:
     """What a step says about each run: its `result`, and the `failure_type` if it failed for that run."""
-    failure_type = F.lit(None) if failure_type is None else failure_type
+    result, failure_type = (F.lit(None).cast("string") if one is None else one for one in (result, failure_type))
     return runs.select("run_id", result.alias("result"), failure_type.cast("string").alias("failure_type"))
 
 
 def _failed(runs: DataFrame, error: Exception) -> DataFrame:
-    return _outcomes(runs, F.lit(None), F.lit(type(error).__name__))
+    return _outcomes(runs, failure_type=F.lit(type(error).__name__))
 
 
 class Maintenance:
@@ -127,7 +127,7 @@ class Maintenance:
             "reconcile": self._reconcile,
             "models": self._build_and_test,
             "export": self._export,
-            "finish": lambda runs: _outcomes(runs, F.lit(None).cast("string")),
+            "finish": _outcomes,
         }
         return recorded(isolating_failures(batches.select("run_id").distinct(), work[step], _failed))
 
@@ -165,7 +165,7 @@ class Maintenance:
         except Exception as error:
             # All runs share the build, so trying it for fewer of them would not help.
             log.exception("building the models failed")
-            return _failed(runs, error).withColumn("result", F.lit(None).cast("string"))
+            return _failed(runs, error)
         result = struct_of(returncode=F.lit(int(failed_tests > 0)), failed_tests=F.lit(failed_tests))
         return _outcomes(runs, result, F.lit(ChecksFailed.__name__ if failed_tests else None))
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ringside.models.freshness import recent_metrics
 from ringside.monitoring import collector, delays, health, polls, series
-from ringside.sources.inputs import read_facts, read_input, read_metrics
+from ringside.sources.files import Files
+from ringside.sources.inputs import input_path, read_facts, read_input, read_metrics
 from ringside.sources.warehouse import Warehouse
 
 
@@ -21,8 +22,9 @@ def collect_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collector_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gauges of broker, processor, store and monitor, and whether each of them answered."""
-    metrics = Warehouse.copy_of(spark, data_dir, "metric_samples").table("metric_samples")
-    return health.collect_health(metrics, partial(read_input, spark, data_dir))
+    stored = input_path(data_dir, "metric_samples")
+    warehouse = Warehouse.scratch(spark, metric_samples=stored if Files(spark, stored).exists(stored) else None)
+    return health.collect_health(warehouse.table("metric_samples"), partial(read_input, spark, data_dir))
 
 
 def persist_rate(spark: SparkSession, data_dir: str) -> DataFrame:

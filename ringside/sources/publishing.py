@@ -54,7 +54,11 @@ class Publisher:
             while True:
                 before = self.changed_at()
                 self._finish_noted()
-                seen = look()
+                try:
+                    seen = look()
+                except (Py4JJavaError, PySparkException):
+                    if self.changed_at() == before:
+                        raise
                 if self.changed_at() == before:
                     return seen
 

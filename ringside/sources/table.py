@@ -82,8 +82,9 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, whatever their columns, and return them as written."""
-        replaced = self._files.walk(self._data) if self.exists else []
-        return self._write(rows, replaced, new_schema=True)
+        stored, schema = self._files.walk(self._data) if self.exists else [], rows.schema.toNullable()
+        replaced = [file for file in stored if file.endswith(".parquet") or schema != self._schema]
+        return self._write(rows, replaced, schema)
 
     @noticing_conflicts()
     def replace(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
@@ -159,11 +160,11 @@ class Table:
     def _rows(self, scanned: DataFrame) -> DataFrame:
         return scanned.select(*self._schema.names)
 
-    def _write(self, rows: DataFrame, replaced: Collection[str] = (), new_schema: bool = False) -> DataFrame:
+    def _write(self, rows: DataFrame, replaced: Collection[str] = (), schema: StructType | None = None) -> DataFrame:
         existed, draft = self.exists, self._publisher.new_draft()
-        schema = rows.schema.toNullable() if new_schema or not self._schema else self._schema
+        schema = schema or self._schema or rows.schema.toNullable()
         self._layout.write(rows.to(schema), draft)
-        if new_schema or not existed:
+        if schema != self._schema or not existed:
             described = {"schema": schema.jsonValue(), "layout": vars(self._layout)}
             self._files.write_json(f"{draft}/{_DESCRIPTION}", described)
         published = self._publisher.publish(draft, replaced if existed else ())

@@ -13,7 +13,10 @@ from ringside.errors import ConcurrentChange
 from ringside.functions.time import EPOCH
 from ringside.jobs.reconcile import admit_pending
 from ringside.jobs.scope import EVERYTHING
+from ringside.operators.skew import input_bytes
+from ringside.plans.sql_text import statement
 from ringside.sources.brokers import TopicFolder
+from ringside.sources.inputs import read_records
 from ringside.sources.table import Table
 from ringside.sources.warehouse import Warehouse
 from ringside.streaming import audit, recovery, runner
@@ -23,7 +26,7 @@ from ringside.streaming.offsets import OffsetPublisher
 from ringside.streaming.progress import record_progress
 from ringside.streaming.runner import RestartPolicy
 from ringside.streaming.traffic import topic_traffic, traffic_monitor
-from tests.support.compare import tuples
+from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.telemetry import at, event, facts, record, whole_match
 
 
@@ -214,6 +217,22 @@ def test_ingesting_everything_again_without_any_memory_changes_no_table(warehous
     assert tables_after("second") == first
 
 
+def test_many_small_batches_with_upkeep_between_them_give_the_same_tables(as_if_large, unruly_folder, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_UPKEEP", 2)
+    warehouse = Warehouse.copy_of(as_if_large(), unruly_folder, "raw_events", "rejections", "window_observations")
+    records = read_records(warehouse.spark, unruly_folder)
+    Ingest(warehouse, batch_bytes=input_bytes(records) // 4).backfill(records)
+    assert warehouse.read("ingest_counters").select("batch_id").distinct().count() >= 4
+    written = {
+        "stream_ingest": warehouse.facts.read(),
+        "stream_rejections": warehouse.read("rejections"),
+        "stream_window_observations": warehouse.read("window_observations"),
+        "stream_ingest_counters": counter_totals(warehouse),
+    }
+    for name, rows in written.items():
+        assert_same_rows(rows.drop("processed_at"), run_sql(unruly_folder, statement(name)))
+
+
 def test_job_gives_up_when_its_restarts_are_used_up(warehouse, table):
     ingest, attempts = Ingest(warehouse), []
     ingest.broker.deliver(table("wire_records", FIRST))
