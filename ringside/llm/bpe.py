@@ -25,7 +25,7 @@ from ringside.llm.vocabulary import BYTE_CHARACTERS, ID_BYTES, vocabulary_of
 
 LEAF_BYTES = 32 * 1024
 # The more text is encoded together, the smaller is the share of its words that are distinct.
-_RUN_BYTES = 8 * 1024 * 1024
+_RUN_BYTES = 4 * 1024 * 1024
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

@@ -101,6 +101,8 @@ def runs(batches: Iterable[pa.RecordBatch], limit: int, weight: str | None = Non
                 held, room = [], limit
     if held:
         yield pa.Table.from_batches(held)
+    # The worker lives on for other tasks, which cannot use what Arrow's allocator keeps in reserve.
+    pa.default_memory_pool().release_unused()
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
