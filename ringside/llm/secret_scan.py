@@ -195,6 +195,6 @@ def find_secrets(docs: DataFrame, scanner: SecretScanner, text_col: str = "text"
 def redact_secrets(
     docs: DataFrame, scanner: SecretScanner, text_col: str = "text", placeholder: str = PLACEHOLDER
 ) -> DataFrame:
-    """`docs` with every secret that `find_secrets` reports replaced by `placeholder`. All rows stay, and null stays null."""
+    """`docs` with all that `find_secrets` finds replaced by `placeholder`. All rows stay, and null stays null."""
     redacted = per_string(docs, text_col, lambda text: scanner.redacted(text, placeholder), "string")
     return docs.withColumn(text_col, F.when(F.col(text_col).isNotNull(), redacted))
