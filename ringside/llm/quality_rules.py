@@ -20,7 +20,7 @@ MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 
 BAND_DEVIATIONS = 5.0
-MIN_BAND_SHARE = 0.12
+MIN_BAND_SHARE = 0.2
 SHORT_TEXT_SYMBOLS = 1000
 
 _SYMBOLS = b"#*$%&|<>"
