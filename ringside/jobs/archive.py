@@ -27,6 +27,7 @@ from ringside.operators.joins import attach
 from ringside.plans.parallel import concurrently
 from ringside.schemas import POSITION, RUN, TABLE_SCHEMAS
 from ringside.sources.files import Files, path_of, unique_name
+from ringside.sources.scratch import stage
 from ringside.sources.warehouse import Warehouse
 
 FORMAT_VERSION = 1
@@ -80,10 +81,23 @@ class Archives:
         reader = self._reader("parquet", skip_unreadable).schema(TABLE_SCHEMAS["raw_events"])
         return reader.parquet(self.path).select("*", _folder())
 
-    def facts(self, only: DataFrame | None = None) -> DataFrame:
-        """The facts of all archives, or `only` of those in some `folder`s, which were found intact."""
-        folders = self._folders() if only is None else only.select("folder")
-        return attach(self._rows(skip_unreadable=only is not None), folders, ["folder"], "semi").drop("folder")
+    def _facts_in(self, folders: DataFrame, rows: DataFrame) -> DataFrame:
+        # Hardly any folder is left out, so joining on those spares the rows a shuffle.
+        left_out = rows.select("folder").distinct().join(folders, "folder", "anti")
+        return attach(rows, left_out, ["folder"], "anti").drop("folder")
+
+    def facts(self) -> DataFrame:
+        """The archived facts, without those that a job wrote before it stopped short of its manifests."""
+        return self._facts_in(self._folders(), self._rows())
+
+    def intact_facts(self, verdicts: DataFrame, *columns: str) -> DataFrame:
+        """The facts, or their `columns`, of the archives that are `ok` among the `verdicts` of `verify`."""
+        intact = verdicts.where("verdict = 'ok'")
+        facts = stage(self._facts_in(intact, self._rows(skip_unreadable=True)).select(*columns or "*"))
+        # Skipping the damaged archives' files must not have skipped any of the others.
+        if facts.count() != (intact.select(F.sum("manifest_rows")).first()[0] or 0):
+            raise ArchiveDamaged(f"an archive in {self.path} could not be read whole after it was verified")
+        return facts
 
     @cached_property
     def contents(self) -> DataFrame:

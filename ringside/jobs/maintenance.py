@@ -116,11 +116,10 @@ class Maintenance:
         return union_all(settled).select(*batches.columns)
 
     def _attempt(self, step: str, batches: DataFrame) -> DataFrame:
-        def recorded(outcomes: DataFrame) -> DataFrame:
+        def as_changes(outcomes: DataFrame) -> DataFrame:
             status = F.nvl2("failure_type", F.lit("failed"), F.lit("success" if step == "finish" else "running"))
             patch = json_object(**{step: "result"}, failure_type="failure_type")
-            changes = outcomes.select("run_id", status.alias("status"), patch.alias("patch"))
-            return stage(attach(batches, changes, ["run_id"]))
+            return outcomes.select("run_id", status.alias("status"), patch.alias("patch"))
 
         work = {
             "archive": self._archive,
@@ -129,7 +128,12 @@ class Maintenance:
             "export": self._export,
             "finish": _outcomes,
         }
-        return recorded(isolating_failures(batches.select("run_id").distinct(), work[step], _failed))
+        changes = isolating_failures(
+            batches.select("run_id").distinct(),
+            lambda runs: as_changes(work[step](runs)),
+            lambda run, error: as_changes(_failed(run, error)),
+        )
+        return stage(attach(batches, changes, ["run_id"]))
 
     def _start(self, batch_id: str) -> None:
         try:

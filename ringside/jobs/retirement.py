@@ -42,7 +42,7 @@ def retire_runs(
         # A run that has grown since it was archived stays whole.
         stored = warehouse.facts.matching(due, RUN).groupBy(*RUN).agg(F.count("*").alias("manifest_rows"))
         safe = stage(stored.join(intact, [*RUN, "manifest_rows"]))
-        warehouse.facts.replace(stage(archives.facts(only=safe).select(*IDENTITY)))
+        warehouse.facts.replace(archives.intact_facts(safe, *IDENTITY))
         state = F.nvl2("manifest_rows", F.lit("retired"), F.lit("archive_failed"))
         return due.join(safe, RUN, "left").select(*RUN, state.alias("state"))
 
@@ -57,6 +57,6 @@ def restore_runs(facts: Table, archives: Archives, scope: Scope = EVERYTHING) ->
     Stored facts win. Of a fact that was archived both before and after its correction, the corrected one counts.
     """
     verdicts = stage(archives.verify().where(scope.condition()))
-    archived = archives.facts(only=verdicts.where("verdict = 'ok'"))
+    archived = archives.intact_facts(verdicts)
     facts.insert_new(stage(first_per_key(archived, IDENTITY, [F.isnull("corrected_at"), "processed_at"])), IDENTITY)
     return verdicts
