@@ -22,6 +22,7 @@ from ringside.llm.merges import BREAK, halved, packed, unpacked
 from ringside.llm.ragged import Ragged
 from ringside.llm.tasks import Batches, prepare, runs, shuffle_partitions, utf8
 from ringside.llm.vocabulary import BYTE_CHARACTERS, ID_BYTES, vocabulary_of
+from ringside.sources.scratch import stage
 
 LEAF_BYTES = 32 * 1024
 # The more text is encoded together, the smaller is the share of its words that are distinct.
@@ -47,7 +48,8 @@ def encode(
     tasks and joined by `Vocabulary.concatenate`. Shorter texts are not shuffled, but their long words are
     halved and joined in the same way.
 
-    Every row gives one row, also where ids are null or repeated. Null and empty texts have no ids.
+    Every row gives one row and is a tree of its own, also where ids are null or whole rows are repeated, so no
+    task gathers more than one text. Null and empty texts have no ids.
     """
     definition = _shared(docs, tokenizer)
     texts = docs.select(F.col(id_col).alias("id"), utf8(F.make_valid_utf8(text_col)).alias("text"))
@@ -79,16 +81,16 @@ def _encode_as_trees(texts: DataFrame, definition: Broadcast, leaf_symbols: int,
         return vocabulary_of(definition.value).merge(Ragged.of(leaves)).to_arrow().cast(pa.binary())
 
     def concatenate(tree: pa.Table) -> pa.Table:
-        leaves = dict(zip(tree["leaf"].to_pylist(), tree["ids"].to_pylist(), strict=True))
-        tokens = vocabulary_of(definition.value).merges.concatenate([unpacked(leaves[at]) for at in sorted(leaves)])
-        equal_rows = tree.num_rows // len(leaves)
-        return pa.table({"id": tree["id"][:equal_rows], "ids": [packed(tokens.replace(chr(BREAK), ""))] * equal_rows})
-
-    roots = texts.select("id", F.sha2("text", 256).alias("tree"), F.lit(0).alias("leaf"), F.col("text").alias("ids"))
-    tasks = shuffle_partitions(texts.sparkSession)
-    leaves = roots.mapInArrow(cut, roots.schema).repartition(tasks, "id", "tree", "leaf")
+        parts = list(map(unpacked, tree.sort_by("leaf")["ids"].to_pylist()))
+        tokens = vocabulary_of(definition.value).merges.concatenate(parts)
+        return pa.table({"id": tree["id"][:1], "ids": [packed(tokens.replace(chr(BREAK), ""))]})
+
+    # The trees' numbers are written down first, so that a task that is run again cuts its leaves under the same ones.
+    numbered = texts.select("id", F.monotonically_increasing_id(), F.lit(0), "text").toDF("id", "tree", "leaf", "ids")
+    roots = stage(numbered, bulky=True)
+    leaves = roots.mapInArrow(cut, roots.schema).repartition(shuffle_partitions(texts.sparkSession), "tree", "leaf")
     merged = leaves.withColumn("ids", F.arrow_udf(merge, "binary")("ids"))
-    return merged.groupBy("id", "tree").applyInArrow(concatenate, result)
+    return merged.groupBy("tree").applyInArrow(concatenate, result)
 
 
 def decode(rows: DataFrame, tokenizer: str, ids_col: str = "ids", into: str = "text") -> DataFrame:

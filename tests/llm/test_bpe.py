@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ringside.llm import bpe, queries
@@ -71,6 +72,14 @@ def test_every_odd_row_is_encoded_and_decoded(documents, name, leaf_bytes):
     assert Counter(tuples(result)) == Counter((doc_id, *expected(name, text)) for doc_id, text in rows)
 
 
+def test_copies_of_a_long_text_without_ids_are_joined_by_different_tasks(documents, as_if_large):
+    text, path = prose(2, 40), bpe.tokenizer_path(PACKING_TOKENIZER)
+    encoded = bpe.encode(documents([(None, text)] * 60, as_if_large()), path, leaf_bytes=64)
+    placed = tuples(encoded.select("ids", F.spark_partition_id().alias("task")))
+    assert [ids for ids, _ in placed] == [expected(PACKING_TOKENIZER, text)[0]] * 60
+    assert max(Counter(task for _, task in placed).values()) < 40
+
+
 def test_byte_level_decoding_skips_unknown_ids_and_replaces_broken_characters(spark):
     fox = expected(PACKING_TOKENIZER, "🦊")[0]
     sequences = [(0, None), (1, fox), (2, fox[:4]), (3, b"\xff\xff\xff\xff" + fox), (4, b"")]
