@@ -7,7 +7,8 @@ Similarity-Search Queries Over MapReduce", 2015.)
 
 To share the work among tasks, the bits are cut into blocks of which close fingerprints must have some in common,
 and there is one tree for each value of those blocks. A tree too large for a task is cut into slices of the
-Gray order. The tops of the slices are then compared first, and only slices that may hold a link meet.
+Gray order. Its levels above the slices are tables, which joins walk down with the same pruning, so that only
+slices that may hold a link meet.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringside.llm.components import unite
@@ -28,6 +29,7 @@ from ringside.sources.scratch import stage
 
 SLICE_ROWS = 16_384
 _FANOUT = 4
+_SLICE_FANOUT = 8
 _QUERIES_AT_ONCE = 128
 _SLICES_PER_TASK = 64
 
@@ -121,16 +123,41 @@ def near_links(fingerprints: DataFrame, max_distance: int, slice_rows: int = SLI
     searched = stage(ordered.mapInArrow(partial(_search_runs, max_distance, slice_rows), _SEARCHED))
 
     slices = searched.select(F.inline("slices"))
-    a, b = (slices.select("tree", F.struct("start", "mask", "pattern").alias(name)) for name in "ab")
-    differences = F.expr("bit_count((a.pattern ^ b.pattern) & a.mask & b.mask)")
-    meetings = a.join(b, "tree").where((F.col("a.start") < F.col("b.start")) & (differences <= max_distance))
-    for name in "ab":
-        members = slices.select("tree", "start", F.col("members").alias(f"members_{name}"))
-        meetings = meetings.withColumn("start", F.col(f"{name}.start")).join(members, ["tree", "start"])
+    meetings = close_slices(slices, max_distance)
+    for side in "ab":
+        members = slices.select("tree", F.col("start").alias(side), F.col("members").alias(f"members_{side}"))
+        meetings = meetings.join(members, ["tree", side])
     across = meetings.repartition(tasks, "tree", "a", "b").mapInArrow(partial(_search_across, max_distance), _SEARCHED)
     return searched.unionByName(across).select(F.inline(F.arrays_zip("one", "other")))
 
 
+def close_slices(slices: DataFrame, max_distance: int) -> DataFrame:
+    """Per `tree`, the `start` (`a` before `b`) of any two `slices` whose masked patterns are within `max_distance`.
+
+    Each tree is walked down from the pair of its root with itself. Only the children of a close pair are compared,
+    and they are fetched by node, so the work on a large tree is shared by all tasks.
+    """
+    place = F.row_number().over(Window.partitionBy("tree").orderBy("start")) - 1
+    tops = stage(slices.select("tree", "start", "mask", "pattern", place.alias("place")))
+    last_place, spans = tops.agg(F.max("place")).first()[0] or 0, [1]
+    while spans[0] * _SLICE_FANOUT <= last_place:
+        spans.insert(0, spans[0] * _SLICE_FANOUT)
+
+    shared = F.expr("bit_and(mask) & ~(bit_or(pattern) ^ bit_and(pattern))")
+    node = F.struct(F.min("start").alias("start"), shared.alias("mask"), F.bit_and("pattern").alias("pattern"))
+    differences = F.expr("bit_count((a.pattern ^ b.pattern) & a.mask & b.mask)")
+    pairs = tops.where("place = 1").selectExpr("tree", "0 AS place_a", "0 AS place_b")
+    for span in spans:
+        level = tops.groupBy("tree", F.expr(f"place div {span}")).agg(node)
+        for side in "ab":
+            first_child = F.col(f"place_{side}") * _SLICE_FANOUT
+            children = F.explode(F.sequence(first_child, first_child + _SLICE_FANOUT - 1))
+            opened = pairs.drop(side).withColumn(f"place_{side}", children)
+            pairs = opened.join(level.toDF("tree", f"place_{side}", side), ["tree", f"place_{side}"])
+        pairs = pairs.where((F.col("place_a") <= F.col("place_b")) & (differences <= max_distance))
+    return pairs.where("place_a < place_b").selectExpr("tree", "a.start AS a", "b.start AS b")
+
+
 def with_gray_rank(fingerprints: DataFrame) -> DataFrame:
     """Add `rank`, which sorts each `fingerprint` by its place in the reflected Gray code."""
     ranked = fingerprints.withColumn("rank", F.col("fingerprint"))

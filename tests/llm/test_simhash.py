@@ -1,5 +1,6 @@
 """Fingerprints, the Gray-order index and components against comparing all pairs."""
 
+import itertools
 import random
 from collections import Counter
 
@@ -10,7 +11,7 @@ import xxhash
 
 from ringside.llm import gray_index, queries
 from ringside.llm.components import connected_components
-from ringside.llm.gray_index import GrayIndex, near_links, with_gray_rank
+from ringside.llm.gray_index import GrayIndex, close_slices, near_links, with_gray_rank
 from ringside.llm.simhash import drop_near_copies, fingerprint, near_duplicate_groups
 from tests.llm.conftest import ODD_ROWS, prose
 from tests.support.compare import assert_same_rows, tuples
@@ -89,6 +90,22 @@ def test_few_links_connect_what_all_close_pairs_connect(as_if_large, distance, s
         assert len(links) < (distance + 1) * len(values)
 
 
+def test_walking_down_trees_of_any_height_finds_exactly_the_close_slices(as_if_large):
+    draw, sizes = random.Random(1), {1: 1, 2: 2, 3: 9, 4: 300}
+    slices = [
+        (tree, start - 50, ~(1 << draw.randrange(12)), (start ^ start >> 1) << 3 | draw.getrandbits(3))
+        for tree, size in sizes.items()
+        for start in range(size)
+    ]
+    expected = [
+        (a[0], a[1], b[1])
+        for a, b in itertools.combinations(slices, 2)
+        if a[0] == b[0] and ((a[3] ^ b[3]) & a[2] & b[2]).bit_count() <= 3
+    ]
+    table = as_if_large().createDataFrame(slices, "tree long, start long, mask long, pattern long")
+    assert tuples(close_slices(table, 3)) == expected
+
+
 def test_components_of_a_long_chain_and_a_large_star_are_contracted_across_tasks(as_if_large):
     links = [*((at, at + 1) for at in range(120)), *((1000, -at) for at in range(1, 200)), (500, 501), (501, 500)]
     graph = as_if_large().createDataFrame(links, "one long, other long")
