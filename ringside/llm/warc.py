@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -26,6 +26,7 @@ from ringside.sources.scratch import stage
 
 ARCHIVE_BYTES = 128 * 1024 * 1024
 _HEADER_BYTES = 600
+_CAPTURES_REMEMBERED = 100_000
 _KEY_HEADER = "Capture-Key"
 _NO_URL = "about:blank"
 
@@ -63,6 +64,9 @@ def write_archives(
     with the largest key, null being the smallest. All others, repeated rows too, are revisits of it. A null payload
     is empty and a null URL is `about:blank`. `date_col` is text as in `WARC-Date`, and by default the present time.
     A file holds about `archive_bytes` before compression, and each record is a gzip member of its own.
+
+    Revisits are written from their headers alone and dealt evenly to files of their own, so no task gathers a flood
+    of copies, not even one of rows that are equal in every column.
     """
     spark, now = captures.sparkSession, f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
     prepare(spark)
@@ -75,21 +79,28 @@ def write_archives(
         F.octet_length(payload).alias("size"),
     )
     rows = captures.select(header.alias("header"), F.sha1(F.to_json(header)).alias("capture"), payload.alias("payload"))
-
-    headers = stage(rows.drop("payload").distinct()).withColumn("digest", F.col("header.digest"))
-    originals = headers.groupBy("digest").agg(F.max("header").alias("original"))
-    decided = salted_lookup(headers, originals, "digest", ["capture"])
-    revisits = decided.where(F.col("header") != F.col("original")).select("capture", "original")
-
-    total = headers.agg(F.sum(F.col("header.size") + _HEADER_BYTES)).first()[0] or 0
+    is_shared = F.col("header.size") >= min_payload_bytes
+
+    # A payload that is too small to be shared stays with its header.
+    numbered = rows.withColumn("header", F.col("header").withField("row", F.monotonically_increasing_id()))
+    headers = stage(numbered.withColumn("payload", F.when(~is_shared, F.col("payload"))))
+    sharing = headers.where(is_shared).select("header.digest", "header", "capture")
+    greatest = sharing.groupBy("digest").agg(F.max(F.struct("header", "capture")).alias("greatest"))
+    originals = stage(greatest.select("digest", "greatest.*"))
+    decided = salted_lookup(sharing, originals.selectExpr("digest", "header AS original"), "digest", ["header.row"])
+    revisits = decided.where("header.row != original.row").select("header", "original")
+    light = revisits.unionByName(headers.where(~is_shared).drop("capture"), allowMissingColumns=True)
+
+    sizes = (F.zeroifnull(F.sum(F.when(which, F.col("header.size")))) for which in (is_shared, ~is_shared))
+    count, shared_bytes, small_bytes = headers.agg(F.count("*"), *sizes).first()
+    response_files = math.ceil((shared_bytes + count * _HEADER_BYTES) / archive_bytes)
+    light_files = math.ceil((small_bytes + (count - originals.count()) * _HEADER_BYTES) / archive_bytes)
     # The payloads are shuffled once, evenly whatever their digests, and that also deals them to the files.
-    dealt = rows.repartition(max(math.ceil(total / archive_bytes), shuffle_partitions(spark)), "capture")
-    numbered = dealt.withColumn("copy", F.row_number().over(Window.partitionBy("capture").orderBy(F.lit(0))) - 1)
-    repeats = F.coalesce("original", F.when(F.col("copy") > 0, F.col("header")))
-    original = F.when(F.col("header.size") >= min_payload_bytes, repeats)
-    planned = numbered.join(revisits, "capture", "left").select(
-        "header", "copy", original.alias("original"), F.when(original.isNull(), F.col("payload")).alias("payload")
-    )
+    payloads = rows.where(is_shared).select("capture", "payload")
+    thinned = payloads.mapInArrow(_without_recent_repeats, payloads.schema)
+    dealt = thinned.repartition(max(response_files, shuffle_partitions(spark)), "capture").dropDuplicates(["capture"])
+    responses = dealt.join(originals, "capture").select("header", "payload")
+    planned = responses.unionByName(light.repartition(max(light_files, 1), "header.row"), allowMissingColumns=True)
     run = uuid.uuid4()
 
     def serialise(batches: Batches) -> Batches:
@@ -104,17 +115,26 @@ def write_archives(
     _name_as_archives(spark, folder)
 
 
-def _record(
-    run: uuid.UUID, content_type: str, header: dict, copy: int, original: dict | None, payload: bytes | None
-) -> bytes:
-    def record_id(of: dict, copy: int) -> str:
-        return f"<{uuid.uuid5(run, repr((*of.values(), copy))).urn}>"
+def _without_recent_repeats(batches: Batches) -> Batches:
+    """Thin out rows of the same `capture` before they are shuffled, without holding or sorting their payloads."""
+    seen: set[str] = set()
+    for batch in batches:
+        if len(seen) > _CAPTURES_REMEMBERED:
+            seen.clear()
+        fresh = {capture: row for row, capture in enumerate(batch["capture"].to_pylist()) if capture not in seen}
+        seen.update(fresh)
+        yield batch.take(pa.array(fresh.values(), pa.int32()))
+
+
+def _record(run: uuid.UUID, content_type: str, header: dict, original: dict | None, payload: bytes | None) -> bytes:
+    def record_id(of: dict) -> str:
+        return f"<{uuid.uuid5(run, str(of['row'])).urn}>"
 
     http = f"HTTP/1.1 200 OK\r\nContent-Type: {content_type}\r\nContent-Length: {header['size']}\r\n\r\n"
     block = http.encode() + (payload or b"")
     fields = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": record_id(header, copy),
+        "WARC-Record-ID": record_id(header),
         "WARC-Date": header["date"],
         "WARC-Target-URI": header["url"],
         "WARC-Payload-Digest": f"sha1:{base32(header['digest'])}",
@@ -124,7 +144,7 @@ def _record(
     }
     if original:
         fields["WARC-Profile"] = IDENTICAL_PAYLOAD_PROFILE
-        fields["WARC-Refers-To"] = record_id(original, 0)
+        fields["WARC-Refers-To"] = record_id(original)
         fields["WARC-Refers-To-Target-URI"] = original["url"]
         fields["WARC-Refers-To-Date"] = original["date"]
     return gzipped_record(fields, block)

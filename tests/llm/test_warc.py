@@ -6,6 +6,7 @@ import hashlib
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from ringside.llm import queries, warc
@@ -57,6 +58,22 @@ def test_flood_of_copies_refers_to_one_response_but_small_payloads_stay_response
     ]
 
 
+def test_flood_of_identical_rows_is_dealt_to_many_files(round_trip):
+    records = round_trip([(None, "flooded")] * 600, archive_bytes=60_000)
+    assert tuples(records.groupBy("record_type", "payload").count()) == [
+        ("response", b"flooded", 1), ("revisit", b"flooded", 599)
+    ]
+    assert records.select("record_id").distinct().count() == 600
+    assert max(count for _, count in tuples(records.groupBy("archive").count())) < 150
+
+
+def test_payloads_of_repeated_rows_are_thinned_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(warc, "_CAPTURES_REMEMBERED", 2)
+    batches = (pa.record_batch({"capture": list(captures)}) for captures in ("aab", "ba", "bc", "aa"))
+    thinned = warc._without_recent_repeats(batches)
+    assert ["".join(batch["capture"].to_pylist()) for batch in thinned] == ["ab", "", "c", "a"]
+
+
 def test_files_hold_standard_records_as_separate_gzip_members(round_trip, tmp_path):
     body = "<p>\r\n\r\nWARC/1.1\r\né"
     round_trip([(1, body, "http://a.example/x\r\nForged: header"), (2, body, None)])
