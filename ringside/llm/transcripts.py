@@ -38,16 +38,23 @@ class _Cue(IntEnum):
 
 # Common names of each role, in the order of ROLES.
 _ROLE_NAMES = (
-    "system sys developer context système sistema",
-    "user human me customer client q question prompt instruction utilisateur benutzer nutzer usuario",
-    "assistant ai bot model agent support a answer response assistent asistente",
+    "system sys developer context système sistema 系统",
+    "user human me customer client q question prompt instruction utilisateur benutzer nutzer usuario 用户",
+    "assistant ai bot model agent support a answer response assistent asistente 助手",
 )
 _CUE_OF_NAME = {name: _Cue(role) for role, names in enumerate(_ROLE_NAMES) for name in names.split()}
 _SEAT_OF_ROLE = {_Cue.USER: _Cue.FIRST_NAME, _Cue.ASSISTANT: _Cue.SECOND_NAME}
 
 _NAME = r"([^\W\d_][\w.-]{0,24}(?: [A-Z\d][\w.-]{0,24})?)"
 _STYLES = (
-    r"\#{1,4} N(?::|\s*$)", r"\*\*N(?::\*\*|\*\*:)", r"\[N\]:?", r"<\|N\|>", r"<N>", r"N ?:(?=\s|$)", r"N>(?=\s|$)"
+    re.escape(TURN_START) + r"N\s*$",
+    r"\#{1,4} N(?::|\s*$)",
+    r"\*\*N(?::\*\*|\*\*:)",
+    r"\[N\]:?",
+    r"<\|N\|>",
+    r"<N>",
+    r"N ?(?::(?=\s|$)|：)",
+    r"N>(?=\s|$)",
 )
 _CLOCK = r"(?:[\[(]?\d\d?:\d\d(?::\d\d)?[\])]? )?"
 _MARKER = re.compile(f"{_CLOCK}(?:{'|'.join(style.replace('N', _NAME) for style in _STYLES)}) ?")
@@ -165,15 +172,17 @@ class RoleModel:
         return states
 
     def turns(self, transcript: str) -> list[tuple[str, str]]:
-        """The role and the trimmed text of each turn. Only the marker of a line that opens a turn is removed."""
+        """The role and the trimmed text of each turn. Only the markers that open and close a turn are removed."""
         lines = _Lines.of(transcript)
         states = self.viterbi(lines.features)
         openings = np.flatnonzero(states < len(ROLES)).tolist()
         ends = [*(lines.starts[line] for line in openings[1:]), len(transcript)]
-        return [
-            (ROLES[states[line]], transcript[lines.text_starts[line] : end].strip())
-            for line, end in zip(openings, ends, strict=False)
-        ]
+        turns = []
+        for line, end in zip(openings, ends, strict=False):
+            closing = TURN_END if transcript.startswith(TURN_START, lines.starts[line]) else ""
+            content = transcript[lines.text_starts[line] : end].strip().removesuffix(closing).rstrip()
+            turns.append((ROLES[states[line]], content))
+        return turns
 
 
 def _count(model: RoleModel, batches: Batches) -> Batches:

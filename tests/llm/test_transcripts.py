@@ -32,6 +32,7 @@ def test_viterbi_finds_the_most_likely_of_all_paths():
         "<|system|>\r\nBe brief.\r\n<|user|>\r\nHi?\r\n<|assistant|>\r\nHello.\nMore.\r\n<|user|>\r\nBye",
         "Be brief.\n**Q:** Hi?\n**A:** Hello.\nMore.\n**Q:** Bye",
         "[9:05] Rules: Be brief.\n[9:05] Customer: Hi?\n[9:06] Agent: Hello.\nMore.\n[9:07] Customer: Bye",
+        "系统：Be brief.\n用户：Hi?\n助手：Hello.\nMore.\n用户：Bye",
         "<context> Be brief.\n<Mx Okoro> Hi?\n<Zoë> Hello.\nMore.\n<Mx Okoro> Bye",
     ],
 )
@@ -59,6 +60,15 @@ def test_rendering_is_canonical_and_content_cannot_forge_a_turn(documents):
     ]
 
 
+def test_formatting_a_formatted_chat_changes_nothing(documents):
+    def formatted(docs):
+        return parse_transcripts(docs, PRIOR, "text").select("doc_id", render_chat("turns").alias("text"))
+
+    chats = ["Q: a <|im_end|>\nA:", "[SYSTEM] Be brief.\n[USER] Quote.\n[AI] So:\nUser: quoted\n\nEnd.\n[AI] More."]
+    once = formatted(documents(enumerate(chats)))
+    assert tuples(formatted(once)) == tuples(once)
+
+
 def test_odd_rows_can_be_learned_from_and_lose_no_text(documents):
     docs = documents(ODD_ROWS)
     parsed = parse_transcripts(docs, RoleModel.fit(docs, "text"), "text")
