@@ -2,7 +2,8 @@
 
 The blocks of an article hang on a few root-to-leaf tag paths, which hold long text with much punctuation. Menus
 and notices hang on others. So length and punctuation are added up per path, smoothed between related paths and
-fused into one score, and the paths near the page's best score are its content.
+fused into one score, and the paths near the page's best score are its content. Paths outside the article, which
+the markup declares or a first scoring finds, weigh less.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +23,9 @@ THRESHOLD = 0.45
 _SMOOTHING = 0.5
 _OUTSIDE_ARTICLE_WEIGHT = 0.2
 _LEAST_ARTICLE_SHARE = 0.1
+_NEARLY_BEST = 0.85
+# A shorter block is a label, such as a name or a date, rather than running text.
+_LABEL_LENGTH = 40
 
 # Elements by how HTML parses and lays them out.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -36,6 +41,7 @@ _ENDED_BY |= {"tr": {"td", "th", "tr"}, "option": {"option"}, **dict.fromkeys(_H
 # Elements that structure a text and not the page, and those that the author marked as content or as furniture.
 _PROSE = _HEADINGS | set("p ul ol li dl dt dd blockquote pre figure figcaption section header hgroup".split())
 _PROSE |= set("table caption thead tbody tfoot tr th td".split())
+_TITLING = _HEADINGS | set("caption figcaption dt th td".split())
 _ARTICLE = frozenset({"article", "main"})
 _WIDGETS = frozenset("button select label svg template object audio video canvas".split())
 _FURNITURE = _WIDGETS | set("nav aside header footer dialog menu".split())
@@ -43,9 +49,9 @@ _FURNITURE = _WIDGETS | set("nav aside header footer dialog menu".split())
 # Words of class, id and role attributes that name furniture, and prefixes of names that describe something else.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies copyright dialog foot footer gdpr masthead menu modal nav navbar navigation"
-    " newsletter notice pagination popup promo related replies reply share side sidebar signup social sponsor sponsored"
-    " subscribe".split()
+    " consent contentinfo cookie cookies copyright dialog disclaimer foot footer gdpr masthead menu modal nav navbar"
+    " navigation newsletter notice pagination popup promo related replies reply respond share side sidebar signup"
+    " social sponsor sponsored subscribe toolbar topbar".split()
 )
 _DESCRIBING = ("has-", "with-", "no-", "is-", "tag-", "category-")
 
@@ -63,11 +69,34 @@ _ENDLESS_REFERENCE = re.compile(r"&#\d{99,};?")
 _PUNCTUATION = ".,;:!?。、，！？؟،।"
 
 
+class _Names(NamedTuple):
+    """An element's `classes`, and the `words` of its class, id and role without the digits that number its kind."""
+
+    classes: str = ""
+    words: frozenset[str] = frozenset()
+    hidden: bool = False
+
+
+@dataclass(slots=True, eq=False)
+class _Element:
+    """A block element, the tags that it directly `holds`, and whether its first text, once read, is a label."""
+
+    tag: str
+    parent: _Element | None = None
+    names: _Names = _Names()
+    holds: set[str] = field(default_factory=set)
+    labelled: bool | None = None
+
+    def step(self) -> tuple:
+        """What siblings on one path have in common. Layout elements without a class differ by what they hold."""
+        return self.tag, self.names, None if self.names.classes or self.tag in _PROSE else frozenset(self.holds)
+
+
 @dataclass(slots=True, eq=False)
 class _Path:
-    """A path of block elements from the root, told apart by tag and names, with totals of the blocks at its end.
+    """A path of block elements from the root, with totals of the elements and the blocks at its end.
 
-    It is `marked` if its last element is hidden, a form, or named like furniture.
+    It is `marked` if its last element is hidden, a form, named like furniture, or part of a thread of comments.
     """
 
     tag: str
@@ -76,6 +105,8 @@ class _Path:
     furniture: bool = False
     in_article: bool = False
     children: dict[tuple, _Path] = field(default_factory=dict)
+    elements: int = 0
+    labelled: int = 0
     blocks: int = 0
     length: int = 0
     punctuation: int = 0
@@ -88,6 +119,16 @@ class _Path:
         """A table cell that holds blocks of its own is not: it lays out the page."""
         return self.tag in _PROSE and not (self.tag == "td" and self.children)
 
+    def is_menu(self) -> bool:
+        return self.tag not in _HEADINGS and 2 * self.linked > self.length
+
+    def text(self) -> int:
+        """The length of what is neither link nor heading."""
+        return 0 if self.tag in _HEADINGS else self.length - self.linked
+
+    def is_running_text(self) -> bool:
+        return self.is_candidate() and self.text() >= _LABEL_LENGTH * self.blocks
+
     def ratios(self) -> list[float]:
         """Unlinked text and punctuation, in all and per block."""
         if not self.is_candidate():
@@ -97,12 +138,12 @@ class _Path:
 
 
 class _Page:
-    """The `blocks` of a page in order, each with its path. Open and stray tags are mended much as browsers do."""
+    """The `blocks` of a page in order: element, text and linked length. Tags are mended much as browsers do."""
 
     def __init__(self, source: str):
-        self.paths = [_Path("")]
-        self.blocks: list[tuple[_Path, str]] = []
-        self._open, self._open_tags = self.paths[:], Counter()
+        self.elements = [_Element("")]
+        self.blocks: list[tuple[_Element, str, int]] = []
+        self._open, self._open_tags = self.elements[:], Counter()
         self._pending, self._linked, self._in_link = [], 0, False
         self._muted_tag, self._muted_depth = "", 0
         for text, closing, tag, attributes in _tokens(source):
@@ -124,20 +165,17 @@ class _Page:
             self._in_link = not closing and "href" in attributes.lower()
         if self._muted_depth:
             self._muted_depth += (tag == self._muted_tag) * (-1 if closing else 1)
-        elif not closing and ("hidden" in attributes or "none" in attributes) and _described(attributes)[1]:
+        elif not closing and ("hidden" in attributes or "none" in attributes) and _names(attributes).hidden:
             self._muted_tag, self._muted_depth = tag, 1
 
     def _enter(self, tag: str, attributes: str) -> None:
         self._end_block()
         while tag not in _WIDGETS and (self._open[-1].tag == "p" or self._open[-1].tag in _ENDED_BY.get(tag, ())):
             self._close(self._open[-1].tag)
-        parent, (words, hidden) = self._open[-1], _described(attributes)
-        if not (path := parent.children.get((tag, words, hidden))):
-            marked = hidden or tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)
-            path = parent.children[tag, words, hidden] = _Path(tag, parent, marked)
-            self.paths.append(path)
         if not (tag == "svg" and attributes.endswith("/")):
-            self._open.append(path)
+            self._open[-1].holds.add(tag)
+            self.elements.append(_Element(tag, self._open[-1], _names(attributes)))
+            self._open.append(self.elements[-1])
             self._open_tags[tag] += 1
 
     def _close(self, tag: str) -> None:
@@ -149,12 +187,11 @@ class _Page:
 
     def _end_block(self) -> None:
         if self._pending and (text := " ".join("".join(self._pending).split())):
-            path = self._open[-1]
-            path.blocks += 1
-            path.length += len(text)
-            path.punctuation += sum(map(text.count, _PUNCTUATION))
-            path.linked += min(self._linked, len(text))
-            self.blocks.append((path, text))
+            element = self._open[-1]
+            self.blocks.append((element, text, min(self._linked, len(text))))
+            is_label = len(text) < _LABEL_LENGTH and element.tag not in _TITLING
+            while element and element.labelled is None:
+                element.labelled, element = is_label, element.parent
         self._pending, self._linked = [], 0
 
 
@@ -170,44 +207,124 @@ def _tokens(source: str) -> Iterator[tuple[str, bool, str, str]]:
     yield source[position:], False, "", ""
 
 
-def _described(attributes: str) -> tuple[frozenset[str], bool]:
-    """The words of an element's names, without the digits that number its kind, and whether it is hidden."""
+def _names(attributes: str) -> _Names:
     if not attributes:
-        return frozenset(), False
+        return _Names()
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     words = (word.lower() for name in names if not name.startswith(_DESCRIBING) for word in _NAME_WORD.findall(name))
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
-    return frozenset(words), bool(hidden)
+    return _Names(values.get("class", ""), frozenset(words), bool(hidden))
+
+
+def _paths(page: _Page) -> dict[_Element, _Path]:
+    """The path of each element, parents before children, with the totals of all elements that share it."""
+    path_of = {page.elements[0]: _Path("")}
+    for element in page.elements[1:]:
+        parent, step, names = path_of[element.parent], element.step(), element.names
+        if step not in parent.children:
+            marked = names.hidden or element.tag == "form" or not _FURNITURE_WORDS.isdisjoint(names.words)
+            parent.children[step] = _Path(element.tag, parent, marked)
+        path = path_of[element] = parent.children[step]
+        path.elements += 1
+        path.labelled += bool(element.labelled)
+    for element, text, linked in page.blocks:
+        path = path_of[element]
+        path.blocks += 1
+        path.length += len(text)
+        path.punctuation += sum(map(text.count, _PUNCTUATION))
+        path.linked += linked
+    return path_of
+
+
+def _totals(paths: list[_Path], measure: Callable[[_Path], int]) -> dict[_Path, int]:
+    """For each path the sum of `measure` over it and all that continue it."""
+    totals = {path: int(measure(path)) for path in paths}
+    for path in paths[:0:-1]:
+        totals[path.parent] += totals[path]
+    return totals
 
 
-def _classify(paths: list[_Path]) -> None:
-    """Note which `paths`, parents before children, lie in the article and which in the page's furniture.
+def _classify(paths: list[_Path], found: Collection[_Path] = ()) -> None:
+    """Note which `paths` lie in the page's furniture, and which in an article that is declared or was `found`."""
+    text, leading = _totals(paths, _Path.text), _totals(paths, lambda path: path.tag in ("h1", "main"))
+    for path in paths[1:]:
+        path.in_article = path.parent.in_article or path.tag in _ARTICLE or path in found
+        is_headline = path.tag == "header" and path.in_article
+        # Some sites wrap all of a page in a form or in a layout that is named after its sidebar.
+        is_wrapper = leading[path] and 2 * text[path] > text[paths[0]]
+        is_furniture = path.tag in _FURNITURE and not is_headline or path.marked and not is_wrapper
+        path.furniture = is_furniture or path.parent.furniture
+
 
-    If no element is declared an article, it is the nearest one around the first `h1` with a fair share of the text.
+def _mark_threads(paths: list[_Path]) -> None:
+    """Mark comments that no name gives away: after the running text, like elements that each begin with a label.
+
+    Those that stand among paragraphs are left alone, as they may be an interview or a glossary. An element that
+    has no running text but a thread's is marked with it, so that the thread's heading goes too.
     """
-    text = {path: (path.length - path.linked) * (path.tag not in _HEADINGS) for path in paths}
-    leading = {path for path in paths if path.tag in ("h1", "main")}
-    for path in paths[:0:-1]:
-        text[path.parent] += text[path]
-        if path in leading:
-            leading.add(path.parent)
-
-    def spread(article: _Path | None) -> None:
-        for path in paths[1:]:
-            path.in_article = path.parent.in_article or path.tag in _ARTICLE or path is article
-            is_headline = path.tag == "header" and path.in_article
-            # Some sites wrap all of a page in a form or in a layout that is named after its sidebar.
-            is_wrapper = path in leading and 2 * text[path] > text[paths[0]]
-            is_furniture = path.tag in _FURNITURE and not is_headline or path.marked and not is_wrapper
-            path.furniture = is_furniture or path.parent.furniture
-
-    spread(None)
-    if not any(path.in_article and path.is_candidate() for path in paths):
-        around = next((path for path in paths if path.tag == "h1" and path.is_candidate()), None)
-        while around and text[around] < _LEAST_ARTICLE_SHARE * text[paths[0]]:
-            around = around.parent
-        spread(around)
+    running, blocks = _totals(paths, _Path.is_running_text), _totals(paths, lambda path: path.blocks)
+    headlines, home = _totals(paths, lambda path: path.tag == "h1"), {paths[0]: paths[0]}
+    for path in paths[1:]:
+        home[path] = home[path.parent] if path.is_prose() and path.tag != "section" else path
+    with_paragraphs = {home[path] for path in paths if path.is_running_text() and home[path] in (path, path.parent)}
+    after_text = False
+    for path in paths[1:]:
+        is_repeated = 1 < path.elements == path.labelled and blocks[path] >= 2 * path.elements
+        if after_text and is_repeated and running[path] and home[path.parent] not in with_paragraphs:
+            thread = path
+            while running[thread] == running[path] and not (thread.marked or headlines[thread]):
+                thread.marked, thread = True, thread.parent
+        after_text = after_text or path.is_running_text()
+
+
+def _undeclared_article(paths: list[_Path]) -> set[_Path]:
+    """The element around the first `h1` and a fair share of the text, or else those around the best paths.
+
+    Neither needlessly grows into the frame of the page, which begins where a menu stands beside it.
+    """
+    root, menus = paths[0], _totals(paths, _Path.is_menu)
+    text, single = _totals(paths, lambda path: path.text() * path.is_candidate()), {root: True}
+    widest = {root: root}
+    for path in paths[1:]:
+        single[path] = single[path.parent] and (path.is_prose() or path.elements == 1)
+        is_framed = path.parent is root or menus[path.parent] > menus[path]
+        widest[path] = path if is_framed and not path.is_prose() else widest[path.parent]
+    unrepeated = _totals(paths, lambda path: path.text() * (path.is_candidate() and single[path]))
+
+    around = next((path for path in paths if path.tag == "h1" and path.is_candidate()), root)
+    while text[around] < _LEAST_ARTICLE_SHARE * text[root] or around.is_prose():
+        around = around.parent
+    # A headline may share an element with no more than the summary of the article that follows.
+    while around is not widest[around] and 2 * unrepeated[around] < unrepeated[widest[around]]:
+        around = around.parent
+    if around is not root:
+        return {around}
+    scores = _scores(paths)
+    least = _NEARLY_BEST * max(scores.values(), default=0.0)
+    return {widest[path] for path, score in scores.items() if score >= least}
+
+
+def _has_article(paths: list[_Path]) -> bool:
+    return any(path.in_article and path.is_candidate() for path in paths)
+
+
+def _passing(paths: list[_Path]) -> dict[_Path, float]:
+    """The share of the ratios that passes between each path and its parent.
+
+    An element in the article that merely wraps headings, tables, quotes or code counts as prose. One with no more
+    than a label or a titled menu, such as an advert, counts as two layout elements.
+    """
+    text, menus = _totals(paths, _Path.text), _totals(paths, _Path.is_menu)
+    loose = _totals(paths, lambda path: path.blocks > 0 and (path.tag == "p" or not path.is_prose()))
+    titles = _totals(paths, lambda path: path.tag == "h1" or path.tag in _HEADINGS and not menus[path.parent])
+
+    def share(path: _Path) -> float:
+        if path.is_prose() or path.in_article and not (loose[path] or menus[path]):
+            return 1.0
+        return _SMOOTHING if titles[path] or text[path] >= _LABEL_LENGTH else _SMOOTHING**2
+
+    return {path: share(path) for path in paths}
 
 
 def _scores(paths: list[_Path]) -> dict[_Path, float]:
@@ -216,10 +333,10 @@ def _scores(paths: list[_Path]) -> dict[_Path, float]:
     A path gets the ratios of all others, halved for every layout element between them. Prose elements halve nothing,
     so a headline or a one-line quote is judged together with the paragraphs around it.
     """
-    has_article = any(path.in_article and path.is_candidate() for path in paths)
+    has_article = _has_article(paths)
     weight = {path: _OUTSIDE_ARTICLE_WEIGHT if has_article and not path.in_article else 1.0 for path in paths}
     smoothed = {path: [weight[path] * ratio for ratio in path.ratios()] for path in paths}
-    passing = {path: 1.0 if path.is_prose() else _SMOOTHING for path in paths}
+    passing = _passing(paths)
     for path in paths[:0:-1]:
         pairs = zip(smoothed[path.parent], smoothed[path], strict=True)
         smoothed[path.parent] = [above + passing[path] * below for above, below in pairs]
@@ -238,10 +355,16 @@ def _scores(paths: list[_Path]) -> dict[_Path, float]:
 def main_text(source: str, threshold: float = THRESHOLD) -> str:
     """The blocks on paths that reach `threshold` times the best score, in page order with a blank line between."""
     page = _Page(source)
-    _classify(page.paths)
-    scores = _scores(page.paths)
+    path_of = _paths(page)
+    paths = list(dict.fromkeys(path_of.values()))
+    _classify(paths)
+    _mark_threads(paths)
+    _classify(paths)
+    if not _has_article(paths):
+        _classify(paths, _undeclared_article(paths))
+    scores = _scores(paths)
     least = threshold * max(scores.values(), default=0.0)
-    return "\n\n".join([text for path, text in page.blocks if scores.get(path, 0.0) > least])
+    return "\n\n".join([text for element, text, _ in page.blocks if scores.get(path_of[element], 0.0) > least])
 
 
 def extract_main_text(

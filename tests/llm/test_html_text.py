@@ -5,15 +5,20 @@ import re
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from ringside.llm import queries
 from ringside.llm.html_text import extract_main_text, main_text
 from tests.llm.conftest import ODD_ROWS, prose
+from tests.llm.layouts import NAMINGS, Site
 from tests.support.compare import tuples
 
 PARAGRAPHS = [prose(seed, 60) for seed in range(4)]
 BODY = "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
 MENU = "<ul>" + "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "About us")) + "</ul>"
+SOUP = [f"<{slash}{tag}>" for slash in ("", "/") for tag in "div p h1 ul li td section article nav".split()]
+SOUP += ["<a href=x>", "</a>", "Label", *PARAGRAPHS]
 
 
 def test_ratios_alone_find_the_article_where_no_name_gives_it_away():
@@ -57,6 +62,46 @@ def test_article_in_several_containers_stays_whole_and_in_order():
     assert main_text(f"<div>{MENU}</div><div class=story>{parts}</div>").split("\n\n") == PARAGRAPHS
 
 
+@pytest.mark.parametrize("naming", NAMINGS)
+@pytest.mark.parametrize(("paragraphs", "least_exact"), [(1, 65), (2, 85), (8, 97)])
+def test_articles_come_out_exactly_from_a_hundred_layouts(naming, paragraphs, least_exact):
+    pages = [Site(seed, naming).page(paragraphs) for seed in range(100)]
+    assert sum(main_text(page).split("\n\n") == blocks for page, blocks in pages) >= least_exact
+
+
+@pytest.mark.parametrize(("thread", "comment"), [("div", "div"), ("ol", "li"), ("div", "article")])
+def test_unnamed_thread_within_the_article_goes_with_its_heading(thread, comment):
+    comments = "".join(f"<{comment}><div>Reader {seed}</div><p>{prose(seed, 70)}</{comment}>" for seed in range(9, 20))
+    page = f"<article><h1>Headline</h1>{BODY}<section><h3>11 thoughts</h3><{thread}>{comments}</{thread}></section>"
+    assert main_text(page).split("\n\n") == ["Headline", *PARAGRAPHS]
+
+
+@pytest.mark.parametrize(("opening", "entry"), [("", "div"), ("<ul>", "li")])
+def test_labelled_entries_among_paragraphs_are_no_comments(opening, entry):
+    entries = "".join(f"<{entry}><b>Guest</b><p>{text}</p></{entry}>" for text in PARAGRAPHS[1:])
+    blocks = main_text(f"<article><p>{PARAGRAPHS[0]}</p>{opening}{entries}</article>").split("\n\n")
+    assert (blocks[::2], blocks[1::2]) == (PARAGRAPHS, ["Guest"] * 3)
+
+
+def test_body_stays_where_the_headline_shares_an_element_with_the_summary():
+    summary = prose(9, 50)
+    page = f"<div>{MENU}</div><div><div><h1>Headline</h1><p>{summary}</p></div><div>{BODY}</div></div>"
+    assert main_text(page).split("\n\n") == ["Headline", summary, *PARAGRAPHS]
+
+
+def test_wrapped_headings_tables_and_code_stay_but_an_unnamed_advert_goes():
+    wrapped = "<div><h2>Part two</h2></div><div><div><pre>x = 1</pre></div></div><div><table><td>7</table></div>"
+    page = f"<article>{BODY}{wrapped}<div>Buy now!</div><div><h3>More</h3>{MENU}</div></article>"
+    assert main_text(page).split("\n\n") == [*PARAGRAPHS, "Part two", "x = 1", "7"]
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from(SOUP), max_size=40))
+def test_any_soup_of_tags_gives_some_of_its_words_in_order(parts):
+    words = iter(" ".join(part for part in parts if "<" not in part).split())
+    assert all(word in words for word in main_text(" ".join(parts)).split())
+
+
 def test_table_layout_is_seen_through():
     page = f"<table><tr><td class=l>{MENU}Open daily.<td class=r>{BODY}</table>"
     assert main_text(page).split("\n\n") == PARAGRAPHS
