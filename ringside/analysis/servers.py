@@ -42,12 +42,8 @@ def hourly_region_health(samples: DataFrame) -> DataFrame:
 
 def daily_latency_percentiles(samples: DataFrame) -> DataFrame:
     """Estimated percentiles of all latencies observed per region and UTC day."""
-    return (
-        samples.withColumn("day", utc_date("event_time"))
-        .select("region", "day", F.explode("latency_ms").alias("latency"))
-        .groupBy("region", "day")
-        .agg(F.count("*").alias("observations"), *sketched_percentiles("latency", "ms"))
-    )
+    latencies = samples.select("region", utc_date("event_time").alias("day"), F.explode("latency_ms").alias("latency"))
+    return sketched_percentiles(latencies, ["region", "day"], "latency", unit="ms", count="observations")
 
 
 def incident_episodes(facts: DataFrame) -> DataFrame:

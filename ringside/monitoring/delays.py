@@ -72,5 +72,4 @@ def run_throughput(facts: DataFrame) -> DataFrame:
 def delay_percentiles(facts: DataFrame) -> DataFrame:
     """Estimated percentiles of the delay over all history, per topic and for `all` topics together."""
     delays = _timings(facts).select(F.explode(F.array("topic", F.lit("all"))).alias("topic"), "delay")
-    estimates = delays.groupBy("topic").agg(F.count("delay").alias("events"), *sketched_percentiles("delay", "seconds"))
-    return estimates.where("events > 0")
+    return sketched_percentiles(delays, ["topic"], "delay", unit="seconds", count="events")

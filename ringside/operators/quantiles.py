@@ -1,4 +1,4 @@
-"""Exact interpolated quantiles of groups of any size."""
+"""Quantiles of groups of any size: exact and interpolated, or estimated from sketches."""
 
 from __future__ import annotations
 
@@ -12,8 +12,8 @@ from ringside.operators.running import Running, running_in_slices
 from ringside.operators.skew import by_group_size, group_of
 from ringside.sources.scratch import stage
 
-# A sketch of this accuracy misses the requested rank by at most 0.05% of the values.
-SKETCH_ACCURACY = 2_000
+# A KLL sketch of this size misses the requested rank by under 0.05% of the values, 99 times in 100.
+SKETCH_SIZE = 8_192
 SKETCHED_PERCENTILES = (50, 95, 99)
 
 
@@ -80,7 +80,19 @@ def _by_ranking(
     return totals.join(found, "_owner", "left").drop("_owner", "_rows")
 
 
-def sketched_percentiles(value: str, unit: str) -> list[Column]:
-    """Aggregates `p50_<unit>`, `p95_<unit>` and `p99_<unit>` from one mergeable sketch of bounded size."""
-    sketch = F.percentile_approx(value, [percent / 100 for percent in SKETCHED_PERCENTILES], SKETCH_ACCURACY)
-    return [sketch[index].alias(f"p{percent}_{unit}") for index, percent in enumerate(SKETCHED_PERCENTILES)]
+def sketched_percentiles(rows: DataFrame, keys: Sequence[str], value: str, unit: str, count: str) -> DataFrame:
+    """Per group the exact `count` of values that are not null, and estimates `p50_<unit>`, `p95_<unit>`, `p99_<unit>`.
+
+    Sketches are merged in two steps, so that even the group of all rows does not bring one from every input split
+    to a single task. A group without values has no row.
+    """
+    lane = F.spark_partition_id() % int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = rows.select(*keys, F.col(value).cast("double").alias("_value"), lane.alias("_lane"))
+    lanes = values.where("_value IS NOT NULL").groupBy(*keys, "_lane")
+    sketches = lanes.agg(F.kll_sketch_agg_double("_value", SKETCH_SIZE).alias("_sketch"))
+    merged = sketches.groupBy(*keys).agg(F.kll_merge_agg_double("_sketch", SKETCH_SIZE).alias("_sketch"))
+    estimates = (
+        F.kll_sketch_get_quantile_double("_sketch", F.lit(percent / 100)).alias(f"p{percent}_{unit}")
+        for percent in SKETCHED_PERCENTILES
+    )
+    return merged.select(*keys, F.kll_sketch_get_n_double("_sketch").alias(count), *estimates)

@@ -12,7 +12,7 @@ from ringside.operators import joins
 from ringside.operators.clustering import refine_clusters
 from ringside.operators.graphs import page_rank, with_roots
 from ringside.operators.grouping import first_per_key, tally
-from ringside.operators.quantiles import aggregate_with_quantiles
+from ringside.operators.quantiles import aggregate_with_quantiles, sketched_percentiles
 from ringside.operators.running import Running, with_rank, with_running, with_trailing
 from ringside.operators.skew import by_group_size, is_small
 from ringside.sources.scratch import stage
@@ -166,3 +166,11 @@ def test_clusters_recover_from_a_poor_start_and_ignore_scale_and_constants(spark
     for blob, cluster in tuples(refine_clusters(points, ["x", "y", "constant"]), "blob", "cluster"):
         clusters[blob].add(cluster)
     assert clusters == {0: {0}, 1: {1}, 2: {2}}
+
+
+def test_sketches_of_many_splits_merge_to_the_right_ranks_and_ignore_nulls(any_size):
+    many = any_size.range(1, 200_001, numPartitions=20).selectExpr("'many' AS key", "id AS value")
+    few = any_size.sql("VALUES (NULL, 7), (NULL, NULL), ('none', NULL)")
+    lone, (key, count, *estimates) = tuples(sketched_percentiles(many.union(few), ["key"], "value", "ms", "count"))
+    assert (lone, key, count) == ((None, 1, 7.0, 7.0, 7.0), "many", 200_000)
+    assert estimates == pytest.approx([100_000, 190_000, 198_000], abs=200)
