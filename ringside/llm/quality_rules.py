@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringside.functions import struct_of
-from ringside.functions.logic import first_match
 from ringside.llm.kneser_ney import KneserNeyModel
 from ringside.llm.tasks import per_text
 from ringside.sources.scratch import stage
@@ -20,13 +19,14 @@ MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
 
 BAND_DEVIATIONS = 5.0
-MIN_BAND_SHARE = 0.2
 SHORT_TEXT_SYMBOLS = 1000
 
 _SYMBOLS = b"#*$%&|<>"
 _COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 _QUARTILES_APART = 1.349
 _UNITS = ("byte", "word")
+# The widths of the histograms' bins, in bits.
+_BYTE_STEP, _WORD_STEP = 0.001, 0.01
 # In a script without spaces, so many bytes count as a word.
 _LONGEST_MEAN_WORD = 24
 
@@ -93,29 +93,50 @@ def apply_rules(
     )
 
 
+def _widening() -> Column:
+    """How much more the perplexity of a text varies by chance than that of a very long one."""
+    return F.sqrt(1 + SHORT_TEXT_SYMBOLS / F.col("symbols"))
+
+
 def _unusual() -> Column:
-    """The first band that a text leaves. Bands are wider for short texts, whose perplexity varies more by chance."""
+    """The band that a text leaves by most of its widths, once the bands are widened for the text's length."""
     cases = []
     for unit in _UNITS:
         bits, lower, upper = F.col(f"bits_per_{unit}"), F.col(f"{unit}.lower"), F.col(f"{unit}.upper")
-        slack = (upper - lower) / 2 * (F.sqrt(1 + SHORT_TEXT_SYMBOLS / F.col("symbols")) - 1)
-        cases += [(bits > upper + slack, f"high per {unit}"), (bits < lower - slack, f"low per {unit}")]
-    return first_match(cases)
+        slack = (upper - lower) / 2 * (_widening() - 1)
+        for side, beyond in {"high": bits - upper - slack, "low": lower - slack - bits}.items():
+            case = struct_of(widths=F.try_divide(beyond, upper - lower), name=F.lit(f"{side} per {unit}"))
+            cases.append(F.when(beyond > 0, case))
+    return F.greatest(*cases)["name"]
 
 
-def perplexity_bands(
-    scored: DataFrame, deviations: float = BAND_DEVIATIONS, min_share: float = MIN_BAND_SHARE
-) -> DataFrame:
+def perplexity_bands(scored: DataFrame, deviations: float = BAND_DEVIATIONS) -> DataFrame:
     """Per `lang` the bands `byte` and `word` (`lower`, `upper`, in bits) for long texts, from all `scored` ones.
 
-    A band reaches `deviations` robust standard deviations from the median, and at least `min_share` of it. Unlike
-    fixed percentiles, that rejects nothing from a corpus without outliers. The quartiles come from a histogram in
-    hundredths of a bit, so even the largest language has only some thousand rows.
+    A band reaches `deviations` robust standard deviations of its language from the median, so unlike fixed
+    percentiles it has no share of the texts to reject. Each text's distance from the median is first scaled to that
+    of a long text, or else short ones would widen the band twice. Copies count once, as they tell nothing of the
+    spread and a flood of them would close the band.
     """
-    measures = (F.round(f"bits_per_{unit}", 2).alias(unit) for unit in _UNITS)
-    histogram = scored.select("lang", *measures).unpivot("lang", None, "unit", "bits").groupBy("lang", "unit", "bits")
-    low, median, high = (F.percentile("bits", share, F.col("count")) for share in (0.25, 0.5, 0.75))
-    reach = F.greatest(deviations * (high - low) / _QUARTILES_APART, min_share * median)
-    band = struct_of(lower=median - reach, upper=median + reach).alias("band")
-    bands = histogram.count().groupBy("lang", "unit").agg(band)
+    measures = (F.round(f"bits_per_{unit}", 6).alias(unit) for unit in _UNITS)
+    distinct = stage(scored.select("lang", "symbols", *measures).distinct())
+    texts = distinct.unpivot(["lang", "symbols"], None, "unit", "bits")
+    medians = stage(_quartiles(texts, F.col("bits")).selectExpr("lang AS of_lang", "unit AS of_unit", "mid AS median"))
+    centred, median = texts.join(medians, F.expr("lang <=> of_lang AND unit = of_unit")), F.col("median")
+    spreads = _quartiles(centred, (F.col("bits") - median) / _widening(), "median")
+    reach = deviations * F.greatest(F.col("high") - F.col("low"), _step()) / _QUARTILES_APART
+    bands = spreads.withColumn("band", struct_of(lower=median - reach, upper=median + reach))
     return bands.groupBy("lang").agg(*(F.max(F.expr(f"IF(unit = '{one}', band, NULL)")).alias(one) for one in _UNITS))
+
+
+def _step() -> Column:
+    return F.when(F.col("unit") == "byte", _BYTE_STEP).otherwise(_WORD_STEP)
+
+
+def _quartiles(texts: DataFrame, value: Column, *carried: str) -> DataFrame:
+    """`low`, `mid` and `high` per language and unit, from a histogram of some thousand rows even for the largest."""
+    keys = ["lang", "unit", *carried]
+    histogram = texts.groupBy(*keys, (F.round(value / _step()) * _step()).alias("value")).count()
+    shares = {"low": 0.25, "mid": 0.5, "high": 0.75}
+    quartiles = (F.percentile("value", share, F.col("count")).alias(name) for name, share in shares.items())
+    return histogram.groupBy(*keys).agg(*quartiles)
