@@ -9,17 +9,21 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from enum import IntEnum
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from ringside.llm.tasks import Batches, per_string, prepare, utf8
+from ringside.sources.scratch import stage
 
 ROLES = ("system", "user", "assistant")
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -28,6 +32,7 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 _STATES = 2 * len(ROLES)
 _BEFORE_FIRST_LINE = _STATES
 _PRIOR_LINES = 200
+_OPENS_A_TURN = np.repeat([0, -np.inf], len(ROLES))
 
 
 class _Cue(IntEnum):
@@ -64,18 +69,36 @@ _FEATURE_SIZES = (len(_Cue), 2, 4, 4)
 _FEATURE_STARTS = np.cumsum((0, *_FEATURE_SIZES[:-1]))
 _ENDINGS = {"?": 1, ".": 2, "!": 2, ":": 3}
 
+# The style of a marker, counted from 1, and the name in it.
+_Speaker = tuple[int, str]
+_NOBODY = (0, "")
+
+
+class _Context(NamedTuple):
+    """What a part has to know of the rest of its transcript. The defaults are for a whole transcript."""
+
+    speakers: list[dict] | None = None
+    first_style: int = 0
+    after_gap: bool = True
+    state_before: int = _BEFORE_FIRST_LINE
+    last_state: int | None = None
+
+
+_WHOLE = _Context()
+
 
 class _Lines(NamedTuple):
-    """For each line that is not blank: where it starts, where its text starts after any marker, and its features."""
+    """For each line that is not blank: its start, that of its text after any marker, its speaker and its features."""
 
     starts: list[int]
     text_starts: list[int]
+    speakers: list[_Speaker]
     features: np.ndarray
 
     @classmethod
-    def of(cls, transcript: str) -> _Lines:
+    def of(cls, transcript: str, context: _Context = _WHOLE) -> _Lines:
         starts, markers, shapes = [], [], []
-        position, after_gap, fenced = 0, True, False
+        position, after_gap, fenced = 0, context.after_gap, False
         for line in transcript.split("\n"):
             if text := line.strip():
                 marker = None if fenced else _MARKER.match(line)
@@ -85,18 +108,23 @@ class _Lines(NamedTuple):
                 shapes.append((after_gap and not fenced, length_class, _ENDINGS.get(text[-1], 0)))
                 fenced ^= line.count("```") % 2 == 1 and (fenced or transcript.find("```", position + len(line)) >= 0)
             position, after_gap = position + len(line) + 1, not text
-        cues = _cues(markers, [shape[0] for shape in shapes])
+        speakers = [(marker.lastindex, marker[marker.lastindex].lower()) if marker else _NOBODY for marker in markers]
+        cues = _cues(speakers, [shape[0] for shape in shapes], context)
         features = np.array([(cue, *shape) for cue, shape in zip(cues, shapes, strict=True)], np.intp)
         text_starts = [start + (marker.end() if marker else 0) for start, marker in zip(starts, markers, strict=True)]
-        return cls(starts, text_starts, features.reshape(-1, len(_FEATURE_SIZES)) + _FEATURE_STARTS)
+        return cls(starts, text_starts, speakers, features.reshape(-1, len(_FEATURE_SIZES)) + _FEATURE_STARTS)
 
 
-def _cues(markers: list[re.Match | None], after_gap: list[bool]) -> list[_Cue]:
+def _cues(speakers: list[_Speaker], after_gap: list[bool], context: _Context) -> list[_Cue]:
     """A transcript keeps to one style of marker: that of its first line, or else the one that names most roles."""
-    speakers = [marker and (marker.lastindex, marker[marker.lastindex].lower()) for marker in markers]
-    named = Counter(filter(None, speakers))
+    if context.speakers is None:
+        named, first_style = Counter(speakers), speakers[0][0] if speakers else 0
+    else:
+        named = Counter({(one["style"], one["name"]): one["lines"] for one in context.speakers})
+        first_style = context.first_style
+    del named[_NOBODY]
     naming_roles = Counter(style for style, name in named.elements() if name in _CUE_OF_NAME)
-    style = speakers[0][0] if speakers and speakers[0] else max(naming_roles, key=naming_roles.get, default=None)
+    style = first_style or max(naming_roles, key=naming_roles.get, default=None)
     if style is None:
         return [_Cue.BARE_PARAGRAPH if gap else _Cue.NOTHING for gap in after_gap]
 
@@ -106,7 +134,7 @@ def _cues(markers: list[re.Match | None], after_gap: list[bool]) -> list[_Cue]:
     seats = [seat for role, seat in _SEAT_OF_ROLE.items() if role not in cues.values()]
     regulars = sorted(strangers, key=named.get, reverse=True)[: len(seats)]
     cues |= zip(sorted(regulars, key=strangers.index), seats, strict=False)
-    return [cues.get(speaker, _Cue.STRAY_MARKER) if speaker else _Cue.NOTHING for speaker in speakers]
+    return [_Cue.NOTHING if speaker == _NOBODY else cues.get(speaker, _Cue.STRAY_MARKER) for speaker in speakers]
 
 
 def _prior_counts() -> np.ndarray:
@@ -141,14 +169,18 @@ class RoleModel:
         return cls(transitions, np.log(emissions / totals)[:_STATES].T)
 
     @classmethod
-    def fit(cls, transcripts: DataFrame, text_col: str = "transcript", passes: int = 2) -> RoleModel:
+    def fit(
+        cls, transcripts: DataFrame, text_col: str = "transcript", passes: int = 2, parts: Parts | None = None
+    ) -> RoleModel:
         """Adapt the prior to all `transcripts` by Viterbi training, which needs no labels.
 
         Each pass decodes every transcript and counts what it saw. Only that fixed-size table leaves the executors.
+        With `parts`, the rows of one transcript are decoded together.
         """
         prepare(transcripts.sparkSession)
-        model, texts = cls.from_counts(), transcripts.select(utf8(text_col).alias("text"))
+        model = cls.from_counts()
         for _ in range(passes):
+            texts = _with_context(transcripts, model, parts).select(utf8(text_col).alias("text"), "_context")
             cells = texts.mapInArrow(partial(_count, model), "cell long, seen double").groupBy("cell").sum("seen")
             seen = np.zeros_like(_prior_counts())
             for cell, count in cells.collect():
@@ -156,25 +188,33 @@ class RoleModel:
             model = cls.from_counts(seen)
         return model
 
-    def viterbi(self, features: np.ndarray) -> np.ndarray:
+    def viterbi(self, features: np.ndarray, context: _Context = _WHOLE) -> np.ndarray:
         """The most likely state of each line."""
         likelihoods = self.emissions[features].sum(axis=1)
         states, came_from = np.zeros(len(features), np.intp), np.zeros(likelihoods.shape, np.intp)
         if not len(features):
             return states
-        best = self.transitions[_BEFORE_FIRST_LINE] + likelihoods[0]
+        best = self.transitions[context.state_before] + _OPENS_A_TURN + likelihoods[0]
         for line in range(1, len(features)):
             ways = best[:, None] + self.transitions[:_STATES]
             came_from[line], best = ways.argmax(axis=0), ways.max(axis=0) + likelihoods[line]
-        states[-1] = best.argmax()
+        states[-1] = best.argmax() if context.last_state is None else context.last_state
         for line in range(len(features) - 1, 0, -1):
             states[line - 1] = came_from[line, states[line]]
         return states
 
-    def turns(self, transcript: str) -> list[tuple[str, str]]:
+    def crossings(self, part: str, context: _Context) -> np.ndarray:
+        """The score of the best path through `part`, from each state before it to each state of its last line."""
+        likelihoods = self.emissions[_Lines.of(part, context).features].sum(axis=1)
+        best = self.transitions + _OPENS_A_TURN + likelihoods[0]
+        for likelihood in likelihoods[1:]:
+            best = (best[:, :, None] + self.transitions[:_STATES]).max(axis=1) + likelihood
+        return best.ravel()
+
+    def turns(self, transcript: str, context: _Context = _WHOLE) -> list[tuple[str, str]]:
         """The role and the trimmed text of each turn. Only the markers that open and close a turn are removed."""
-        lines = _Lines.of(transcript)
-        states = self.viterbi(lines.features)
+        lines = _Lines.of(transcript, context)
+        states = self.viterbi(lines.features, context)
         openings = np.flatnonzero(states < len(ROLES)).tolist()
         ends = [*(lines.starts[line] for line in openings[1:]), len(transcript)]
         turns = []
@@ -185,28 +225,135 @@ class RoleModel:
         return turns
 
 
+@dataclass(frozen=True)
+class Parts:
+    """Ties together the rows of transcripts that are too long for one, so that no cut changes a role.
+
+    Marker style and seats are settled once per transcript, and one Viterbi path runs through all of its parts.
+    Their texts never meet: only counts of speakers and a small table of scores per part do.
+    """
+
+    id_col: str
+    part_col: str
+    seated: DataFrame
+
+    @classmethod
+    def of(cls, transcripts: DataFrame, id_col: str, part_col: str, text_col: str = "transcript") -> Parts:
+        """The rows of one `id_col`, which may be null, are one transcript in the order of `part_col`.
+
+        Each part must have a whole number of its own and begin where a turn does.
+        """
+        chat, part = F.struct(F.col(id_col).alias("id")).alias("chat"), F.col(part_col).cast("long").alias("part")
+        texts, keys = transcripts.select(chat, part, F.col(text_col).alias("text")), ["chat", "part"]
+        long_chats = texts.groupBy("chat").count().where("count > 1")
+        cut = texts.join(stage(texts.select(keys).join(long_chats, "chat", "semi")), keys, "semi")
+        fields = "speakers array<struct<style: int, name: string, lines: long, place: int>>, ends_in_gap boolean"
+        outlined = cut.select(*keys, per_string(cut, "text", _outline, fields).alias("outline"))
+        outlines = stage(outlined.select(*keys, "outline.*")).where("size(speakers) > 0")
+        after_gap = F.lag("ends_in_gap", 1, True).over(Window.partitionBy("chat").orderBy("part"))
+        known = outlines.select(*keys, after_gap.alias("after_gap")).join(_speakers_per_chat(outlines), "chat")
+        return cls(id_col, part_col, texts.join(stage(known), keys))
+
+    def contexts(self, model: RoleModel) -> DataFrame:
+        """The `_context` of each `_id` and `_part` that is neither blank nor a whole transcript."""
+        known = ["speakers", "first_style", "after_gap"]
+        crossings = _in_context(model.crossings, "array<double>", "text", F.struct(*known))
+        scored = stage(self.seated.select("chat", "part", crossings.alias("crossings")))
+        result = scored.selectExpr("chat", "part", "0L AS state_before", "0L AS last_state").schema
+        states = scored.groupBy("chat").applyInArrow(_states_at_cuts, result)
+        context = F.struct(*known, "state_before", "last_state").alias("_context")
+        joined = self.seated.join(states, ["chat", "part"])
+        return stage(joined.select(F.col("chat.id").alias("_id"), F.col("part").alias("_part"), context))
+
+
+def _outline(part: str) -> tuple[list[tuple[int, str, int, int]], bool]:
+    """Each speaker with their number of lines and place in order of appearance, and whether a blank line ends it."""
+    counted = Counter(_Lines.of(part).speakers)
+    speakers = [(*speaker, lines, place) for place, (speaker, lines) in enumerate(counted.items())]
+    return speakers, part.count("\n", len(part.rstrip())) > 1
+
+
+def _speakers_per_chat(outlines: DataFrame) -> DataFrame:
+    """Per `chat` the style of its first line, and in order of appearance all `speakers` who could get a role."""
+    mentions = outlines.select("chat", "part", F.inline("speakers")).groupBy("chat", "style", "name")
+    totals = mentions.agg(F.sum("lines").alias("lines"), F.min(F.struct("part", "place")).alias("first"))
+    first_styles = totals.groupBy("chat").agg(F.min_by("style", "first").alias("first_style"))
+    # Every name of a role counts. The other names of a style compete for the seats.
+    role_name = F.when(F.col("name").isin(*_CUE_OF_NAME), F.col("name"))
+    rivals = Window.partitionBy("chat", "style", role_name).orderBy(F.desc("lines"), "first")
+    eligible = totals.withColumn("rank", F.row_number().over(rivals)).where(F.col("rank") <= len(_SEAT_OF_ROLE))
+    speakers = F.array_sort(F.collect_list(F.struct("first", "style", "name", "lines")))
+    return eligible.groupBy("chat").agg(speakers.alias("speakers")).join(first_styles, "chat")
+
+
+def _states_at_cuts(parts: pa.Table) -> pa.Table:
+    """Viterbi over the parts of one transcript, each of which is a single step."""
+    parts = parts.sort_by("part")
+    steps = parts["crossings"].combine_chunks().flatten().to_numpy().reshape(len(parts), -1, _STATES)
+    states, came_from = np.zeros(len(steps), np.int64), np.zeros((len(steps), _STATES), np.intp)
+    best = steps[0, _BEFORE_FIRST_LINE]
+    for part in range(1, len(steps)):
+        ways = best[:, None] + steps[part, :_STATES]
+        came_from[part], best = ways.argmax(axis=0), ways.max(axis=0)
+    states[-1] = best.argmax()
+    for part in range(len(steps) - 1, 0, -1):
+        states[part - 1] = came_from[part, states[part]]
+    before = np.append(_BEFORE_FIRST_LINE, states[:-1])
+    return parts.drop_columns("crossings").append_column("state_before", [before]).append_column("last_state", [states])
+
+
+def _with_context(transcripts: DataFrame, model: RoleModel, parts: Parts | None) -> DataFrame:
+    """Add `_context`, which is null for a whole transcript."""
+    if parts is None:
+        return transcripts.withColumn("_context", F.lit(None).cast("struct<after_gap: boolean>"))
+    same_part = F.col(parts.id_col).eqNullSafe(F.col("_id")) & (F.col(parts.part_col) == F.col("_part"))
+    return transcripts.join(parts.contexts(model), same_part, "left").drop("_id", "_part")
+
+
+def _decoded(texts: pa.Array, contexts: pa.Array) -> Iterator[tuple[str, _Context]]:
+    for text, context in zip(texts.to_pylist(), contexts.to_pylist(), strict=True):
+        yield text.decode(errors="replace"), _Context(**context) if context else _WHOLE
+
+
+def _in_context(function: Callable[[str, _Context], Any], result_type: str, text: str, context: Column) -> Column:
+    """`per_string` for a function that also takes the text's context."""
+    spark_type = DataType.fromDDL(result_type)
+    arrow_type = to_arrow_type(spark_type)
+
+    def apply(texts: pa.Array, contexts: pa.Array) -> pa.Array:
+        return pa.array([function(*one) for one in _decoded(texts, contexts)], arrow_type)
+
+    return F.arrow_udf(apply, spark_type)(utf8(text), context)
+
+
 def _count(model: RoleModel, batches: Batches) -> Batches:
     seen = np.zeros_like(_prior_counts())
     for batch in batches:
-        for transcript in batch["text"].to_pylist():
-            features = _Lines.of(transcript.decode(errors="replace")).features
-            states = model.viterbi(features)
-            np.add.at(seen, (np.append(_BEFORE_FIRST_LINE, states)[:-1], states), 1)
+        for transcript, context in _decoded(batch["text"], batch["_context"]):
+            features = _Lines.of(transcript, context).features
+            states = model.viterbi(features, context)
+            np.add.at(seen, (np.append(context.state_before, states)[:-1], states), 1)
             np.add.at(seen, (states[:, None], _STATES + features), 1)
     yield pa.record_batch({"cell": np.arange(seen.size), "seen": seen.ravel()})
 
 
 def parse_transcripts(
-    transcripts: DataFrame, model: RoleModel, text_col: str = "transcript", into: str = "turns"
+    transcripts: DataFrame,
+    model: RoleModel,
+    text_col: str = "transcript",
+    into: str = "turns",
+    parts: Parts | None = None,
 ) -> DataFrame:
     """Add or replace the column `into`: the turns (`role`, `content`) of each whole transcript.
 
     Null, empty and blank transcripts have no turns. One without markers is divided at blank lines where that is
     likely. Of equally likely readings the first in the order of `ROLES` wins. Every row gives one row.
+    With `parts`, a row gets its share of the turns of the transcript that it belongs to.
     """
+    prepare(transcripts.sparkSession)
     turns = "array<struct<role: string, content: string>>"
-    parsed = per_string(transcripts, text_col, model.turns, turns)
-    return transcripts.withColumn(into, parsed)
+    parsed = _in_context(model.turns, turns, text_col, F.col("_context"))
+    return _with_context(transcripts, model, parts).withColumn(into, parsed).drop("_context")
 
 
 def render_chat(turns: Column | str) -> Column:

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from ringside.llm import transcripts
-from ringside.llm.transcripts import RoleModel, parse_transcripts, render_chat
+from ringside.llm.transcripts import Parts, RoleModel, parse_transcripts, render_chat
 from tests.llm.conftest import ODD_ROWS
 from tests.support.compare import tuples
 
@@ -69,6 +69,29 @@ def test_formatting_a_formatted_chat_changes_nothing(documents):
     assert tuples(formatted(once)) == tuples(once)
 
 
+def test_long_chats_in_parts_are_learned_from_and_parsed_as_if_uncut(spark):
+    named = [f"{('Robin', 'Kai')[turn % 2]}: Line {turn}.\n" for turn in range(599)]
+    chats = {
+        1: ["System: Be brief.\n", *named],
+        None: ["System: Be brief.\n", *(f"{turn}Note{at % 5}: aside\n\n" for at, turn in enumerate(named))],
+        2: [f"Paragraph {turn}.\n\n" for turn in range(600)],
+        3: named[:4],
+    }
+    cuts = list(itertools.pairwise([0, 256, 256, 257, 512, 600]))
+    rows = [(key, part, "".join(chat[slice(*cut)])) for key, chat in chats.items() for part, cut in enumerate(cuts)]
+    schema = "chat long, part long, transcript string"
+    cut = spark.createDataFrame(rows[::-1], schema)
+    uncut = spark.createDataFrame([(key, 0, "".join(chat)) for key, chat in chats.items()], schema)
+    parts = Parts.of(cut, "chat", "part")
+    model, found = RoleModel.fit(cut, parts=parts), defaultdict(list)
+    for row in parse_transcripts(cut, model, parts=parts).orderBy("part").collect():
+        found[row["chat"]] += map(tuple, row["turns"])
+    expected = RoleModel.fit(uncut)
+    assert np.allclose(model.transitions, expected.transitions) and np.allclose(model.emissions, expected.emissions)
+    assert found == {key: expected.turns("".join(chat)) for key, chat in chats.items()}
+    assert [role for role, _ in found[1]] == ["system", *["user", "assistant"] * 299, "user"]
+
+
 def test_odd_rows_can_be_learned_from_and_lose_no_text(documents):
     docs = documents(ODD_ROWS)
     parsed = parse_transcripts(docs, RoleModel.fit(docs, "text"), "text")
