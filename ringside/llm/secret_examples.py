@@ -24,8 +24,10 @@ _PLAIN_NAMES = (
 ).split()
 _PLACEHOLDERS = (
     "[SECRET] [REDACTED] ******** xxxxxxxxxxxx ${API_TOKEN} $PASSWORD {{secret}} YOUR_KEY_HERE required undefined"
-    " os.environ getpass() self.token string optional"
+    " os.environ getpass() self.token string optional str null None true false yes no missing invalid expired"
 ).split()
+# Endings that make a credential's name that of a harmless setting.
+_ABOUT_SECRETS = "_type _length _name _file _policy _expiry".split()
 # How widely used services begin their tokens.
 _TOKEN_PREFIXES = "ghp_ gho_ glpat- sk- sk_live_ rk_live_ xoxb- xoxp- AIza hf_ npm_ pypi- SG.".split()
 
@@ -72,6 +74,9 @@ class _Maker(random.Random):
         return self.choice(
             [
                 self.drawn(_ALPHANUMERIC + self.choice(["", "!#$%^&*?~" * 2]), 8, 24),
+                self.choice([str, str.title])("".join(self.word() for _ in range(self.randint(1, 4)))),
+                self.drawn(_ALPHANUMERIC, 1, 8) + self.choice("@@@,;:<>") + self.drawn(_ALPHANUMERIC, 2, 12),
+                self.drawn(digits, 4, 8),
                 self.choice([str, str.title])(self.word()) + self.drawn(digits, 2, 4) + self.drawn("!#$%*?", 0, 2),
                 self.choice([str, str, str.upper])(self.drawn(_HEX, 16, 64)),
                 str(uuid.UUID(int=self.getrandbits(128))),
@@ -81,11 +86,14 @@ class _Maker(random.Random):
     def secret(self) -> tuple[str, str, str]:
         lead, trail = self.assignment(_SECRET_NAMES)
         address = f"{self.choice(['https', 'postgres', 'redis', 'ftp'])}://{self.word()}:", f"@{self.word()}.example"
+        if trail and self.random() < 0.1:
+            return lead, " ".join(self.word() for _ in range(self.randint(2, 5))), trail
         return self.choice(
             [
                 (lead, self.token(), trail),
                 (lead, self.password(), trail),
                 (lead, self.password(), trail),
+                (lead, self.choice([str, str.title])(self.word()), trail),
                 (address[0], self.password(), address[1]),
                 (self.choice(["Authorization: Bearer ", "Basic ", ""]), self.token(), ""),
                 ("", self.token(), ""),
@@ -116,6 +124,9 @@ class _Maker(random.Random):
     def look_alike(self) -> tuple[str, str, str]:
         if self.random() < 0.55:
             return "", self.harmless(), ""
+        if self.random() < 0.1:
+            lead, trail = self.assignment([self.choice(_SECRET_NAMES) + self.choice(_ABOUT_SECRETS)])
+            return lead, self.choice([self.word(), self.word().title(), self.drawn(digits, 1, 4)]), trail
         is_placeholder = self.random() < 0.2
         lead, trail = self.assignment(_SECRET_NAMES if is_placeholder else _PLAIN_NAMES)
         return lead, self.choice(_PLACEHOLDERS) if is_placeholder else self.harmless(), trail

@@ -8,6 +8,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,14 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _VALUE = re.compile(r"""[:=] *+["']?(?!//)([^\s"'`,;:@<>]{6,})""")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{12,}+(?:==?(?![A-Za-z0-9\"']))?")
 _PLAIN_WORD = re.compile(r"(?:[A-Z]+|[^\W\d_][^\W\dA-Z_]*)[.!?]*")
+# Short names count only as a whole part of an identifier, so `apiKey` and `db_pass_2` do but `monkey` does not.
+_CREDENTIAL = re.compile(
+    r"(?=[AaCcKkPpSsTt])(?:(?i:pass(?:word|wd|phrase|code)s?|pwd|secrets?|token|credentials?"
+    r"|(?:api|access|auth|pass|private|secret)key)|(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:pass|pw|key|auth))"
+    r"""(?:(?:[_\d-]|(?<=[a-z])[A-Z])[\w-]{0,64}+)?["']?[ \t]*+[:=]++>?[ \t]*+"""
+)
+_WHOLE_VALUE = re.compile(r"""(["'`])((?:\\.|(?!\1).)*+)\1|["'`]?((?:(?![,;]["']|</|["'`](?!\w))\S)*+)""")
+_ADDRESS_PASSWORD = re.compile(r"://[^\s:/]*+:([^\s/]+)@")
 _CONTEXT_BEFORE, _CONTEXT_AFTER = 24, 8
 _WINDOW = 160
 _TRAINING_STEPS = 1500
@@ -68,11 +77,25 @@ def pattern_spans(text: str, values_only: bool = False) -> list[Span]:
     ]
 
 
+def _credential_values(text: str) -> Iterator[tuple[int, int]]:
+    """The range of every value after a credential's name and of every password in an address, whatever it holds."""
+    if "=" not in text and ":" not in text:
+        return
+    yield from (one.span(1) for one in _ADDRESS_PASSWORD.finditer(text))
+    reached = 0
+    for start, following in pairwise([*(name.end() for name in _CREDENTIAL.finditer(text)), len(text)]):
+        # A value within another one ends where the next begins, so that a chain of them takes linear time.
+        value = _WHOLE_VALUE.match(text, start, following if start < reached else len(text))
+        reached = max(reached, value.end())
+        yield value.span(2) if value[1] else (value.start(3), value.start(3) + len(value[3].rstrip(".,;:")))
+
+
 def candidates(text: str) -> list[tuple[int, int]]:
-    """The ranges of all assigned values and long tokens that are more than a plain word."""
+    """The ranges of all credentials' values, and of other values and long tokens that are more than a plain word."""
     found = [*(one.span(1) for one in _VALUE.finditer(text)), *(one.span() for one in _TOKEN.finditer(text))]
     trimmed = ((start, start + len(text[start:end].rstrip("."))) for start, end in found)
-    return sorted({place for place in trimmed if place[0] < place[1] and not _PLAIN_WORD.fullmatch(text, *place)})
+    unusual = (place for place in trimmed if not _PLAIN_WORD.fullmatch(text, *place))
+    return sorted({(start, end) for start, end in (*_credential_values(text), *unusual) if start < end})
 
 
 def _snippets(text: str, start: int, end: int) -> Iterator[Snippet]:
@@ -83,7 +106,7 @@ def _snippets(text: str, start: int, end: int) -> Iterator[Snippet]:
 
 
 def _is_assigned(snippets: Iterable[Snippet]) -> np.ndarray:
-    return np.array([before.rstrip("\"' ").endswith((":", "=")) for before, _, _ in snippets], bool)
+    return np.array([before.rstrip("\"'` \t").endswith((":", "=", "=>")) for before, _, _ in snippets], bool)
 
 
 @dataclass(frozen=True)
