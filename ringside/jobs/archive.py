@@ -23,7 +23,6 @@ from ringside.functions.text import matches_fully, run_token
 from ringside.functions.time import UTC_MICROS, utc_now
 from ringside.jobs.scope import EVERYTHING, Scope
 from ringside.models.events import is_pending
-from ringside.operators.joins import attach
 from ringside.plans.parallel import concurrently
 from ringside.schemas import POSITION, RUN, TABLE_SCHEMAS
 from ringside.sources.files import Files, path_of, unique_name
@@ -47,9 +46,9 @@ def _with_folder_names(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"run": run_token(), "origin": F.col("namespace")})
 
 
-def _folder() -> Column:
-    """The folder of the file that a row was read from. Spark reports files as URIs, in which `+` is no space."""
-    uri = "left(_metadata.file_path, length(_metadata.file_path) - length(_metadata.file_name) - 1)"
+def _folder(file: str = "_metadata.file_path") -> Column:
+    """The folder of the `file` that a row was read from. Spark reports files as URIs, in which `+` is no space."""
+    uri = f"left({file}, length({file}) - length(substring_index({file}, '/', -1)) - 1)"
     return F.expr(f"url_decode(replace({uri}, '+', '%2B')) AS folder")
 
 
@@ -78,13 +77,14 @@ class Archives:
         return self.spark.createDataFrame(pa.table({"folder": pa.array(sorted(folders), pa.string())}))
 
     def _rows(self, skip_unreadable: bool = False) -> DataFrame:
+        """The rows with their `file`. Decoding its folder costs more than reading a row, so that is done per file."""
         reader = self._reader("parquet", skip_unreadable).schema(TABLE_SCHEMAS["raw_events"])
-        return reader.parquet(self.path).select("*", _folder())
+        return reader.parquet(self.path).selectExpr("*", "_metadata.file_path AS file")
 
     def _facts_in(self, folders: DataFrame, rows: DataFrame) -> DataFrame:
         # Hardly any folder is left out, so joining on those spares the rows a shuffle.
-        left_out = rows.select("folder").distinct().join(folders, "folder", "anti")
-        return attach(rows, left_out, ["folder"], "anti").drop("folder")
+        left_out = rows.select("file").distinct().select("file", _folder("file")).join(folders, "folder", "anti")
+        return rows.join(stage(left_out.select("file")), "file", "anti").drop("file")
 
     def facts(self) -> DataFrame:
         """The archived facts, without those that a job wrote before it stopped short of its manifests."""
@@ -93,7 +93,7 @@ class Archives:
     def intact_facts(self, verdicts: DataFrame, *columns: str) -> DataFrame:
         """The facts, or their `columns`, of the archives that are `ok` among the `verdicts` of `verify`."""
         intact = verdicts.where("verdict = 'ok'")
-        facts = stage(self._facts_in(intact, self._rows(skip_unreadable=True)).select(*columns or "*"))
+        facts = stage(self._facts_in(intact, self._rows(skip_unreadable=True)).select(*columns or "*"), bulky=True)
         # Skipping the damaged archives' files must not have skipped any of the others.
         if facts.count() != (intact.select(F.sum("manifest_rows")).first()[0] or 0):
             raise ArchiveDamaged(f"an archive in {self.path} could not be read whole after it was verified")
@@ -115,7 +115,8 @@ class Archives:
         # Unreadable files are skipped, so that one bad archive does not stop the check of the others.
         listings = [lambda: self.manifests, self.checksums, partial(self._rows, skip_unreadable=True)]
         manifests, checksums, rows = concurrently(self.spark, listings)
-        counts = rows.groupBy("folder", *RUN).agg(F.count("*").alias("found_rows"))
+        per_file = rows.groupBy("file", *RUN).count().select("*", _folder("file"))
+        counts = per_file.groupBy("folder", *RUN).agg(F.sum("count").alias("found_rows"))
         files = checksums.withColumnRenamed("files", "found_files")
         stated = self._folders().join(manifests, "folder", "left")
         held = counts.groupBy("folder").agg(F.min(F.struct(*RUN)).alias("held"))
@@ -146,11 +147,18 @@ class Archives:
         """What each archive holds, read from its files."""
         order = F.struct(*ARCHIVE_ORDER)
         manifests, rows = concurrently(self.spark, [lambda: self.manifests, self._rows])
-        held = rows.groupBy("folder").agg(
+        per_file = rows.groupBy("file").agg(
+            _folder("file"),
             F.count("*").alias("row_count"),
             F.count_if(is_pending()).alias("pending_late"),
-            F.min_by("event_id", order).alias("first_event_id"),
-            F.max_by("event_id", order).alias("last_event_id"),
+            F.min(order).alias("first"),
+            F.max(order).alias("last"),
+        )
+        held = per_file.groupBy("folder").agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("pending_late").alias("pending_late"),
+            F.min("first")["event_id"].alias("first_event_id"),
+            F.max("last")["event_id"].alias("last_event_id"),
         )
         described = manifests.select(*RUN, run_token().alias("run_token"), "format_version", "folder")
         return described.join(held, "folder").drop("folder")

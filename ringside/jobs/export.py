@@ -66,11 +66,15 @@ class Snapshot:
         )
 
 
-def _write_sources(warehouse: Warehouse, scope: Column, generated_at: datetime | None, by_run: bool) -> Snapshot:
+def _write_sources(
+    warehouse: Warehouse, scope: Column, generated_at: datetime | None, by_run: bool, built: Models | None = None
+) -> Snapshot:
     spark, folder = warehouse.spark, f"{warehouse.export_root}/{unique_name()}"
     facts, metrics = warehouse.facts.read(), warehouse.read("metric_samples")
     generated_at = generated_at or latest_time(facts, "processed_at") or utc_now()
     models = Models(facts, Scoring.in_warehouse(warehouse), scope=scope, now=generated_at).keep("settled_matches")
+    if built is not None:
+        models.reuse(built, "settled_matches", "current_sessions", "server_windows")
 
     def write(name: str) -> DataFrame:
         if name == METRIC_SOURCE:
@@ -101,13 +105,13 @@ def export_snapshot(warehouse: Warehouse, scope: Scope, generated_at: datetime |
     return snapshot
 
 
-def export_each_run(warehouse: Warehouse, namespace: str, runs: DataFrame) -> DataFrame:
+def export_each_run(warehouse: Warehouse, namespace: str, runs: DataFrame, built: Models | None = None) -> DataFrame:
     """Export any number of `runs` separately in one pass. Returns each `run_id` with its `folder` and `rows`.
 
     A run's files are in the subfolder `run=<token>` of each source and of `manifests`. The metrics
-    belong to no run and are written once.
+    belong to no run and are written once. Models that were `built` from the present facts spare parsing them again.
     """
-    snapshot = _write_sources(warehouse, Scope(namespace).condition() & in_runs(runs), None, by_run=True)
+    snapshot = _write_sources(warehouse, Scope(namespace).condition() & in_runs(runs), None, by_run=True, built=built)
     written = (snapshot.sources[name].select("run_id", F.lit(True).alias(name)) for name in RUN_SOURCES)
     metric_rows = snapshot.sources[METRIC_SOURCE].select(F.count("*")).scalar()
     counts = stage(

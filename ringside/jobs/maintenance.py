@@ -105,7 +105,9 @@ class Maintenance:
 
     def _take(self, step: str, batches: DataFrame) -> DataFrame:
         """Run `step` for `batches`, again for those that it failed for, and record it. Returns those that passed."""
-        settled, failed, self._built = [], batches, {}
+        settled, failed = [], batches
+        if step != "export":
+            self._built = {}
         for _ in range(ATTEMPTS):
             tried = self._attempt(step, failed.select(*batches.columns))
             settled.append(tried.where("status != 'failed'"))
@@ -176,4 +178,6 @@ class Maintenance:
     def _export(self, runs: DataFrame) -> DataFrame:
         if not self.export:
             return _outcomes(runs, F.lit("disabled"))
-        return _outcomes(export_each_run(self.warehouse, LIVE, runs), F.struct("folder", "rows"))
+        # A retry starts from the facts, in case another job has replaced the built tables.
+        built = self._built.pop(self.warehouse.facts.changed_at(), None)
+        return _outcomes(export_each_run(self.warehouse, LIVE, runs, built), F.struct("folder", "rows"))

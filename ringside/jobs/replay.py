@@ -66,7 +66,7 @@ def replay(archives: Archives, namespace: str, facts: DataFrame, broker: Broker,
     if not facts.where(Scope(namespace).condition()).isEmpty():
         raise ReplayRefused(f"the namespace {namespace} already holds facts")
     archives.require_intact()
-    broker.deliver(broker.after_last(stage(as_replayed(archives.facts(), namespace, now or utc_now()))))
+    broker.deliver(broker.after_last(as_replayed(archives.facts(), namespace, now or utc_now())))
 
 
 def round_trip(warehouse: Warehouse, namespace: str, now: datetime | None = None) -> None:

@@ -57,6 +57,6 @@ def restore_runs(facts: Table, archives: Archives, scope: Scope = EVERYTHING) ->
     Stored facts win. Of a fact that was archived both before and after its correction, the corrected one counts.
     """
     verdicts = stage(archives.verify().where(scope.condition()))
-    archived = archives.intact_facts(verdicts)
-    facts.insert_new(stage(first_per_key(archived, IDENTITY, [F.isnull("corrected_at"), "processed_at"])), IDENTITY)
+    archived = first_per_key(archives.intact_facts(verdicts), IDENTITY, [F.isnull("corrected_at"), "processed_at"])
+    facts.insert_new(stage(archived, bulky=True), IDENTITY)
     return verdicts

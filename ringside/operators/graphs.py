@@ -91,8 +91,9 @@ def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
 
 def _pass_on(scores: DataFrame, links: DataFrame) -> DataFrame:
     sent = scores.selectExpr("node AS source", "explode(sequence(0L, parts - 1)) AS part", "score")
+    # A broadcast would take one side through the driver again in every step.
     return (
-        links.join(sent, ["source", "part"])
+        links.join(sent.hint("merge"), ["source", "part"])
         .groupBy("node")
         .agg(
             F.expr("1 + coalesce(sum(share * score), 0) AS score"),

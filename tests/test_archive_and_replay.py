@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from ringside.errors import ArchiveDamaged, ReplayRefused
+from ringside.functions import json as json_text
 from ringside.functions.json import canonical_json
+from ringside.functions.text import matches_fully
 from ringside.jobs import retirement
 from ringside.jobs.archive import Archives, archive_runs
 from ringside.jobs.export import RUN_SOURCES, SOURCES, export_each_run, export_snapshot
@@ -24,6 +26,7 @@ from ringside.wire.decode import describe
 from ringside.wire.validate import accepted
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.telemetry import at, event, facts, whole_match, write_data_folder
+from tests.support.work import plan_of, plans_of_writes
 
 
 def overwrite(file: Path, content: bytes) -> None:
@@ -265,3 +268,31 @@ def test_each_run_gets_its_own_files_and_manifest(spark, table, warehouse):
             (header,), rows = read_csv(Path(folder, name, own))
             assert header[-1] == "snapshot_generated_at"
             assert [row["run_id"] for row in rows] == [run_id] * manifest["row_counts"][name]
+
+
+def test_plain_events_are_ordered_by_splitting_and_come_out_like_all_others(spark, monkeypatch):
+    plain = [json.dumps(one) for one in whole_match() if one["event_id"] not in ("created", "finished")]
+    plain += ['{"p":{"b":1E+2,"a":[1.50, -0]}}', '{"z": "é:[", "p": {"a!": null, "a": ""}, "p": 2, "b": [], "b": true}']
+    others = ['{"b": "x y", "a": {"c": 1}}', '{"b": "x,", "a": {"c": "}"}}', '{"b": {}, "a": 1}', '{"b": {"a": 1}} x']
+    texts = listed(spark, "text", plain + others)
+    assert tuples(texts.where(matches_fully("text", json_text._PLAIN_EVENT))) == sorted((text,) for text in plain)
+    by_splitting = tuples(texts.select("text", canonical_json("text").alias("canonical")))
+    monkeypatch.setattr(json_text, "_PLAIN_EVENT", "(?!)")
+    assert by_splitting == tuples(texts.select("text", canonical_json("text").alias("canonical")))
+
+
+def test_reading_archived_facts_decodes_no_path_per_row(table, warehouse):
+    archived = archive_runs(table("raw_events", facts(whole_match())), warehouse.archive_root).facts()
+    assert "url" not in plan_of(archived).lower()
+    assert archived.count() == 15
+
+
+def test_replay_writes_each_body_once_and_densely(spark, table, warehouse):
+    given = table("raw_events", facts(whole_match()))
+    archives, broker = archive_runs(given, warehouse.archive_root), TopicFolder(spark, warehouse.topic_root)
+    with plans_of_writes() as plans:
+        replay(archives, "replay-1", given, broker)
+    assert sum("body#" in plan for plan in plans) == 1
+    (delivered,) = Path(warehouse.topic_root).rglob("part-*.parquet")
+    assert pq.read_metadata(delivered).row_group(0).column(0).compression == "ZSTD"
+    assert broker.records().count() == 15

@@ -23,6 +23,7 @@ from ringside.models.matches import settled_matches
 from ringside.models.scoring import Scoring
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.telemetry import at, event, fact, facts, whole_match
+from tests.support.work import plans_of_writes
 
 
 def test_migration_keeps_edits_and_does_nothing_the_second_time(table, warehouse):
@@ -215,3 +216,13 @@ def test_export_can_be_switched_off(table, warehouse):
     Maintenance(warehouse, export=False).run("stopped")
     assert ledger_row(warehouse, "stopped") == ("success", True, done | {"export": "disabled"})
     assert not Path(warehouse.export_root).exists()
+
+
+def test_export_after_a_build_parses_no_envelope_again(table, warehouse):
+    warehouse.facts.append(table("raw_events", facts(whole_match("wanted") + whole_match("other"))))
+    done = {"run_id": "wanted", "archive": "earlier", "reconcile": {}}
+    warehouse.table("batch_runs").append(table("batch_runs", [("stopped", at(0), None, "running", json.dumps(done))]))
+    with plans_of_writes() as plans:
+        assert tuples(Maintenance(warehouse).resume(), "status_after") == [("success",)]
+    assert sum("envelope#" in plan for plan in plans) == 1
+    assert ledger_row(warehouse, "stopped")[2]["export"]["rows"] == 4 + 1 + 2 + 1 + 1

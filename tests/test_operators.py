@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ringside.operators import joins
+from ringside.operators import graphs, joins
 from ringside.operators.clustering import refine_clusters
 from ringside.operators.graphs import page_rank, with_roots
 from ringside.operators.grouping import first_per_key, tally
@@ -17,6 +17,7 @@ from ringside.operators.running import Running, with_rank, with_running, with_tr
 from ringside.operators.skew import by_group_size, is_small
 from ringside.sources.scratch import stage
 from tests.support.compare import tuples
+from tests.support.work import plan_of
 
 
 def frame(spark, rows, *names):
@@ -174,3 +175,26 @@ def test_sketches_of_many_splits_merge_to_the_right_ranks_and_ignore_nulls(any_s
     lone, (key, count, *estimates) = tuples(sketched_percentiles(many.union(few), ["key"], "value", "ms", "count"))
     assert (lone, key, count) == ((None, 1, 7.0, 7.0, 7.0), "many", 200_000)
     assert estimates == pytest.approx([100_000, 190_000, 198_000], abs=200)
+
+
+def test_rows_are_picked_with_their_flags_at_every_place_in_a_word(any_size):
+    numbers = [*range(130), *range(2**33, 2**33 + 70)]
+    rows = frame(any_size, [(number, str(number)) for number in numbers], joins.ROW, "text")
+    chosen = [(number, number % 3 == 0) for number in numbers if number % 5]
+    found = joins.picked(rows, frame(any_size, chosen * 2, joins.ROW, "flag"), "flag")
+    assert tuples(found) == [(number, str(number), flag) for number, flag in chosen]
+
+
+def test_steps_of_page_rank_broadcast_nothing(spark, monkeypatch):
+    plans, checkpoint = [], graphs.checkpoint
+
+    def noted(rows):
+        saved = checkpoint(rows)
+        plans.append(plan_of(rows))
+        return saved
+
+    monkeypatch.setattr(graphs, "checkpoint", noted)
+    ranked = page_rank(frame(spark, [(1, 2, 1), (2, 1, 3)], "source", "target", "weight"))
+    assert [score for (score,) in tuples(ranked, "score")] == pytest.approx([0.5, 0.5])
+    assert plans
+    assert not any("Broadcast" in plan for plan in plans)

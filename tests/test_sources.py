@@ -18,6 +18,7 @@ from ringside.sources.table import Table
 from ringside.streaming.runner import BatchKey
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.telemetry import record, whole_match
+from tests.support.work import plans_of_writes, shuffles_of, without_shortcuts
 
 
 def rows(spark, *pairs):
@@ -196,3 +197,58 @@ def test_kafka_offsets_are_given_and_read_in_the_form_of_the_connector(spark):
     progress = SimpleNamespace(json=json.dumps({"sources": [source]}))
     assert tuples(broker.offsets(progress)) == [("match.v1", 3, 42, 40, None)]
     assert tuples(broker.offsets(None)) == []
+
+
+@pytest.fixture
+def large(spark, tmp_path):
+    """A table that counts as large and has yet to copy its initial rows."""
+    session, given = without_shortcuts(spark), str(tmp_path / "given")
+    rows(session, (1, "a"), (1, "b"), (2, "c"), (3, "d")).write.parquet(given)
+    return Table(session, str(tmp_path / "table"), "id INT, label STRING", Layout("id", buckets=2), given)
+
+
+def test_large_initial_data_is_copied_densely_and_without_a_shuffle(large):
+    with plans_of_writes() as plans:
+        large.append(rows(large.spark, (4, "e")))
+    assert shuffles_of(plans, "label") == 0
+    assert all(file.endswith(".zstd.parquet") for file in large.read().inputFiles())
+    assert tuples(large.read()) == [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, "e")]
+
+
+def test_large_update_needs_no_shuffle_but_compaction_still_gathers(large):
+    with plans_of_writes() as plans:
+        assert large.update(F.col("id") == 2, {"label": F.lit("updated")}) == 1
+        assert shuffles_of(plans, "label") == 0
+        large.compact()
+        assert shuffles_of(plans, "label") > 0
+    assert tuples(large.read()) == [(1, "a"), (1, "b"), (2, "updated"), (3, "d")]
+
+
+def test_removal_from_a_large_table_does_not_shuffle_what_stays(large):
+    with plans_of_writes() as plans:
+        large.replace(rows(large.spark, (1, "a"), (3, "d"), (9, "c")))
+    assert shuffles_of(plans, "label") == 0
+    large.replace(rows(large.spark, (2, "c")).limit(0))
+    assert tuples(large.read()) == [(1, "b"), (2, "c")]
+
+
+def test_a_large_backlog_is_cut_in_order_by_shuffling_only_its_keys(as_if_large):
+    stored = stage(as_if_large().range(90).selectExpr("nullif(id, 0) AS id", "string(id) AS body").repartition(4))
+    with plans_of_writes() as plans:
+        backlog, batches = Backlog(stored, ["id"], min_deliveries=3), []
+    assert shuffles_of(plans, "body") == 0
+    query = backlog.stream().writeStream.foreachBatch(lambda batch, _: batches.append(tuples(batch, "body"))).start()
+    while backlog.waiting:
+        backlog.release_next()
+        query.processAllAvailable()
+    query.stop()
+    assert [len(batch) for batch in batches] == [30] * 3
+    assert [number for batch in batches for number in sorted(int(body) for (body,) in batch)] == list(range(90))
+
+
+def test_audit_messages_are_compressed_and_earlier_plain_ones_still_read(spark, tmp_path):
+    topics, messages = TopicFolder(spark, str(tmp_path)), spark.range(1, numPartitions=1).selectExpr("'{}' AS value")
+    topics.send("audit", messages)
+    assert [file.suffix for file in tmp_path.rglob("part-*")] == [".gz"]
+    messages.write.text(str(tmp_path / "audit" / "earlier"))
+    assert tuples(topics.messages("audit")) == [("{}",)] * 2

@@ -27,7 +27,8 @@ from ringside.streaming.progress import record_progress
 from ringside.streaming.runner import RestartPolicy
 from ringside.streaming.traffic import topic_traffic, traffic_monitor
 from tests.support.compare import assert_same_rows, run_sql, tuples
-from tests.support.telemetry import at, event, facts, record, whole_match
+from tests.support.telemetry import at, event, facts, record, whole_match, write_data_folder
+from tests.support.work import plans_of_writes, shuffles_of, without_shortcuts
 
 
 def sample(event_id, seconds, **fields):
@@ -333,3 +334,28 @@ def test_old_window_is_revised_with_an_exact_percentile(live_mart):
     live_mart("live_server_windows", facts([sample("a", 0, latency_ms=[0]), sample("b", 900_000)]), *columns)
     revised = live_mart("live_server_windows", facts([sample("c", 9, latency_ms=[100])]), *columns)
     assert revised == [(at(0), 2, 95.0), (at(900_000), 1, pytest.approx(41))]
+
+
+def test_restart_shuffles_no_body_and_stores_each_fact_once(spark, tmp_path):
+    sent = [record(sample(f"e{offset}", -200 * (offset % 2)), offset) for offset in range(150)]
+    folder = write_data_folder(tmp_path, wire_records=sent + sent[::7])
+    warehouse = Warehouse.scratch(without_shortcuts(spark))
+    ingest = Ingest(warehouse, outputs=[Output.FACTS])
+    backlog = ingest.backlog(read_records(warehouse.spark, folder), min_deliveries=1)
+    with plans_of_writes() as plans:
+        recovery.interrupt_after_writing(ingest.job(backlog.stream()), backlog, batch_id=0)
+        ingest.job(backlog.stream()).catch_up(backlog)
+    assert shuffles_of(plans, "body", "envelope") == 0
+    assert tuples(warehouse.facts.read(), "kafka_offset", "event_id", "excessively_late") == [
+        (offset, f"e{offset}", offset % 2 == 1) for offset in range(150)
+    ]
+
+
+def test_a_large_batch_of_arrivals_is_remembered_without_another_shuffle(spark, tmp_path):
+    session, folder = without_shortcuts(spark), write_data_folder(tmp_path, raw_events=facts(whole_match()))
+    warehouse = Warehouse.copy_of(session, folder, "raw_events")
+    firsts = warehouse.facts.read()
+    with plans_of_writes() as plans:
+        remembered = Ingest(warehouse).memory.remember(firsts, firsts, runner.BatchKey("query", 0))
+    assert shuffles_of(plans, "event_id") == 0
+    assert tuples(remembered, "event_id") == tuples(firsts, "event_id")
