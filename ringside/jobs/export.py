@@ -19,6 +19,7 @@ from ringside.models.freshness import recent_metrics
 from ringside.models.scoring import Scoring
 from ringside.operators.grouping import inventory, latest_time, tally
 from ringside.operators.joins import in_runs
+from ringside.operators.skew import useful_tasks
 from ringside.plans.model_graph import Models, with_update_time
 from ringside.plans.parallel import concurrently
 from ringside.sources.files import Files, unique_name
@@ -66,6 +67,15 @@ class Snapshot:
         )
 
 
+def _run_by_run(rows: DataFrame) -> DataFrame:
+    """Deal stored `rows` to all cores in ranges of `run`, so that only a run at the end of a range gets a second file.
+
+    A task opens a file for every run that it holds a row of, and that costs far more than writing the rows.
+    """
+    tasks = max(useful_tasks(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartitionByRange(tasks, "run", F.xxhash64(*rows.columns))
+
+
 def _write_sources(
     warehouse: Warehouse, scope: Column, generated_at: datetime | None, by_run: bool, built: Models | None = None
 ) -> Snapshot:
@@ -83,7 +93,8 @@ def _write_sources(
             rows = with_update_time(getattr(models, name), generated_at)
         rows, path = rows.withColumn("snapshot_generated_at", F.lit(generated_at)), f"{folder}/{name}"
         if by_run and name in RUN_SOURCES:
-            rows.withColumn("run", run_token()).write.options(**CSV_OPTIONS).partitionBy("run").csv(path)
+            dealt = _run_by_run(stage(rows.withColumn("run", run_token())))
+            dealt.write.options(**CSV_OPTIONS).partitionBy("run").csv(path)
         else:
             rows.write.options(**CSV_OPTIONS).csv(path)
         return spark.read.options(**CSV_OPTIONS).csv(path, rows.schema, recursiveFileLookup=True)
@@ -121,7 +132,8 @@ def export_each_run(warehouse: Warehouse, namespace: str, runs: DataFrame, built
     )
 
     def write_per_run(rows: DataFrame, content: Column, folder: str) -> None:
-        rows.select("run", content).write.mode("append").partitionBy("run").text(f"{snapshot.folder}/{folder}")
+        lines = _run_by_run(rows).select("run", content)
+        lines.write.mode("append").partitionBy("run").text(f"{snapshot.folder}/{folder}")
 
     # A partitioned write leaves nothing for a run without rows, which should still get the header.
     headers = [
