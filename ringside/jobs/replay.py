@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ringside.errors import ReplayRefused
 from ringside.functions import struct_of
 from ringside.functions.time import utc_now
-from ringside.jobs.archive import ARCHIVE_ORDER, Archives, archive_runs
+from ringside.jobs.archive import Archives, archive_runs
 from ringside.jobs.reconcile import admit_pending
 from ringside.jobs.scope import Scope
 from ringside.models.events import entity_id, is_live, with_fields
@@ -22,7 +22,7 @@ from ringside.models.leaderboard import match_leaderboard
 from ringside.models.scoring import Scoring
 from ringside.operators.grouping import tally
 from ringside.operators.joins import in_runs
-from ringside.operators.running import with_rank
+from ringside.operators.running import with_rank_by_serial
 from ringside.schemas import PARTITION, RUN
 from ringside.sources.brokers import Broker, TopicFolder
 from ringside.sources.files import unique_name
@@ -45,8 +45,8 @@ def as_replayed(archived: DataFrame, namespace: str, now: datetime) -> DataFrame
     emitted_at = now.isoformat(timespec="microseconds")
     # An archived envelope has sorted keys and no spacing, so it starts with this member.
     body = F.regexp_replace("envelope", r'\A\{"emitted_at":"[^"]*"', f'{{"emitted_at":"{emitted_at}"')
-    ranked = with_rank(with_fields(archived, "match_id", "server_id"), PARTITION, [*ARCHIVE_ORDER, *RUN])
-    return ranked.select(
+    ranked = with_rank_by_serial(archived, PARTITION, "kafka_offset", ties=["event_id", *RUN])
+    return with_fields(ranked, "match_id", "server_id").select(
         *PARTITION,
         (F.col("rank") - 1).alias("kafka_offset"),
         F.lit(now).alias("ingested_at"),

@@ -48,3 +48,10 @@ def without_shortcuts(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set(SMALL_INPUT_SETTING, "0")
     return session
+
+
+def with_tiny_broadcasts(spark: SparkSession) -> SparkSession:
+    """A session `without_shortcuts` in which a few thousand rows are already too many for a broadcast."""
+    session = without_shortcuts(spark)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "16k")
+    return session
