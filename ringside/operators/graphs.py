@@ -13,7 +13,7 @@ from ringside.operators.skew import by_group_size, max_group_rows
 from ringside.sources.scratch import checkpoint, stage
 
 MAX_NODES_IN_ONE_ROW = 255
-STEPS_PER_CHECKPOINT = 6
+STEPS_PER_CHECK = 6
 
 # The share by which a sum of very many terms may differ with their order. It is no sign that a score still moves.
 _ROUNDING_NOISE = 1e-10
@@ -78,7 +78,7 @@ def _roots_by_joining(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """The `share` of each `source`'s score that goes to a `node`, with the `part` of the source that carries it."""
-    shares = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
+    shares = edges.join(nodes.withColumnRenamed("node", "source").hint("merge"), "source").select(
         "source",
         F.pmod(F.xxhash64("target"), "parts").alias("part"),
         F.col("target").alias("node"),
@@ -110,7 +110,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     relative error of every score.
 
     What everyone gets regardless of edges serves as the unit of the iteration. A step then needs no
-    global sum, so several of them run as one job that reuses its shuffle of the edges.
+    global sum, and convergence is checked only after several. Nothing is broadcast.
     """
     edges = stage(edges)
     incoming = edges.selectExpr("target AS node", "weight AS weight_in")
@@ -122,9 +122,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
 
     scores = nodes.select("node", "parts", F.lit(1 / (1 - damping)).alias("score"))
     while True:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            scores = _pass_on(scores, links)
-        scores = checkpoint(scores)
+        for _ in range(STEPS_PER_CHECK):
+            # Every task reports the metrics of all earlier steps in its plan, so a plan holds only one.
+            scores = checkpoint(_pass_on(scores, links))
         last_step = scores.selectExpr(
             f"max(abs(score - before) - {_ROUNDING_NOISE:e} * score) AS moved",
             "sum(score) AS total",
@@ -132,6 +132,6 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         ).first()
         if last_step.moved is None or last_step.moved <= tolerance / 4:
             final = scores.select("node", (F.col("score") / F.lit(last_step.total)).alias("score"))
-            return nodes.select("node", "weight_in", "weight_out").join(final, "node")
+            return nodes.select("node", "weight_in", "weight_out").join(final.hint("merge"), "node")
         # Measured in the unit at which the last step would have kept their sum, the scores converge much faster.
         scores = scores.withColumn("score", F.col("score") / last_step.unit)

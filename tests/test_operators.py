@@ -17,7 +17,7 @@ from ringside.operators.running import Running, with_rank, with_running, with_tr
 from ringside.operators.skew import by_group_size, is_small
 from ringside.sources.scratch import stage
 from tests.support.compare import tuples
-from tests.support.work import plan_of
+from tests.support.work import plan_of, plans_of_writes
 
 
 def frame(spark, rows, *names):
@@ -198,3 +198,17 @@ def test_steps_of_page_rank_broadcast_nothing(spark, monkeypatch):
     assert [score for (score,) in tuples(ranked, "score")] == pytest.approx([0.5, 0.5])
     assert plans
     assert not any("Broadcast" in plan for plan in plans)
+
+
+def test_page_rank_plans_one_step_at_a_time_and_broadcasts_neither_nodes_nor_edges(spark, monkeypatch):
+    joins_per_plan, checkpoint = [], graphs.checkpoint
+
+    def noted(rows):
+        joins_per_plan.append(plan_of(rows).count(") SortMergeJoin"))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(graphs, "checkpoint", noted)
+    with plans_of_writes() as plans:
+        ranked = page_rank(frame(spark, [(1, 2, 1), (2, 1, 3)], "source", "target", "weight"))
+    assert set(joins_per_plan) == {1}
+    assert not any("Broadcast" in plan for plan in [*plans, plan_of(ranked)])
