@@ -252,3 +252,14 @@ def test_audit_messages_are_compressed_and_earlier_plain_ones_still_read(spark,
     assert [file.suffix for file in tmp_path.rglob("part-*")] == [".gz"]
     messages.write.text(str(tmp_path / "audit" / "earlier"))
     assert tuples(topics.messages("audit")) == [("{}",)] * 2
+
+
+def test_a_large_backlog_that_fits_one_batch_arrives_whole_without_a_shuffle(as_if_large):
+    stored = stage(as_if_large().range(90).selectExpr("id", "string(id) AS body").repartition(4))
+    with plans_of_writes() as plans:
+        backlog, batches = Backlog(stored, ["id"], min_deliveries=1), []
+    assert shuffles_of(plans, "body") == 0
+    query = backlog.stream().writeStream.foreachBatch(lambda batch, _: batches.append(tuples(batch))).start()
+    query.processAllAvailable()
+    query.stop()
+    assert batches == [tuples(stored)]
