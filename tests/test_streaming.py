@@ -17,6 +17,7 @@ from ringside.operators.skew import input_bytes
 from ringside.plans.sql_text import statement
 from ringside.sources.brokers import TopicFolder
 from ringside.sources.inputs import read_records
+from ringside.sources.scratch import stage
 from ringside.sources.table import Table
 from ringside.sources.warehouse import Warehouse
 from ringside.streaming import audit, recovery, runner
@@ -28,7 +29,7 @@ from ringside.streaming.runner import RestartPolicy
 from ringside.streaming.traffic import topic_traffic, traffic_monitor
 from tests.support.compare import assert_same_rows, run_sql, tuples
 from tests.support.telemetry import at, event, facts, record, whole_match, write_data_folder
-from tests.support.work import plans_of_writes, shuffles_of, without_shortcuts
+from tests.support.work import plans_of_writes, shuffles_of, with_tiny_broadcasts, without_shortcuts
 
 
 def sample(event_id, seconds, **fields):
@@ -359,3 +360,19 @@ def test_a_large_batch_of_arrivals_is_remembered_without_another_shuffle(spark,
         remembered = Ingest(warehouse).memory.remember(firsts, firsts, runner.BatchKey("query", 0))
     assert shuffles_of(plans, "event_id") == 0
     assert tuples(remembered, "event_id") == tuples(firsts, "event_id")
+
+
+def test_duplicates_of_earlier_batches_are_found_without_shuffling_the_memory(spark):
+    session = with_tiny_broadcasts(spark)
+
+    def arrivals(start, end):
+        identity = "'live' AS namespace", "'run-1' AS run_id", "md5(string(id)) AS event_id"
+        return stage(session.range(start, end).selectExpr(*identity, "timestamp_seconds(id) AS ingested_at"))
+
+    memory, first, second = Ingest(Warehouse.scratch(session)).memory, arrivals(0, 3002), arrivals(3000, 6000)
+    memory.remember(first, first, runner.BatchKey("query", 0))
+    with plans_of_writes() as plans:
+        new = memory.remember(second, second, runner.BatchKey("query", 1))
+    assert shuffles_of(plans, "event_id") == 0
+    assert_same_rows(new, arrivals(3002, 6000))
+    assert memory.arrivals.read().count() == 6000
