@@ -13,7 +13,8 @@ from ringside.jobs.archive import Archives, archive_runs
 from ringside.jobs.isolation import isolating_failures
 from ringside.jobs.scope import EVERYTHING, Scope
 from ringside.models.events import is_pending
-from ringside.operators.grouping import clock, first_per_key
+from ringside.operators.grouping import clock
+from ringside.operators.sieve import without_repeats
 from ringside.schemas import IDENTITY, RUN
 from ringside.sources.scratch import stage
 from ringside.sources.table import Table
@@ -57,6 +58,6 @@ def restore_runs(facts: Table, archives: Archives, scope: Scope = EVERYTHING) ->
     Stored facts win. Of a fact that was archived both before and after its correction, the corrected one counts.
     """
     verdicts = stage(archives.verify().where(scope.condition()))
-    archived = first_per_key(archives.intact_facts(verdicts), IDENTITY, [F.isnull("corrected_at"), "processed_at"])
-    facts.insert_new(stage(archived, bulky=True), IDENTITY)
+    archived = without_repeats(archives.intact_facts(verdicts), IDENTITY, [F.isnull("corrected_at"), "processed_at"])
+    facts.insert_new(archived, IDENTITY, balanced=True)
     return verdicts
