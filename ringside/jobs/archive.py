@@ -52,6 +52,11 @@ def _folder(file: str = "_metadata.file_path") -> Column:
     return F.expr(f"url_decode(replace({uri}, '+', '%2B')) AS folder")
 
 
+def _listed_folders(scan: DataFrame) -> set[str]:
+    """The folders of the files that Spark has listed for `scan`. None of them is opened."""
+    return {posixpath.dirname(path_of(file)) for file in scan.inputFiles()}
+
+
 class Archives:
     """The archives at or below `path`, which may hold wildcards and must lie inside `root`."""
 
@@ -73,7 +78,7 @@ class Archives:
 
     def _folders(self) -> DataFrame:
         """The `folder` of every manifest file. A scan would miss the empty ones, so this is Spark's listing."""
-        folders = {posixpath.dirname(path_of(file)) for file in self.manifests.inputFiles()}
+        folders = _listed_folders(self.manifests)
         return self.spark.createDataFrame(pa.table({"folder": pa.array(sorted(folders), pa.string())}))
 
     def _rows(self, skip_unreadable: bool = False) -> DataFrame:
@@ -88,7 +93,10 @@ class Archives:
 
     def facts(self) -> DataFrame:
         """The archived facts, without those that a job wrote before it stopped short of its manifests."""
-        return self._facts_in(self._folders(), self._rows())
+        rows = self._rows()
+        if _listed_folders(rows) <= _listed_folders(self.manifests):
+            return rows.drop("file")
+        return self._facts_in(self._folders(), rows)
 
     def intact_facts(self, verdicts: DataFrame, *columns: str) -> DataFrame:
         """The facts, or their `columns`, of the archives that are `ok` among the `verdicts` of `verify`."""

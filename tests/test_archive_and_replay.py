@@ -296,3 +296,13 @@ def test_replay_writes_each_body_once_and_densely(spark, table, warehouse):
     (delivered,) = Path(warehouse.topic_root).rglob("part-*.parquet")
     assert pq.read_metadata(delivered).row_group(0).column(0).compression == "ZSTD"
     assert broker.records().count() == 15
+
+
+def test_complete_archives_are_read_without_a_pass_to_find_abandoned_files(table, warehouse):
+    given = table("raw_events", facts(whole_match("one") + whole_match("other")))
+    archives = archive_runs(given, warehouse.archive_root)
+    with plans_of_writes() as plans:
+        archived = archives.facts()
+    assert plans == []
+    assert "Join" not in plan_of(archived)
+    assert_same_rows(archived, given, free_json=["envelope"])
